@@ -12,16 +12,13 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.sqltext import literal
 from musterbook.operators.aggregation import Aggregate, Formula, summarize, summarize_each, summarize_levels
 from musterbook.plans.views import VIEWS
 from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.mapping import Tables
 from musterbook.sources.target import Target
 
-# A definition is stored in numbered view properties, as metastores limit the length of each.
-_PROPERTY = "musterbook.definition."
-_PROPERTY_LENGTH = 3_000
-
 
 @dataclass(frozen=True, kw_only=True)
 class Wording:
@@ -110,11 +107,10 @@ class MetricView:
 
     def publish(self, target: Target) -> None:
         """Create or replace a catalog view of the filtered rows that carries this definition."""
-        text = json.dumps(asdict(self))
-        pieces = (text[start : start + _PROPERTY_LENGTH] for start in range(0, len(text), _PROPERTY_LENGTH))
-        properties = {f"{_PROPERTY}{number:04}": piece for number, piece in enumerate(pieces)}
+        definition = f"SELECT * FROM VALUES ({literal(json.dumps(asdict(self)))}) AS stored(definition)"
+        target.publish_view(f"{self.name}_definition", definition, f"The fields of {self.name}")
         rows = f"SELECT * FROM {target.qualified(self.source)} WHERE {self.filter}"
-        target.publish_view(self.name, rows, self.comment, properties)
+        target.publish_view(self.name, rows, self.comment)
 
     def _pick(self, fields: Sequence[Field], names: Iterable[str] | None, kind: str) -> list[Field]:
         by_name = {field.name: field for field in fields}
@@ -161,10 +157,9 @@ class Metrics:
 
 def load_definition(target: Target, name: str) -> MetricView:
     """The definition of a published metric view."""
-    pieces = [piece for key, piece in sorted(target.properties(name).items()) if key.startswith(_PROPERTY)]
-    if not pieces:
+    if not target.exists(f"{name}_definition"):
         raise ValueError(f"{target.qualified(name)} is not a metric view.")
-    stored = json.loads("".join(pieces))
+    stored = json.loads(target.read(f"{name}_definition").first().definition)
 
     def wording(field: dict) -> Wording:
         return Wording(**{**field["wording"], "synonyms": tuple(field["wording"]["synonyms"])})

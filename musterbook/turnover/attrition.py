@@ -28,7 +28,7 @@ from musterbook.operators.effective_dating import dated_by
 from musterbook.plans.roster import JOB_CODE, PERSON
 from musterbook.plans.views import part_in_force
 from musterbook.rules import REPORT_DATE
-from musterbook.session import materialize
+from musterbook.session import materialize, scratch_path
 from musterbook.sources.mapping import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
@@ -121,7 +121,9 @@ def fit_model(examples: DataFrame) -> PipelineModel:
     ordered = union_all([cells, prior]).repartition(1).sortWithinPartitions(*FEATURES, "label")
     encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="count", regParam=0.002, tol=1e-5, maxIter=50)
-    return Pipeline(stages=[encoder, regression]).fit(ordered)
+    path = scratch_path(examples.sparkSession, "model")
+    Pipeline(stages=[encoder, regression]).fit(ordered).save(path)
+    return PipelineModel.load(path)
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:

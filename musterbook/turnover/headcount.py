@@ -77,7 +77,7 @@ def headcount_snapshot_monthly(
     tables, target = open_tables(spark, source), open_target(spark, target)
     for day in runs or (first_day(last_closed_month(as_of)), as_of, as_of):
         update_headcount_snapshot(tables, target, day)
-    return target.read(SNAPSHOT_TABLE)
+    return target.read(SNAPSHOT_TABLE).select("month", "deptid", "headcount", "active_jobs")
 
 
 def headcount_bridge(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
