@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import CODE_LISTS, is_listed, label
-from musterbook.functions.sqltext import literal
-from musterbook.operators.aggregation import people, row_count, summarize, tally, union_all
-from musterbook.plans.roster import LOOKUPS
+from musterbook.operators.joins import broadcast_if_small, union_all
+from musterbook.plans.parts import LOOKUPS
 from musterbook.sources.mapping import Source, Tables, open_tables
 
 # The columns, by table, whose values should be in the table of people.
@@ -20,6 +20,7 @@ PERSON_COLUMNS = {
     "ps_leave_accrual": ("emplid",),
     "ps_training": ("emplid",),
 }
+_ORPHAN = ["source_column", "orphan_value"]
 
 
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,48 +34,51 @@ def code_label_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     A code that isn't ``listed`` shows up in reports as itself, or is hidden under a fallback label.
     """
-    tables = open_tables(spark, source)
+
+    def for_own_column(rule: Callable[[str, str], str]) -> Column:
+        return F.coalesce(*(F.when(F.col("column_name") == name, F.expr(rule(name, "code"))) for name in CODE_LISTS))
+
+    tables, key = open_tables(spark, source), ["column_name", "code"]
     coded = defaultdict(dict)
     for column, codes in CODE_LISTS.items():
         if codes.table in tables:
             coded[codes.table][column] = column
-    found = union_all([_stacked(tables[table], columns, "column_name, code") for table, columns in coded.items()])
-    cases = {
-        name: " ".join(f"WHEN {literal(column)} THEN {rule(column, 'code')}" for column in CODE_LISTS)
-        for name, rule in (("label", label), ("listed", is_listed))
-    }
-    return summarize(found, ["column_name", "code"], {"row_count": row_count()}).selectExpr(
-        "column_name", "code", *(f"CASE column_name {text} END AS {name}" for name, text in cases.items()), "row_count"
+    return (
+        union_all([tables[table].select(_stacked(columns, key)) for table, columns in coded.items()])
+        .groupBy(*key)
+        .agg(F.count("*").alias("row_count"))
+        .select(*key, for_own_column(label).alias("label"), for_own_column(is_listed).alias("listed"), "row_count")
     )
 
 
 def _unknown_setup_codes(tables: Tables) -> DataFrame:
     """Setup tables are small, so known codes are filtered out as the job rows are read."""
     columns = {f"ps_job.{part.on}": part for part in LOOKUPS}
-    key = "source_column, orphan_value"
-    used = _stacked(tables["ps_job"], {name: part.on for name, part in columns.items()}, key, "emplid")
-    known = union_all([_stacked(tables[part.table], {name: part.on}, key) for name, part in columns.items()])
-    orphans = used.where("orphan_value IS NOT NULL").join(known, known.columns, "left_anti")
-    return summarize(orphans, known.columns, {"row_count": row_count(), "people": people()})
+    used = tables["ps_job"].select(_stacked({name: part.on for name, part in columns.items()}, _ORPHAN), "emplid")
+    known = union_all([tables[part.table].select(_stacked({name: part.on}, _ORPHAN)) for name, part in columns.items()])
+    return _uses(used.join(broadcast_if_small(known), _ORPHAN, "left_anti"))
 
 
 def _unknown_people(tables: Tables) -> DataFrame:
-    """The table of people is large, so ids are counted first and each is then looked up once."""
-    key = "source_column, orphan_value"
-    used = union_all(
-        [
-            _stacked(tables[table], {f"{table}.{column}": column for column in columns}, key, "emplid")
-            for table, columns in PERSON_COLUMNS.items()
-            if table in tables
-        ]
-    )
-    per_person = used.where("orphan_value IS NOT NULL").groupBy("source_column", "orphan_value", "emplid").count()
-    counts = summarize(per_person, key.split(", "), {"row_count": tally("count"), "people": row_count()})
-    known = tables["ps_person"].selectExpr("emplid AS orphan_value", "true AS known")
-    return counts.join(known, "orphan_value", "left").where(F.isnull("known")).select(counts.columns)
+    """The table of people is large, so ids are counted first and each is then looked up once.
+
+    This is an outer join because Spark would move an anti join in front of the counting.
+    """
+    used = [
+        tables[table].select(_stacked({f"{table}.{column}": column for column in columns}, _ORPHAN), "emplid")
+        for table, columns in PERSON_COLUMNS.items()
+        if table in tables
+    ]
+    uses, known = _uses(union_all(used)), tables["ps_person"].select("emplid")
+    return uses.join(known, F.col("orphan_value") == F.col("emplid"), "left").where("emplid IS NULL").drop("emplid")
+
+
+def _uses(values: DataFrame) -> DataFrame:
+    counts = (F.count("*").alias("row_count"), F.count_distinct("emplid").alias("people"))
+    return values.dropna(subset=["orphan_value"]).groupBy(*_ORPHAN).agg(*counts)
 
 
-def _stacked(rows: DataFrame, columns: dict[str, str], names: str, *kept: str) -> DataFrame:
-    """One row for each row and column, holding the column's tag and its value under ``names``."""
-    pairs = ", ".join(f"{literal(tag)}, {column}" for tag, column in columns.items())
-    return rows.selectExpr(f"stack({len(columns)}, {pairs}) AS ({names})", *kept)
+def _stacked(columns: Mapping[str, str], names: Sequence[str]) -> Column:
+    """Turns a row into one row per column, holding the column's tag and its value under the two ``names``."""
+    cells = (cell for tag, column in columns.items() for cell in (F.lit(tag), F.col(column)))
+    return F.stack(F.lit(len(columns)), *cells).alias(*names)

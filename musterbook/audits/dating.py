@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterbook.functions.derived import percent
-from musterbook.metrics.breakdowns import company_totals
+from musterbook.functions.figures import percent
 from musterbook.metrics.definitions import COMPENSATION, WORKFORCE
+from musterbook.metrics.model import company_totals
+from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, LITERAL_RULES, REPORT_DATE
+from musterbook.session import concurrently
 from musterbook.sources.mapping import Source, open_tables
 
 
@@ -19,9 +22,12 @@ def effective_dating_impact(spark: SparkSession, source: Source, as_of: date = R
     Without it, everyone who was ever active is in the headcount and every past salary is in the payroll.
     """
     tables = open_tables(spark, source)
-    dated, literal = (
-        company_totals(view.on(tables, as_of, rules) for view in (WORKFORCE, COMPENSATION)).withColumnRenamed("value", name)
-        for name, rules in (("dated_value", DEFAULT_RULES), ("literal_value", LITERAL_RULES))
-    )
-    overstated = percent("literal_value - dated_value", "dated_value")
-    return dated.join(literal, ["metric_view", "measure"]).selectExpr("*", f"{overstated} AS overstated_pct")
+    rules_of = {"dated_value": DEFAULT_RULES, "literal_value": LITERAL_RULES}
+
+    def totals(column: str) -> DataFrame:
+        jobs = roster(tables, as_of, rules_of[column])
+        return company_totals([WORKFORCE.over(jobs), COMPENSATION.over(jobs)]).withColumnRenamed("value", column)
+
+    dated, literal = concurrently(spark, totals, rules_of)
+    overstated = percent(F.col("literal_value") - F.col("dated_value"), "dated_value")
+    return dated.join(literal, ["metric_view", "measure"]).withColumn("overstated_pct", overstated)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import inline_table, literal, one_of
-from musterbook.operators.aggregation import aggregate, row_count, summarize, tally, union_all
+from musterbook.functions.sqltext import inline_table
+from musterbook.operators.joins import union_all
 from musterbook.rules import REPORT_DATE
-from musterbook.session import concurrently, materialize
-from musterbook.sources.mapping import Source, TableMapping, Tables, open_tables
-from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES
+from musterbook.session import materialize
+from musterbook.sources.inspection import inspect_tables
+from musterbook.sources.mapping import StoredSource, TableMapping, discover
+from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES, UNIQUE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -28,87 +29,97 @@ class Readiness:
     problems: Sequence[str]
 
 
-def source_readiness(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def source_readiness(
+    spark: SparkSession, source: StoredSource, as_of: date = REPORT_DATE, strict: bool = False
+) -> DataFrame:
     """Profile every mapped table: its size, repeated rows, ids, rows with a null and rows dated ahead.
 
-    Missing tables and columns, null keys and conflicting keys are logged together in one warning.
+    Missing tables and columns, null keys and conflicting keys are reported together, in one warning or, if
+    ``strict``, in one error.
     """
-    readiness = check_readiness(spark, open_tables(spark, source), as_of)
+    readiness = check_readiness(discover(spark, source), as_of)
     if readiness.problems:
-        log.warning("The source is not ready:\n  %s", "\n  ".join(readiness.problems))
-    return readiness.profile.drop("null_keys", "conflicting_keys")
+        report = "\n  ".join(["The source is not ready:", *readiness.problems])
+        if strict:
+            raise ValueError(report)
+        log.warning(report)
+    return readiness.profile
 
 
-def check_readiness(spark: SparkSession, tables: Tables, as_of: date) -> Readiness:
+def check_readiness(mapping: TableMapping, as_of: date) -> Readiness:
     """Look at all tables in one query, and don't stop at the first problem."""
-    names = [name for name in LAYOUTS if name in tables]
-    stored = dict(zip(names, concurrently(spark, lambda name: _stored_columns(tables, name), names)))
-    problems = [f"{name} is required but not mapped." for name in REQUIRED_TABLES if name not in tables]
-    for name, columns in stored.items():
-        if missing := [column for column in LAYOUTS[name].columns if column not in columns]:
-            problems.append(f"{name} lacks the columns {', '.join(missing)}.")
-    profile = materialize(_profile(spark, tables, stored, as_of))
-    for row in profile.collect():
-        if row.null_keys:
-            problems.append(f"{row.table_name} has {row.null_keys} rows with a null key.")
-        if row.conflicting_keys:
-            problems.append(f"{row.table_name} has {row.conflicting_keys} keys whose rows differ.")
-    return Readiness(profile, sorted(problems))
-
-
-def _stored_columns(tables: Tables, name: str) -> set[str]:
-    """The columns a table really has. Read under a declared schema, files would seem to have them all."""
-    if not isinstance(tables, TableMapping):
-        return {column.lower() for column in tables[name].columns}
-    source = tables.sources[name]
-    supplied = source.adapter.columns if source.adapter else ()
-    return {column.lower() for column in (*replace(source, schema=None).read(tables.spark).columns, *supplied)}
-
-
-def _profile(spark: SparkSession, tables: Tables, stored: Mapping[str, set[str]], as_of: date) -> DataFrame:
-    keys = [_per_key(tables[name], name, columns, as_of) for name, columns in stored.items()]
-    counts = dict.fromkeys(("copies", "versions", "with_null", "ahead", "null_keys"), "BIGINT")
-    listed = inline_table(
-        spark, [(name, None, *(0 for _ in counts)) for name in stored], table_name="STRING", id="STRING", **counts
+    inspection = inspect_tables(mapping)
+    problems = [f"{name} is required but not mapped." for name in REQUIRED_TABLES if name not in mapping]
+    problems += inspection.problems()
+    counts = materialize(_table_counts(inspection.mapping, as_of))
+    # Where the rows of a key are copies, as they should be, there are as many distinct rows as keys.
+    distinct_rows = F.col("distinct_keys")
+    for table in sorted(counts.collect()):
+        problems += _key_problems(table)
+        if table.conflicting_keys:
+            exact = inspection.mapping[table.table_name].distinct().count()
+            distinct_rows = F.when(F.col("table_name") == table.table_name, exact).otherwise(distinct_rows)
+    profile = counts.select(
+        "table_name",
+        "required",
+        "row_count",
+        (F.col("row_count") - distinct_rows).alias("repeated_rows"),
+        "distinct_ids",
+        "rows_with_null",
+        F.when(F.col("dated"), F.col("rows_dated_ahead")).alias("rows_dated_ahead"),
     )
-    figures = {
-        "row_count": tally("copies"),
-        "repeated_rows": tally("copies - versions"),
-        "distinct_ids": aggregate("distinct", "id"),
-        "rows_with_null": tally("with_null"),
-        "rows_dated_ahead": tally("ahead"),
-        "null_keys": tally("null_keys"),
-        "conflicting_keys": row_count("versions > 1"),
-    }
-    dated = one_of("table_name", (name for name in stored if "effdt" in LAYOUTS[name].columns))
-    return (
-        summarize(union_all([listed, *keys]), ["table_name"], figures)
-        .withColumn("rows_dated_ahead", F.expr(f"if({dated}, rows_dated_ahead, NULL)"))
-        .selectExpr("table_name", f"{one_of('table_name', REQUIRED_TABLES)} AS required", *figures)
+    return Readiness(profile, problems)
+
+
+def _key_problems(table: Row) -> Iterator[str]:
+    if table.null_keys:
+        yield f"{table.table_name} has {table.null_keys} rows with a null key."
+    if table.conflicting_keys:
+        yield f"{table.table_name} has {table.conflicting_keys} keys whose rows differ."
+    elif table.table_name in UNIQUE_TABLES and table.row_count > table.distinct_keys:
+        yield f"{table.table_name} repeats {table.row_count - table.distinct_keys} rows, and so would the roster."
+
+
+def _table_counts(mapping: TableMapping, as_of: date) -> DataFrame:
+    """One row of counts for each table, also for an empty one."""
+    entries = [(name, LAYOUTS[name].required, "effdt" in LAYOUTS[name].columns) for name in mapping]
+    tables = inline_table(mapping.spark, entries, table_name="STRING", required="BOOLEAN", dated="BOOLEAN")
+    summed = ("row_count", "rows_with_null", "rows_dated_ahead", "null_keys", "conflicting_keys")
+    no_keys = inline_table(mapping.spark, [], table_name="STRING", id="STRING", **dict.fromkeys(summed, "BIGINT"))
+    counts = (
+        union_all([no_keys, *(_key_counts(rows, name, as_of).select(no_keys.columns) for name, rows in mapping.items())])
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("distinct_keys"),
+            F.count_distinct("id").alias("distinct_ids"),
+            *(F.sum(column).alias(column) for column in summed),
+        )
     )
+    return tables.join(counts, "table_name", "left").fillna(0)
+
 
+def _key_counts(rows: DataFrame, name: str, as_of: date) -> DataFrame:
+    """Counts for each key of a table, or for each distinct row if it has none.
 
-def _per_key(rows: DataFrame, name: str, stored: set[str], as_of: date) -> DataFrame:
-    """One row per key of a table, or per distinct row if it has none, with its rows' counts."""
+    The rows of a key are compared by a 64-bit hash, so that only keys have to be shuffled.
+    """
     layout = LAYOUTS[name]
     columns = list(layout.columns)
-    filled = (column if column in stored else f"CAST(NULL AS {kind}) AS {column}" for column, kind in layout.columns.items())
-
-    def copies_where(*conditions: str) -> str:
-        return f"sum(if({' OR '.join(conditions)}, count, 0))"
-
-    counts = {
-        "copies": "sum(count)",
-        "versions": "count(*)",
-        "with_null": copies_where(*(f"{column} IS NULL" for column in columns)),
-        "ahead": copies_where(f"effdt > {literal(as_of)}" if "effdt" in columns else "false"),
-        "null_keys": copies_where(*(f"{column} IS NULL" for column in layout.key or columns[:1])),
-    }
+    values = [column for column in columns if layout.key and column not in layout.key]
+    # The hash skips nulls, so it is also told where they are.
+    content = F.xxhash64(F.lit(name), *values, *map(F.isnull, values))
     return (
-        rows.selectExpr(*filled)
-        .groupBy(*map(F.expr, columns))
-        .count()
-        .groupBy(*map(F.expr, layout.key or columns))
-        .agg(*(F.expr(f"{text} AS {count}") for count, text in counts.items()))
-        .selectExpr(f"{literal(name)} AS table_name", f"string({columns[0]}) AS id", *counts)
+        rows.groupBy(*(layout.key or columns))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(_any_null(columns)).alias("rows_with_null"),
+            F.count_if(F.col("effdt") > as_of if "effdt" in columns else F.lit(False)).alias("rows_dated_ahead"),
+            F.count_if(_any_null(layout.key or columns[:1])).alias("null_keys"),
+            (F.min(content) != F.max(content)).cast("long").alias("conflicting_keys"),
+        )
+        .withColumns({"table_name": F.lit(name), "id": F.col(columns[0])})
     )
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))

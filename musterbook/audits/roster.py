@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from datetime import date
+from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, GONE
-from musterbook.functions.sqltext import inline_table, literal
-from musterbook.operators.effective_dating import JOB, dated_by, jobs_in_force
-from musterbook.plans.roster import EMPLOYMENT, ETHNICITY, LOOKUPS, PERSON, PERSONAL_DATA, PRIMARY_NAME, Part
-from musterbook.plans.views import part_in_force
+from musterbook.functions.figures import holds
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
+from musterbook.operators.joins import broadcast_if_small
+from musterbook.plans.parts import EMPLOYMENT, ETHNICITY, LOOKUPS, PERSON, PERSONAL_DATA, PRIMARY_NAME, Part
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, Tables, open_tables
-from musterbook.sources.standard import LAYOUTS
 
 
 def roster_dropouts(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Jobs in force that aren't on the roster, with a flag for each required row that they lack."""
     tables = open_tables(spark, source)
-    parts = {
+    flags = {
         "no_person": PERSON,
         "no_primary_name": PRIMARY_NAME,
         "no_personal_data": PERSONAL_DATA,
@@ -28,11 +28,10 @@ def roster_dropouts(spark: SparkSession, source: Source, as_of: date = REPORT_DA
     }
     jobs = jobs_in_force(tables["ps_job"], as_of)
     # Employment comes first, while the rows are still partitioned by job.
-    for flag, part in reversed(parts.items()):
-        present = part_in_force(part, tables, as_of).selectExpr(*part.key, f"false AS {flag}")
+    for flag, part in reversed(flags.items()):
+        present = part.in_force(tables, as_of).select(*part.key, F.lit(False).alias(flag))
         jobs = jobs.join(present, list(part.key), "left")
-    flags = (f"{flag} IS NULL AS {flag}" for flag in parts)
-    return jobs.selectExpr(*JOB, "empl_status", "deptid", *flags).where(" OR ".join(parts))
+    return jobs.select(*JOB, "empl_status", "deptid", *flags).fillna(True).where(F.greatest(*flags))
 
 
 def roster_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,27 +42,29 @@ def roster_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     rows = tables["ps_job"].where("effseq = 0")
     for part in LOOKUPS:
-        rows = rows.join(_matches(part, tables, part.table), list(part.key), "left")
-    lookup_combinations = " * ".join(f"coalesce({part.table}, 1)" for part in LOOKUPS)
-    return (
+        rows = rows.join(broadcast_if_small(_matches(part, tables, part.table)), list(part.key), "left")
+    people = (
         rows.groupBy(*JOB)
-        .agg(F.expr("count(*) AS job_rows"), F.expr(f"sum({lookup_combinations}) AS combinations"))
+        .agg(F.count("*").alias("job_rows"), F.sum(prod(_or_one(part.table) for part in LOOKUPS)).alias("combinations"))
         .join(_matches(EMPLOYMENT, tables, "employments"), list(JOB), "left")
         .groupBy("emplid")
-        .agg(F.expr("sum(job_rows) AS job_rows"), F.expr("sum(combinations * employments) AS combinations"))
+        .agg(F.sum("job_rows").alias("job_rows"), F.sum(F.col("combinations") * F.col("employments")).alias("combinations"))
         .join(_matches(PERSON, tables, "persons"), "emplid")
         .join(_matches(PRIMARY_NAME, tables, "primary_names"), "emplid")
         .join(_matches(PERSONAL_DATA, tables, "personal_rows"), "emplid")
-        .join(_matches(ETHNICITY, tables, "ethnicities"), "emplid", "left")
-        .selectExpr(
-            "emplid",
-            "combinations * persons * primary_names * personal_rows * coalesce(ethnicities, 1) AS roster_rows",
-            "job_rows",
-            "primary_names",
-            "personal_rows",
-            "coalesce(ethnicities, 0) AS primary_ethnicities",
-        )
-        .where("roster_rows > 1")
+    )
+    if ETHNICITY.table in tables:
+        people = people.join(_matches(ETHNICITY, tables, "ethnicities"), "emplid", "left")
+    else:
+        people = people.withColumn("ethnicities", F.lit(None).cast("long"))
+    roster_rows = prod(map(F.col, ("combinations", "persons", "primary_names", "personal_rows"))) * _or_one("ethnicities")
+    return people.where(roster_rows > 1).select(
+        "emplid",
+        roster_rows.alias("roster_rows"),
+        "job_rows",
+        "primary_names",
+        "personal_rows",
+        F.zeroifnull("ethnicities").alias("primary_ethnicities"),
     )
 
 
@@ -73,29 +74,29 @@ def employment_status_conflicts(spark: SparkSession, source: Source, as_of: date
     Tenure is taken from those dates, so each of these distorts it.
     """
     tables = open_tables(spark, source)
-    conflicts = {
-        "active_but_terminated": f"{ACTIVE} AND termination_dt <= {literal(as_of)}",
-        "left_without_date": f"{GONE} AND termination_dt IS NULL",
-        "ends_before_hire": "termination_dt < hire_dt",
-        "no_hire_date": "hire_dt IS NULL",
-        "history_before_hire": "first_effdt < hire_dt",
-    }
-    tests = ", ".join(f"{literal(name)}, {condition}" for name, condition in conflicts.items())
+    hired, terminated = F.col("hire_dt"), F.col("termination_dt")
+    conflicts = F.array(
+        F.when(holds(ACTIVE) & (terminated <= as_of), "active_but_terminated"),
+        F.when(holds(GONE) & terminated.isNull(), "left_without_date"),
+        F.when(terminated < hired, "ends_before_hire"),
+        F.when(hired.isNull(), "no_hire_date"),
+        F.when(F.col("first_effdt") < hired, "history_before_hire"),
+    )
     return (
         dated_by(tables["ps_job"], as_of)
         .groupBy(*JOB)
-        .agg(F.expr("max_by(empl_status, struct(effdt, effseq)) AS empl_status"), F.expr("min(effdt) AS first_effdt"))
-        .join(part_in_force(EMPLOYMENT, tables, as_of), list(JOB))
-        .selectExpr("*", f"stack({len(conflicts)}, {tests}) AS (conflict, applies)")
-        .where("applies")
-        .select(*JOB, "conflict", "empl_status", "hire_dt", "termination_dt")
+        .agg(F.max_by("empl_status", F.struct(*JOB_ORDER)).alias("empl_status"), F.min("effdt").alias("first_effdt"))
+        .join(EMPLOYMENT.in_force(tables, as_of), list(JOB))
+        .select(*JOB, F.explode(conflicts).alias("conflict"), "empl_status", hired, terminated)
+        .dropna(subset=["conflict"])
     )
 
 
 def _matches(part: Part, tables: Tables, name: str) -> DataFrame:
-    """How many of a table's rows, of any date, a key would be combined with. An absent one has none."""
-    if part.table in tables or LAYOUTS[part.table].required:
-        rows = tables[part.table]
-    else:
-        rows = inline_table(tables["ps_job"].sparkSession, [], **LAYOUTS[part.table].columns)
-    return rows.where(f"{part.among} AND {part.usable}").groupBy(*part.key).agg(F.expr(f"count(*) AS {name}"))
+    """How many of a table's rows, of any date, each key would be combined with."""
+    return tables[part.table].where(part.among).where(part.usable).groupBy(*part.key).agg(F.count("*").alias(name))
+
+
+def _or_one(matches: str) -> Column:
+    """A row without a match in an outer join stays, once."""
+    return F.coalesce(matches, F.lit(1))

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.codes import ACTIVE, GONE, PRIMARY_JOB
-from musterbook.functions.derived import annual_cost, percent
+from musterbook.functions.codes import ENROLLED, GONE
+from musterbook.functions.derived import annual_cost
+from musterbook.functions.figures import exact_sum, holds, percent, quotient
 from musterbook.functions.months import add_years
-from musterbook.functions.sqltext import literal
 from musterbook.metrics.definitions import BENEFITS, WORKFORCE
-from musterbook.operators.aggregation import TOTAL, amount, ratio, row_count, summarize, summarize_levels
+from musterbook.operators.aggregation import TOTAL, summarize_levels
 from musterbook.operators.effective_dating import in_force, jobs_in_force
-from musterbook.plans.views import ROSTER
+from musterbook.operators.formulas import ratio, row_count
+from musterbook.plans.roster import active_staff
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
 
 ELECTION = ("emplid", "plan_type")
-ENROLLED = "coverage_elect = 'E'"
 MEDICAL = "startswith(plan_type, '1')"
 SAVINGS = "startswith(plan_type, '4')"
 
@@ -29,6 +29,12 @@ def open_elections(benefits: DataFrame, as_of: date) -> DataFrame:
     return in_force(benefits, ELECTION, as_of).where(ENROLLED)
 
 
+def cost_per_person(elections: DataFrame, rules: Rules) -> DataFrame:
+    """Each person's number of ``elections`` and their ``annual_ee_cost``."""
+    cost = exact_sum(F.expr(annual_cost(rules)))
+    return elections.groupBy("emplid").agg(F.count("*").alias("elections"), cost.alias("annual_ee_cost"))
+
+
 def medical_enrollment_rate(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """The share of active employees with a medical plan in force, per department and overall.
 
@@ -39,11 +45,11 @@ def medical_enrollment_rate(spark: SparkSession, source: Source, as_of: date = R
         tables["ps_health_benefit"]
         .where(MEDICAL)
         .groupBy(*ELECTION)
-        .agg(F.expr(f"bool_or({ENROLLED}) AS ever"), F.expr(f"{_in_force(ENROLLED, as_of)} AS now"))
+        .agg(F.bool_or(holds(ENROLLED)).alias("ever"), _value_in_force(holds(ENROLLED), as_of).alias("now"))
         .groupBy("emplid")
-        .agg(F.expr("bool_or(ever) AS ever"), F.expr("bool_or(now) AS now"))
+        .agg(F.bool_or("ever").alias("ever"), F.bool_or("now").alias("now"))
     )
-    staff = ROSTER.rows(tables, as_of).where(f"{PRIMARY_JOB} AND {ACTIVE}").join(insured, "emplid", "left")
+    staff = active_staff(tables, as_of).join(insured, "emplid", "left")
     figures = {
         "headcount": row_count(),
         "ever_enrolled": row_count("ever"),
@@ -55,13 +61,10 @@ def medical_enrollment_rate(spark: SparkSession, source: Source, as_of: date = R
 
 def coverage_level_split(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """How each benefit category's enrollments split between single, spouse, children and family coverage."""
-    levels = BENEFITS.on(open_tables(spark, source), as_of).query(
-        ["enrolled_count", "avg_ee_deduction"], by=["benefit_category", "coverage_level"]
-    )
-    share = percent("enrolled_count", "sum(enrolled_count) OVER (PARTITION BY benefit_category)")
-    return levels.selectExpr(
-        "benefit_category", "coverage_level", "enrolled_count", f"{share} AS share_pct", "avg_ee_deduction"
-    )
+    groups = ["benefit_category", "coverage_level"]
+    levels = BENEFITS.on(open_tables(spark, source), as_of).query(["enrolled_count", "avg_ee_deduction"], by=groups)
+    share = percent("enrolled_count", F.sum("enrolled_count").over(Window.partitionBy("benefit_category")))
+    return levels.select(*groups, "enrolled_count", share.alias("share_pct"), "avg_ee_deduction")
 
 
 def benefit_election_changes(
@@ -72,21 +75,26 @@ def benefit_election_changes(
     since: date | None = None,
 ) -> DataFrame:
     """Who joined, dropped, switched or kept each plan type since an earlier day, by default a year ago."""
-    enrollment = f"if({ENROLLED}, struct(benefit_plan, covrg_cd, ded_cur), NULL)"
-    days = {"old": since or add_years(as_of, -1), "new": as_of}
+    cost = F.expr(annual_cost(rules)).alias("cost")
+    enrollment = F.when(holds(ENROLLED), F.struct("benefit_plan", "covrg_cd", cost))
+    old, new = F.col("old"), F.col("new")
+    same_choice = old["benefit_plan"].eqNullSafe(new["benefit_plan"]) & old["covrg_cd"].eqNullSafe(new["covrg_cd"])
+    change = F.when(old.isNull(), "joined").when(new.isNull(), "dropped").when(same_choice, "kept").otherwise("switched")
     return (
         open_tables(spark, source)["ps_health_benefit"]
         .groupBy(*ELECTION)
-        .agg(*(F.expr(f"{_in_force(enrollment, day)} AS {side}") for side, day in days.items()))
-        .where("old IS NOT NULL OR new IS NOT NULL")
-        .selectExpr(
+        .agg(
+            _value_in_force(enrollment, since or add_years(as_of, -1)).alias("old"),
+            _value_in_force(enrollment, as_of).alias("new"),
+        )
+        .where(old.isNotNull() | new.isNotNull())
+        .select(
             *ELECTION,
-            """CASE WHEN old IS NULL THEN 'joined'
-                WHEN new IS NULL THEN 'dropped'
-                WHEN old.benefit_plan <=> new.benefit_plan AND old.covrg_cd <=> new.covrg_cd THEN 'kept'
-                ELSE 'switched' END AS change_type""",
-            *(f"{side}.benefit_plan AS {side}_plan" for side in days),
-            *(f"{annual_cost(rules, f'{side}.ded_cur')} AS {side}_annual_cost" for side in days),
+            change.alias("change_type"),
+            old["benefit_plan"].alias("old_plan"),
+            new["benefit_plan"].alias("new_plan"),
+            old["cost"].alias("old_annual_cost"),
+            new["cost"].alias("new_annual_cost"),
         )
     )
 
@@ -96,21 +104,20 @@ def savings_plan_participation(
 ) -> DataFrame:
     """How many active employees pay into a savings plan and how much, by service line and employment type."""
     tables = open_tables(spark, source)
-    savers = summarize(
-        open_elections(tables["ps_health_benefit"].where(SAVINGS), as_of),
-        ["emplid"],
-        {"plans": row_count(), "contribution": amount(annual_cost(rules))},
+    savers = cost_per_person(open_elections(tables["ps_health_benefit"].where(SAVINGS), as_of), rules)
+    participants, contribution = F.count("elections"), exact_sum("annual_ee_cost")
+    return (
+        active_staff(tables, as_of, rules)
+        .join(savers, "emplid", "left")
+        .groupBy("service_line", F.col("full_part_time_desc").alias("employment_type"))
+        .agg(
+            F.count("*").alias("headcount"),
+            participants.alias("participants"),
+            percent(participants, F.count("*")).alias("participation_pct"),
+            contribution.alias("total_contribution"),
+            quotient(contribution, participants).alias("avg_contribution"),
+        )
     )
-    staff = ROSTER.rows(tables, as_of, rules).where(f"{PRIMARY_JOB} AND {ACTIVE}").join(savers, "emplid", "left")
-    participants = row_count("plans > 0")
-    figures = {
-        "headcount": row_count(),
-        "participants": participants,
-        "participation_pct": ratio(participants, row_count(), 100),
-        "total_contribution": amount("contribution"),
-        "avg_contribution": ratio(amount("contribution"), participants),
-    }
-    return summarize(staff, WORKFORCE.groups(["service_line", "employment_type"]), figures)
 
 
 def coverage_after_termination(
@@ -121,24 +128,25 @@ def coverage_after_termination(
     standing = (
         jobs_in_force(tables["ps_job"], as_of)
         .groupBy("emplid")
-        .agg(F.expr(f"bool_and(({GONE}) IS TRUE) AS gone"), F.expr("max(effdt) AS last_job_effdt"))
+        .agg(F.bool_and(holds(GONE)).alias("gone"), F.max("effdt").alias("last_job_effdt"))
     )
+    reason = F.when(F.col("gone").isNull(), "no job").when(F.col("gone"), "left")
     return (
         open_elections(tables["ps_health_benefit"], as_of)
         .join(standing, "emplid", "left")
-        .where("gone IS NOT FALSE")
-        .selectExpr(
+        .where(reason.isNotNull())
+        .select(
             *ELECTION,
-            "if(gone, 'left', 'no job') AS reason",
+            reason.alias("reason"),
             "benefit_plan",
             "effdt",
-            f"{annual_cost(rules)} AS annual_ee_cost",
+            F.expr(annual_cost(rules)).alias("annual_ee_cost"),
             "last_job_effdt",
-            f"datediff({literal(as_of)}, last_job_effdt) AS days_since",
+            F.datediff(F.lit(as_of), "last_job_effdt").alias("days_since"),
         )
     )
 
 
-def _in_force(value: str, day: date) -> str:
+def _value_in_force(value: Column, day: date) -> Column:
     """The aggregate for ``value`` of the row in force, where one pass has to look at other rows too."""
-    return f"max_by({value}, if(effdt <= {literal(day)}, effdt, NULL))"
+    return F.max_by(value, F.when(F.col("effdt") <= day, F.col("effdt")))

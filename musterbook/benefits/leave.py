@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterbook.functions.codes import ACTIVE, PRIMARY_JOB
 from musterbook.functions.derived import FULL_TIME_WEEK, WEEKS_PER_YEAR, leave_balance
-from musterbook.operators.aggregation import amount, row_count, summarize, tally
+from musterbook.functions.figures import exact_sum
 from musterbook.operators.effective_dating import in_force
-from musterbook.plans.views import ROSTER
+from musterbook.plans.roster import active_staff
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
 
@@ -18,7 +18,7 @@ from musterbook.sources.mapping import Source, open_tables
 def leave_accounts(accruals: DataFrame, as_of: date) -> DataFrame:
     """The ``balance`` of each person's account of each ``leave_type`` at its last accrual run up to a day."""
     latest = in_force(accruals, ("emplid", "benefit_plan"), as_of, ("accrual_proc_dt",))
-    return latest.selectExpr("emplid", "benefit_plan AS leave_type", f"{leave_balance()} AS balance")
+    return latest.select("emplid", F.col("benefit_plan").alias("leave_type"), F.expr(leave_balance()).alias("balance"))
 
 
 def leave_liability(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
@@ -28,16 +28,17 @@ def leave_liability(spark: SparkSession, source: Source, as_of: date = REPORT_DA
     the hours but not the liability.
     """
     tables = open_tables(spark, source)
-    rate = f"coalesce(double(hourly_rt), double(annual_rt) / {FULL_TIME_WEEK * WEEKS_PER_YEAR})"
-    staff = ROSTER.rows(tables, as_of).where(f"{PRIMARY_JOB} AND {ACTIVE}")
-    accounts = leave_accounts(tables["ps_leave_accrual"], as_of).join(
-        staff.selectExpr("emplid", "dept_name AS department", f"{rate} AS rate"), "emplid"
+    yearly_share = F.col("annual_rt").cast("double") / (FULL_TIME_WEEK * WEEKS_PER_YEAR)
+    rate, balance = F.coalesce(F.col("hourly_rt").cast("double"), yearly_share), F.col("balance")
+    return (
+        leave_accounts(tables["ps_leave_accrual"], as_of)
+        .join(active_staff(tables, as_of), "emplid")
+        .groupBy(F.col("dept_name").alias("department"), "leave_type")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(balance < 0).alias("overdrawn"),
+            F.count_if(rate.isNull()).alias("unpriced"),
+            exact_sum(balance).alias("available_hours"),
+            F.zeroifnull(F.sum(F.when(balance > 0, balance * rate))).alias("liability"),
+        )
     )
-    figures = {
-        "accounts": row_count(),
-        "overdrawn": row_count("balance < 0"),
-        "unpriced": row_count("rate IS NULL"),
-        "available_hours": amount("balance"),
-        "liability": tally("balance * rate", "balance > 0"),
-    }
-    return summarize(accounts, ["department", "leave_type"], figures)

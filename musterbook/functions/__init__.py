@@ -1 +1 @@
-"""Row-level rules as Spark SQL expressions, so that catalog views and DataFrame jobs share them."""
+"""Expressions over one row: labels, derived fields, percentages, months and words."""

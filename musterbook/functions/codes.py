@@ -1,4 +1,4 @@
-"""The HR system's codes and the labels that reports show for them."""
+"""The HR system's codes and the labels that reports show for them, as Spark SQL expressions."""
 
 from __future__ import annotations
 
@@ -37,9 +37,7 @@ CODE_LISTS = {
     "empl_type": CodeList("ps_job", {"S": "Salaried", "H": "Hourly"}),
     "flsa_status": CodeList("ps_job", {"E": "Exempt", "N": "Non-Exempt"}),
     "sex": CodeList("ps_pers_data_effdt", {"M": "Male", "F": "Female", "U": "Unknown", "O": "Other"}),
-    "mar_status": CodeList(
-        "ps_pers_data_effdt", {"S": "Single", "M": "Married", "D": "Divorced", "W": "Widowed"}
-    ),
+    "mar_status": CodeList("ps_pers_data_effdt", {"S": "Single", "M": "Married", "D": "Divorced", "W": "Widowed"}),
     "ethnic_grp_cd": CodeList(
         "ps_divers_ethnic",
         {
@@ -67,9 +65,7 @@ CODE_LISTS = {
         "ps_training",
         {"C": "Completed", "E": "Enrolled", "W": "Waitlisted", "N": "No Show", "X": "Cancelled"},
     ),
-    "training_reason": CodeList(
-        "ps_training", {"REQ": "Required", "OPT": "Optional", "CER": "Certification"}
-    ),
+    "training_reason": CodeList("ps_training", {"REQ": "Required", "OPT": "Optional", "CER": "Certification"}),
 }
 
 # Conditions on a job row that many reports share.
@@ -79,6 +75,12 @@ ON_LEAVE = "empl_status = 'L'"
 EMPLOYED = "empl_status IN ('A', 'L', 'P', 'S', 'W')"
 GONE = "empl_status IN ('T', 'R', 'D')"
 PRIMARY_JOB = "empl_rcd = 0"
+CLINICAL = "clinical_flag = 'Clinical'"
+
+# Conditions on a benefit election and on a training record.
+ENROLLED = "coverage_elect = 'E'"
+REQUIRED = "training_reason = 'REQ'"
+ATTENDED = "attendance = 'C'"
 
 
 def label(coded: str, column: str | None = None) -> str:

@@ -1,16 +1,19 @@
-"""Fields worked out from one row: age, tenure, bands, organization rules, costs and balances."""
+"""Fields worked out from one row: age, tenure, bands, organization rules, costs and balances.
+
+Each is a Spark SQL expression, so that the catalog views and the DataFrame jobs share one definition.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
+from musterbook.functions.figures import AMOUNT
 from musterbook.functions.sqltext import day, first_match, literal, one_of
 from musterbook.rules import Rules
 
 DAYS_PER_YEAR = "365.25D"
 FULL_TIME_WEEK = 40
 WEEKS_PER_YEAR = 52
-AMOUNT = "DECIMAL(28,2)"
 
 # Reporting bands: each label with the value it stays below, then the label of the open top band.
 AGE_BANDS = ({"Under 25": 25, "25-34": 35, "35-44": 45, "45-54": 55}, "55+")
@@ -65,8 +68,3 @@ def leave_balance() -> str:
     """The hours left in a leave account; missing hours count as none."""
     terms = " ".join(f"{sign} coalesce({column}, 0)" for column, sign in LEAVE_HOURS.items())
     return f"CAST({terms} AS DECIMAL(18,2))"
-
-
-def percent(part: str, whole: str) -> str:
-    """``part`` as a percentage of ``whole``, null where that is 0."""
-    return f"try_divide(100 * double({part}), double({whole}))"

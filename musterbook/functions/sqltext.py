@@ -57,7 +57,9 @@ def option_list(options: Mapping[str, str]) -> str:
 def sql_over(frames: Mapping[str, DataFrame], statement: Callable[[Mapping[str, str]], str]) -> DataFrame:
     """Run over DataFrames a statement that is written in terms of table names."""
     spark = next(iter(frames.values())).sparkSession
-    return spark.sql(statement({name: f"{{{name}}}" for name in frames}), **frames)
+    # Spark drops the cache of a DataFrame that was bound to a statement, so a filter is bound in its place.
+    bound = {name: rows.where("true") for name, rows in frames.items()}
+    return spark.sql(statement({name: f"{{{name}}}" for name in frames}), **bound)
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence[object]], **types: str) -> DataFrame:

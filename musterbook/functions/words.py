@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def words(text: str) -> str:
+
+def words(text: Column | str) -> Column:
     """The runs of letters and decimal digits in ``text``, as an array, with A to Z in lower case."""
-    folded = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return rf"regexp_extract_all({folded}, r'[\p{{L}}\p{{Nd}}]+', 0)"
+    folded = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def most_words(text: str) -> int:
+    """An upper bound on the number of :func:`words` in a text."""
+    return 1 + sum(not (character.isascii() and character.isalnum()) for character in text)

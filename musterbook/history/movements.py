@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import service_line
-from musterbook.functions.sqltext import literal, one_of
-from musterbook.operators.aggregation import people, row_count, summarize
-from musterbook.operators.effective_dating import ALONG_JOB, JOB, dated_by, job_days
+from musterbook.functions.figures import holds
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, dated_by, job_days
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
 
@@ -27,15 +27,19 @@ ACTIONS = {
 
 def actions_monthly(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hires, promotions, terminations and other actions per month and service line, each row counted once."""
-    job = open_tables(spark, source)["ps_job"]
-    actions = job.selectExpr(*JOB, "effdt", "effseq", "action", "deptid").distinct()
-    figures = {
-        **{name: row_count(f"action = {literal(code)}") for name, code in ACTIONS.items()},
-        "other_actions": row_count(f"({one_of('action', ACTIONS.values())}) IS NOT TRUE"),
-        "total_actions": row_count(),
-        "people": people(),
-    }
-    return summarize(actions, {"month": "trunc(effdt, 'month')", "service_line": service_line(rules)}, figures)
+    action = F.col("action")
+    return (
+        open_tables(spark, source)["ps_job"]
+        .select(*JOB, *JOB_ORDER, "action", "deptid")
+        .distinct()
+        .groupBy(F.trunc("effdt", "month").alias("month"), F.expr(service_line(rules)).alias("service_line"))
+        .agg(
+            *(F.count_if(action == code).alias(name) for name, code in ACTIONS.items()),
+            F.count_if(~holds(action.isin(*ACTIONS.values()))).alias("other_actions"),
+            F.count("*").alias("total_actions"),
+            F.count_distinct("emplid").alias("people"),
+        )
+    )
 
 
 def transfer_flows(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
@@ -43,11 +47,15 @@ def transfer_flows(spark: SparkSession, source: Source, as_of: date = REPORT_DAT
 
     A move is seen in the department changing, whatever action was recorded for it.
     """
-    days = job_days(dated_by(open_tables(spark, source)["ps_job"], as_of))
-    active_in = f"if({ACTIVE}, deptid, NULL)"
-    moves = days.selectExpr(
-        "emplid", "year(effdt) AS move_year", f"lag({active_in}) {ALONG_JOB} AS from_deptid", f"{active_in} AS to_deptid"
-    ).where("from_deptid <> to_deptid")
-    flows = summarize(moves, ["move_year", "from_deptid", "to_deptid"], {"moves": row_count(), "people": people()})
-    both_ways = "PARTITION BY move_year, least(from_deptid, to_deptid), greatest(from_deptid, to_deptid)"
-    return flows.selectExpr("*", f"2 * moves - sum(moves) OVER ({both_ways}) AS net_moves")
+    active_in = F.when(holds(ACTIVE), F.col("deptid"))
+    ends = ("from_deptid", "to_deptid")
+    flows = (
+        job_days(dated_by(open_tables(spark, source)["ps_job"], as_of))
+        .withColumns({"from_deptid": F.lag(active_in).over(along_job()), "to_deptid": active_in})
+        .where("from_deptid <> to_deptid")
+        .groupBy(F.year("effdt").alias("move_year"), *ends)
+        .agg(F.count("*").alias("moves"), F.count_distinct("emplid").alias("people"))
+    )
+    both_ways = Window.partitionBy("move_year", F.least(*ends), F.greatest(*ends))
+    moves_back = F.sum("moves").over(both_ways) - F.col("moves")
+    return flows.withColumn("net_moves", F.col("moves") - moves_back)

@@ -5,17 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, EMPLOYED, PRIMARY_JOB
-from musterbook.functions.derived import AMOUNT
+from musterbook.functions.figures import exact_sum, holds, percent
 from musterbook.functions.months import add_years
-from musterbook.functions.sqltext import literal
-from musterbook.operators.aggregation import ratio, row_count, summarize
-from musterbook.operators.effective_dating import JOB, dated_by, jobs_in_force
-from musterbook.plans.roster import LOCATION, PERSONAL_DATA, PRIMARY_NAME
-from musterbook.plans.views import ROSTER, part_in_force
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
+from musterbook.plans.parts import LOCATION, PERSONAL_DATA, PRIMARY_NAME
+from musterbook.plans.roster import roster
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
 
@@ -29,28 +27,31 @@ def records_as_of(spark: SparkSession, source: Source, as_of: date = AUDIT_DATE)
     Unlike the roster this keeps jobs whose person lacked a name or personal data, as an audit needs.
     """
     tables = open_tables(spark, source)
-    shown = "effdt effseq empl_status deptid jobcode annual_rt full_name sex mar_status"
     return (
         jobs_in_force(tables["ps_job"], as_of)
-        .join(part_in_force(PRIMARY_NAME, tables, as_of), "emplid", "left")
-        .join(part_in_force(PERSONAL_DATA, tables, as_of), "emplid", "left")
-        .select(*JOB, *shown.split())
+        .join(PRIMARY_NAME.in_force(tables, as_of), "emplid", "left")
+        .join(PERSONAL_DATA.in_force(tables, as_of), "emplid", "left")
+        .select(*JOB, *JOB_ORDER, "empl_status", "deptid", "jobcode", "annual_rt", "full_name", "sex", "mar_status")
     )
 
 
 def concurrent_jobs(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """People with several active jobs: the first of those, and their combined hours and pay."""
-    active = jobs_in_force(open_tables(spark, source)["ps_job"], as_of).where(ACTIVE)
-    figures = (
-        "count(*) AS active_jobs",
-        "min(empl_rcd) AS main_empl_rcd",
-        "min_by(deptid, empl_rcd) AS main_deptid",
-        f"bool_or({PRIMARY_JOB}) AS primary_active",
-        "count(DISTINCT deptid) AS departments",
-        f"CAST(sum(std_hours) AS {AMOUNT}) AS total_std_hours",
-        f"CAST(sum(annual_rt) AS {AMOUNT}) AS total_annual_rt",
+    return (
+        jobs_in_force(open_tables(spark, source)["ps_job"], as_of)
+        .where(ACTIVE)
+        .groupBy("emplid")
+        .agg(
+            F.count("*").alias("active_jobs"),
+            F.min("empl_rcd").alias("main_empl_rcd"),
+            F.min_by("deptid", "empl_rcd").alias("main_deptid"),
+            F.bool_or(holds(PRIMARY_JOB)).alias("primary_active"),
+            F.count_distinct("deptid").alias("departments"),
+            exact_sum("std_hours").alias("total_std_hours"),
+            exact_sum("annual_rt").alias("total_annual_rt"),
+        )
+        .where("active_jobs > 1")
     )
-    return active.groupBy("emplid").agg(*map(F.expr, figures)).where("active_jobs > 1")
 
 
 def roster_changes(
@@ -62,22 +63,23 @@ def roster_changes(
 ) -> DataFrame:
     """Jobs that joined the roster or differ in any of ``fields`` since an earlier day, by default a year ago."""
     tables = open_tables(spark, source)
-    compared = f"struct({', '.join(dict.fromkeys([*fields, 'empl_status', 'annual_rt']))})"
-    old = ROSTER.rows(tables, since or add_years(as_of, -1)).selectExpr(*JOB, f"{compared} AS old")
-    new = ROSTER.rows(tables, as_of).selectExpr(*JOB, f"{compared} AS new")
-    differing = ", ".join(f"if(old.{field} <=> new.{field}, NULL, {literal(field)})" for field in fields)
+    compared = F.struct(*dict.fromkeys([*fields, "empl_status", "annual_rt"]))
+    earlier = roster(tables, since or add_years(as_of, -1)).select(*JOB, compared.alias("old"))
+    later = roster(tables, as_of).select(*JOB, compared.alias("new"))
+    old, new = F.col("old"), F.col("new")
+    differing = F.concat_ws(",", *(F.when(~old[field].eqNullSafe(new[field]), field) for field in fields))
     return (
-        new.join(old, list(JOB), "left")
-        .selectExpr(
+        later.join(earlier, list(JOB), "left")
+        .where(old.isNull() | (differing != ""))
+        .select(
             *JOB,
-            "if(old IS NULL, 'added', 'changed') AS change_type",
-            f"if(old IS NULL, NULL, concat_ws(',', {differing})) AS changed_fields",
-            "old.empl_status AS old_status",
-            "new.empl_status AS new_status",
-            "old.annual_rt AS old_annual_rt",
-            "new.annual_rt AS new_annual_rt",
+            F.when(old.isNull(), "added").otherwise("changed").alias("change_type"),
+            F.when(old.isNotNull(), differing).alias("changed_fields"),
+            old["empl_status"].alias("old_status"),
+            new["empl_status"].alias("new_status"),
+            old["annual_rt"].alias("old_annual_rt"),
+            new["annual_rt"].alias("new_annual_rt"),
         )
-        .where("changed_fields IS DISTINCT FROM ''")
     )
 
 
@@ -87,16 +89,18 @@ def vacated_positions_by_state(spark: SparkSession, source: Source, as_of: date
     A position is where its latest job row puts it.
     """
     tables = open_tables(spark, source)
-    job = tables["ps_job"]
-    latest_first = "PARTITION BY position_nbr ORDER BY effdt DESC, effseq DESC, emplid, empl_rcd"
-    sites = (
-        dated_by(job, as_of)
-        .where("position_nbr IS NOT NULL")
-        .selectExpr("position_nbr", "location", f"row_number() OVER ({latest_first}) AS recency")
+    latest_first = Window.partitionBy("position_nbr").orderBy(*map(F.desc, JOB_ORDER), *JOB)
+    positions = (
+        dated_by(tables["ps_job"], as_of)
+        .dropna(subset=["position_nbr"])
+        .select("position_nbr", "location", F.row_number().over(latest_first).alias("recency"))
         .where("recency = 1")
     )
-    held = jobs_in_force(job, as_of).where(EMPLOYED).selectExpr("position_nbr", "true AS held").distinct()
-    positions = sites.join(held, "position_nbr", "left").join(part_in_force(LOCATION, tables, as_of), "location", "left")
-    vacant = row_count("held IS NULL")
-    figures = {"positions": row_count(), "open_positions": vacant, "open_pct": ratio(vacant, row_count(), 100)}
-    return summarize(positions, ["state"], figures)
+    held = jobs_in_force(tables["ps_job"], as_of).where(EMPLOYED).groupBy("position_nbr").agg(F.count("*").alias("holders"))
+    return (
+        positions.join(held, "position_nbr", "left")
+        .join(LOCATION.in_force(tables, as_of), "location", "left")
+        .groupBy("state")
+        .agg(F.count("*").alias("positions"), F.count_if(F.col("holders").isNull()).alias("open_positions"))
+        .withColumn("open_pct", percent("open_positions", "positions"))
+    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import literal
-from musterbook.operators.effective_dating import ALONG_JOB, JOB, dated_by, job_days, job_runs
-from musterbook.plans.roster import DEPARTMENT
+from musterbook.functions.figures import holds
+from musterbook.operators.effective_dating import JOB, along_job, dated_by, job_days, job_runs
+from musterbook.operators.joins import broadcast_if_small, union_all
+from musterbook.plans.parts import DEPARTMENT
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
 
@@ -19,20 +20,15 @@ def job_intervals(spark: SparkSession, source: Source, as_of: date = REPORT_DATE
 
     An interval has the values that the day ended with; ``is_current`` marks the one that covers ``as_of``.
     """
-    values = ["empl_status", "action", "deptid", "jobcode", "annual_rt"]
-    days = (
+    values = F.struct("effseq", "empl_status", "action", "deptid", "jobcode", "annual_rt")
+    return (
         open_tables(spark, source)["ps_job"]
-        .groupBy(*JOB, "effdt")
-        .agg(
-            F.expr(f"max_by(struct(effseq, {', '.join(values)}), effseq) AS closing"),
-            F.expr("count(DISTINCT effseq) AS rows_that_day"),
-        )
-    )
-    intervals = days.selectExpr(
-        *JOB, "effdt AS valid_from", f"lead(effdt) {ALONG_JOB} AS valid_to", "closing.*", "rows_that_day"
+        .groupBy(*JOB, F.col("effdt").alias("valid_from"))
+        .agg(F.max_by(values, "effseq").alias("closing"), F.count_distinct("effseq").alias("rows_that_day"))
+        .withColumn("valid_to", F.lead("valid_from").over(along_job("valid_from")))
+        .withColumn("is_current", (F.col("valid_from") <= as_of) & ~holds(F.col("valid_to") <= as_of))
+        .select(*JOB, "valid_from", "valid_to", "closing.*", "rows_that_day", "is_current")
     )
-    today = literal(as_of)
-    return intervals.selectExpr("*", f"valid_from <= {today} AND (valid_to <= {today}) IS NOT TRUE AS is_current")
 
 
 def assignment_timeline(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,14 +38,13 @@ def assignment_timeline(spark: SparkSession, source: Source) -> DataFrame:
     bore while it lasted, of which the setup table holds a handful.
     """
     tables = open_tables(spark, source)
-    stays = job_runs(job_days(tables["ps_job"]), ["deptid"]).selectExpr("*", f"lead(effdt) {ALONG_JOB} AS moved_on")
-    overlap = (
-        "deptid = named_deptid AND (named_until <= effdt) IS NOT TRUE AND (moved_on <= named_from) IS NOT TRUE"
-    )
-    return stays.join(_department_names(tables[DEPARTMENT.table]), F.expr(overlap), "left").selectExpr(
+    stays = job_runs(job_days(tables["ps_job"]), ["deptid"]).withColumn("moved_on", F.lead("effdt").over(along_job()))
+    names = broadcast_if_small(_department_names(tables[DEPARTMENT.table]))
+    overlap = [F.col("deptid") == F.col("named_deptid"), ~holds("named_until <= effdt"), ~holds("moved_on <= named_from")]
+    return stays.join(names, overlap, "left").select(
         *JOB,
-        "greatest(effdt, named_from) AS valid_from",
-        "least(moved_on, named_until) AS valid_to",
+        F.greatest("effdt", "named_from").alias("valid_from"),
+        F.least("moved_on", "named_until").alias("valid_to"),
         "deptid",
         "dept_name",
     )
@@ -58,28 +53,35 @@ def assignment_timeline(spark: SparkSession, source: Source) -> DataFrame:
 def status_spells(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Each job's unbroken spells in one status up to ``as_of``, with their length and what came next."""
     job = dated_by(open_tables(spark, source)["ps_job"], as_of)
-    last_day = f"date_sub(lead(effdt) {ALONG_JOB}, 1)"
-    return job_runs(job_days(job), ["empl_status"]).selectExpr(
+    last_day = F.date_sub(F.lead("effdt").over(along_job()), 1)
+    return job_runs(job_days(job), ["empl_status"]).select(
         *JOB,
-        f"row_number() {ALONG_JOB} AS spell_number",
+        F.row_number().over(along_job()).alias("spell_number"),
         "empl_status",
-        "effdt AS start_dt",
-        f"{last_day} AS end_dt",
-        f"datediff(coalesce({last_day}, {literal(as_of)}), effdt) + 1 AS days",
-        f"lead(empl_status) {ALONG_JOB} AS next_status",
+        F.col("effdt").alias("start_dt"),
+        last_day.alias("end_dt"),
+        (F.datediff(F.coalesce(last_day, F.lit(as_of)), "effdt") + 1).alias("days"),
+        F.lead("empl_status").over(along_job()).alias("next_status"),
     )
 
 
 def _department_names(departments: DataFrame) -> DataFrame:
-    """Periods that cover all time for each department, with a different name, or none, in neighbours."""
-    along = "OVER (PARTITION BY named_deptid ORDER BY named_from NULLS FIRST)"
-    versions = departments.selectExpr(
-        "deptid AS named_deptid",
-        f"stack(2, date(NULL), string(NULL), effdt, if({DEPARTMENT.usable}, descr, NULL)) AS (named_from, dept_name)",
+    """Periods that cover all time for each department, with a different name, or none, in neighbours.
+
+    A null ``named_from`` or ``named_until`` is an open end.
+    """
+    versions = departments.select(
+        F.col("deptid").alias("named_deptid"),
+        F.col("effdt").alias("named_from"),
+        F.when(holds(DEPARTMENT.usable), F.col("descr")).alias("dept_name"),
     )
+    before_first = versions.select("named_deptid")
+    along = Window.partitionBy("named_deptid").orderBy(F.asc_nulls_first("named_from"))
+    same_name = F.col("dept_name").eqNullSafe(F.lag("dept_name").over(along))
     return (
-        versions.distinct()
-        .selectExpr("*", f"named_from IS NULL OR dept_name IS DISTINCT FROM lag(dept_name) {along} AS renamed")
-        .where("renamed")
-        .selectExpr("named_deptid", "named_from", f"lead(named_from) {along} AS named_until", "dept_name")
+        union_all([versions, before_first])
+        .distinct()
+        .withColumn("starts_period", F.col("named_from").isNull() | ~same_name)
+        .where("starts_period")
+        .select(*versions.columns, F.lead("named_from").over(along).alias("named_until"))
     )

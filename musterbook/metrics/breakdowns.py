@@ -5,63 +5,26 @@ A job over an optional table returns None, after a notice, if that table isn't m
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import FULL_TIME_WEEK
-from musterbook.functions.sqltext import literal
-from musterbook.metrics.definitions import (
-    BENEFITS,
-    COMPENSATION,
-    METRIC_VIEWS,
-    REQUIRED_TRAINING,
-    WORKFORCE,
-    dimension,
-    measure,
-)
-from musterbook.metrics.model import Metrics, MetricView, alter_metric_view, open_metrics
+from musterbook.functions.figures import quotient
+from musterbook.metrics.definitions import BENEFITS, COMPENSATION, REQUIRED_TRAINING, WORKFORCE, dimension, measure
+from musterbook.metrics.model import Metrics, MetricView
+from musterbook.metrics.store import alter_metric_view, publish_metric_views
 from musterbook.metrics.vocabulary import NUMBER
-from musterbook.operators.aggregation import amount, ratio, union_all
-from musterbook.plans.views import VIEWS, publish_views
+from musterbook.operators.formulas import amount, ratio
+from musterbook.plans.views import publish_views
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import StoredSource, open_tables
 from musterbook.sources.target import Target, TargetLike, open_target
 
-log = logging.getLogger(__name__)
-
 FTE = measure("fte", ratio(amount("std_hours", ACTIVE), FULL_TIME_WEEK), "Active hours in full-time jobs", NUMBER)
 
 
-def publish_metric_views(target: Target, views: Iterable[MetricView] = METRIC_VIEWS) -> dict[str, Metrics]:
-    """Publish the metric views whose source view is in the target, and open them. Others are withdrawn."""
-    published = {}
-    for view in views:
-        if target.exists(view.source):
-            view.publish(target)
-            published[view.name] = open_metrics(target, view.name)
-        else:
-            log.warning("Skipping %s: there is no %s.", view.name, view.source)
-            target.withdraw_view(view.name)
-    return published
-
-
-def company_totals(metric_views: Iterable[Metrics]) -> DataFrame:
-    """One row per metric view and measure, with its ``value`` for the whole company."""
-
-    def totals(metrics: Metrics) -> DataFrame:
-        pairs = [f"{literal(name)}, double({name})" for name in metrics.view.figures()]
-        return metrics.query().selectExpr(
-            f"{literal(metrics.view.name)} AS metric_view",
-            f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure, value)",
-        )
-
-    return union_all([totals(metrics) for metrics in metric_views])
-
-
 def headcount_metrics(
     spark: SparkSession,
     source: StoredSource,
@@ -124,11 +87,11 @@ def extend_metric_view(
     added = (dimension("business_unit"), dimension("reg_temp"), FTE)
     workforce = alter_metric_view(target, WORKFORCE.name, lambda view: view.extended(*added))
     staffing = workforce.query(["headcount", "total_employees", "fte"], by=["business_unit", "reg_temp"])
-    return staffing.selectExpr("*", "try_divide(fte, headcount) AS fte_per_head")
+    return staffing.withColumn("fte_per_head", quotient("fte", "headcount"))
 
 
 def _publish(
     view: MetricView, source: StoredSource, as_of: date | None, rules: Rules, target: Target
 ) -> Metrics | None:
-    publish_views(open_tables(target.spark, source), target, as_of, rules, [VIEWS[view.source]])
+    publish_views(open_tables(target.spark, source), target, as_of, rules, [view.source])
     return publish_metric_views(target, [view]).get(view.name)

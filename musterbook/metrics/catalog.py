@@ -9,18 +9,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import inline_table, literal
-from musterbook.metrics.breakdowns import company_totals
+from musterbook.functions.sqltext import inline_table
 from musterbook.metrics.definitions import METRIC_VIEWS
-from musterbook.metrics.model import Dimension, Measure, Metrics, MetricView
+from musterbook.metrics.model import Dimension, Measure, Metrics, MetricView, company_totals
 from musterbook.metrics.questions import terms_of
-from musterbook.operators.aggregation import TOTAL, row_count, summarize_each, union_all
-from musterbook.plans.views import VIEWS
+from musterbook.operators.aggregation import TOTAL, summarize_each
+from musterbook.operators.formulas import row_count
+from musterbook.operators.joins import union_all
+from musterbook.plans.roster import roster
+from musterbook.plans.views import available_views, view_rows
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from musterbook.session import cached, concurrently, materialize
 from musterbook.sources.mapping import Source, Tables, open_tables
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 
+_ENTRY_COLUMNS = ("metric_view", "field", "kind", "definition", "display_name", "synonyms", "format", "comment")
+_CONTENT_TYPES = {"company_value": "DOUBLE", "distinct_values": "BIGINT", "unknown_rows": "BIGINT"}
+
 
 def semantic_catalog(
     spark: SparkSession,
@@ -28,7 +34,7 @@ def semantic_catalog(
     as_of: date = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     target: TargetLike = None,
-    views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = METRIC_VIEWS,
 ) -> DataFrame:
     """Publish a table of all dimensions and measures with their wording, definition and present content.
 
@@ -36,19 +42,11 @@ def semantic_catalog(
     ``unknown_rows``, which tells a reader how useful a breakdown by it will be.
     """
     tables = open_tables(spark, source)
-    views = answerable(views, tables)
-    entries = [
-        (view.name, field.name, _kind(field), _definition(field), *vars(field.wording).values())
-        for view in views
-        for field in view.fields
-    ]
-    text = dict.fromkeys(("metric_view", "field", "kind", "definition", "display_name"), "STRING")
-    fields = inline_table(spark, entries, **text, synonyms="ARRAY<STRING>", format="STRING", comment="STRING")
-    catalog = _with_content(
-        fields.withColumn("synonyms", F.array_join("synonyms", ", ")), [view.on(tables, as_of, rules) for view in views]
-    )
-    comment = "Every dimension and measure of the metric views"
-    return StoredTable(open_target(spark, target), "semantic_catalog", comment).replace(catalog)
+    views = [view for view in metric_views if view.source in available_views(tables)]
+    entries = [_entry(view, field) for view in views for field in view.fields]
+    fields = inline_table(spark, entries, **dict.fromkeys(_ENTRY_COLUMNS, "STRING"))
+    table = StoredTable(open_target(spark, target), "semantic_catalog", "Every field of the metric views")
+    return table.replace(_with_content(fields, views, tables, as_of, rules))
 
 
 def synonym_collisions(
@@ -56,7 +54,7 @@ def synonym_collisions(
     source: Source,
     as_of: date = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
-    views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = METRIC_VIEWS,
 ) -> DataFrame:
     """Terms that may mean several fields, with the answer that each meaning would give today.
 
@@ -64,63 +62,53 @@ def synonym_collisions(
     share is one field, not a collision.
     """
     tables = open_tables(spark, source)
-    views = answerable(views, tables)
-    meanings = defaultdict(list)
-    for view in views:
-        for field in view.fields:
-            for term in terms_of(field):
-                meanings[term].append((view.name, field.name, _kind(field)))
-    collisions = [
-        (term, *meaning, count)
-        for term, found in meanings.items()
-        if (count := len({name for _, name, _ in found})) > 1
-        for meaning in found
-    ]
-    text = dict.fromkeys(("term", "metric_view", "field", "kind"), "STRING")
-    involved = {(view_name, name) for _, view_name, name, _, _ in collisions}
-    narrowed = (_only(view, {name for owner, name in involved if owner == view.name}) for view in views)
-    return _with_content(
-        inline_table(spark, collisions, **text, meanings="INT"),
-        [view.on(tables, as_of, rules) for view in narrowed if view.fields],
+    views = [view for view in metric_views if view.source in available_views(tables)]
+    uses = [(term, view, field) for view in views for field in view.fields for term in terms_of(field)]
+    meanings = defaultdict(set)
+    for term, _, field in uses:
+        meanings[term].add(field.name)
+    collisions = [(term, view, field) for term, view, field in uses if len(meanings[term]) > 1]
+    entries = [(term, view.name, field.name, field.kind, len(meanings[term])) for term, view, field in collisions]
+    fields = inline_table(
+        spark, entries, term="STRING", metric_view="STRING", field="STRING", kind="STRING", meanings="INT"
     )
+    involved = [_only(view, {field.name for _, owner, field in collisions if owner is view}) for view in views]
+    return _with_content(fields, involved, tables, as_of, rules)
 
 
-def answerable(views: Sequence[MetricView], tables: Tables) -> list[MetricView]:
-    """The metric views that need no optional table beyond ``tables``."""
-    return [view for view in views if VIEWS[view.source].table in (None, *tables)]
+def _entry(view: MetricView, field: Dimension | Measure) -> tuple[str | None, ...]:
+    wording = field.wording
+    described = (wording.display_name, ", ".join(wording.synonyms), wording.format, wording.comment)
+    return view.name, field.name, field.kind, field.expression, *described
 
 
 def _only(view: MetricView, names: Collection[str]) -> MetricView:
     return view.without(*(field.name for field in view.fields if field.name not in names))
 
 
-def _kind(field: Dimension | Measure) -> str:
-    return type(field).__name__.lower()
-
-
-def _definition(field: Dimension | Measure) -> str:
-    return field.expression if isinstance(field, Dimension) else field.formula.sql
-
-
-def _with_content(fields: DataFrame, metric_views: Sequence[Metrics]) -> DataFrame:
-    """Add what the data holds to rows that name a ``metric_view`` and a ``field``."""
-    types = {"company_value": "DOUBLE", "distinct_values": "BIGINT", "unknown_rows": "BIGINT"}
-    contents = [inline_table(fields.sparkSession, [], metric_view="STRING", field="STRING", **types)]
-    for metrics in metric_views:
-        if metrics.view.measures:
-            contents.append(company_totals([metrics]).toDF("metric_view", "field", "company_value"))
-        if metrics.view.dimensions:
-            contents.append(_dimension_content(metrics))
-    return fields.join(union_all(contents), ["metric_view", "field"], "left").select(*fields.columns, *types)
-
-
-def _dimension_content(metrics: Metrics) -> DataFrame:
-    return (
-        summarize_each(metrics.rows, metrics.view.groups(), {"found": row_count()})
-        .where(f"dimension <> {literal(TOTAL)}")
-        .groupBy(F.lit(metrics.view.name).alias("metric_view"), F.expr("dimension AS field"))
-        .agg(
-            F.expr("count(dimension_value) AS distinct_values"),
-            F.expr("sum(if(dimension_value IS NULL, found, 0)) AS unknown_rows"),
+def _with_content(fields: DataFrame, views: Sequence[MetricView], tables: Tables, as_of: date, rules: Rules) -> DataFrame:
+    """Add what the data holds to rows that name a ``metric_view`` and a ``field``. The roster is built once."""
+    spark, jobs = fields.sparkSession, roster(tables, as_of, rules)
+    opened = [view.over(view_rows(view.source, jobs, tables, rules)) for view in views if view.fields]
+    with cached(jobs):
+        found = concurrently(spark, lambda metrics: materialize(_content(metrics)), opened)
+    nothing = inline_table(spark, [], metric_view="STRING", field="STRING", **_CONTENT_TYPES)
+    described = fields.join(union_all([nothing, *found]), ["metric_view", "field"], "left")
+    return described.select(*fields.columns, *_CONTENT_TYPES)
+
+
+def _content(metrics: Metrics) -> DataFrame:
+    found = []
+    if metrics.view.measures:
+        found.append(company_totals([metrics]).toDF("metric_view", "field", "company_value"))
+    if metrics.view.dimensions:
+        found.append(
+            summarize_each(metrics.rows, metrics.view.groups(), {"rows": row_count()})
+            .where(F.col("dimension") != TOTAL)
+            .groupBy(F.lit(metrics.view.name).alias("metric_view"), F.col("dimension").alias("field"))
+            .agg(
+                F.count("dimension_value").alias("distinct_values"),
+                F.sum(F.when(F.col("dimension_value").isNull(), F.col("rows")).otherwise(0)).alias("unknown_rows"),
+            )
         )
-    )
+    return union_all(found)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from musterbook.functions.codes import ACTIVE, ON_LEAVE, TERMINATED
+from musterbook.functions.codes import ACTIVE, CLINICAL, ON_LEAVE, TERMINATED
 from musterbook.metrics.model import Dimension, Measure, MetricView
 from musterbook.metrics.vocabulary import CALENDAR_DAY, DOLLARS, NUMBER, PERCENTAGE, wording
-from musterbook.operators.aggregation import Formula, aggregate, amount, mean, people, ratio, row_count
-from musterbook.plans import views
+from musterbook.operators.formulas import Formula, aggregate, amount, mean, people, ratio, row_count
+from musterbook.plans.views import BENEFITS_VIEW, ROSTER_VIEW, TRAINING_VIEW
 
-CLINICAL = "clinical_flag = 'Clinical'"
 COMPLETED = "completion_status = 'Completed'"
 
 # A dimension means the same in every metric view. Those not listed here are columns of that name.
@@ -27,11 +26,13 @@ _DIMENSION_EXPRESSIONS = {
 
 
 def dimension(name: str) -> Dimension:
+    """A dimension with its usual expression and wording."""
     shown_as = CALENDAR_DAY if name == "hire_month" else None
     return Dimension(name, _DIMENSION_EXPRESSIONS.get(name, name), wording(name, format=shown_as))
 
 
 def measure(name: str, formula: Formula, comment: str | None = None, format: str | None = None) -> Measure:
+    """A measure with its usual wording."""
     return Measure(name, formula, wording(name, comment, format))
 
 
@@ -46,7 +47,7 @@ def _share_of_headcount(condition: str) -> Formula:
 WORKFORCE = MetricView(
     name="mv_headcount_workforce",
     comment="How many people work here, who they are and how long they have stayed",
-    source=views.ROSTER.name,
+    source=ROSTER_VIEW,
     filter="empl_status IN ('A', 'T', 'L')",
     dimensions=_dimensions(
         "service_line department department_id job_title job_family clinical_flag location_name city state "
@@ -73,7 +74,7 @@ WORKFORCE = MetricView(
 COMPENSATION = MetricView(
     name="mv_compensation",
     comment="What active jobs pay and cost; each job with a yearly rate is one value",
-    source=views.ROSTER.name,
+    source=ROSTER_VIEW,
     filter=f"{ACTIVE} AND annual_rt IS NOT NULL",
     dimensions=_dimensions(
         "service_line department job_title job_family clinical_flag pay_grade flsa_status gender ethnicity "
@@ -93,7 +94,7 @@ COMPENSATION = MetricView(
 REQUIRED_TRAINING = MetricView(
     name="mv_training_compliance",
     comment="How much of the required training gets completed",
-    source=views.TRAINING.name,
+    source=TRAINING_VIEW,
     filter="requirement_type = 'Required'",
     dimensions=_dimensions("course_title completion_status service_line department clinical_flag job_title"),
     measures=(
@@ -113,8 +114,7 @@ REQUIRED_TRAINING = MetricView(
 BENEFITS = MetricView(
     name="mv_benefits",
     comment="Who is enrolled in which benefits, and what they pay for them",
-    source=views.BENEFITS.name,
-    filter="true",
+    source=BENEFITS_VIEW,
     dimensions=_dimensions("benefit_category benefit_plan coverage_level service_line department"),
     measures=(
         measure("enrolled_count", people(), "People with an enrollment of any date"),

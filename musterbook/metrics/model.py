@@ -1,23 +1,24 @@
-"""What a metric view is, how it is asked a question, and how it is kept in a catalog."""
+"""What a metric view is, and how it is asked a question."""
 
 from __future__ import annotations
 
-import json
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import TypeVar
+from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import literal
-from musterbook.operators.aggregation import Aggregate, Formula, summarize, summarize_each, summarize_levels
-from musterbook.plans.views import VIEWS
+from musterbook.operators.aggregation import summarize, summarize_each, summarize_levels
+from musterbook.operators.formulas import Formula
+from musterbook.operators.joins import union_all
+from musterbook.plans.parts import select_list
+from musterbook.plans.roster import roster
+from musterbook.plans.views import view_rows
 from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.mapping import Tables
-from musterbook.sources.target import Target
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -29,11 +30,16 @@ class Wording:
     format: str | None = None
     comment: str | None = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "synonyms", tuple(self.synonyms))
+
 
 @dataclass(frozen=True)
 class Dimension:
     """Something to group or filter by: a SQL expression over the source's columns."""
 
+    kind: ClassVar[str] = "dimension"
+
     name: str
     expression: str
     wording: Wording = Wording()
@@ -43,10 +49,16 @@ class Dimension:
 class Measure:
     """A figure that is computed from the source's rows anew for each grouping."""
 
+    kind: ClassVar[str] = "measure"
+
     name: str
     formula: Formula
     wording: Wording = Wording()
 
+    @property
+    def expression(self) -> str:
+        return self.formula.sql
+
 
 Field = TypeVar("Field", Dimension, Measure)
 
@@ -58,9 +70,9 @@ class MetricView:
     name: str
     comment: str
     source: str
-    filter: str
-    dimensions: tuple[Dimension, ...]
-    measures: tuple[Measure, ...]
+    filter: str = "true"
+    dimensions: tuple[Dimension, ...] = ()
+    measures: tuple[Measure, ...] = ()
 
     def __post_init__(self) -> None:
         names = Counter(field.name.lower() for field in self.fields)
@@ -74,11 +86,11 @@ class MetricView:
 
     def groups(self, names: Iterable[str] | None = None) -> dict[str, str]:
         """The expressions of the named dimensions, or of all."""
-        return {field.name: field.expression for field in self._pick(self.dimensions, names, "dimension")}
+        return {field.name: field.expression for field in self._pick(self.dimensions, names, Dimension.kind)}
 
     def figures(self, names: Iterable[str] | None = None) -> dict[str, Formula]:
         """The formulas of the named measures, or of all."""
-        return {field.name: field.formula for field in self._pick(self.measures, names, "measure")}
+        return {field.name: field.formula for field in self._pick(self.measures, names, Measure.kind)}
 
     def extended(self, *fields: Dimension | Measure) -> MetricView:
         """This view with more fields."""
@@ -103,14 +115,14 @@ class MetricView:
 
     def on(self, tables: Tables, as_of: date | None, rules: Rules = DEFAULT_RULES) -> Metrics:
         """The view straight over the HR tables, without publishing anything."""
-        return self.over(VIEWS[self.source].rows(tables, as_of, rules))
+        return self.over(view_rows(self.source, roster(tables, as_of, rules), tables, rules))
 
-    def publish(self, target: Target) -> None:
-        """Create or replace a catalog view of the filtered rows that carries this definition."""
-        definition = f"SELECT * FROM VALUES ({literal(json.dumps(asdict(self)))}) AS stored(definition)"
-        target.publish_view(f"{self.name}_definition", definition, f"The fields of {self.name}")
-        rows = f"SELECT * FROM {target.qualified(self.source)} WHERE {self.filter}"
-        target.publish_view(self.name, rows, self.comment)
+    def sql(self, schema: str, measures: Iterable[str] | None = None, by: Iterable[str] | None = ()) -> str:
+        """A question as a plain GROUP BY over the source view in ``schema``, for tools that only speak SQL."""
+        groups = self.groups(by)
+        fields = groups | {name: formula.sql for name, formula in self.figures(measures).items()}
+        grouping = f" GROUP BY {', '.join(str(place + 1) for place in range(len(groups)))}" if groups else ""
+        return f"SELECT {select_list(fields)} FROM {schema}.{self.source} WHERE {self.filter}{grouping}"
 
     def _pick(self, fields: Sequence[Field], names: Iterable[str] | None, kind: str) -> list[Field]:
         by_name = {field.name: field for field in fields}
@@ -129,9 +141,13 @@ class Metrics:
     rows: DataFrame
 
     def where(self, condition: str) -> Metrics:
-        """The view over the rows that meet a SQL condition on its dimensions."""
-        named = (f"{expression} AS {name}" for name, expression in self.view.groups().items())
-        return Metrics(self.view, self.rows.selectExpr("struct(*) AS _row", *named).where(condition).select("_row.*"))
+        """The view over the rows that meet a SQL condition on its dimensions.
+
+        A dimension may share its name with another column of the source, which is therefore packed away.
+        """
+        dimensions = (f"{expression} AS {name}" for name, expression in self.view.groups().items())
+        kept = self.rows.selectExpr("struct(*) AS _source", *dimensions).where(condition)
+        return Metrics(self.view, kept.select("_source.*"))
 
     def query(self, measures: Iterable[str] | None = None, by: Iterable[str] = ()) -> DataFrame:
         """Measures, by default all, for each combination of the dimensions ``by`` or in total."""
@@ -152,34 +168,17 @@ class Metrics:
             field.name: {key: value for key, value in asdict(field.wording).items() if value}
             for field in self.view.fields
         }
-        return result.select(*(F.expr(name).alias(name, metadata=metadata.get(name)) for name in result.columns))
+        return result.select(*(F.col(name).alias(name, metadata=metadata.get(name)) for name in result.columns))
 
 
-def load_definition(target: Target, name: str) -> MetricView:
-    """The definition of a published metric view."""
-    if not target.exists(f"{name}_definition"):
-        raise ValueError(f"{target.qualified(name)} is not a metric view.")
-    stored = json.loads(target.read(f"{name}_definition").first().definition)
-
-    def wording(field: dict) -> Wording:
-        return Wording(**{**field["wording"], "synonyms": tuple(field["wording"]["synonyms"])})
-
-    def formula(field: dict) -> Formula:
-        return Formula(field["formula"]["text"], tuple(Aggregate(**part) for part in field["formula"]["aggregates"]))
-
-    stored["dimensions"] = tuple(Dimension(f["name"], f["expression"], wording(f)) for f in stored["dimensions"])
-    stored["measures"] = tuple(Measure(f["name"], formula(f), wording(f)) for f in stored["measures"])
-    return MetricView(**stored)
-
-
-def open_metrics(target: Target, name: str) -> Metrics:
-    """A published metric view, from any session that shares the catalog."""
-    return Metrics(load_definition(target, name), target.read(name))
+def company_totals(metric_views: Iterable[Metrics]) -> DataFrame:
+    """One row per ``metric_view`` and ``measure``, with its ``value`` for the whole company."""
 
+    def totals(metrics: Metrics) -> DataFrame:
+        names = list(metrics.view.figures())
+        values = metrics.query().select(
+            F.lit(metrics.view.name).alias("metric_view"), *(F.col(name).cast("double") for name in names)
+        )
+        return values.unpivot("metric_view", names, "measure", "value")
 
-def alter_metric_view(target: Target, name: str, change: Callable[[MetricView], MetricView]) -> Metrics:
-    """Republish a metric view with a change to its stored definition, unless a field doesn't resolve."""
-    altered = change(load_definition(target, name))
-    altered.over(target.read(altered.source)).query(by=altered.groups())
-    altered.publish(target)
-    return open_metrics(target, altered.name)
+    return union_all([totals(metrics) for metrics in metric_views])

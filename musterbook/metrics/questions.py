@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import inline_table
-from musterbook.functions.words import words
+from musterbook.functions.words import most_words, words
 from musterbook.metrics.definitions import METRIC_VIEWS
 from musterbook.metrics.model import Dimension, Measure, MetricView
+from musterbook.operators.joins import broadcast_if_small
 
 
 def terms_of(field: Dimension | Measure) -> list[str]:
@@ -41,14 +42,16 @@ def tag_questions(
     entries = [(term, field, meanings[term] > 1) for term, field in pairs]
     terms = (
         inline_table(questions.sparkSession, entries, term="STRING", field="STRING", ambiguous="BOOLEAN")
-        .selectExpr("*", f"{words('term')} AS _phrase")
-        .selectExpr("*", "get(_phrase, 0) AS _word")
+        .withColumn("_phrase", words("term"))
+        .withColumn("_word", F.get("_phrase", 0))
     )
+    longest = max(map(most_words, meanings), default=1)
     return (
-        questions.selectExpr(*by, f"{words(text)} AS _words")
-        .selectExpr("*", "posexplode_outer(_words) AS (_position, _word)")
-        .join(terms, "_word")
-        .where("slice(_words, _position + 1, size(_phrase)) = _phrase")
+        questions.select(*by, words(text).alias("_words"))
+        .select("*", F.posexplode_outer("_words").alias("_position", "_word"))
+        .select(*by, "_word", F.slice("_words", F.col("_position") + 1, longest).alias("_onward"))
+        .join(broadcast_if_small(terms), "_word")
+        .where(F.slice("_onward", 1, F.size("_phrase")) == F.col("_phrase"))
         .groupBy(*by, "term", "field")
-        .agg(F.expr("count(*) AS mentions"), F.expr("bool_or(ambiguous) AS ambiguous"))
+        .agg(F.count("*").alias("mentions"), F.bool_or("ambiguous").alias("ambiguous"))
     )

@@ -1,102 +1,44 @@
 """Grouped figures that mix distinct counts, sums and exact medians.
 
 Left to itself, Spark copies every row once per filtered distinct count, and ``median`` gathers a
-group's values in the memory of one task. Here rows are first reduced to one per group and person,
-with a flag per distinct count and a subtotal per sum, and then to one per group. Medians come from
-:func:`~musterbook.operators.ordering.middle_values`. No step shuffles detail rows by group alone.
+group's values in the memory of one task. Here rows are first reduced to one per group and person, and
+then to one per group, and medians come from :func:`~musterbook.operators.ordering.middle_values`.
+No step shuffles detail rows by group alone.
+
+A result is lazy like any DataFrame, unless it has a median. That takes several passes, which run at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.derived import AMOUNT
-from musterbook.functions.sqltext import inline_table, literal, one_of
+from musterbook.functions.sqltext import inline_table
+from musterbook.operators.formulas import Aggregate, Figures
+from musterbook.operators.joins import union_all
 from musterbook.operators.ordering import middle_values, midpoint
+from musterbook.session import cached, materialize
 
 TOTAL = "total"
 
-
-@dataclass(frozen=True)
-class Aggregate:
-    """``function`` of the expression ``value`` over the rows that meet ``where``.
-
-    The function is 'distinct', for a distinct count, or any Spark aggregate of one argument.
-    """
-
-    function: str
-    value: str
-    where: str = "true"
-
-    @property
-    def sql(self) -> str:
-        call = f"count(DISTINCT {self.value})" if self.function == "distinct" else f"{self.function}({self.value})"
-        return call if self.where == "true" else f"{call} FILTER (WHERE {self.where})"
-
-
-@dataclass(frozen=True)
-class Formula:
-    """A SQL expression in which ``{0}``, ``{1}`` and so on stand for aggregates."""
-
-    text: str
-    aggregates: tuple[Aggregate, ...]
-
-    @property
-    def sql(self) -> str:
-        """The same figure as one expression for an ordinary GROUP BY."""
-        return self.text.format(*(part.sql for part in self.aggregates))
-
-
-def aggregate(function: str, value: str, where: str = "true") -> Formula:
-    return Formula("{0}", (Aggregate(function, value, where),))
-
-
-def people(where: str = "true") -> Formula:
-    """Distinct people, so that someone with several rows in a group counts once."""
-    return aggregate("distinct", "emplid", where)
-
-
-def row_count(where: str = "true") -> Formula:
-    return aggregate("count", "1", where)
-
-
-def tally(value: str, where: str = "true") -> Formula:
-    """The sum of counts made earlier, which like a count is 0 without rows."""
-    return Formula("coalesce({0}, 0)", (Aggregate("sum", value, where),))
-
-
-def amount(value: str, where: str = "true") -> Formula:
-    """The exact sum of money or hours, null without a value."""
-    return Formula(f"CAST({{0}} AS {AMOUNT})", (Aggregate("sum", value, where),))
-
-
-def mean(value: str, where: str = "true") -> Formula:
-    """The unrounded mean. Dividing whole cents keeps equal means equal, so that they tie when ranked."""
-    parts = (Aggregate("sum", value, where), Aggregate("count", value, where))
-    return Formula("try_divide(double(100 * {0}), 100 * {1})", parts)
-
-
-def ratio(numerator: Formula, denominator: Formula | float, scale: float = 1) -> Formula:
-    """``scale`` times one figure over another, null where that is 0."""
-    if not isinstance(denominator, Formula):
-        denominator = Formula(literal(denominator), ())
-    parts = numerator.aggregates + denominator.aggregates
-    below = denominator.text.format(*(f"{{{i}}}" for i in range(len(numerator.aggregates), len(parts))))
-    return Formula(f"try_divide({scale} * double({numerator.text}), double({below}))", parts)
-
-
+# What to group by: column names, or a SQL expression for each name.
 Groups = Mapping[str, str] | Sequence[str]
-Figures = Mapping[str, Formula]
+
+# The aggregates that can be taken per person first: that subtotal, and how the subtotals are combined.
+_IN_TWO_STEPS = {
+    "distinct": (F.count, lambda subtotal: F.count_if(F.col(subtotal) > 0)),
+    "count": (F.count, lambda subtotal: F.zeroifnull(F.sum(subtotal))),
+    "sum": (F.sum, F.sum),
+    "min": (F.min, F.min),
+    "max": (F.max, F.max),
+}
 
 
 def summarize(rows: DataFrame, by: Groups, figures: Figures) -> DataFrame:
-    """One row per group, or exactly one without ``by``, which lists columns or maps names to expressions."""
-    return _reduce(_inputs(rows, by, figures), list(by), figures)
+    """One row per group, or exactly one if ``by`` is empty."""
+    return _Summary(figures, key=list(by)).of(rows, by, lambda inputs: inputs)
 
 
 def summarize_levels(rows: DataFrame, by: Groups, levels: Mapping[str, Sequence[str]], figures: Figures) -> DataFrame:
@@ -105,87 +47,83 @@ def summarize_levels(rows: DataFrame, by: Groups, levels: Mapping[str, Sequence[
     Unlike GROUPING SETS this keeps the partitioning of ``rows``, so distinct people are counted without
     shuffling the multiplied rows, and a level without columns has its row even when ``rows`` is empty.
     """
-    inputs = _inputs(rows, by, figures)
-    used_at = {column: [level for level, columns in levels.items() if column in columns] for column in by}
-    spread = inputs.selectExpr(f"explode({literal(list(levels))}) AS level", "*").withColumns(
-        {column: F.expr(f"if({one_of('level', used)}, {column}, NULL)") for column, used in used_at.items()}
-    )
+
+    def at_each_level(inputs: DataFrame) -> DataFrame:
+        used_at = {column: [level for level, columns in levels.items() if column in columns] for column in by}
+        blanked = {column: F.when(F.col("level").isin(used), F.col(column)) for column, used in used_at.items()}
+        return inputs.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(blanked)
+
     totals = [level for level, columns in levels.items() if not columns]
-    return _reduce(spread, ["level", *by], figures, always=totals)
+    return _Summary(figures, key=["level", *by], totals=totals).of(rows, by, at_each_level)
+
+
+def summarize_each(rows: DataFrame, by: Groups, figures: Figures) -> DataFrame:
+    """Figures in total and by each of ``by`` on its own, as ``dimension`` and ``dimension_value``, in one pass."""
+    key = ["dimension", "dimension_value"]
+
+    def for_each_dimension(inputs: DataFrame) -> DataFrame:
+        values = {TOTAL: F.lit(None), **{name: F.col(name) for name in by}}
+        cells = [cell for name, value in values.items() for cell in (F.lit(name), value.cast("string"))]
+        return inputs.select("*", F.stack(F.lit(len(values)), *cells).alias(*key))
 
+    return _Summary(figures, key, totals=[TOTAL]).of(rows, by, for_each_dimension)
 
-def at_level(level: str, figure: str, *shared: str) -> str:
+
+def at_level(level: str, figure: str, *shared: str) -> Column:
     """In a result of :func:`summarize_levels`, the figure of the coarser row with the same ``shared`` values.
 
     This is a window over aggregated rows. It suits dimensions whose values a setup table or code list bounds.
     """
-    within = f"PARTITION BY {', '.join(shared)}" if shared else ""
-    return f"max(if(level = {literal(level)}, {figure}, NULL)) OVER ({within})"
-
-
-def summarize_each(rows: DataFrame, by: Groups, figures: Figures) -> DataFrame:
-    """Figures in total and by each of ``by`` on its own, as ``dimension`` and ``dimension_value``."""
-    pairs = [f"{literal(TOTAL)}, string(NULL)", *(f"{literal(name)}, string({name})" for name in by)]
-    spread = _inputs(rows, by, figures).selectExpr(
-        "*", f"stack({len(pairs)}, {', '.join(pairs)}) AS (dimension, dimension_value)"
-    )
-    return _reduce(spread, ["dimension", "dimension_value"], figures, always=[TOTAL])
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-# Aggregates that can be taken per person first, and how their subtotals are then combined.
-_COMBINED = {"count": "coalesce(sum({}), 0)", "sum": "sum({})", "min": "min({})", "max": "max({})"}
-
-
-def _columns(figures: Figures) -> tuple[dict[Aggregate, str], dict[str, str]]:
-    """A working column for each different aggregate, and one for each value counted distinctly."""
-    aggregates = dict.fromkeys(part for formula in figures.values() for part in formula.aggregates)
-    counted = dict.fromkeys(part.value for part in aggregates if part.function == "distinct")
-    return (
-        {part: f"_part{i}" for i, part in enumerate(aggregates)},
-        {value: f"_counted{i}" for i, value in enumerate(counted)},
-    )
-
-
-def _inputs(rows: DataFrame, by: Groups, figures: Figures) -> DataFrame:
-    parts, counted = _columns(figures)
-    groups = [f"{text} AS {name}" for name, text in by.items()] if isinstance(by, Mapping) else by
-    values = [
-        f"({part.where}) AND ({part.value}) IS NOT NULL AS {column}"
-        if part.function == "distinct"
-        else f"if({part.where}, {part.value}, NULL) AS {column}"
-        for part, column in parts.items()
-    ]
-    return rows.selectExpr(*groups, *values, *(f"{text} AS {name}" for text, name in counted.items()))
-
-
-def _reduce(inputs: DataFrame, key: list[str], figures: Figures, always: Sequence[str] = ()) -> DataFrame:
-    """Aggregate in two steps. ``always`` lists values of the first key column that get a row in any case."""
-    parts, counted = _columns(figures)
-    first_step: dict[tuple[str, ...], list[str]] = {}
-    second_step: dict[Aggregate, str] = {}
-    subtotals = []
-    for part, column in parts.items():
-        if part.function == "median":
-            subtotals.append(middle_values(inputs, key, column))
-            second_step[part] = midpoint(column)
-        elif part.function == "distinct":
-            first_step.setdefault((counted[part.value],), []).append(f"bool_or({column}) AS {column}")
-            second_step[part] = f"count_if({column})"
-        else:
-            # What can't be combined from subtotals is taken per group at once and merely passed on.
-            grain = tuple(counted.values())[:1] if part.function in _COMBINED else ()
-            first_step.setdefault(grain, []).append(f"{part.function}({column}) AS {column}")
-            second_step[part] = _COMBINED.get(part.function, "first({}, true)").format(column)
-    subtotals += [inputs.groupBy(*key, *grain).agg(*map(F.expr, texts)) for grain, texts in first_step.items()]
-    if always:
-        subtotals.append(inline_table(inputs.sparkSession, [[name] for name in always], **{key[0]: "STRING"}))
-    results = (
-        F.expr(f"{formula.text.format(*(second_step[part] for part in formula.aggregates))} AS {name}")
-        for name, formula in figures.items()
-    )
-    return union_all(subtotals).groupBy(*key).agg(*results)
+    return F.max(F.when(F.col("level") == level, F.col(figure))).over(Window.partitionBy(*shared))
+
+
+class _Summary:
+    """Computes ``figures`` per ``key``. The ``totals`` are values of its first column that always get a row."""
+
+    def __init__(self, figures: Figures, key: Sequence[str], totals: Sequence[str] = ()):
+        self.figures, self.key, self.totals = figures, key, totals
+        aggregates = dict.fromkeys(part for formula in figures.values() for part in formula.aggregates)
+        self.columns = {part: f"_aggregate{number}" for number, part in enumerate(aggregates)}
+        self.medians = [column for part, column in self.columns.items() if part.function == "median"]
+        self.others = {column: part for part, column in self.columns.items() if part.function != "median"}
+        self.counted = _only_counted_value(list(self.others.values()))
+
+    def of(self, rows: DataFrame, by: Groups, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result for ``rows``, each of which ``spread`` puts in one or more groups."""
+        inputs = rows.selectExpr(
+            *([f"{text} AS {name}" for name, text in by.items()] if isinstance(by, Mapping) else by),
+            *(f"if({part.where}, {part.value}, NULL) AS {column}" for part, column in self.columns.items()),
+            *([f"{self.counted} AS _counted"] if self.counted else []),
+        )
+        if not self.medians:
+            return self._reduce(spread(inputs))
+        with cached(inputs):
+            return materialize(self._reduce(spread(inputs)))
+
+    def _reduce(self, inputs: DataFrame) -> DataFrame:
+        """Aggregate a union of pieces. Each fills its own columns only, and aggregates skip the others' nulls."""
+        pieces = [middle_values(inputs, self.key, column) for column in self.medians]
+        results = {column: midpoint(column) for column in self.medians}
+        if self.counted:
+            steps = {column: _IN_TWO_STEPS[part.function] for column, part in self.others.items()}
+            subtotals = (subtotal(column).alias(column) for column, (subtotal, _) in steps.items())
+            pieces.append(inputs.groupBy(*self.key, "_counted").agg(*subtotals))
+            results |= {column: combine(column) for column, (_, combine) in steps.items()}
+        elif self.others:
+            pieces.append(inputs.select(*self.key, *self.others))
+            results |= {column: F.expr(part.call(column)) for column, part in self.others.items()}
+        if self.totals:
+            pieces.append(inline_table(inputs.sparkSession, zip(self.totals), **{self.key[0]: "STRING"}))
+        groups = union_all(pieces).groupBy(*self.key).agg(*(value.alias(column) for column, value in results.items()))
+        texts = {
+            name: formula.text.format(*(self.columns[part] for part in formula.aggregates))
+            for name, formula in self.figures.items()
+        }
+        return groups.selectExpr(*self.key, *(f"{text} AS {name}" for name, text in texts.items()))
+
+
+def _only_counted_value(aggregates: Sequence[Aggregate]) -> str | None:
+    """What all distinct counts count, usually ``emplid``, provided that the rest can be subtotalled by it."""
+    counted = {part.value for part in aggregates if part.function == "distinct"}
+    in_two_steps = all(part.function in _IN_TWO_STEPS for part in aggregates)
+    return counted.pop() if len(counted) == 1 and in_two_steps else None

@@ -1,7 +1,7 @@
 """Reading history tables, in which a row holds from its ``effdt`` until the next row of its key.
 
-Every operator here first thins the history with :func:`latest_rows`. Windows that follow therefore
-see one row per key and day at most, however many copies or same-day corrections a key has.
+A history is first thinned with :func:`latest_rows`. Windows that follow therefore see one row per key
+and day at most, however many copies or same-day corrections a key has.
 """
 
 from __future__ import annotations
@@ -9,46 +9,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import day
 
+# The columns that name a job, and those that order its rows.
 JOB = ("emplid", "empl_rcd")
+JOB_ORDER = ("effdt", "effseq")
 
-# The window over one job's rows after they were reduced to one a day.
-ALONG_JOB = "OVER (PARTITION BY emplid, empl_rcd ORDER BY effdt)"
 
-
-def recency_rank(key: Sequence[str], order: Sequence[str]) -> str:
-    """Numbers a key's rows from the latest.
-
-    Spark runs a filter on rank 1 ahead of the shuffle too, so a task sends one row per key.
-    """
-    newest_first = ", ".join(f"{column} DESC" for column in order)
-    return f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})"
+def along_job(order: str = "effdt") -> WindowSpec:
+    """The window over one job's rows, once they have been reduced to one per value of ``order``."""
+    return Window.partitionBy(*JOB).orderBy(order)
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the one row that is greatest in ``order``."""
-    return rows.selectExpr("*", f"{recency_rank(key, order)} AS _rank").where("_rank = 1").drop("_rank")
+    """For each key, the one row that is greatest in ``order``.
 
+    Spark applies a filter on the first row number ahead of the shuffle too, so each task sends on one row
+    per key and a key with very many rows does no harm.
+    """
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_recency", F.row_number().over(latest_first)).where("_recency = 1").drop("_recency")
 
-def dated_by(rows: DataFrame, as_of: date | None, column: str = "effdt") -> DataFrame:
+
+def dated_by(rows: DataFrame, as_of: date, column: str = "effdt") -> DataFrame:
     """The rows dated on or before ``as_of``."""
-    return rows.where(f"{column} <= {day(as_of)}")
+    return rows.where(F.col(column) <= as_of)
 
 
-def in_force(
-    history: DataFrame, key: Sequence[str], as_of: date | None, order: Sequence[str] = ("effdt",)
-) -> DataFrame:
+def in_force(history: DataFrame, key: Sequence[str], as_of: date, order: Sequence[str] = ("effdt",)) -> DataFrame:
     """Each key's row in force on a date. ``order`` is the date column followed by its tie-breakers."""
     return latest_rows(dated_by(history, as_of, order[0]), key, order)
 
 
-def jobs_in_force(job: DataFrame, as_of: date | None) -> DataFrame:
+def jobs_in_force(job: DataFrame, as_of: date) -> DataFrame:
     """Each job's row in force on a date."""
-    return in_force(job, JOB, as_of, ("effdt", "effseq"))
+    return in_force(job, JOB, as_of, JOB_ORDER)
+
+
+def jobs_in_force_sql(job: str, as_of: date | None) -> str:
+    """:func:`jobs_in_force` for a catalog view. Without a date it shows the day on which it is read."""
+    return f"""
+        SELECT * EXCEPT (recency)
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY emplid, empl_rcd ORDER BY effdt DESC, effseq DESC) AS recency
+            FROM {job}
+            WHERE effdt <= {day(as_of)}
+        )
+        WHERE recency = 1"""
 
 
 def job_days(job: DataFrame) -> DataFrame:
@@ -56,11 +66,11 @@ def job_days(job: DataFrame) -> DataFrame:
     return latest_rows(job, (*JOB, "effdt"), ("effseq",))
 
 
-def job_runs(days: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Of one row per job and day, those that start a run of equal ``columns``; null equals null."""
-    state = f"struct({', '.join(columns)})"
-    marked = days.selectExpr(*JOB, "effdt", *columns, f"{state} <=> lag({state}) {ALONG_JOB} AS _same")
-    return marked.where("NOT _same").drop("_same")
+def job_runs(rows: DataFrame, columns: Sequence[str], order: str = "effdt") -> DataFrame:
+    """Of one row per job and value of ``order``, those that start a run of equal ``columns``; null equals null."""
+    state = F.struct(*columns)
+    unchanged = state.eqNullSafe(F.lag(state).over(along_job(order)))
+    return rows.select(*JOB, order, *columns, unchanged.alias("_unchanged")).where("NOT _unchanged").drop("_unchanged")
 
 
 def as_of_join(events: DataFrame, history: DataFrame, key: Sequence[str], event_date: str) -> DataFrame:
@@ -70,9 +80,13 @@ def as_of_join(events: DataFrame, history: DataFrame, key: Sequence[str], event_
     with several rows. ``history`` must have one row per key and day. Aggregate the events to that
     grain as well, and the calendar bounds what one task sees of a key.
     """
-    timeline = history.selectExpr(*key, "effdt AS _day", "struct(*) AS in_force", "false AS _event").unionByName(
-        events.selectExpr("*", f"{event_date} AS _day", "true AS _event"), allowMissingColumns=True
+    changes = history.select(*key, F.col("effdt").alias("_day"), F.struct("*").alias("_change"))
+    timeline = changes.unionByName(events.withColumn("_day", F.col(event_date)), allowMissingColumns=True)
+    is_event = F.col("_change").isNull()
+    so_far = (
+        Window.partitionBy(*key)
+        .orderBy(F.asc_nulls_first("_day"), is_event)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    so_far = f"PARTITION BY {', '.join(key)} ORDER BY _day NULLS FIRST, _event ROWS UNBOUNDED PRECEDING"
-    carried = timeline.withColumn("in_force", F.expr(f"last(in_force, true) OVER ({so_far})"))
-    return carried.where("_event").drop("_day", "_event")
+    carried = timeline.withColumn("in_force", F.last("_change", ignorenulls=True).over(so_far))
+    return carried.where(is_event).select(*events.columns, "in_force")

@@ -2,19 +2,22 @@
 
 Only people who are someone's boss take part. In each pass every one of them looks twice as far up as
 before and hands their subtotals twice as far up, so a depth of d takes about log2(d) passes over one
-row per manager. The pairs of each person with all their superiors are never formed.
+row per manager. The pairs of each person with all their superiors are never formed. Each pass is
+written to the shared folder, so a lost executor costs a part of one pass at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import salted_join
-from musterbook.operators.ordering import running
+from musterbook.functions.figures import holds
+from musterbook.operators.joins import skew_join
+from musterbook.operators.ordering import MAX, running
 from musterbook.session import materialize
 
 _LOOP_BLOCK = 65_536
@@ -26,60 +29,65 @@ class Hierarchy:
 
     ``managers`` has one row per manager, with
         ``emplid``, ``supervisor_id``: as given.
-        ``top``, ``depth``: the end of their line and the steps to it, if ``jump`` is null.
-        ``jump``: not null if their line never ends.
+        ``endless``: whether their line runs in or into a loop.
+        ``top``, ``depth``: otherwise the end of their line and the steps to it.
         ``in_loop``: whether their line comes back to them.
         ``anchor``: for those in a loop, its least ``emplid`` and the ``steps`` to that person.
-        ``direct_<weight>``: each weight summed over their direct reports.
-        ``<weight>``, ``levels``: outside loops, the sum over everyone below and the levels they fill.
+        ``own_<weight>``, ``direct_<weight>``: their own weight, and the sum over their direct reports.
+        ``<weight>``, ``levels``: outside loops, the sum over everyone below and the levels those fill.
     """
 
     managers: DataFrame
     weights: Sequence[str]
-    has_loops: bool
+    loop_members: int
 
     def organizations(self) -> DataFrame:
         """Per manager: the direct and total weights below them, and ``levels``, also within loops."""
         columns = ["emplid", *(f"direct_{weight}" for weight in self.weights), *self.weights, "levels"]
         trees = self.managers.where("NOT in_loop").select(*columns)
-        return trees.unionByName(self._loop_organizations().select(*columns)) if self.has_loops else trees
+        return trees.unionByName(self._loop_organizations().select(*columns)) if self.loop_members else trees
 
     def _loop_organizations(self) -> DataFrame:
         """A member of a loop has the rest of the loop below them, and all that hangs on any member."""
-        weights = self.weights
-        branches = (
-            self.managers.where("jump IS NOT NULL AND NOT in_loop")
-            .groupBy(F.expr("supervisor_id AS emplid"))
-            .agg(*(F.expr(f"sum({w}) AS branch_{w}") for w in weights), F.expr("max(levels) AS branch_levels"))
-        )
-        # One direct report of each member is in the loop; any other starts a branch.
-        branch_height = "coalesce(branch_levels + 1, if(direct_reports > 1, 1, 0))"
-        members = materialize(
-            self.managers.where("in_loop")
-            .join(branches, "emplid", "left")
-            .selectExpr(
-                "emplid",
-                "anchor.emplid AS loop_id",
-                "anchor.steps AS place",
-                f"anchor.steps + {branch_height} AS reach",
-                *(f"{prefix}_{w}" for w in weights for prefix in ("own", "direct")),
-                *(f"direct_{w} + coalesce(branch_{w}, 0) AS hanging_{w}" for w in weights),
-            )
-        )
+        members = materialize(self._members_with_branches())
         loops = members.groupBy("loop_id").agg(
-            F.expr("count(*) AS size"), *(F.expr(f"sum(hanging_{w}) AS all_{w}") for w in weights)
+            F.count("*").alias("size"), *(F.sum(f"hanging_{weight}").alias(f"all_{weight}") for weight in self.weights)
         )
-        # Those nearer the anchor than a member get to that member only by going round the loop.
+        members = skew_join(members, loops, ["loop_id"], row_count=self.loop_members)
+        # Those nearer the anchor than a member get to that member only by passing through the whole loop.
+        levels = F.greatest("overall", F.col("earlier") + F.col("size")) - F.col("place")
         return (
-            running(members, ["loop_id"], "place", f"place DIV {_LOOP_BLOCK}", "reach", "max")
-            .join(loops, "loop_id")
-            .selectExpr(
-                "*",
-                *(f"all_{w} - own_{w} AS {w}" for w in weights),
-                "greatest(overall, earlier + size) - place AS levels",
-            )
+            running(members, ["loop_id"], "place", F.floor(F.col("place") / _LOOP_BLOCK), "reach", MAX)
+            .withColumns({weight: F.col(f"all_{weight}") - F.col(f"own_{weight}") for weight in self.weights})
+            .withColumn("levels", levels)
         )
 
+    def _members_with_branches(self) -> DataFrame:
+        """Each loop member's ``place`` below the anchor, what hangs on them, and how far down that can ``reach``."""
+        branches = (
+            self.managers.where("endless AND NOT in_loop")
+            .groupBy(F.col("supervisor_id").alias("emplid"))
+            .agg(F.max("levels").alias("levels"), *(F.sum(weight).alias(weight) for weight in self.weights))
+        )
+        # One direct report of each member is in the loop; any other starts a branch.
+        height = F.coalesce(F.col("levels") + 1, (F.col("direct_reports") > 1).cast("long"))
+        hanging = {f"hanging_{weight}": F.col(f"direct_{weight}") + F.zeroifnull(weight) for weight in self.weights}
+        places = {
+            "loop_id": F.col("anchor.emplid"),
+            "place": F.col("anchor.steps"),
+            "reach": F.col("anchor.steps") + height,
+        }
+        members = self.managers.where("in_loop").drop("levels", *self.weights)
+        return members.join(branches, "emplid", "left").withColumns(places | hanging)
+
+
+class _Progress(NamedTuple):
+    """How many managers still climb, were reached from below, and changed their anchor, in one pass."""
+
+    climbing: int
+    reached: int
+    anchors_moved: int
+
 
 def resolve_hierarchy(people: DataFrame, weights: Sequence[str] = ()) -> Hierarchy:
     """Follow every reporting line to its end, or into its loop.
@@ -88,75 +96,77 @@ def resolve_hierarchy(people: DataFrame, weights: Sequence[str] = ()) -> Hierarc
     itself but may be unknown, and the non-null ``weights`` to add up. The weight ``reports`` counts heads.
     """
     weights = ["reports", *weights]
-    state, progress = _store(_first_state(people.selectExpr("*", "1L AS reports"), weights))
+    state, progress = _store(_first_state(people.withColumn("reports", F.lit(1).cast("long")), weights))
     # A pass reaches the managers who have someone exactly its distance below them. They get fewer with
     # every pass until only the loops are left, and a loop is covered once its anchor stops changing.
     reached_before = None
-    while progress["reached"] and (progress["reached"] != reached_before or progress["anchors_moved"]):
-        reached_before = progress["reached"]
-        state, progress = _store(_look_twice_as_far(state, weights, progress["open"]))
-    return Hierarchy(state.withColumnRenamed("reached", "in_loop"), weights, progress["reached"] > 0)
+    while progress.reached and (progress.reached != reached_before or progress.anchors_moved):
+        reached_before = progress.reached
+        climbed = _look_twice_as_far(state, progress.climbing)
+        state, progress = _store(_hand_up_subtotals(state, climbed, weights))
+    managers = state.withColumns({"endless": F.col("jump").isNotNull(), "in_loop": F.col("reached")})
+    return Hierarchy(managers.drop("jump", "reached", "anchor_moved"), weights, progress.reached)
 
 
 def _first_state(people: DataFrame, weights: Sequence[str]) -> DataFrame:
-    teams = people.groupBy(F.expr("supervisor_id AS emplid")).agg(
-        *(F.expr(f"sum({w}) AS direct_{w}") for w in weights)
+    """``top`` is the last person seen on a manager's line so far, and ``jump`` that person's supervisor."""
+    teams = people.groupBy(F.col("supervisor_id").alias("emplid")).agg(
+        *(F.sum(weight).alias(f"direct_{weight}") for weight in weights)
     )
-    return people.join(teams, "emplid").selectExpr(
-        "emplid",
+    no_steps = F.lit(0).cast("long")
+    return people.join(teams, "emplid").select(
+        *teams.columns,
         "supervisor_id",
-        "supervisor_id AS jump",
-        "emplid AS top",
-        "0L AS depth",
-        "struct(emplid, 0L AS steps) AS anchor",
-        "false AS anchor_moved",
-        "true AS reached",
-        "1L AS levels",
-        *(text for w in weights for text in (f"{w} AS own_{w}", f"direct_{w}", f"direct_{w} AS {w}")),
+        F.col("supervisor_id").alias("jump"),
+        F.col("emplid").alias("top"),
+        no_steps.alias("depth"),
+        F.struct("emplid", no_steps.alias("steps")).alias("anchor"),
+        F.lit(False).alias("anchor_moved"),
+        F.lit(True).alias("reached"),
+        (no_steps + 1).alias("levels"),
+        *(F.col(weight).alias(f"own_{weight}") for weight in weights),
+        *(F.col(f"direct_{weight}").alias(weight) for weight in weights),
     )
 
 
-def _look_twice_as_far(state: DataFrame, weights: Sequence[str], open_lines: int) -> DataFrame:
-    """One pass. ``top`` is the last person seen on a line so far, and ``jump`` that person's supervisor."""
-    climbing = state.where("jump IS NOT NULL")
-    ahead = state.selectExpr("struct(jump, top, depth, anchor) AS ahead", "emplid AS jump")
-    lower_anchor = "(ahead.anchor.emplid < anchor.emplid) IS TRUE"
-    new_anchor = "struct(ahead.anchor.emplid AS emplid, depth + 1 + ahead.anchor.steps AS steps)"
-    climbed = (
-        salted_join(climbing, ahead, ["jump"], ["emplid"], "left", row_count=open_lines)
-        .withColumns(
-            {
-                "jump": F.expr("ahead.jump"),
-                "top": F.expr("coalesce(ahead.top, top)"),
-                "depth": F.expr("coalesce(depth + 1 + ahead.depth, depth)"),
-                "anchor": F.expr(f"if({lower_anchor}, {new_anchor}, anchor)"),
-                "anchor_moved": F.expr(lower_anchor),
-            }
-        )
-        .drop("ahead")
-    )
-    handed_up = climbing.groupBy(F.expr("jump AS emplid")).agg(
-        F.expr("max(depth + 1 + levels) AS far_levels"), *(F.expr(f"sum({w}) AS far_{w}") for w in weights)
-    )
-    return (
-        climbed.unionByName(state.where("jump IS NULL"))
-        .join(handed_up, "emplid", "left")
-        .withColumns(
-            {
-                "reached": F.expr("far_levels IS NOT NULL"),
-                "levels": F.expr("greatest(levels, far_levels)"),
-                **{w: F.expr(f"{w} + coalesce(far_{w}, 0)") for w in weights},
-            }
+def _look_twice_as_far(state: DataFrame, climbing: int) -> DataFrame:
+    """Each manager who hasn't found their top takes over what the one at their ``jump`` has seen."""
+    ahead = state.select(F.struct("jump", "top", "depth", "anchor").alias("ahead"), F.col("emplid").alias("jump"))
+    distance = F.col("depth") + 1
+    is_lower = holds("ahead.anchor.emplid < anchor.emplid")
+    lower_anchor = F.col("ahead.anchor").withField("steps", distance + F.col("ahead.anchor.steps"))
+    seen = {
+        "jump": F.col("ahead.jump"),
+        "top": F.coalesce("ahead.top", "top"),
+        "depth": F.coalesce(distance + F.col("ahead.depth"), "depth"),
+        "anchor": F.when(is_lower, lower_anchor).otherwise(F.col("anchor")),
+        "anchor_moved": is_lower,
+    }
+    climbed = skew_join(state.where("jump IS NOT NULL"), ahead, ["jump"], "left", row_count=climbing)
+    return climbed.withColumns(seen).drop("ahead").unionByName(state.where("jump IS NULL"))
+
+
+def _hand_up_subtotals(state: DataFrame, climbed: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Each manager gets the subtotals of those whose ``jump`` they were before the climb."""
+    handed_up = (
+        state.where("jump IS NOT NULL")
+        .groupBy(F.col("jump").alias("emplid"))
+        .agg(
+            F.max(F.col("depth") + 1 + F.col("levels")).alias("far_levels"),
+            *(F.sum(weight).alias(f"far_{weight}") for weight in weights),
         )
-        .selectExpr(*state.columns)
     )
-
-
-def _store(state: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    progress = Observation()
-    counts = (
-        "count(jump) AS open",
-        "count_if(reached) AS reached",
-        "count_if(reached AND anchor_moved) AS anchors_moved",
+    totals = {weight: F.col(weight) + F.zeroifnull(f"far_{weight}") for weight in weights}
+    extent = {"reached": F.col("far_levels").isNotNull(), "levels": F.greatest("levels", "far_levels")}
+    return climbed.join(handed_up, "emplid", "left").withColumns(totals | extent).select(*state.columns)
+
+
+def _store(state: DataFrame) -> tuple[DataFrame, _Progress]:
+    counts = Observation()
+    observed = state.observe(
+        counts,
+        F.count("jump").alias("climbing"),
+        F.count_if("reached").alias("reached"),
+        F.count_if(F.col("reached") & F.col("anchor_moved")).alias("anchors_moved"),
     )
-    return materialize(state.observe(progress, *map(F.expr, counts))), progress.get
+    return materialize(observed), _Progress(**counts.get)

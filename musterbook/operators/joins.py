@@ -1,68 +1,87 @@
-"""Joins for keys that may be null or may hold a large share of the rows."""
+"""Joins for sides of unknown size, and for keys that may be null or may hold much of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import sql_over
+from musterbook.functions.sqltext import one_of
 
-# A key is hot if it has more than ROWS_PER_SALT rows and more than one in MAX_HOT_KEYS of all rows.
-# The second condition is what bounds the list of hot keys, and so makes it safe to broadcast.
-ROWS_PER_SALT = 50_000
-MAX_HOT_KEYS = 20_000
-MAX_SALTS = 8_192
+BROADCAST_BYTES = 16 * 1024 * 1024
+
+# A key is hot from about HOT_ROWS rows on. At most MAX_HOT_KEYS are treated so, which bounds the
+# broadcast of their partners; all other keys go through the ordinary join.
+HOT_ROWS = 50_000
+MAX_HOT_KEYS = 1_000
+_PROBED_SHARE = 0.002
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the size of what ``rows`` are read from is known, and small enough to broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a small side of a join for broadcast. A larger one is shuffled, and Spark splits any skew."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns in which null is a value like any other."""
+    """An inner, left, semi or anti join on columns in which null is a value like any other."""
     renamed = {column: f"_right_{column}" for column in key}
-    same = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+    same = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def salted_join_sql(many: str, one: str, key: Sequence[str], spread: Sequence[str], how: str = "inner") -> str:
-    """An inner or left many-to-one join that splits the rows of each hot key over many tasks.
+def hot_keys(rows: DataFrame, key: Column) -> list[object]:
+    """The values of ``key`` that have too many rows for one task, estimated from a random probe.
 
-    Hot keys are counted when the statement runs, so a published view keeps up with its data. Their
-    rows are salted by a hash of the ``spread`` columns, which a retried task repeats exactly, and only
-    their partners are copied. Rows equal in ``spread`` share a salt; both sides reach the join straight
-    from a shuffle, so adaptive execution can split whatever skew those leave.
+    The estimate only decides how a key's rows are joined, never whether they are.
     """
-    on = ", ".join(key)
-    widened = "SELECT /*+ BROADCAST(hot_keys) */ * EXCEPT (_salts)"
-    return f"""
-        WITH hot_keys AS (
-            SELECT {on}, int(least(ceil(count(*) / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts
-            FROM {many}
-            GROUP BY {on}
-            HAVING count(*) > greatest({ROWS_PER_SALT}, (SELECT count(*) FROM {many}) / {MAX_HOT_KEYS})
-        )
-        SELECT * EXCEPT (_salt)
-        FROM (
-            {widened}, coalesce(pmod(hash({", ".join(spread)}), _salts), 0) AS _salt
-            FROM {many} LEFT JOIN hot_keys USING ({on})
-        ) {how.upper()} JOIN (
-            {widened}, explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt
-            FROM {one} LEFT JOIN hot_keys USING ({on})
-        ) USING ({on}, _salt)"""
-
-
-def salted_join(
-    many: DataFrame,
-    one: DataFrame,
-    key: Sequence[str],
-    spread: Sequence[str],
-    how: str = "inner",
-    row_count: int | None = None,
+    counts = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0).dropna().groupBy("key").count()
+    hottest = counts.where(F.col("count") >= HOT_ROWS * _PROBED_SHARE).orderBy(F.desc("count"), "key")
+    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+
+
+def skew_join(
+    many: DataFrame, one: DataFrame, key: Sequence[str], how: str = "inner", row_count: int | None = None
 ) -> DataFrame:
-    """:func:`salted_join_sql` for DataFrames. ``many`` is read more than once, so it should be stored.
+    """An inner or left join to a side with one row per key, in which no task gets all rows of a hot key.
 
-    A known ``row_count`` of ``many`` saves the search for hot keys where there are too few rows for one.
+    The partners of hot keys are broadcast, so the hot rows stay in the tasks that read them and are never
+    shuffled. Unlike a salt made from their values, this also works when they are all copies of one row.
+    Both sides are read more than once and should be stored. A known ``row_count`` of ``many`` saves the
+    search for hot keys where there are too few rows for one.
     """
-    if row_count is not None and row_count <= ROWS_PER_SALT:
+    key_hash = F.xxhash64(*key)
+    hot = hot_keys(many, key_hash) if row_count is None or row_count >= HOT_ROWS else []
+    if not hot:
         return many.join(one, list(key), how)
-    sides = {"many": many, "one": one}
-    return sql_over(sides, lambda names: salted_join_sql(names["many"], names["one"], key, spread, how))
+    is_hot = key_hash.isin(hot)
+    in_place = many.where(is_hot).join(F.broadcast(one.where(is_hot)), list(key), how)
+    return many.where(~is_hot).join(one, list(key), how).unionByName(in_place)
+
+
+def skew_join_sql(many: str, other: str, key: Sequence[str], hot: Sequence[object], one_per_key: bool) -> str:
+    """The inner :func:`skew_join` for a catalog view, given the ``hot`` values of the first key column.
+
+    If ``other`` may have several rows per key, nothing bounds the hot keys' partners. Spark then measures
+    them as the query runs, and broadcasts them if they are few.
+    """
+    using = f"USING ({', '.join(key)})"
+    if not hot:
+        return f"SELECT * FROM {many} JOIN {other} {using}"
+    is_hot = one_of(key[0], hot)
+    return f"""
+        SELECT * FROM {many} JOIN {other} {using} WHERE NOT {is_hot}
+        UNION ALL
+        SELECT {"/*+ BROADCAST(partners) */" if one_per_key else ""} *
+        FROM {many} JOIN (SELECT * FROM {other} WHERE {is_hot}) AS partners {using}"""

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.months import last_day, month_number
-from musterbook.functions.sqltext import literal
-from musterbook.operators.effective_dating import JOB, dated_by, latest_rows
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, dated_by, job_runs, latest_rows
 
 
-def calendar_of(history: DataFrame, through: int) -> DataFrame:
-    """One row for each ``month`` from that of the earliest ``effdt`` through the month ``through``."""
-    earliest = history.selectExpr(f"{month_number('min(effdt)')} AS earliest").where(f"earliest <= {through}")
-    return earliest.selectExpr(f"explode(sequence(earliest, {through})) AS month")
+def with_quiet_months(counts: DataFrame, history: DataFrame, through: int) -> DataFrame:
+    """``counts`` by ``month``, with zeros for every other month from the history's first to ``through``."""
+    earliest = history.select(month_number(F.min("effdt")).alias("earliest")).where(F.col("earliest") <= through)
+    calendar = earliest.select(F.explode(F.sequence("earliest", F.lit(through))).alias("month"))
+    return calendar.join(counts, "month", "left").fillna(0)
 
 
 def job_month_ends(job: DataFrame, through: int, since: int | None = None) -> DataFrame:
@@ -28,9 +28,14 @@ def job_month_ends(job: DataFrame, through: int, since: int | None = None) -> Da
 
     Rows older than the month ``since`` are treated as that month's, so a short series shuffles little.
     """
-    month = month_number("effdt") if since is None else f"greatest({month_number('effdt')}, {since})"
-    dated = dated_by(job, last_day(through)).selectExpr("*", f"{month} AS month")
-    return latest_rows(dated, (*JOB, "month"), ("effdt", "effseq"))
+    month = month_number("effdt") if since is None else F.greatest(month_number("effdt"), F.lit(since))
+    return latest_rows(dated_by(job, last_day(through)).withColumn("month", month), (*JOB, "month"), JOB_ORDER)
+
+
+def job_spans(month_ends: DataFrame, columns: Sequence[str], through: int) -> DataFrame:
+    """From one row per job and ``month``, the runs of equal ``columns`` with their months ``since`` and ``until``."""
+    until = F.lead("month", default=through + 1).over(along_job("month"))
+    return job_runs(month_ends, columns, "month").withColumn("until", until).withColumnRenamed("month", "since")
 
 
 def accumulate_months(
@@ -41,20 +46,17 @@ def accumulate_months(
     The columns ``levels`` are summed over all months so far, the columns ``flows`` within their month.
     The window runs over one row per month, so the calendar bounds it even without a key.
     """
-    along = f"OVER ({'PARTITION BY ' + ', '.join(key) if key else ''} ORDER BY changed)"
+    along = Window.partitionBy(*key).orderBy("changed")
+    in_own_month = F.col("month") == F.col("changed")
     return (
-        changes.where(f"month <= {through}")
-        .groupBy(*key, F.expr("month AS changed"))
-        .agg(*(F.expr(f"sum({column}) AS {column}") for column in (*levels, *flows)))
-        .selectExpr(
-            *key,
-            "changed",
-            *flows,
-            *(f"sum({column}) {along} AS {column}" for column in levels),
-            f"lead(changed, 1, {through + 1}) {along} AS next_change",
-        )
-        .selectExpr("*", "explode(sequence(changed, next_change - 1)) AS month")
-        .selectExpr(*key, "month", *levels, *(f"if(month = changed, {name}, 0) AS {name}" for name in flows))
+        changes.where(F.col("month") <= through)
+        .groupBy(*key, F.col("month").alias("changed"))
+        .agg(*(F.sum(column).alias(column) for column in (*levels, *flows)))
+        .withColumns({column: F.sum(column).over(along) for column in levels})
+        .withColumn("next_change", F.lead("changed", default=through + 1).over(along))
+        .withColumn("month", F.explode(F.sequence("changed", F.col("next_change") - 1)))
+        .withColumns({column: F.when(in_own_month, F.col(column)).otherwise(0) for column in flows})
+        .select(*key, "month", *levels, *flows)
     )
 
 
@@ -65,16 +67,14 @@ def people_per_month(spans: DataFrame, key: Sequence[str], kinds: Sequence[str],
     A person counts for a span only from where their earlier spans end, so concurrent jobs count once.
     The columns ``<kind>_spans`` count the spans themselves.
     """
-    earlier = "ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    covered_until = f"max(until) OVER (PARTITION BY {', '.join(['emplid', 'kind', *key])} {earlier})"
+    earlier = Window.partitionBy("emplid", "kind", *key).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
     steps = (
-        spans.selectExpr(*key, "kind", "since", "until", f"least(greatest(since, {covered_until}), until) AS alone")
-        .selectExpr(*key, "kind", "stack(3, since, 0, 1, alone, 1, 0, until, -1, -1) AS (month, people, spans)")
+        spans.where("since < until")
+        .withColumn("uncovered", F.least(F.greatest("since", F.max("until").over(earlier)), "until"))
+        .selectExpr(*key, "kind", "stack(3, since, 0, 1, uncovered, 1, 0, until, -1, -1) AS (month, people, spans)")
     )
-    columns = {
-        f"{kind}{suffix}": f"if(kind = {literal(kind)}, {step}, 0)"
-        for kind in kinds
-        for suffix, step in (("", "people"), ("_spans", "spans"))
-    }
-    changes = steps.selectExpr(*key, "month", *(f"{text} AS {name}" for name, text in columns.items()))
-    return accumulate_months(changes, key, list(columns), through)
+    changes = {}
+    for kind in kinds:
+        changes[kind] = F.when(F.col("kind") == kind, F.col("people")).otherwise(0)
+        changes[f"{kind}_spans"] = F.when(F.col("kind") == kind, F.col("spans")).otherwise(0)
+    return accumulate_months(steps.withColumns(changes), key, list(changes), through)

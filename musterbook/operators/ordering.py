@@ -1,84 +1,77 @@
-"""Exact medians, ranks and row numbers that never bring a whole group to one task."""
+"""Exact medians, ranks and row numbers that never bring a whole group to one task.
+
+A group is cut into blocks along its order. One window runs over the blocks' totals and one within each
+block, so neither sees the whole group.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import literal
-from musterbook.operators.joins import null_safe_join
-from musterbook.session import checkpoint
+from musterbook.operators.joins import broadcast_if_small, null_safe_join
+from musterbook.session import checkpoint, materialize
+
+# Blocks of values are 0.4% wide, which cuts the range of an 18-digit decimal into fewer than 20,000.
+_BLOCKS_PER_LOG_UNIT = 256
+
 
-# Blocks of values are 1.6% wide, which cuts the range of an 18-digit decimal into fewer than 5,000.
-_BLOCKS_PER_LOG_UNIT = 64
+class Fold(NamedTuple):
+    """An aggregate, and how two of its partial results are put together when either may be null."""
 
-# Holds for the one or two rows of `value_ranks` that a group's median is taken from.
-IS_MIDDLE = "2 * coalesce(earlier, 0) <= overall AND 2 * (coalesce(earlier, 0) + copies) >= overall"
+    aggregate: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
 
 
-def running(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: str,
-    block: str,
-    value: str,
-    function: str = "sum",
-    keep: str = "true",
-) -> DataFrame:
-    """Add the sum, min or max of ``value`` over the ``earlier`` rows of the group, and ``overall``.
+SUM = Fold(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+MAX = Fold(F.max, F.greatest)
 
-    A group is cut into blocks by the expression ``block``, which must not decrease along ``order``.
-    One window runs over the blocks' totals and one within each block, so none sees the whole group.
-    ``keep`` is a condition on ``value``, ``earlier`` and ``overall`` that selects blocks, then rows.
+
+def running(rows: DataFrame, key: Sequence[str], order: str, block: Column, value: str, fold: Fold = SUM) -> DataFrame:
+    """Add the fold of ``value`` over the ``earlier`` rows of the group, and over the group ``overall``.
+
+    ``order`` must be unique within a group, and ``block`` must not decrease along it.
     """
-    block_key = [*key, "_block"]
-    in_group = f"PARTITION BY {', '.join(key)}" if key else ""
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    combined = f"{function}({value})"
-    blocked = rows.selectExpr("*", f"{block} AS _block")
-    blocks = (
-        blocked.groupBy(*block_key)
-        .agg(F.expr(f"{combined} AS {value}"))
-        .selectExpr(
-            "*",
-            f"{combined} OVER ({in_group} ORDER BY _block {before}) AS earlier",
-            f"{combined} OVER ({in_group}) AS overall",
-        )
-        .where(keep)
-        .drop(value)
-    )
-    in_block = f"{combined} OVER (PARTITION BY {', '.join(block_key)} ORDER BY {order} {before})"
-    together = {
-        "sum": "coalesce(earlier + _in_block, earlier, _in_block)",
-        "min": "least(earlier, _in_block)",
-        "max": "greatest(earlier, _in_block)",
-    }[function]
-    return (
-        null_safe_join(blocked, blocks, block_key)
-        .selectExpr("*", f"{in_block} AS _in_block")
-        .selectExpr(*rows.columns, f"{together} AS earlier", "overall")
-        .where(keep)
-    )
+    blocked = rows.withColumn("_block", block)
+    blocks = _across_blocks(blocked, key, value, fold).drop(value)
+    return _within_blocks(null_safe_join(blocked, blocks, [*key, "_block"]), key, order, value, fold)
 
 
-def value_ranks(rows: DataFrame, key: Sequence[str], value: str, keep: str = "true") -> DataFrame:
+def value_ranks(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values with their ``copies`` and the rows ``earlier`` and ``overall``."""
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*key, value).agg(F.expr("count(*) AS copies"))
-    block = f"rint(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_LOG_UNIT})"
-    return running(counts, key, value, block, "copies", keep=keep)
+    counts = rows.dropna(subset=[value]).groupBy(*key, value).agg(F.count("*").alias("copies"))
+    return running(counts, key, value, _block_of(value), "copies")
+
+
+def is_middle() -> Column:
+    """Holds for the one or two rows of :func:`value_ranks` that a group's median is taken from."""
+    earlier = F.zeroifnull("earlier")
+    return F.col("overall").between(2 * earlier, 2 * (earlier + F.col("copies")))
 
 
 def middle_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The middle value of each group or, where it has two, both."""
-    return value_ranks(rows, key, value, keep=IS_MIDDLE).select(*key, value)
+    """The middle value of each group or, where it has two, both. ``rows`` are read twice.
 
+    The first pass runs at once and counts per block, to find the blocks in which the middle lies. The second
+    looks only at those, so hardly any values are shuffled.
+    """
+    blocked = rows.dropna(subset=[value]).select(*key, value, _block_of(value), F.lit(1).alias("copies"))
+    middle = materialize(_across_blocks(blocked, key, "copies", SUM).where(is_middle()).drop("copies"))
+    candidates = (
+        null_safe_join(blocked, broadcast_if_small(middle), [*key, "_block"])
+        .groupBy(*middle.columns, value)
+        .agg(F.count("*").alias("copies"))
+    )
+    return _within_blocks(candidates, key, value, "copies", SUM).where(is_middle()).select(*key, value)
 
-def midpoint(value: str) -> str:
+
+def midpoint(value: str) -> Column:
     """The aggregate that turns a group's middle values into its median."""
-    return f"double(min({value}) + max({value})) / 2"
+    return (F.min(value) + F.max(value)).cast("double") / 2
 
 
 def numbered(rows: DataFrame, *order: Column) -> DataFrame:
@@ -87,19 +80,38 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     The rows are sorted by range and numbered within their partitions. Only the size of each partition
     is collected, to shift those numbers. The checkpoint keeps the ranges the same for both steps.
     """
-    placed = checkpoint(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"
-        )
-    )
-    parts = sorted(placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in parts), initial=1)
-    shifts = {part: start - first_id for (part, first_id, _), start in zip(parts, starts)}
-    by_part = literal([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
-    return placed.selectExpr(f"int(_id + {by_part}[_part]) AS sort_order", *rows.columns)
+    places = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(places))
+    partitions = sorted(placed.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in partitions), initial=1)
+    shifts = {partition: start - first_id for (partition, first_id, _), start in zip(partitions, starts)}
+    shift = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])[F.col("_partition")]
+    return placed.select((F.col("_id") + shift).cast("int").alias("sort_order"), *rows.columns)
 
 
 def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """The first ``count`` rows in order, with ``sort_order`` counting from 1."""
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(place.alias("sort_order"), "*")
+
+
+def _block_of(value: str) -> Column:
+    number = F.col(value).cast("double")
+    return F.rint(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_LOG_UNIT).alias("_block")
+
+
+def _across_blocks(blocked: DataFrame, key: Sequence[str], value: str, fold: Fold) -> DataFrame:
+    """One row per block, with its own fold, that of the ``earlier`` blocks and the group's ``overall``."""
+    folded, group = fold.aggregate(value), Window.partitionBy(*key)
+    blocks = blocked.groupBy(*key, "_block").agg(folded.alias(value))
+    return blocks.withColumns({"earlier": folded.over(_preceding(group, "_block")), "overall": folded.over(group)})
+
+
+def _within_blocks(rows: DataFrame, key: Sequence[str], order: str, value: str, fold: Fold) -> DataFrame:
+    """Extend ``earlier`` from the earlier blocks to the earlier rows of the row's own block."""
+    in_block = fold.aggregate(value).over(_preceding(Window.partitionBy(*key, "_block"), order))
+    return rows.withColumn("earlier", fold.merge(F.col("earlier"), in_block)).drop("_block")
+
+
+def _preceding(group: WindowSpec, order: str) -> WindowSpec:
+    return group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

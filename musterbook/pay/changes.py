@@ -2,58 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.derived import percent
+from musterbook.functions.figures import percent
 from musterbook.operators.effective_dating import JOB
 from musterbook.sources.mapping import Source, open_tables
 
-# A day's rows are handled in stretches of 2 ** _STRETCH_BITS sequence numbers.
-_STRETCH_BITS = 12
+# A day's rows are handled in stretches of this many sequence numbers.
+STRETCH = 4096
 
 
 def pay_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every change in a job's yearly rate, with its size and the days since the change before.
 
     Rows without a rate are skipped, and several changes on one day all count. Nothing limits a day's rows,
-    so they are compared within bounded stretches first. Only a stretch's first change depends on earlier
+    so they are compared within bounded stretches first. Only a stretch's first changes depend on earlier
     days; the window over the job therefore sees one short row per stretch, which is nearly always a day.
     """
     stretches = (
         open_tables(spark, source)["ps_job"]
-        .where("annual_rt IS NOT NULL")
-        .groupBy(*JOB, "effdt", F.expr(f"shiftright(effseq, {_STRETCH_BITS}) AS stretch"))
-        .agg(F.expr("sort_array(collect_set(struct(effseq, action, annual_rt))) AS rates"))
+        .dropna(subset=["annual_rt"])
+        .groupBy(*JOB, "effdt", F.floor(F.col("effseq") / STRETCH).alias("stretch"))
+        .agg(F.sort_array(F.collect_set(F.struct("effseq", "action", "annual_rt"))).alias("rates"))
     )
-    steps = "transform(rates, (rate, i) -> struct(rate AS new, get(rates, i - 1).annual_rt AS old))"
-    within = f"filter({steps}, step -> step.new.annual_rt <> step.old)"
-    along = "PARTITION BY emplid, empl_rcd ORDER BY effdt, stretch"
-    before = f"lag(closing_rate) OVER ({along})"
-    first_changes = (
-        stretches.selectExpr(
+    further_changes = stretches.where(F.size("rates") > 2).select(
+        *JOB, "effdt", F.inline(F.slice(_changes_within(), 2, F.size("rates"))), F.lit(0).alias("days_since_last")
+    )
+    old, new = F.col("old"), F.col("new.annual_rt")
+    return (
+        _first_changes(stretches)
+        .unionByName(further_changes)
+        .select(
             *JOB,
             "effdt",
-            "stretch",
-            "rates[0] AS opening",
-            "element_at(rates, -1).annual_rt AS closing_rate",
-            f"if(size(rates) > 1, get({within}, 0), NULL) AS first_within",
+            "new.effseq",
+            "new.action",
+            old.alias("old_annual_rt"),
+            new.alias("new_annual_rt"),
+            percent(new - old, old).alias("change_pct"),
+            "days_since_last",
         )
-        .selectExpr("*", f"struct(opening AS new, {before} AS old) AS across")
-        .selectExpr(*JOB, "effdt", "stretch", "inline(array(across, first_within))")
-        .where("new.annual_rt <> old")
-        .selectExpr(*JOB, "effdt", "new", "old", f"datediff(effdt, lag(effdt) OVER ({along}, new.effseq)) AS days")
-    )
-    further_changes = stretches.where("size(rates) > 2").selectExpr(
-        *JOB, "effdt", f"inline(slice({within}, 2, size(rates)))", "0 AS days"
     )
-    return first_changes.unionByName(further_changes).selectExpr(
+
+
+def _change(new_row: Column, old_rate: Column) -> Column:
+    return F.struct(new_row.alias("new"), old_rate.alias("old"))
+
+
+def _changes_within() -> Column:
+    """The changes between neighbours among a stretch's ``rates``."""
+    neighbours = F.transform("rates", lambda row, place: _change(row, F.get("rates", place - 1)["annual_rt"]))
+    return F.filter(neighbours, lambda change: change["new"]["annual_rt"] != change["old"])
+
+
+def _first_changes(stretches: DataFrame) -> DataFrame:
+    """For each stretch, the change from the stretch before and the first within, as far as there are any."""
+    job = Window.partitionBy(*JOB)
+    ends = stretches.select(
         *JOB,
         "effdt",
-        "new.effseq",
-        "new.action",
-        "old AS old_annual_rt",
-        "new.annual_rt AS new_annual_rt",
-        f"{percent('new.annual_rt - old', 'old')} AS change_pct",
-        "days AS days_since_last",
+        "stretch",
+        F.element_at("rates", 1).alias("opening"),
+        F.element_at("rates", -1)["annual_rt"].alias("closing_rate"),
+        F.when(F.size("rates") > 1, F.get(_changes_within(), 0)).alias("first_within"),
+    )
+    rate_before = F.lag("closing_rate").over(job.orderBy("effdt", "stretch"))
+    changed_before = F.lag("effdt").over(job.orderBy("effdt", "new.effseq"))
+    return (
+        ends.withColumn("across", _change(F.col("opening"), rate_before))
+        .select(*JOB, "effdt", F.inline(F.array("across", "first_within")))
+        .where("new.annual_rt <> old")
+        .withColumn("days_since_last", F.datediff("effdt", changed_before))
     )

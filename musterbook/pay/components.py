@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import WEEKS_PER_YEAR
-from musterbook.functions.sqltext import one_of
-from musterbook.operators.aggregation import amount, ratio, row_count, summarize_levels
-from musterbook.operators.effective_dating import JOB, dated_by, jobs_in_force
+from musterbook.operators.aggregation import summarize_levels
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
+from musterbook.operators.formulas import amount, ratio, row_count
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
 
-# How often a year a rate is paid, by its frequency code: annual, monthly, biweekly, weekly, hourly.
-_TIMES_A_YEAR = f"""CASE comp_frequency WHEN 'A' THEN 1 WHEN 'M' THEN 12 WHEN 'B' THEN {WEEKS_PER_YEAR // 2}
-    WHEN 'W' THEN {WEEKS_PER_YEAR} WHEN 'H' THEN {WEEKS_PER_YEAR} * std_hours END"""
+# How often a year a rate is paid, by its frequency code: annual, monthly, biweekly, weekly.
+TIMES_A_YEAR = {"A": 1, "M": 12, "B": WEEKS_PER_YEAR // 2, "W": WEEKS_PER_YEAR}
 
 
 def pay_components(
@@ -29,23 +29,30 @@ def pay_components(
     missing can't be put as a yearly amount and is counted in ``unpriced`` instead.
     """
     tables = open_tables(spark, source)
-    job_row = [*JOB, "effdt", "effseq"]
+    job_row = [*JOB, *JOB_ORDER]
     jobs = jobs_in_force(tables["ps_job"], as_of).where(ACTIVE).select(*job_row, "deptid", "std_hours")
     components = (
         dated_by(tables["ps_compensation"], as_of)
         .select(*job_row, "comp_ratecd", "comp_frequency", "comprate")
         .distinct()
         .join(jobs, job_row)
-        .selectExpr("*", f"round(comprate * {_TIMES_A_YEAR}, 2) AS yearly")
+        .withColumn("yearly", F.round(F.col("comprate") * _times_a_year(), 2))
+        .withColumn("base", F.col("yearly") * F.col("comp_ratecd").isin(*base_codes).cast("int"))
     )
-    is_base = one_of("comp_ratecd", base_codes)
-    additional = amount(f"if({is_base}, 0, yearly)", "yearly IS NOT NULL")
     figures = {
         "components": row_count(),
         "unpriced": row_count("yearly IS NULL"),
-        "base_pay": amount(f"if({is_base}, yearly, 0)", "yearly IS NOT NULL"),
-        "additional_pay": additional,
+        "base_pay": amount("base"),
+        "additional_pay": amount("yearly - base"),
         "total_pay": amount("yearly"),
-        "additional_pct": ratio(additional, amount("yearly"), 100),
+        "additional_pct": ratio(amount("yearly - base"), amount("yearly"), 100),
     }
     return summarize_levels(components, ["deptid", *JOB], {"job": ["deptid", *JOB], "department": ["deptid"]}, figures)
+
+
+def _times_a_year() -> Column:
+    frequency = F.col("comp_frequency")
+    times = F.when(frequency == "H", WEEKS_PER_YEAR * F.col("std_hours"))
+    for code, count in TIMES_A_YEAR.items():
+        times = times.when(frequency == code, count)
+    return times

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.derived import FULL_TIME_WEEK, tenure_days
+from musterbook.functions.figures import quotient
 from musterbook.metrics.definitions import COMPENSATION
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
@@ -24,40 +25,38 @@ def adjusted_pay_gap(spark: SparkSession, source: Source, as_of: date = REPORT_D
     theorem), which leaves two equations per family. So the fit is two aggregations, whatever the size of
     a family. It is null for fewer than ``min_jobs`` jobs, or where grade and tenure give gender away.
     """
-    jobs = (
-        COMPENSATION.on(open_tables(spark, source), as_of)
-        .rows.where("gender IN ('F', 'M') AND annual_rt > 0 AND std_hours > 0 AND hire_dt IS NOT NULL")
-        .selectExpr(
-            "job_family",
-            "grade",
-            "int(gender = 'F') AS female",
-            f"{tenure_days(as_of)} AS tenure",
-            f"ln(double(annual_rt) * {FULL_TIME_WEEK} / double(std_hours)) AS pay",
-        )
-    )
-    pairs = [("female", "female"), ("female", "tenure"), ("tenure", "tenure"), ("female", "pay"), ("tenure", "pay")]
-    sums = {
-        "jobs": "count(*)",
-        "female_jobs": "sum(female)",
-        "women_pay": "sum(female * pay)",
-        "men_pay": "sum((1 - female) * pay)",
-        **{f"{x}_{y}": f"count(*) * covar_pop({x}, {y})" for x, y in pairs},
-    }
-    families = (
-        jobs.groupBy("job_family", "grade")
-        .agg(*(F.expr(f"{text} AS {name}") for name, text in sums.items()))
-        .groupBy("job_family")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+    paid = COMPENSATION.on(open_tables(spark, source), as_of).rows
+    jobs = paid.where("gender IN ('F', 'M') AND annual_rt > 0 AND std_hours > 0 AND hire_dt IS NOT NULL").select(
+        "job_family",
+        "grade",
+        (F.col("gender") == "F").cast("int").alias("female"),
+        F.expr(tenure_days(as_of)).alias("tenure"),
+        F.ln(FULL_TIME_WEEK * quotient("annual_rt", "std_hours")).alias("pay"),
     )
+    raw_gap = quotient("women_pay", "female_jobs") - quotient("men_pay", F.col("jobs") - F.col("female_jobs"))
     # Where tenure doesn't vary within any grade, the intercepts already stand for it.
-    through_tenure = "coalesce(try_divide(female_tenure, tenure_tenure), 0)"
-    unexplained = f"(female_female - {through_tenure} * female_tenure)"
-    coefficient = f"try_divide(female_pay - {through_tenure} * tenure_pay, {unexplained})"
-    determined = f"jobs >= {min_jobs} AND {unexplained} > {_COLLINEAR} * female_female"
-    return families.selectExpr(
+    through_tenure = F.zeroifnull(quotient("female_tenure", "tenure_tenure"))
+    unexplained = F.col("female_female") - through_tenure * F.col("female_tenure")
+    adjusted_gap = quotient(F.col("female_pay") - through_tenure * F.col("tenure_pay"), unexplained)
+    determined = (F.col("jobs") >= min_jobs) & (unexplained > _COLLINEAR * F.col("female_female"))
+    return _family_sums(jobs).select(
         "job_family",
         "jobs",
         "female_jobs",
-        "exp(try_divide(women_pay, female_jobs) - try_divide(men_pay, jobs - female_jobs)) AS raw_ratio",
-        f"if({determined}, exp({coefficient}), NULL) AS adjusted_ratio",
+        F.exp(raw_gap).alias("raw_ratio"),
+        F.when(determined, F.exp(adjusted_gap)).alias("adjusted_ratio"),
     )
+
+
+def _family_sums(jobs: DataFrame) -> DataFrame:
+    """Counts and sums per family. ``<x>_<y>`` sums the products of two variables' deviations from their grade."""
+    pairs = [("female", "female"), ("female", "tenure"), ("tenure", "tenure"), ("female", "pay"), ("tenure", "pay")]
+    sums = {
+        "jobs": F.count("*"),
+        "female_jobs": F.sum("female"),
+        "women_pay": F.sum(F.col("female") * F.col("pay")),
+        "men_pay": F.sum((1 - F.col("female")) * F.col("pay")),
+        **{f"{x}_{y}": F.count("*") * F.covar_pop(x, y) for x, y in pairs},
+    }
+    grades = jobs.groupBy("job_family", "grade").agg(*(value.alias(name) for name, value in sums.items()))
+    return grades.groupBy("job_family").agg(*(F.sum(name).alias(name) for name in sums))

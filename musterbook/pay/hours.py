@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from musterbook.functions.derived import percent
-from musterbook.functions.sqltext import one_of
-from musterbook.operators.aggregation import amount, people, summarize, union_all
+from musterbook.functions.figures import exact_sum, holds, percent
 from musterbook.operators.effective_dating import JOB, as_of_join, dated_by, job_days, job_runs
+from musterbook.operators.joins import union_all
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
 
@@ -29,25 +29,20 @@ def time_and_labor_hours(
     ``overtime_pct`` is overtime's share of all the department's payable hours.
     """
     tables = open_tables(spark, source)
-    approved = f"({one_of('payable_status', approved_statuses)}) IS TRUE"
-    entry = [*JOB, "dur", "trc"]
-    entries = union_all(
-        [
-            tables["tl_rptd_time"].selectExpr(*entry, "tl_quantity AS reported_hours"),
-            tables["tl_payable_time"].selectExpr(
-                *entry,
-                f"if({approved}, tl_quantity, 0) AS payable_hours",
-                f"if({approved}, 0, tl_quantity) AS held_hours",
-            ),
-        ]
+    entry, hours = [*JOB, "dur", "trc"], F.col("tl_quantity")
+    approved = holds(F.col("payable_status").isin(*approved_statuses))
+    reported = tables["tl_rptd_time"].select(*entry, hours.alias("reported_hours"))
+    payable = tables["tl_payable_time"].select(
+        *entry, F.when(approved, hours).alias("payable_hours"), F.when(~approved, hours).alias("held_hours")
     )
-    hours = {name: amount(f"coalesce({name}, 0)") for name in ("reported_hours", "payable_hours", "held_hours")}
-    days = summarize(dated_by(entries, as_of, "dur"), entry, hours)
+    sums = [exact_sum(F.zeroifnull(name)).alias(name) for name in ("reported_hours", "payable_hours", "held_hours")]
+    days = dated_by(union_all([reported, payable]), as_of, "dur").groupBy(*entry).agg(*sums)
     departments = job_runs(job_days(dated_by(tables["ps_job"], as_of)), ["deptid"])
-    totals = summarize(
-        as_of_join(days, departments, JOB, "dur"),
-        {"deptid": "in_force.deptid", "trc": "trc"},
-        {"employees": people(), **hours},
+    totals = (
+        as_of_join(days, departments, JOB, "dur")
+        .groupBy("in_force.deptid", "trc")
+        .agg(F.count_distinct("emplid").alias("employees"), *sums)
     )
-    overtime = f"sum(if({one_of('trc', overtime_codes)}, payable_hours, 0)) OVER (PARTITION BY deptid)"
-    return totals.selectExpr("*", f"{percent(overtime, 'sum(payable_hours) OVER (PARTITION BY deptid)')} AS overtime_pct")
+    department = Window.partitionBy("deptid")
+    overtime = F.sum(F.when(F.col("trc").isin(*overtime_codes), F.col("payable_hours")).otherwise(0))
+    return totals.withColumn("overtime_pct", percent(overtime.over(department), F.sum("payable_hours").over(department)))

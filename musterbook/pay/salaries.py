@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.derived import percent
-from musterbook.functions.sqltext import inline_table, literal, one_of
-from musterbook.metrics.definitions import COMPENSATION
-from musterbook.operators.aggregation import TOTAL, aggregate, at_level, mean, people, summarize, union_all
+from musterbook.functions.figures import percent
+from musterbook.functions.sqltext import literal, one_of
+from musterbook.metrics.definitions import COMPENSATION, measure
+from musterbook.metrics.model import Dimension
+from musterbook.operators.aggregation import TOTAL, at_level
 from musterbook.operators.effective_dating import JOB
-from musterbook.operators.joins import salted_join
-from musterbook.operators.ordering import IS_MIDDLE, midpoint, value_ranks
+from musterbook.operators.formulas import Aggregate, Formula, row_count
+from musterbook.operators.joins import broadcast_if_small, skew_join
+from musterbook.operators.ordering import is_middle, midpoint, value_ranks
 from musterbook.rules import DEFAULT_RULES, NURSING_FAMILIES, REPORT_DATE, Rules
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables
@@ -30,10 +32,10 @@ def payroll_cost_rollup(
         service_line=["service_line"],
         total=[],
     )
-    parent_cost = f"""CASE level
-        WHEN 'department' THEN {at_level("service_line", "total_salary_cost", "service_line")}
-        WHEN 'service_line' THEN {at_level(TOTAL, "total_salary_cost")} END"""
-    return levels.selectExpr("*", f"{percent('total_salary_cost', parent_cost)} AS pct_of_parent")
+    line_cost = at_level("service_line", "total_salary_cost", "service_line")
+    company_cost = at_level(TOTAL, "total_salary_cost")
+    parent_cost = F.when(F.col("level") == "department", line_cost).when(F.col("level") == "service_line", company_cost)
+    return levels.withColumn("pct_of_parent", percent("total_salary_cost", parent_cost))
 
 
 def nurse_median_salary(
@@ -50,53 +52,57 @@ def exempt_pay_comparison(spark: SparkSession, source: Source, as_of: date = REP
     groups = COMPENSATION.on(open_tables(spark, source), as_of).query(
         ["employee_count", "avg_annual_salary", "avg_hourly_rate"], by=["employment_type", "flsa_status"]
     )
-    exempt = "max(if(flsa_status = 'Exempt', avg_annual_salary, NULL)) OVER (PARTITION BY employment_type)"
-    return groups.selectExpr("*", f"{percent('avg_annual_salary', exempt)} AS pct_of_exempt")
+    if_exempt = F.when(F.col("flsa_status") == "Exempt", F.col("avg_annual_salary"))
+    exempt_salary = F.max(if_exempt).over(Window.partitionBy("employment_type"))
+    return groups.withColumn("pct_of_exempt", percent("avg_annual_salary", exempt_salary))
 
 
 def pay_equity_by_job_family(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Women's and men's mean and exact median pay in each job family, and women's as a share of men's."""
-    pay = COMPENSATION.on(open_tables(spark, source), as_of)
-    side = "CASE gender WHEN 'F' THEN 'female' WHEN 'M' THEN 'male' ELSE 'other' END"
-    figures = {"count": people(), "avg": mean("annual_rt"), "median": aggregate("median", "annual_rt")}
-    side_by_side = (
-        summarize(pay.rows, {"job_family": "job_family", "side": side}, figures)
+    side = Dimension("side", "CASE gender WHEN 'F' THEN 'female' WHEN 'M' THEN 'male' ELSE 'other' END")
+    measures = {"count": "employee_count", "avg": "avg_annual_salary", "median": "median_annual_salary"}
+    return (
+        COMPENSATION.extended(side)
+        .on(open_tables(spark, source), as_of)
+        .query(measures.values(), by=["job_family", "side"])
         .groupBy("job_family")
         .pivot("side", ["female", "male", "other"])
-        .agg(*(F.max(name).alias(name) for name in figures))
-    )
-    return side_by_side.selectExpr(
-        "job_family",
-        *(f"coalesce({name}_count, 0) AS {name}_count" for name in ("female", "male", "other")),
-        *(f"{name}_{figure}" for figure in ("avg", "median") for name in ("female", "male")),
-        *(f"{percent(f'female_{figure}', f'male_{figure}')} AS {figure}_ratio_pct" for figure in ("avg", "median")),
+        .agg(*(F.max(name).alias(short) for short, name in measures.items()))
+        .select(
+            "job_family",
+            *(F.zeroifnull(count).alias(count) for count in ("female_count", "male_count", "other_count")),
+            *("female_avg", "male_avg", "female_median", "male_median"),
+            percent("female_avg", "male_avg").alias("avg_ratio_pct"),
+            percent("female_median", "male_median").alias("median_ratio_pct"),
+        )
     )
 
 
 def pay_position_in_grade(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Each job's pay rank and distance from the median among jobs of its family, grade and employment type.
 
-    Ranks are worked out for the distinct rates, in blocks, and joined back salted, so that neither a huge
-    peer group nor one standard rate that most of it earns ends up in a single task.
+    Ranks are worked out for the distinct rates, in blocks, and then joined back. So neither a huge peer
+    group nor one standard rate that most of it earns ends up in a single task.
     """
-    peers = ", ".join(
-        f"{expression} AS {name}"
-        for name, expression in COMPENSATION.groups(["job_family", "pay_grade", "employment_type"]).items()
-    )
-    pay = COMPENSATION.on(open_tables(spark, source), as_of)
-    jobs = materialize(pay.rows.selectExpr(*JOB, f"struct({peers}) AS peer_group", "annual_rt"))
+    # As a struct, the peer group is a join key in which null equals null.
+    peer_group = F.struct("job_family", "grade", F.col("full_part_time_desc").alias("employment_type"))
+    paid = COMPENSATION.on(open_tables(spark, source), as_of).rows
+    jobs = materialize(paid.select(*JOB, peer_group.alias("peer_group"), "annual_rt"))
     rates = materialize(value_ranks(jobs, ["peer_group"], "annual_rt"))
-    medians = rates.where(IS_MIDDLE).groupBy("peer_group").agg(F.expr(f"{midpoint('annual_rt')} AS peer_median"))
-    return salted_join(jobs, rates.join(medians, "peer_group"), ["peer_group", "annual_rt"], JOB).selectExpr(
-        *JOB,
-        "peer_group.job_family",
-        "peer_group.pay_grade AS grade",
-        "peer_group.employment_type",
-        "annual_rt",
-        "overall AS peers",
-        "peer_median",
-        f"{percent('annual_rt', 'peer_median')} AS pct_of_median",
-        "overall - coalesce(earlier, 0) - copies + 1 AS pay_rank",
+    medians = materialize(rates.where(is_middle()).groupBy("peer_group").agg(midpoint("annual_rt").alias("peer_median")))
+    paid_more = F.col("overall") - F.col("earlier") - F.col("copies")
+    return (
+        skew_join(jobs, rates, ["peer_group", "annual_rt"])
+        .join(broadcast_if_small(medians), "peer_group")
+        .select(
+            *JOB,
+            "peer_group.*",
+            "annual_rt",
+            F.col("overall").alias("peers"),
+            "peer_median",
+            percent("annual_rt", "peer_median").alias("pct_of_median"),
+            (paid_more + 1).alias("pay_rank"),
+        )
     )
 
 
@@ -111,15 +117,9 @@ def approx_salary_percentiles(
 
     Each is a salary that occurs, at most ``rank_error`` of the group away from its exact rank.
     """
-    pay = COMPENSATION.on(open_tables(spark, source), as_of)
-    levels = f"stack(2, 'job_family', job_family, {literal(TOTAL)}, string(NULL)) AS (level, job_family)"
-    rows = union_all([pay.rows.selectExpr(levels, "annual_rt"), inline_table(spark, [[TOTAL]], level="STRING")])
     fractions = literal([percentile / 100 for percentile in percentiles])
-    return (
-        rows.groupBy("level", "job_family")
-        .agg(
-            F.expr("count(annual_rt) AS jobs"),
-            F.expr(f"percentile_approx(double(annual_rt), {fractions}, {round(1 / rank_error)}) AS found"),
-        )
-        .selectExpr("level", "job_family", "jobs", *(f"found[{i}] AS p{p}" for i, p in enumerate(percentiles)))
-    )
+    sketch = Aggregate("percentile_approx", "double(annual_rt)", arguments=f"{fractions}, {int(1 / rank_error)}")
+    estimates = (measure(f"p{p}", Formula(f"{{0}}[{place}]", (sketch,))) for place, p in enumerate(percentiles))
+    measures = [measure("jobs", row_count()), *estimates]
+    pay = COMPENSATION.extended(*measures).on(open_tables(spark, source), as_of)
+    return pay.at_levels([added.name for added in measures], job_family=["job_family"], total=[])

@@ -1,15 +1,18 @@
-"""Jobs that publish one view and return its rows.
+"""Jobs that return the rows of one view, most of them after publishing it.
 
 A job over an optional table returns None, after a notice, if that table isn't mapped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.plans.views import BENEFITS, LEAVE, ROSTER, TRAINING, View, publish_views
+from musterbook.operators.effective_dating import JOB
+from musterbook.plans.roster import roster
+from musterbook.plans.views import BENEFITS_VIEW, LEAVE_VIEW, ROSTER_VIEW, TRAINING_VIEW, publish_views
 from musterbook.rules import DEFAULT_RULES, LITERAL_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, StoredSource, open_tables
 from musterbook.sources.target import TargetLike, open_target
@@ -23,7 +26,7 @@ def employee_roster(
     target: TargetLike = None,
 ) -> DataFrame:
     """The wide roster: one labelled row per job, in any status, as it stands on a date."""
-    return _publish(ROSTER, spark, source, as_of, rules, target)
+    return _publish(ROSTER_VIEW, spark, source, as_of, rules, target)
 
 
 def employee_roster_literal(spark: SparkSession, source: Source, as_of: date | None = REPORT_DATE) -> DataFrame:
@@ -32,7 +35,21 @@ def employee_roster_literal(spark: SparkSession, source: Source, as_of: date | N
     Every job row with effseq 0 meets every version of its name, personal data and lookups, so a person
     has many rows. ``as_of`` only sets ages and tenures.
     """
-    return ROSTER.rows(open_tables(spark, source), as_of, LITERAL_RULES)
+    return roster(open_tables(spark, source), as_of, LITERAL_RULES)
+
+
+def roster_extract(
+    spark: SparkSession,
+    source: Source,
+    columns: Sequence[str],
+    as_of: date | None = REPORT_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each job on the roster with some of its columns, such as names and email addresses for a directory.
+
+    Nothing is published, and tables that only other columns need aren't read.
+    """
+    return roster(open_tables(spark, source), as_of, rules).select(*JOB, *columns)
 
 
 def benefits_summary(
@@ -43,7 +60,7 @@ def benefits_summary(
     target: TargetLike = None,
 ) -> DataFrame | None:
     """Every benefit enrollment, with its labels and yearly cost, beside the employee's primary job."""
-    return _publish(BENEFITS, spark, source, as_of, rules, target)
+    return _publish(BENEFITS_VIEW, spark, source, as_of, rules, target)
 
 
 def leave_balances(
@@ -54,7 +71,7 @@ def leave_balances(
     target: TargetLike = None,
 ) -> DataFrame | None:
     """Every accrual run of active employees' leave accounts, with the hours still available."""
-    return _publish(LEAVE, spark, source, as_of, rules, target)
+    return _publish(LEAVE_VIEW, spark, source, as_of, rules, target)
 
 
 def training_compliance(
@@ -65,12 +82,12 @@ def training_compliance(
     target: TargetLike = None,
 ) -> DataFrame | None:
     """Every course enrollment, with its labels, beside the learner's primary job."""
-    return _publish(TRAINING, spark, source, as_of, rules, target)
+    return _publish(TRAINING_VIEW, spark, source, as_of, rules, target)
 
 
 def _publish(
-    view: View, spark: SparkSession, source: StoredSource, as_of: date | None, rules: Rules, target: TargetLike
+    view: str, spark: SparkSession, source: StoredSource, as_of: date | None, rules: Rules, target: TargetLike
 ) -> DataFrame | None:
     target = open_target(spark, target)
     published = publish_views(open_tables(spark, source), target, as_of, rules, [view])
-    return target.read(view.name) if published else None
+    return target.read(view) if view in published else None

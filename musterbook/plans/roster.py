@@ -1,144 +1,95 @@
 """The employee roster: one labelled row per job, with its person, employment and setup data.
 
-Views are written as SQL because only SQL can be stored in a catalog. The same text is run over
-DataFrames when a job needs the roster without publishing it.
+It is written as SQL because only SQL can be stored in a catalog. The same text is run over DataFrames
+when a job needs the roster without publishing it.
 
 Each table is reduced to one row per key before it is joined, so repeats and history never multiply
 rows and only the survivors are shuffled. The tables about people then share one partitioning by
-``emplid``. Because the optional parts are grouped by their join key, Spark drops the join, and the
-scan, of any whose columns a query doesn't use. It broadcasts setup tables by their size on disk.
+``emplid``, which later joins and distinct counts of people reuse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from musterbook.functions import derived
-from musterbook.functions.codes import label
-from musterbook.functions.sqltext import day
-from musterbook.operators.effective_dating import JOB, recency_rank
-from musterbook.operators.joins import salted_join_sql
-from musterbook.rules import Rules
-from musterbook.sources.standard import LAYOUTS
-
-
-@dataclass(frozen=True)
-class Part:
-    """What one table adds to the roster.
-
-    Attributes:
-        key: the columns on which it is joined.
-        columns: the source column behind each roster column.
-        among: the rows that are considered at all.
-        usable: what the row in force must meet for its values to be shown.
-    """
-
-    table: str
-    key: tuple[str, ...]
-    columns: Mapping[str, str]
-    among: str = "true"
-    usable: str = "true"
-
-    @property
-    def on(self) -> str:
-        return ", ".join(self.key)
-
-    def one_row_per_key(self, relation: str, as_of: date | None) -> str:
-        """The row in force or, for a table without history, the least value of each column."""
-        if "effdt" in LAYOUTS[self.table].columns:
-            pick, rows = f"max_by(if({self.usable}, {{}}, NULL), effdt)", f"{self.among} AND effdt <= {day(as_of)}"
-        else:
-            pick, rows = "min({})", self.among
-        picked = ", ".join(f"{pick.format(column)} AS {name}" for name, column in self.columns.items())
-        return f"(SELECT {self.on}, {picked} FROM {relation} WHERE {rows} GROUP BY {self.on})"
-
-    def every_row(self, relation: str) -> str:
-        renamed = ", ".join(f"{column} AS {name}" for name, column in self.columns.items())
-        return f"(SELECT {self.on}, {renamed} FROM {relation} WHERE {self.among} AND {self.usable})"
-
-
-def _columns(*same: str, **renamed: str) -> dict[str, str]:
-    return {**{column: column for column in same}, **renamed}
-
-
-# A job is on the roster only if each of these has a row for it.
-EMPLOYMENT = Part(
-    "ps_employment", JOB, _columns("hire_dt", "rehire_dt", "termination_dt", "cmpny_seniority_dt")
-)
-PERSON = Part("ps_person", ("emplid",), _columns("birthdate"))
-PRIMARY_NAME = Part(
-    "ps_names", ("emplid",), _columns("first_name", "last_name", full_name="name"), among="name_type = 'PRI'"
-)
-PERSONAL_DATA = Part("ps_pers_data_effdt", ("emplid",), _columns("sex", "mar_status"))
-MANDATORY_PARTS = (EMPLOYMENT, PERSON, PRIMARY_NAME, PERSONAL_DATA)
-
-# Where these have no row, or aren't mapped, their columns are null and the job stays.
-ETHNICITY = Part("ps_divers_ethnic", ("emplid",), _columns("ethnic_grp_cd"), among="primary_indicator = 'Y'")
-BUSINESS_EMAIL = Part("ps_email_addresses", ("emplid",), _columns("email_addr"), among="e_addr_type = 'BUSN'")
-OPTIONAL_PARTS = (ETHNICITY, BUSINESS_EMAIL)
-
-DEPARTMENT = Part("ps_dept_tbl", ("deptid",), _columns(dept_name="descr"), usable="eff_status = 'A'")
-JOB_CODE = Part("ps_jobcode_tbl", ("jobcode",), _columns("job_family", job_title="descr"), usable="eff_status = 'A'")
-LOCATION = Part(
-    "ps_location_tbl",
-    ("location",),
-    _columns("city", "state", "country", location_name="descr"),
-    usable="eff_status <> 'I'",
-)
-LOOKUPS = (DEPARTMENT, JOB_CODE, LOCATION)
-
-
-def roster_sql(tables: Mapping[str, str], as_of: date | None, rules: Rules) -> str:
-    """The roster on ``as_of``, or on the day it is read, over the relations ``tables``."""
-    optional = [part for part in OPTIONAL_PARTS if part.table in tables]
-    joined = _rows_in_force(tables, optional, as_of) if rules.effective_dated else _all_rows(tables, optional)
+from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, label
+from musterbook.functions.sqltext import sql_over
+from musterbook.operators.effective_dating import JOB, jobs_in_force_sql
+from musterbook.operators.joins import hot_keys, skew_join_sql
+from musterbook.plans import parts
+from musterbook.plans.parts import LOOKUPS, MANDATORY_PARTS, OPTIONAL_PARTS, Part, columns, select_list
+from musterbook.rules import DEFAULT_RULES, Rules
+from musterbook.sources.mapping import Tables, require
+from musterbook.sources.standard import DISPENSABLE_COLUMNS, LAYOUTS, REQUIRED_TABLES
+
+_JOB_COLUMNS = ", ".join(column for column in LAYOUTS["ps_job"].columns if column not in DISPENSABLE_COLUMNS)
+
+
+def roster(tables: Tables, as_of: date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The roster on a date, straight from the tables."""
+    frames = {name: tables[name] for name in roster_tables(tables)}
+    return sql_over(frames, lambda relations: roster_sql(frames, relations, as_of, rules))
+
+
+def active_staff(tables: Tables, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One roster row for each person whose primary job is active."""
+    return roster(tables, as_of, rules).where(PRIMARY_JOB).where(ACTIVE)
+
+
+def roster_tables(tables: Tables) -> list[str]:
+    """The standard tables that the roster reads. Fails if any that it can't do without is unmapped."""
+    require(tables)
+    return [*REQUIRED_TABLES, *(part.table for part in _optional_parts(tables))]
+
+
+def roster_sql(tables: Tables, relations: Mapping[str, str], as_of: date | None, rules: Rules) -> str:
+    """The roster on ``as_of``, or on the day it is read. ``relations`` names each of ``tables`` in SQL."""
     fields = _fields(rules)
-    if ETHNICITY not in optional:
+    if parts.ETHNICITY.table not in tables:
         fields.update(ethnic_grp_cd="string(NULL)", ethnicity_desc="'Not Available'")
-    if BUSINESS_EMAIL not in optional:
+    if parts.BUSINESS_EMAIL.table not in tables:
         fields.update(email_addr="string(NULL)")
-    if not rules.effective_dated:
+    if rules.effective_dated:
+        joined = _rows_in_force(tables, relations, as_of)
+    else:
+        joined = _every_combination(tables, relations)
         del fields["empl_rcd"]
     measured = f"{derived.age(as_of)} AS age, {derived.tenure_days(as_of)} AS tenure_days"
-    return f"SELECT {select_list(fields)} FROM (SELECT *, {measured} FROM {joined})"
-
+    return f"SELECT {select_list(fields)}\nFROM (SELECT *, {measured} FROM {joined})"
 
-def select_list(fields: Mapping[str, str]) -> str:
-    return ",\n".join(name if text == name else f"{text} AS {name}" for name, text in fields.items())
 
+def _optional_parts(tables: Tables) -> list[Part]:
+    return [part for part in OPTIONAL_PARTS if part.table in tables]
 
-def _rows_in_force(tables: Mapping[str, str], optional: list[Part], as_of: date | None) -> str:
-    ranked = (
-        f"SELECT {_JOB_COLUMNS}, {recency_rank(JOB, ('effdt', 'effseq'))} AS recency "
-        f"FROM {tables['ps_job']} WHERE effdt <= {day(as_of)}"
-    )
-    joins = (
-        f"{'' if part in MANDATORY_PARTS else 'LEFT'} JOIN {part.one_row_per_key(tables[part.table], as_of)} "
-        f"USING ({part.on})"
-        for part in (*MANDATORY_PARTS, *optional, *LOOKUPS)
-    )
-    return "\n".join([f"(SELECT * FROM ({ranked}) WHERE recency = 1)", *joins])
 
+def _rows_in_force(tables: Tables, relations: Mapping[str, str], as_of: date | None) -> str:
+    def joins(how: str, joined: Iterable[Part]) -> list[str]:
+        return [f"{how} JOIN ({part.in_force_sql(tables, relations, as_of)}) USING ({part.on})" for part in joined]
 
-def _all_rows(tables: Mapping[str, str], optional: list[Part]) -> str:
-    """Every combination of history rows. Nothing is reduced here, so the job rows are joined salted."""
+    jobs = f"(SELECT {_JOB_COLUMNS} FROM ({jobs_in_force_sql(relations['ps_job'], as_of)}))"
+    return "\n".join([jobs, *joins("INNER", MANDATORY_PARTS), *joins("LEFT", [*_optional_parts(tables), *LOOKUPS])])
 
-    def joined(parts: list[Part] | tuple[Part, ...], how: str) -> str:
-        return "\n".join(f"{how} JOIN {part.every_row(tables[part.table])} USING ({part.on})" for part in parts)
 
-    job_rows = f"(SELECT {_JOB_COLUMNS}, effdt FROM {tables['ps_job']} WHERE effseq = 0)"
-    employed_people = (
-        f"(SELECT * FROM {EMPLOYMENT.every_row(tables[EMPLOYMENT.table])} "
-        f"{joined((PERSON, PRIMARY_NAME, PERSONAL_DATA), 'INNER')} {joined(optional, 'LEFT')})"
-    )
-    return f"({salted_join_sql(job_rows, employed_people, JOB, ['effdt'])}) {joined(LOOKUPS, 'LEFT')}"
+def _every_combination(tables: Tables, relations: Mapping[str, str]) -> str:
+    """Nothing is reduced here, so the job rows of people who have very many are joined apart."""
 
+    def joins(how: str, joined: Iterable[Part]) -> str:
+        return "\n".join(f"{how} JOIN ({part.every_row_sql(tables, relations)}) USING ({part.on})" for part in joined)
 
-_JOB_COLUMNS = ", ".join(
-    column for column in LAYOUTS["ps_job"].columns if column not in ("effdt", "effseq", "lastupddttm")
-)
+    first_of_day = "effseq = 0"
+    job_rows = f"(SELECT {_JOB_COLUMNS} FROM {relations['ps_job']} WHERE {first_of_day})"
+    holders = f"""(
+        SELECT * FROM ({parts.EMPLOYMENT.every_row_sql(tables, relations)})
+        {joins("INNER", [parts.PERSON, parts.PRIMARY_NAME, parts.PERSONAL_DATA])}
+        {joins("LEFT", _optional_parts(tables))}
+    )"""
+    hot = hot_keys(tables["ps_job"].where(first_of_day), F.col("emplid"))
+    return f"({skew_join_sql(job_rows, holders, JOB, hot, one_per_key=False)})\n{joins('LEFT', LOOKUPS)}"
 
 
 def _fields(rules: Rules) -> dict[str, str]:
@@ -146,23 +97,23 @@ def _fields(rules: Rules) -> dict[str, str]:
         return {coded: coded, name or f"{coded}_desc": label(coded)}
 
     return {
-        **_columns(*JOB, *PRIMARY_NAME.columns, gender="sex", gender_desc=label("sex")),
+        **columns(*JOB, *parts.PRIMARY_NAME.columns, gender="sex", gender_desc=label("sex")),
         **with_label("mar_status"),
-        **_columns("birthdate", "age", age_band=derived.band("age", derived.AGE_BANDS, rules.undated_band)),
+        **columns("birthdate", "age", age_band=derived.band("age", derived.AGE_BANDS, rules.undated_band)),
         **with_label("ethnic_grp_cd", "ethnicity_desc"),
-        **_columns(*EMPLOYMENT.columns),
+        **columns(*parts.EMPLOYMENT.columns),
         "tenure_years": derived.in_years("tenure_days"),
         "tenure_band": derived.band("tenure_days", derived.TENURE_BANDS, rules.undated_band),
         **with_label("empl_status"),
         **with_label("full_part_time"),
-        **_columns("reg_temp"),
+        **columns("reg_temp"),
         **with_label("empl_type"),
-        **_columns("deptid", "dept_name", "jobcode", "job_title", "job_family"),
-        **_columns("location", "location_name", "city", "state", "country"),
+        **columns("deptid", "dept_name", "jobcode", "job_title", "job_family"),
+        **columns("location", "location_name", "city", "state", "country"),
         **with_label("flsa_status", "flsa_desc"),
-        **_columns("comp_frequency", "comprate", "annual_rt", "hourly_rt", "std_hours", "grade", "sal_admin_plan"),
-        **_columns("supervisor_id", "company", "business_unit", "position_nbr"),
-        **_columns(last_action="action", last_action_reason="action_reason", email_addr="email_addr"),
+        **columns("comp_frequency", "comprate", "annual_rt", "hourly_rt", "std_hours", "grade", "sal_admin_plan"),
+        **columns("supervisor_id", "company", "business_unit", "position_nbr"),
+        **columns(last_action="action", last_action_reason="action_reason", email_addr="email_addr"),
         "clinical_flag": derived.clinical_flag(rules),
         "service_line": derived.service_line(rules),
     }

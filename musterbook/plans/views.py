@@ -8,127 +8,130 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from musterbook.functions import derived
-from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, label
+from musterbook.functions.codes import ACTIVE, ENROLLED, PRIMARY_JOB, label
 from musterbook.functions.sqltext import sql_over
-from musterbook.operators.joins import salted_join_sql
-from musterbook.plans.roster import OPTIONAL_PARTS, Part, roster_sql
+from musterbook.operators.joins import hot_keys, skew_join_sql
+from musterbook.plans.parts import columns, select_list
+from musterbook.plans.roster import roster_sql, roster_tables
 from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.mapping import TableMapping, Tables, require
-from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES
+from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.target import Target
 
 log = logging.getLogger(__name__)
 
-_EMPLOYEE = "emplid, first_name, last_name, dept_name, job_title, service_line"
+ROSTER_VIEW = "vw_employee_roster"
+BENEFITS_VIEW = "vw_benefits_summary"
+LEAVE_VIEW = "vw_leave_balances"
+TRAINING_VIEW = "vw_training_compliance"
 
+_ROSTER_COMMENT = "Each job as it stands on the reporting date, in any status, with its holder, labels, age and tenure"
+_EMPLOYEE = ("emplid", "first_name", "last_name", "dept_name", "job_title", "service_line")
 
-@dataclass(frozen=True)
-class View:
-    """A view over the roster's tables and at most one optional table, without which it isn't built."""
-
-    name: str
-    comment: str
-    sql: Callable[[Mapping[str, str], date | None, Rules], str]
-    table: str | None = None
-
-    def reads(self, tables: Tables) -> list[str]:
-        """The standard tables that the view reads. Fails if any that it can't do without is unmapped."""
-        needed = [*REQUIRED_TABLES, *filter(None, [self.table])]
-        require(tables, needed)
-        return needed + [part.table for part in OPTIONAL_PARTS if part.table in tables]
-
-    def rows(self, tables: Tables, as_of: date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """The view's rows, without publishing anything."""
-        frames = {name: tables[name] for name in self.reads(tables)}
-        return sql_over(frames, lambda names: self.sql(names, as_of, rules))
 
+@dataclass(frozen=True)
+class RecordView:
+    """The records of an optional table, each beside its person's primary job.
 
-def part_in_force(part: Part, tables: Tables, as_of: date | None) -> DataFrame:
-    """One part of the roster on its own, such as a lookup, with one row per key."""
-    return sql_over({"rows": tables[part.table]}, lambda names: part.one_row_per_key(names["rows"], as_of))
-
+    Records belong to a person and not to a job, so concurrent jobs must not repeat them.
 
-def _with_employee(
-    tables: Mapping[str, str],
-    as_of: date | None,
-    rules: Rules,
-    table: str,
-    spread: list[str],
-    records: str = "true",
-    jobs: str = "true",
-) -> str:
-    """The ``records`` of a table beside their person's primary job, if that is among ``jobs``.
-
-    Records belong to a person, not to a job, so concurrent jobs must not repeat them. The join is salted
-    because an account that many people share can hold a large part of the table.
+    Attributes:
+        job_columns: the columns taken from the roster.
+        fields: the expression of each further column.
+        records: the condition on the table's rows.
+        jobs: the condition on the primary job.
     """
-    main_job = PRIMARY_JOB if rules.effective_dated else "true"
-    roster = roster_sql(tables, as_of, rules)
-    return salted_join_sql(
-        many=f"(SELECT {', '.join(LAYOUTS[table].columns)} FROM {tables[table]} WHERE {records})",
-        one=f"(SELECT {_EMPLOYEE}, clinical_flag, tenure_years FROM ({roster}) WHERE {main_job} AND {jobs})",
-        key=["emplid"],
-        spread=spread,
-    )
-
-
-def _benefits_sql(tables: Mapping[str, str], as_of: date | None, rules: Rules) -> str:
-    elected = "coverage_elect = 'E'" if rules.enrolled_only else "true"
-    elections = _with_employee(tables, as_of, rules, "ps_health_benefit", ["plan_type", "effdt"], elected)
-    return f"""
-        SELECT {_EMPLOYEE},
-            plan_type, {label("plan_type")} AS benefit_category, benefit_plan,
-            coverage_elect, {label("coverage_elect")} AS enrollment_status,
-            covrg_cd, {label("covrg_cd")} AS coverage_level,
-            ded_cur AS deduction_per_period, {derived.annual_cost(rules)} AS annual_ee_cost, coverage_begin_dt
-        FROM ({elections})"""
-
-
-def _leave_sql(tables: Mapping[str, str], as_of: date | None, rules: Rules) -> str:
-    spread = ["benefit_plan", "accrual_proc_dt"]
-    accruals = _with_employee(tables, as_of, rules, "ps_leave_accrual", spread, jobs=ACTIVE)
-    return f"""
-        SELECT {_EMPLOYEE}, tenure_years, benefit_plan AS leave_type, accrual_proc_dt AS as_of_date,
-            {", ".join(derived.LEAVE_HOURS)}, {derived.leave_balance()} AS available_balance
-        FROM ({accruals})"""
-
-
-def _training_sql(tables: Mapping[str, str], as_of: date | None, rules: Rules) -> str:
-    enrollments = _with_employee(tables, as_of, rules, "ps_training", ["course", "course_start_dt"])
-    return f"""
-        SELECT {_EMPLOYEE}, clinical_flag, course, course_title,
-            attendance, {label("attendance")} AS completion_status,
-            training_reason, {label("training_reason")} AS requirement_type,
-            course_start_dt, course_end_dt, course_grade, training_type
-        FROM ({enrollments})"""
-
-
-ROSTER = View(
-    "vw_employee_roster",
-    "Each job as it stands on the reporting date, in any status, with its holder, labels, age and tenure",
-    roster_sql,
-)
-BENEFITS = View(
-    "vw_benefits_summary",
-    "Benefit elections with their category, coverage level and yearly cost to the employee",
-    _benefits_sql,
-    "ps_health_benefit",
-)
-LEAVE = View(
-    "vw_leave_balances",
-    "Every accrual run of active employees' leave accounts, with the hours left",
-    _leave_sql,
-    "ps_leave_accrual",
-)
-TRAINING = View(
-    "vw_training_compliance",
-    "Course enrollments, with whether each was required and how it ended",
-    _training_sql,
-    "ps_training",
-)
-VIEWS = {view.name: view for view in (ROSTER, BENEFITS, LEAVE, TRAINING)}
+
+    comment: str
+    table: str
+    job_columns: tuple[str, ...]
+    fields: Callable[[Rules], Mapping[str, str]]
+    records: Callable[[Rules], str] = lambda rules: "true"
+    jobs: str = "true"
+
+    def sql(self, tables: Tables, relations: Mapping[str, str], rules: Rules) -> str:
+        """The view over the table and the roster, as ``relations`` names them.
+
+        An account that many people share can hold much of the table. Such accounts are looked for now and their
+        records are joined apart. One that grows large later is still joined correctly, only more slowly.
+        """
+        kept, shown = self.records(rules), ", ".join(self.job_columns)
+        main_job = PRIMARY_JOB if rules.effective_dated else "true"
+        joined = skew_join_sql(
+            many=f"(SELECT {', '.join(LAYOUTS[self.table].columns)} FROM {relations[self.table]} WHERE {kept})",
+            other=f"(SELECT {shown} FROM {relations[ROSTER_VIEW]} WHERE {main_job} AND {self.jobs})",
+            key=["emplid"],
+            hot=hot_keys(tables[self.table].where(kept), F.col("emplid")),
+            one_per_key=rules.effective_dated,
+        )
+        return f"SELECT {shown}, {select_list(self.fields(rules))}\nFROM ({joined})"
+
+
+def _benefit_fields(rules: Rules) -> dict[str, str]:
+    return {
+        **columns("plan_type", benefit_category=label("plan_type")),
+        **columns("benefit_plan", "coverage_elect", enrollment_status=label("coverage_elect")),
+        **columns("covrg_cd", coverage_level=label("covrg_cd")),
+        **columns(deduction_per_period="ded_cur", annual_ee_cost=derived.annual_cost(rules)),
+        **columns("coverage_begin_dt"),
+    }
+
+
+def _leave_fields(rules: Rules) -> dict[str, str]:
+    return {
+        **columns(leave_type="benefit_plan", as_of_date="accrual_proc_dt"),
+        **columns(*derived.LEAVE_HOURS, available_balance=derived.leave_balance()),
+    }
+
+
+def _training_fields(rules: Rules) -> dict[str, str]:
+    return {
+        **columns("course", "course_title", "attendance", completion_status=label("attendance")),
+        **columns("training_reason", requirement_type=label("training_reason")),
+        **columns("course_start_dt", "course_end_dt", "course_grade", "training_type"),
+    }
+
+
+RECORD_VIEWS = {
+    BENEFITS_VIEW: RecordView(
+        comment="Benefit elections with their category, coverage level and yearly cost to the employee",
+        table="ps_health_benefit",
+        job_columns=_EMPLOYEE,
+        fields=_benefit_fields,
+        records=lambda rules: ENROLLED if rules.enrolled_only else "true",
+    ),
+    LEAVE_VIEW: RecordView(
+        comment="Every accrual run of active employees' leave accounts, with the hours left",
+        table="ps_leave_accrual",
+        job_columns=(*_EMPLOYEE, "tenure_years"),
+        fields=_leave_fields,
+        jobs=ACTIVE,
+    ),
+    TRAINING_VIEW: RecordView(
+        comment="Course enrollments, with whether each was required and how it ended",
+        table="ps_training",
+        job_columns=(*_EMPLOYEE, "clinical_flag"),
+        fields=_training_fields,
+    ),
+}
+
+
+def available_views(tables: Tables) -> list[str]:
+    """The views that need no optional table beyond ``tables``."""
+    return [ROSTER_VIEW, *(name for name, view in RECORD_VIEWS.items() if view.table in tables)]
+
+
+def view_rows(name: str, roster: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of any of the four views, given the roster's, without publishing anything."""
+    if name == ROSTER_VIEW:
+        return roster
+    view = RECORD_VIEWS[name]
+    require(tables, [view.table])
+    frames = {ROSTER_VIEW: roster, view.table: tables[view.table]}
+    return sql_over(frames, lambda relations: view.sql(frames, relations, rules))
 
 
 def publish_views(
@@ -136,22 +139,23 @@ def publish_views(
     target: Target,
     as_of: date | None,
     rules: Rules = DEFAULT_RULES,
-    views: Iterable[View] = VIEWS.values(),
+    names: Iterable[str] = tuple(RECORD_VIEWS),
 ) -> list[str]:
-    """Create or replace views in the target and return their names.
+    """Create or replace the roster view and, on top of it, the views ``names``. Returns those it published.
 
     With ``as_of`` None they follow the calendar. A view whose optional table is unmapped is skipped with
     a notice, and withdrawn if an earlier run left it.
     """
-    require(mapping)
-    relations: dict[str, str] = {}
-    published = []
-    for view in views:
-        if view.table and view.table not in mapping:
-            log.warning("Skipping %s: %s is not mapped.", view.name, view.table)
-            target.withdraw_view(view.name)
-            continue
-        relations |= {name: mapping.relation(name, target) for name in view.reads(mapping) if name not in relations}
-        target.publish_view(view.name, view.sql(relations, as_of, rules), view.comment)
-        published.append(view.name)
+    relations = {table: mapping.relation(table, target) for table in roster_tables(mapping)}
+    target.publish_view(ROSTER_VIEW, roster_sql(mapping, relations, as_of, rules), _ROSTER_COMMENT)
+    published = [ROSTER_VIEW]
+    for name in (name for name in names if name != ROSTER_VIEW):
+        view = RECORD_VIEWS[name]
+        if view.table in mapping:
+            relations = {ROSTER_VIEW: target.qualified(ROSTER_VIEW), view.table: mapping.relation(view.table, target)}
+            target.publish_view(name, view.sql(mapping, relations, rules), view.comment)
+            published.append(name)
+        else:
+            log.warning("Skipping %s: %s is not mapped.", name, view.table)
+            target.withdraw_view(name)
     return published

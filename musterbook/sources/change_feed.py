@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE
-from musterbook.functions.sqltext import day, literal
-from musterbook.operators.aggregation import amount, people, summarize
-from musterbook.operators.effective_dating import JOB, latest_rows, recency_rank
+from musterbook.functions.figures import exact_sum, holds
+from musterbook.operators.effective_dating import jobs_in_force_sql, latest_rows
+from musterbook.rules import REPORT_DATE
 from musterbook.session import materialize
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
@@ -19,54 +19,38 @@ from musterbook.sources.target import Target
 ACTIVE_JOBS_VIEW = "vw_active_jobs"
 
 
-@dataclass(frozen=True)
-class HistoryTable:
-    """A standard table with ``effdt`` in its key, kept in the target with one row per key.
+def merge_feed(feed: DataFrame, table: str, target: Target) -> None:
+    """Apply a batch to the target's copy of a standard table that has ``effdt`` in its key.
 
-    It is partitioned by the year of ``effdt``. A feed is mostly about recent rows, so a merge leaves most
-    of the history untouched.
+    Rows with a true ``deleted`` remove their key and the others are upserted. Within a batch a delete beats
+    an upsert and repeats count once, and applying it again changes nothing. The first batch creates the copy.
+    It is partitioned by year, so that a feed about recent rows leaves most of the history untouched.
     """
+    layout = LAYOUTS[table]
+    if "effdt" not in layout.key:
+        raise ValueError(f"{table} is not a history table.")
+    deleted = holds("deleted") if "deleted" in feed.columns else F.lit(False)
+    changes = feed.select(*layout.columns, F.year("effdt").alias("effective_year"), deleted.alias("deleted"))
+    copy = StoredTable(target, table, "Kept current from the change feed", partition="effective_year")
+    copy.merge(latest_rows(changes, layout.key, order=["deleted"]), layout.key, "deleted")
 
-    target: Target
-    name: str
 
-    @property
-    def stored(self) -> StoredTable:
-        return StoredTable(self.target, self.name, "Kept current from the change feed", "effective_year")
+def merge_source_updates(feed: DataFrame, target: Target, as_of: date | None = REPORT_DATE) -> DataFrame:
+    """Merge a feed into the target's job table, and report each department's headcount and payroll around that.
 
-    def merge(self, feed: DataFrame) -> None:
-        """Apply a batch of rows, of which those with a true ``deleted`` remove their key.
-
-        Within a batch a delete beats an upsert and repeats count once. Applying it again changes nothing.
-        """
-        layout = LAYOUTS[self.name]
-        deleted = "deleted IS TRUE" if "deleted" in feed.columns else "false"
-        changes = feed.selectExpr(*layout.columns, "year(effdt) AS effective_year", f"{deleted} AS deleted")
-        self.stored.merge(latest_rows(changes, layout.key, ["deleted"]), layout.key, "deleted")
-
-
-def publish_active_jobs(jobs: HistoryTable, as_of: date | None) -> None:
-    """Publish a view of the job table's active rows in force. It needs no rebuild after a merge."""
-    ranked = (
-        f"SELECT *, {recency_rank(JOB, ('effdt', 'effseq'))} AS recency "
-        f"FROM {jobs.stored.qualified} WHERE effdt <= {day(as_of)}"
-    )
-    query = f"SELECT * EXCEPT (recency, effective_year) FROM ({ranked}) WHERE recency = 1 AND {ACTIVE}"
-    jobs.target.publish_view(ACTIVE_JOBS_VIEW, query, "The job rows in force that are active")
-
-
-def merge_source_updates(jobs: HistoryTable, feed: DataFrame, as_of: date | None) -> DataFrame:
-    """Merge a feed into the job table, and report each department's headcount and payroll before and after.
-
-    Both stages are read through one view that is published before the merge.
+    The stages 'before' and 'after' are read through one view of the active jobs, which needs no rebuild.
     """
 
     def departments(stage: str) -> DataFrame:
-        figures = {"headcount": people(), "total_salary_cost": amount("annual_rt")}
-        totals = summarize(jobs.target.read(ACTIVE_JOBS_VIEW), ["deptid"], figures)
-        return totals.selectExpr(f"{literal(stage)} AS stage", "*")
-
-    publish_active_jobs(jobs, as_of)
+        return (
+            target.read(ACTIVE_JOBS_VIEW)
+            .groupBy(F.lit(stage).alias("stage"), "deptid")
+            .agg(F.count_distinct("emplid").alias("headcount"), exact_sum("annual_rt").alias("total_salary_cost"))
+        )
+
+    in_force = jobs_in_force_sql(target.qualified("ps_job"), as_of)
+    active = f"SELECT * EXCEPT (effective_year) FROM ({in_force}) WHERE {ACTIVE}"
+    target.publish_view(ACTIVE_JOBS_VIEW, active, "The job rows in force that are active")
     before = materialize(departments("before"))
-    jobs.merge(feed)
+    merge_feed(feed, "ps_job", target)
     return before.unionByName(departments("after"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import literal
-from musterbook.operators.aggregation import row_count, summarize, tally, union_all
+from musterbook.functions.sqltext import quoted
+from musterbook.operators.joins import union_all
 from musterbook.sources.files import READ_OPTIONS
 from musterbook.sources.standard import LAYOUTS
-from musterbook.sources.target import Target
-from musterbook.streaming.runner import CATCH_UP, Pace, append_to_table, stream_files
+from musterbook.sources.target import TargetLike, open_target
+from musterbook.streaming.runner import Pace, run_stream, stream_files
 
 _UNSPLIT = "unsplit_line"
 
@@ -24,7 +26,9 @@ class Loaded:
     quarantined: DataFrame
 
 
-def load_extracts(landing: str, table: str, target: Target, pace: Pace = CATCH_UP) -> Loaded:
+def load_extracts(
+    spark: SparkSession, landing: str, table: str, target: TargetLike = None, files_per_batch: int | None = None
+) -> Loaded:
     """Load the files under ``landing`` that no earlier run has loaded, as the standard table ``table``.
 
     A row that has the wrong number of fields, or a value that isn't of its column's type, is quarantined
@@ -32,37 +36,16 @@ def load_extracts(landing: str, table: str, target: Target, pace: Pace = CATCH_U
     partitions, so a stop can't load a file twice or by half. The views ``<table>`` and
     ``<table>_quarantine`` show them, so the target can serve as a source for the setup.
     """
-    columns = LAYOUTS[table].columns
-    options = {
-        **READ_OPTIONS["csv"],
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _UNSPLIT,
-        "enforceSchema": "false",
-    }
+    target, columns, pace = open_target(spark, target), LAYOUTS[table].columns, Pace(files_per_batch=files_per_batch)
     as_text = ", ".join(f"{column} STRING" for column in (*columns, _UNSPLIT))
-    typed = {column: f"try_cast({column} AS {kind})" for column, kind in columns.items()}
-    faults = [
-        f"if({_UNSPLIT} IS NULL, NULL, 'wrong number of fields')",
-        *(
-            f"if({column} IS NOT NULL AND {typed[column]} IS NULL, {literal(f'{column} is not a {kind}')}, NULL)"
-            for column, kind in columns.items()
-            if kind != "STRING"
-        ),
-    ]
-    checked = (
-        stream_files(target.spark, landing, "csv", as_text, options, pace)
-        .selectExpr("*", f"nullif(concat_ws('; ', {', '.join(faults)}), '') AS reason", "_metadata.file_path AS file")
-        .selectExpr(
-            *(f"{value} AS {column}" for column, value in typed.items()),
-            "file AS source_file",
-            "reason",
-            f"if(reason IS NULL, NULL, struct({', '.join(columns)}, {_UNSPLIT})) AS raw",
-            "if(reason IS NULL, 'loaded', 'quarantined') AS outcome",
-        )
-    )
-    deliveries = f"{table}_deliveries"
-    append_to_table(checked, target, deliveries, "Every row of every extract that was loaded", pace, "outcome")
-    stored = target.qualified(deliveries)
+    options = {**READ_OPTIONS["csv"], "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
+    checked = _checked(stream_files(spark, landing, "csv", as_text, options, pace), columns)
+
+    folder = f"{target.folder}/{table}_deliveries"
+    writer = checked.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/rows")
+    run_stream(writer, f"{folder}/checkpoint", pace)
+
+    stored = _committed_rows(checked, f"{folder}/rows")
     good = f"SELECT {', '.join(columns)}, source_file FROM {stored} WHERE outcome = 'loaded'"
     bad = f"SELECT raw.*, reason, source_file FROM {stored} WHERE outcome = 'quarantined'"
     target.publish_view(table, good, "The readable rows of the extracts")
@@ -70,18 +53,50 @@ def load_extracts(landing: str, table: str, target: Target, pace: Pace = CATCH_U
     return Loaded(target.read(table), target.read(f"{table}_quarantine"))
 
 
-def training_load_report(loaded: Loaded) -> DataFrame:
-    """Control totals per year of course start, to hold against those of the system that sent the extracts."""
-    rows = union_all(
-        [
-            loaded.rows.selectExpr("course_start_dt", "course_title", "true AS good"),
-            loaded.quarantined.selectExpr("try_cast(course_start_dt AS DATE) AS course_start_dt", "false AS good"),
-        ]
+def load_training_extracts(spark: SparkSession, landing: str, target: TargetLike = None) -> DataFrame:
+    """Load the new training extracts in a folder, and return control totals over all loaded so far.
+
+    They are per year of course start, to hold against those of the system that sent the extracts.
+    """
+    loaded = load_extracts(spark, landing, "ps_training", target)
+    is_loaded = F.col("reason").isNull()
+    raw_start = F.col("course_start_dt").try_cast("date").alias("course_start_dt")
+    return (
+        union_all([loaded.rows, loaded.quarantined.select(raw_start, "reason")])
+        .groupBy(F.year("course_start_dt").alias("start_year"))
+        .agg(
+            F.count_if(is_loaded).alias("loaded_rows"),
+            F.count_if(~is_loaded).alias("quarantined_rows"),
+            F.count_if(is_loaded & F.col("course_title").isNull()).alias("null_titles"),
+            F.zeroifnull(F.sum(F.length("course_title"))).alias("title_chars"),
+        )
+    )
+
+
+def _checked(text_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows in their proper types, each with its ``outcome`` and, if quarantined, its ``raw`` text and why."""
+    typed = {column: F.col(column).try_cast(kind) for column, kind in columns.items()}
+    faults = [F.when(F.col(_UNSPLIT).isNotNull(), "wrong number of fields")]
+    for column, kind in columns.items():
+        if kind != "STRING":
+            faults.append(F.when(F.col(column).isNotNull() & typed[column].isNull(), f"{column} is not a {kind}"))
+    is_faulty = F.col("reason").isNotNull()
+    return text_rows.withColumn("reason", F.nullif(F.concat_ws("; ", *faults), F.lit(""))).select(
+        *(value.alias(column) for column, value in typed.items()),
+        F.col("_metadata.file_path").alias("source_file"),
+        "reason",
+        F.when(is_faulty, F.struct(*columns, _UNSPLIT)).alias("raw"),
+        F.when(is_faulty, "quarantined").otherwise("loaded").alias("outcome"),
     )
-    figures = {
-        "loaded_rows": row_count("good"),
-        "quarantined_rows": row_count("NOT good"),
-        "null_titles": row_count("good AND course_title IS NULL"),
-        "title_chars": tally("length(course_title)"),
-    }
-    return summarize(rows, {"start_year": "year(course_start_dt)"}, figures)
+
+
+def _committed_rows(stream: DataFrame, folder: str) -> str:
+    """SQL for what a stream has written to a folder.
+
+    The folder is read by its path, because Spark then goes by the stream's commit log and ignores the files of
+    a batch that failed. Before the first file there is no schema to read, so an empty relation stands in.
+    """
+    if stream.sparkSession.read.schema(stream.schema).parquet(folder).inputFiles():
+        return f"parquet.{quoted(folder)}"
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in stream.dtypes)
+    return f"(SELECT {nulls} WHERE false)"

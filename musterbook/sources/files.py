@@ -13,7 +13,13 @@ READ_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\x01\x02null\x02\x01", "mode": "FAILFAST"},
+    "csv": {
+        **_CSV,
+        "multiLine": "true",
+        "nullValue": "\x01\x02null\x02\x01",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+    },
 }
 CSV_WRITE_OPTIONS = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -41,6 +47,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def file_format(spark: SparkSession, path: str) -> str | None:
     """The format that a path's extension names or, for a plain folder, that of the first file in it."""
     for extension in reversed(base_name(path).lower().split(".")[1:]):

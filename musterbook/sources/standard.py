@@ -69,9 +69,7 @@ LAYOUTS = {
     "ps_person": _layout("emplid", "birthdate", required=True),
     "ps_names": _layout("emplid name_type effdt", "first_name last_name name", required=True),
     "ps_pers_data_effdt": _layout("emplid effdt", "sex mar_status", required=True),
-    "ps_employment": _layout(
-        "emplid empl_rcd", "hire_dt rehire_dt termination_dt cmpny_seniority_dt", required=True
-    ),
+    "ps_employment": _layout("emplid empl_rcd", "hire_dt rehire_dt termination_dt cmpny_seniority_dt", required=True),
     "ps_dept_tbl": _layout("deptid effdt", "eff_status descr manager_id", required=True),
     "ps_location_tbl": _layout("location effdt", "eff_status descr city state country", required=True),
     "ps_jobcode_tbl": _layout("jobcode effdt", "eff_status descr job_family", required=True),
@@ -95,4 +93,10 @@ LAYOUTS = {
     "tl_payable_time": _layout("", "emplid empl_rcd dur trc tl_quantity payable_status"),
 }
 
+# No view reads these columns, so a table may lack them.
+DISPENSABLE_COLUMNS = ("lastupddttm", "manager_id")
+
 REQUIRED_TABLES = tuple(name for name, layout in LAYOUTS.items() if layout.required)
+
+# These are joined as they are, so they must have each key once. In all others a row may come twice.
+UNIQUE_TABLES = ("ps_person", "ps_employment")

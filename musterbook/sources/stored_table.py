@@ -1,71 +1,85 @@
 """Parquet tables in the target schema that a stopped job can't leave half written.
 
-Spark's own overwrite deletes the old files before the new ones are complete. Here new rows go to a new
+Spark's own overwrite deletes the old files before the new ones are in place. Here new rows go to a new
 folder first, and ``ALTER TABLE`` then points the table, or its partitions, at them. Readers see a
-partition wholly old or wholly new, a rerun finishes what is left, and no file is ever deleted.
+partition wholly old or wholly new, and a rerun finishes what is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.functions.sqltext import literal, one_of, option_list, quoted
-from musterbook.session import materialize
-from musterbook.sources.files import base_name, list_folder, make_folder
+from musterbook.functions.sqltext import literal, option_list, quoted
+from musterbook.operators.effective_dating import latest_rows
+from musterbook.operators.joins import broadcast_if_small, null_safe_join
+from musterbook.session import cached
+from musterbook.sources.files import base_name, list_folder, make_folder, remove_folder
 from musterbook.sources.target import Target
 
+_WRITE_PREFIX = "write-"
+
 
-@dataclass(frozen=True)
 class StoredTable:
     """A table of the target, optionally partitioned by an integer or date column without nulls."""
 
-    target: Target
-    name: str
-    comment: str
-    partition: str | None = None
-
-    @property
-    def qualified(self) -> str:
-        return self.target.qualified(self.name)
-
-    @property
-    def folder(self) -> str:
-        return f"{self.target.folder}/{self.name}"
+    def __init__(self, target: Target, name: str, comment: str, partition: str | None = None):
+        self.target, self.name, self.comment, self.partition = target, name, comment, partition
+        self.spark = target.spark
+        self.qualified = target.qualified(name)
+        self.folder = f"{target.folder}/{name}"
+        self._own_folders: set[str] = set()
+        self._own_folder_of: dict[str | None, str] = {}
 
     def exists(self) -> bool:
         return self.target.exists(self.name)
 
-    def read(self) -> DataFrame:
-        return self.target.read(self.name)
+    def create(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
+        """Register the table, empty, unless it exists."""
+        if not self.exists():
+            folder = f"{self.folder}/rows-{uuid4().hex}"
+            make_folder(self.spark, folder)
+            self._register(schema, folder, properties)
+
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect()) if self.exists() else {}
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        return self.read().where(one_of(self.partition, values))
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self._alter(f"SET TBLPROPERTIES {option_list(properties)}")
 
     def partitions(self) -> set[str]:
         """The partition values that the table has, as text."""
-        listed = self.target.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect() if self.exists() else []
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified}").collect() if self.exists() else []
         return {spec.partition("=")[2] for (spec,) in listed}
 
+    def partitions_of(self, rows: DataFrame) -> list[object]:
+        """The partitions into which these rows fall."""
+        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        rows = self.target.read(self.name)
+        return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of an unpartitioned table, and read it back."""
-        folder = self._new_folder()
-        rows.write.parquet(folder)
+        folder = self._write(rows)
+        self._own_folder_of[None] = folder
         if self.exists():
             self._alter(f"SET LOCATION {literal(folder)}")
         else:
             self._register(rows.schema, folder)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
-        """Make ``rows`` the content of the partitions ``values``; one that gets no rows is dropped."""
-        folder = self._new_folder()
-        rows.write.partitionBy(self.partition).parquet(folder)
-        written = {base_name(path).partition("=")[2]: path for path in list_folder(rows.sparkSession, folder)}
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
+        """Replace the partitions into which ``rows`` fall, and drop those of ``values`` that get none."""
+        folder = self._write(rows)
+        written = {base_name(path).partition("=")[2]: path for path in list_folder(self.spark, folder)}
+        self._own_folder_of |= dict.fromkeys(written, folder)
         present = self.partitions()
         self.create(rows.schema)
         added = [f"{self._spec(value)} LOCATION {literal(written[value])}" for value in written.keys() - present]
@@ -79,53 +93,71 @@ class StoredTable:
     def merge(self, changes: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
         """Upsert changes, one per key, and remove the keys of those whose column ``deleted`` is true.
 
-        The key must determine the partition. Only partitions with a change are rewritten, and their rows
-        aren't shuffled if the changes are small enough for Spark to broadcast.
+        The key must determine the partition. Only partitions with a change are rewritten.
         """
-        changes = materialize(changes)
-        touched = self.partitions_of(changes)
-        rows = (changes.where(f"NOT {deleted}").drop(deleted) if deleted else changes).hint("rebalance", self.partition)
-        if self.exists():
-            rows = self.read_partitions(touched).join(changes, list(key), "left_anti").unionByName(rows)
-        self.replace_partitions(rows, touched)
+        upserts = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
+        if not self.partitions():
+            self.replace_partitions(upserts.hint("rebalance", self.partition))
+            return
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            kept = self.read(touched).join(broadcast_if_small(changes.select(*key)), list(key), "left_anti")
+            self.replace_partitions(kept.unionByName(upserts).hint("rebalance", self.partition), touched)
 
-    def partitions_of(self, rows: DataFrame) -> list[object]:
-        """The partitions into which these rows fall."""
-        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append one row for each key that the table doesn't have yet, so that doing it again adds nothing.
 
-    def properties(self) -> dict[str, str]:
-        return self.target.properties(self.name) if self.exists() else {}
+        The key must determine the partition. The stored keys of those partitions are scanned, but for a small
+        batch not shuffled. After a stop, call :meth:`recover` first.
+        """
+        arrived = latest_rows(rows, key, order=[self.partition])
+        if not self.partitions():
+            self._append(arrived)
+            return
+        with cached(arrived):
+            stored = self.read(self.partitions_of(arrived)).select(*key)
+            known = null_safe_join(stored, broadcast_if_small(arrived.select(*key)), key, "left_semi")
+            self._append(null_safe_join(arrived, known, key, "left_anti"))
 
-    def set_properties(self, properties: Mapping[str, str]) -> None:
-        self._alter(f"SET TBLPROPERTIES {option_list(properties)}")
+    def recover(self) -> None:
+        """Register the partitions that a stopped :meth:`insert_new` had written but not yet announced."""
+        self.spark.catalog.recoverPartitions(self.qualified)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads. A retention job may remove them while nothing writes."""
-        steps = {step for path in self.read().inputFiles() for step in path.split("/")}
-        return [path for path in list_folder(self.target.spark, self.folder) if base_name(path) not in steps]
+    def remove_own_superseded_folders(self) -> None:
+        """Delete the folders that this object wrote and has replaced since, as a stream makes one per batch."""
+        for folder in self._own_folders - set(self._own_folder_of.values()):
+            remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
 
-    def create(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
-        """Register the table, empty, unless it exists."""
-        if self.exists():
-            return
-        folder = self._new_folder()
-        make_folder(self.target.spark, folder)
-        self._register(schema, folder, properties)
+    def superseded_folders(self) -> list[str]:
+        """Folders of any run that the table no longer reads. A retention job may remove them while none writes."""
+        in_use = {step for path in self.read().inputFiles() for step in path.split("/")}
+        written = (path for path in list_folder(self.spark, self.folder) if base_name(path).startswith(_WRITE_PREFIX))
+        return [path for path in written if base_name(path) not in in_use]
+
+    def _write(self, rows: DataFrame) -> str:
+        if self.exists() and dict(rows.dtypes) != dict(self.read().dtypes):
+            raise ValueError(f"{self.qualified} has other columns than {', '.join(rows.columns)}; drop it first.")
+        folder = f"{self.folder}/{_WRITE_PREFIX}{uuid4().hex}"
+        rows.write.parquet(folder, partitionBy=self.partition)
+        self._own_folders.add(folder)
+        return folder
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.select(*self.read().columns).hint("rebalance", self.partition).write.insertInto(self.qualified)
+        self.spark.catalog.refreshTable(self.qualified)
 
     def _register(self, schema: StructType, folder: str, properties: Mapping[str, str] | None = None) -> None:
         columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
         layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
         tagged = f"TBLPROPERTIES {option_list(properties)}" if properties else ""
-        self.target.spark.sql(
+        self.spark.sql(
             f"CREATE TABLE {self.qualified} ({columns}) USING parquet {layout} "
             f"COMMENT {literal(self.comment)} LOCATION {literal(folder)} {tagged}"
         )
 
-    def _new_folder(self) -> str:
-        return f"{self.folder}/write-{uuid4().hex}"
-
     def _spec(self, value: str) -> str:
         return f"PARTITION ({self.partition} = {literal(value)})"
 
     def _alter(self, change: str) -> None:
-        self.target.spark.sql(f"ALTER TABLE {self.qualified} {change}")
+        self.spark.sql(f"ALTER TABLE {self.qualified} {change}")

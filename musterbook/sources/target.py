@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.functions.sqltext import literal, option_list
+from musterbook.functions.sqltext import literal
 from musterbook.session import scratch_path
 
 _COMMENT = "Workforce views, metric views and report tables"
@@ -31,17 +30,14 @@ class Target:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def publish_view(self, name: str, query: str, comment: str, properties: Mapping[str, str] | None = None) -> None:
+    def publish_view(self, name: str, query: str, comment: str) -> None:
         """Create or replace a view. It copies no data and shows its sources as they are when it is read."""
-        tagged = f"TBLPROPERTIES {option_list(properties)}" if properties else ""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {literal(comment)} {tagged} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {literal(comment)} AS {query}")
 
     def withdraw_view(self, name: str) -> None:
+        """Take a view out of the catalog. No data goes with it."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
-    def properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
-
 
 TargetLike = Target | str | None
 

@@ -1,5 +1,7 @@
 """Tables that are kept current as extract files land.
 
 HR rows may be keyed in years after they take effect, so no stream here has a watermark and none drops a
-row for being late. Each resumes from its checkpoint, and a replayed batch changes nothing.
+row for being late. Without a watermark Spark's state store would grow for ever. What a stream has to
+remember is therefore kept in partitioned Parquet tables, which each batch updates in a way that a
+replay doesn't change. Every stream resumes from its checkpoint.
 """

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, ON_LEAVE
 from musterbook.metrics.definitions import WORKFORCE
-from musterbook.operators.aggregation import amount, row_count, summarize, tally
-from musterbook.operators.effective_dating import JOB, dated_by, latest_rows
+from musterbook.operators.aggregation import summarize
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, latest_rows
+from musterbook.operators.formulas import amount, tally
+from musterbook.plans.parts import select_list
 from musterbook.rules import REPORT_DATE
-from musterbook.session import materialize
-from musterbook.sources.mapping import StoredSource, discover
-from musterbook.sources.standard import LAYOUTS
+from musterbook.sources.mapping import StoredSource, TableMapping, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
-from musterbook.streaming.runner import CATCH_UP, Pace, append_to_table, maintain_table, stream_table
+from musterbook.streaming.runner import CATCH_UP, Pace, maintain_tables, stream_table
 
-_VERSION = ("effdt", "effseq")
+_AS_OF = "musterbook.as_of"
 _BUCKETS = "musterbook.buckets"
 
 
@@ -27,18 +29,25 @@ def stream_job_extracts(
 ) -> DataFrame:
     """Store each job row once however often it is delivered, and report how timely rows are keyed in.
 
-    Per day of entry, the report counts the rows keyed in more than ``late_days`` after they took effect,
-    and those keyed in ahead. The keys seen so far are kept on disk, in RocksDB.
+    The rows go to the table ``job_rows``. Per day of entry, the report counts those keyed in more than
+    ``late_days`` after they took effect, and those keyed in ahead.
     """
-    rows = stream_table(discover(spark, source), "ps_job", pace).dropDuplicates(list(LAYOUTS["ps_job"].key))
-    stored = append_to_table(rows, open_target(spark, target), "job_rows", "Every job row delivered, once", pace)
-    delay = "datediff(date(lastupddttm), effdt)"
-    figures = {
-        "job_rows": row_count(),
-        "late_rows": row_count(f"{delay} > {late_days}"),
-        "ahead_rows": row_count(f"{delay} < 0"),
-    }
-    return summarize(stored, {"entry_date": "date(lastupddttm)"}, figures)
+    table = StoredTable(open_target(spark, target), "job_rows", "Every job row delivered, once", "effective_year")
+    rows = stream_table(discover(spark, source), "ps_job", pace).withColumn("effective_year", F.year("effdt"))
+    table.create(rows.schema)
+    table.recover()
+    maintain_tables(rows, lambda batch, _: table.insert_new(batch, (*JOB, *JOB_ORDER)), pace, table)
+    entry_date = F.col("lastupddttm").cast("date")
+    delay = F.datediff(entry_date, "effdt")
+    return (
+        table.read()
+        .groupBy(entry_date.alias("entry_date"))
+        .agg(
+            F.count("*").alias("job_rows"),
+            F.count_if(delay > late_days).alias("late_rows"),
+            F.count_if(delay < 0).alias("ahead_rows"),
+        )
+    )
 
 
 def stream_current_jobs(
@@ -49,15 +58,15 @@ def stream_current_jobs(
     pace: Pace = CATCH_UP,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Keep a table of each job's row in force on ``as_of``. A late row never displaces a newer one.
+    """Keep the table ``current_jobs`` of each job's row in force. A late row never displaces a newer one.
 
     The table is split by person into ``buckets``, by default one per core when it is created, and a batch
-    rewrites only those in which a job changed.
+    rewrites only those for which it has a row.
     """
     table = StoredTable(open_target(spark, target), "current_jobs", "Each job's row in force", "bucket")
     columns = ("empl_status", "deptid", "jobcode", "supervisor_id", "annual_rt")
-    rows = _bucketed_job_rows(spark, source, table, as_of, columns, pace, buckets)
-    maintain_table(rows, table, lambda batch, _: upsert_newer(table, batch), pace)
+    rows = _bucketed_job_rows(discover(spark, source), table, as_of, columns, pace, buckets)
+    maintain_tables(rows, lambda batch, _: _upsert_newer(table, batch), pace, table)
     return table.read().drop("bucket")
 
 
@@ -80,46 +89,43 @@ def stream_department_headcount(
     subtotals = StoredTable(target, "department_headcount_buckets", "Department figures per bucket", "bucket")
     counts = WORKFORCE.figures(["headcount", "on_leave_count"])
 
-    def count(rows: DataFrame) -> DataFrame:
+    def count(in_force: DataFrame) -> DataFrame:
         figures = {**counts, "total_salary_cost": amount("annual_rt", ACTIVE)}
-        return summarize(rows.where(f"{ACTIVE} OR {ON_LEAVE}"), ["deptid", "bucket"], figures)
+        return summarize(in_force.where(f"{ACTIVE} OR {ON_LEAVE}"), ["deptid", "bucket"], figures)
 
     def apply(batch: DataFrame, _: int) -> None:
-        touched = upsert_newer(jobs, batch)
-        subtotals.replace_partitions(count(jobs.read_partitions(touched)), touched)
+        touched = _upsert_newer(jobs, batch)
+        subtotals.replace_partitions(count(jobs.read(touched)).hint("rebalance", "bucket"), touched)
 
-    rows = _bucketed_job_rows(spark, source, jobs, as_of, ("empl_status", "deptid", "annual_rt"), pace, buckets)
+    columns = ("empl_status", "deptid", "annual_rt")
+    rows = _bucketed_job_rows(discover(spark, source), jobs, as_of, columns, pace, buckets)
     subtotals.create(count(jobs.read()).schema)
-    totals = {**{name: tally(name) for name in counts}, "total_salary_cost": amount("total_salary_cost")}
-    listed = ", ".join(f"{formula.sql} AS {name}" for name, formula in totals.items())
-    query = f"SELECT deptid, {listed} FROM {subtotals.qualified} GROUP BY deptid"
+    totals = {name: tally(name).sql for name in counts} | {"total_salary_cost": amount("total_salary_cost").sql}
+    query = f"SELECT deptid, {select_list(totals)} FROM {subtotals.qualified} GROUP BY deptid"
     target.publish_view("department_headcount", query, "Live headcount and payroll per department")
-    maintain_table(rows, jobs, apply, pace)
+    maintain_tables(rows, apply, pace, jobs, subtotals)
     return target.read("department_headcount")
 
 
-def upsert_newer(table: StoredTable, batch: DataFrame) -> list[object]:
-    """Store the batch's rows that are newer than their job's stored row. Returns the batch's buckets."""
-    arrived = materialize(latest_rows(batch, JOB, _VERSION))
-    touched = table.partitions_of(arrived)
-    version = f"struct({', '.join(_VERSION)})"
-    stored = table.read_partitions(touched).selectExpr(*JOB, f"{version} AS stored")
-    newer = stored.join(arrived, list(JOB), "right").where(f"stored IS NULL OR {version} > stored")
-    table.merge(newer.drop("stored"), JOB)
+def _upsert_newer(table: StoredTable, batch: DataFrame) -> list[object]:
+    """Leave each job with the latest of its stored row and its rows in the batch. Returns the buckets touched."""
+    touched = table.partitions_of(batch)
+    candidates = table.read(touched).unionByName(latest_rows(batch, JOB, JOB_ORDER)).repartition("bucket")
+    table.replace_partitions(latest_rows(candidates, ("bucket", *JOB), JOB_ORDER))
     return touched
 
 
 def _bucketed_job_rows(
-    spark: SparkSession,
-    source: StoredSource,
-    table: StoredTable,
-    as_of: date,
-    columns: tuple[str, ...],
-    pace: Pace,
-    buckets: int | None,
+    mapping: TableMapping, table: StoredTable, as_of: date, columns: Sequence[str], pace: Pace, buckets: int | None
 ) -> DataFrame:
-    """The stream of job rows for ``table``, which is created if need be and remembers its bucket count."""
-    rows = dated_by(stream_table(discover(spark, source), "ps_job", pace), as_of).selectExpr(*JOB, *_VERSION, *columns)
-    properties = {_BUCKETS: str(buckets or spark.sparkContext.defaultParallelism)}
-    table.create(rows.selectExpr("*", "0 AS bucket").schema, properties=properties)
-    return rows.selectExpr("*", f"int(pmod(xxhash64(emplid), {table.properties()[_BUCKETS]})) AS bucket")
+    """The stream of job rows for ``table``, which is created if need be and remembers its date and bucket count.
+
+    Rows dated after ``as_of`` are passed over for good, so the table can't be resumed for another date.
+    """
+    rows = dated_by(stream_table(mapping, "ps_job", pace), as_of).select(*JOB, *JOB_ORDER, *columns)
+    wanted = {_AS_OF: as_of.isoformat(), _BUCKETS: str(buckets or mapping.spark.sparkContext.defaultParallelism)}
+    table.create(rows.withColumn("bucket", F.lit(0)).schema, properties=wanted)
+    stored = table.properties()
+    if stored[_AS_OF] != wanted[_AS_OF]:
+        raise ValueError(f"{table.qualified} is kept as of {stored[_AS_OF]}. Drop it to start over for {as_of}.")
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("emplid"), int(stored[_BUCKETS])).cast("int"))

@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from musterbook.functions.sqltext import quoted
-from musterbook.session import shared_folder
 from musterbook.sources.mapping import TableMapping, require
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.target import Target
 
 _STREAM_ID = "musterbook.stream_id"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -30,22 +25,19 @@ class Pace:
         every: the time between batches, such as '5 minutes', for a stream that runs until it is stopped.
             Without it the stream takes the files that have landed and ends, which suits a scheduler.
         files_per_batch: the most files that one batch takes.
-        state_partitions: the partitions of a stateful stream, which its first run fixes for good. The
-            default is one per core of the cluster.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: object, options: Mapping[str, str], pace: Pace
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str, options: Mapping[str, str], pace: Pace
 ) -> DataFrame:
-    """The files at or under a path, as they arrive."""
+    """The files at or under a path as they arrive, however old their time stamps are."""
     limit = {"maxFilesPerTrigger": str(pace.files_per_batch)} if pace.files_per_batch else {}
     reader = spark.readStream.options(**options, **limit, recursiveFileLookup="true", maxFileAge="100000d")
     # A file stream takes a folder or a pattern, so the path is put as a pattern in case it is a single file.
@@ -64,66 +56,33 @@ def stream_table(mapping: TableMapping, name: str, pace: Pace) -> DataFrame:
     return source.adapter.apply(rows, name) if source.adapter else rows
 
 
-def append_to_table(
-    rows: DataFrame, target: Target, name: str, comment: str, pace: Pace, partition: str | None = None
-) -> DataFrame:
-    """Append a stream to Parquet files exactly once, publish them in the target as ``name`` and read them.
-
-    They are published as a view of their folder, because only then does Spark go by the stream's commit
-    log and ignore the files of a batch that failed.
-    """
-    spark, folder = target.spark, f"{target.folder}/{name}"
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    state = {
-        "spark.sql.shuffle.partitions": str(pace.state_partitions or spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    stream_id = sha256(folder.encode()).hexdigest()[:32]
-    _run(spark, writer.partitionBy(partition) if partition else writer, f"{name}-{stream_id}", pace, state)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    if stored.inputFiles():
-        query = f"SELECT {', '.join(rows.columns)} FROM parquet.{quoted(folder)}"
-    else:
-        query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in rows.dtypes)} WHERE false"
-    target.publish_view(name, query, comment)
-    return stored
-
-
-def maintain_table(rows: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
-    """Hand each batch and its number to ``apply``, which updates ``table`` and must bear a replay.
+def maintain_tables(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace, table: StoredTable, *others: StoredTable
+) -> None:
+    """Hand each batch and its number to ``apply``, which updates the tables and must bear a replay.
 
-    The checkpoint goes with the table's entry in the catalog. A table that was dropped and made anew is
-    therefore filled from the first file again, and not from where its predecessor had got to.
+    The checkpoint goes with the catalog entry of ``table``. A table that was dropped and made anew is
+    therefore filled from the first file again, and not from where its predecessor had got to. Files that
+    a batch replaces stay until the next one starts, for the readers that are still at them.
     """
     stream_id = table.properties().get(_STREAM_ID)
     if stream_id is None:
         stream_id = uuid4().hex
         table.set_properties({_STREAM_ID: stream_id})
-    _run(table.target.spark, rows.writeStream.foreachBatch(apply), f"{table.name}-{stream_id}", pace, {})
 
+    def tidy_and_apply(batch: DataFrame, number: int) -> None:
+        for maintained in (table, *others):
+            maintained.remove_own_superseded_folders()
+        apply(batch, number)
 
-def _run(spark: SparkSession, writer: DataStreamWriter, name: str, pace: Pace, settings: Mapping[str, str]) -> None:
+    run_stream(rows.writeStream.foreachBatch(tidy_and_apply), f"{table.folder}/checkpoint-{stream_id}", pace)
+
+
+def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+    """Run a stream until it has caught up or, if it has a steady pace, until it is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _session_settings(spark, settings):
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{shared_folder(spark)}/musterbook/streams/{name}")
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.codes import PRIMARY_JOB
+from musterbook.functions.codes import ATTENDED, PRIMARY_JOB, REQUIRED
+from musterbook.functions.figures import percent
 from musterbook.metrics.definitions import REQUIRED_TRAINING
-from musterbook.operators.aggregation import ratio, summarize, tally, union_all
-from musterbook.plans.views import ROSTER
+from musterbook.operators.aggregation import summarize
+from musterbook.operators.joins import union_all
+from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from musterbook.session import cached
 from musterbook.sources.mapping import StoredSource, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
-from musterbook.streaming.runner import CATCH_UP, Pace, append_to_table, maintain_table, stream_table
-from musterbook.training.compliance import ATTENDED, REQUIRED, metric_view_records
+from musterbook.streaming.runner import CATCH_UP, Pace, maintain_tables, stream_table
+from musterbook.training.compliance import metric_view_records
 
 
 def stream_training_compliance(
@@ -27,7 +30,7 @@ def stream_training_compliance(
     target: TargetLike = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep required-training compliance per month, service line and clinical flag current.
+    """Keep the table ``training_compliance_monthly`` current, per month, service line and clinical flag.
 
     Learners are placed by the roster on ``as_of``, which the first run stores. A batch is counted per person
     and month before it meets that roster, so a shared account can't skew the join. Its counts are added to
@@ -36,26 +39,28 @@ def stream_training_compliance(
     tables, target = discover(spark, source), open_target(spark, target)
     learners = StoredTable(target, "training_compliance_learners", "Where each learner's primary job is")
     published = StoredTable(target, "training_compliance_monthly", "Live compliance with required training")
-    if not learners.exists():
-        roster = ROSTER.rows(tables, as_of, rules).where(PRIMARY_JOB)
-        learners.replace(roster.select("emplid", "service_line", "clinical_flag"))
     counts = REQUIRED_TRAINING.figures(["total_assigned", "completed", "not_completed"])
-    totals = {name: tally(name) for name in counts}
-    totals["compliance_rate"] = ratio(totals["completed"], totals["total_assigned"], 100)
 
     def added_up(batch: DataFrame, number: int, *so_far: DataFrame) -> DataFrame:
         by = {"emplid": "emplid", "month": "trunc(course_start_dt, 'month')"}
-        new = learners.read().join(summarize(metric_view_records(batch), by, counts), "emplid")
-        figures = summarize(union_all([new, *so_far]), ["month", "service_line", "clinical_flag"], totals)
-        return figures.selectExpr("*", f"bigint({number}) AS last_batch")
+        arrived = learners.read().join(summarize(metric_view_records(batch), by, counts), "emplid")
+        return (
+            union_all([arrived, *so_far])
+            .groupBy("month", "service_line", "clinical_flag")
+            .agg(*(F.sum(name).alias(name) for name in counts))
+            .withColumn("compliance_rate", percent("completed", "total_assigned"))
+            .withColumn("last_batch", F.lit(number).cast("long"))
+        )
 
     def apply(batch: DataFrame, number: int) -> None:
-        if published.read().where(f"last_batch >= {number}").isEmpty():
+        if published.read().where(F.col("last_batch") >= number).isEmpty():
             published.replace(added_up(batch, number, published.read()))
 
-    records = ("emplid", "course_start_dt", "attendance", "training_reason")
-    published.create(added_up(tables["ps_training"], 0).schema)
-    maintain_table(stream_table(tables, "ps_training", pace).selectExpr(*records), published, apply, pace)
+    if not published.exists():
+        learners.replace(roster(tables, as_of, rules).where(PRIMARY_JOB).select("emplid", "service_line", "clinical_flag"))
+        published.create(added_up(tables["ps_training"], 0).schema)
+    records = stream_table(tables, "ps_training", pace).select("emplid", "course_start_dt", "attendance", "training_reason")
+    maintain_tables(records, apply, pace, published)
     return published.read().drop("last_batch")
 
 
@@ -64,35 +69,61 @@ def stream_onboarding_training(
 ) -> DataFrame:
     """Match hires with the required courses they completed in their first days, whichever arrives first.
 
-    Both streams are joined on the person and on a block of days as long as the onboarding period. So a hire
-    is compared only with the records of about its own time, and a shared account is spread over the blocks.
+    Hires and completions go to the table ``onboarding_events``. A batch is matched with itself and with the
+    stored events of about its time, and new matches go to the table ``onboarding_completions``.
     """
     tables, target = discover(spark, source), open_target(spark, target)
+    events = StoredTable(target, "onboarding_events", "Hires and completed required courses, each once", "year")
+    matches = StoredTable(target, "onboarding_completions", "Completed required courses of new hires", "hire_year")
+    hires = stream_table(tables, "ps_job", pace).where(PRIMARY_JOB).where("action = 'HIR'")
+    completions = stream_table(tables, "ps_training", pace).where(REQUIRED).where(ATTENDED)
+    both = union_all(
+        [
+            hires.select("emplid", F.col("effdt").alias("day"), F.lit(True).alias("is_hire")),
+            completions.select("emplid", F.col("course_start_dt").alias("day"), F.lit(False).alias("is_hire"), "course"),
+        ]
+    )
+    arrivals = both.dropna(subset=["day"]).withColumn("year", F.year("day"))
+    years_apart = within_days // 365 + 1
 
-    def block(day: str) -> str:
-        return f"floor(unix_date({day}) / {within_days + 1})"
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            years = events.partitions_of(arrived)
+            stored = events.read({year + apart for year in years for apart in range(-years_apart, years_apart + 1)})
+            with_new_hire = _matched(arrived, stored.unionByName(arrived), within_days)
+            found = _matched(stored, arrived, within_days).unionByName(with_new_hire)
+            matches.insert_new(found, found.columns)
+            events.insert_new(arrived, arrived.columns)
 
-    hires = (
-        stream_table(tables, "ps_job", pace)
-        .where(f"{PRIMARY_JOB} AND action = 'HIR'")
-        .selectExpr("emplid", "effdt AS hire_dt")
-        .distinct()
-        .selectExpr("*", f"explode(sequence({block('hire_dt')}, {block(f'hire_dt + {within_days}')})) AS block")
-    )
-    completions = (
-        stream_table(tables, "ps_training", pace)
-        .where(f"{REQUIRED} AND {ATTENDED} AND course_start_dt IS NOT NULL")
-        .selectExpr("emplid", "course", "course_start_dt")
-        .distinct()
-        .selectExpr("*", f"{block('course_start_dt')} AS block")
-    )
-    matches = hires.join(completions, ["emplid", "block"]).where(
-        f"datediff(course_start_dt, hire_dt) BETWEEN 0 AND {within_days}"
-    )
-    comment = "Required courses that were completed and began in a hire's first days"
+    events.create(arrivals.schema)
+    matches.create(_matched(events.read(), events.read(), within_days).schema)
+    events.recover()
+    matches.recover()
+    maintain_tables(arrivals, apply, pace, matches, events)
     return (
-        append_to_table(matches.drop("block"), target, "onboarding_completions", comment, pace)
+        matches.read()
         .groupBy("emplid", "hire_dt")
-        .agg(F.expr("count(DISTINCT course) AS courses"), F.expr("min(course_start_dt) AS first_start_dt"))
-        .selectExpr("*", "datediff(first_start_dt, hire_dt) AS days_to_first")
+        .agg(F.count_distinct("course").alias("courses"), F.min("course_start_dt").alias("first_start_dt"))
+        .withColumn("days_to_first", F.datediff("first_start_dt", "hire_dt"))
+    )
+
+
+def _matched(hires_among: DataFrame, completions_among: DataFrame, within_days: int) -> DataFrame:
+    """The hires among some events, each with the completions among others that began in its first days.
+
+    They are joined on the person and on a block of days as long as that period. So a hire is compared only
+    with the records of about its own time, and a shared account is spread over the blocks.
+    """
+
+    def block(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (within_days + 1))
+
+    blocks_of_hire = F.explode(F.sequence(block("day"), block(F.date_add("day", within_days))))
+    hires = hires_among.where("is_hire").select(
+        "emplid", F.col("day").alias("hire_dt"), F.col("year").alias("hire_year"), blocks_of_hire.alias("block")
+    )
+    completions = completions_among.where("NOT is_hire").select(
+        "emplid", "course", F.col("day").alias("course_start_dt"), block("day").alias("block")
     )
+    in_time = F.datediff("course_start_dt", "hire_dt").between(0, within_days)
+    return hires.join(completions, ["emplid", "block"]).where(in_time).drop("block")

@@ -1,7 +1,7 @@
 """Completion of required courses by course, by department and by person.
 
 An account that agency staff share can hold much of the training table. Jobs here either go through the
-salted training view, or count per person before they join anything.
+training view, which joins such accounts apart, or count per person before they join anything.
 """
 
 from __future__ import annotations
@@ -11,34 +11,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, label
-from musterbook.metrics.definitions import CLINICAL, REQUIRED_TRAINING, WORKFORCE
-from musterbook.operators.aggregation import TOTAL, people, ratio, row_count, summarize, summarize_levels, tally
+from musterbook.functions.codes import ATTENDED, CLINICAL, PRIMARY_JOB, REQUIRED, label
+from musterbook.functions.figures import holds, percent
+from musterbook.metrics.definitions import REQUIRED_TRAINING, WORKFORCE, measure
+from musterbook.operators.aggregation import TOTAL, summarize, summarize_levels
 from musterbook.operators.effective_dating import as_of_join, job_days
+from musterbook.operators.formulas import aggregate, people, ratio, row_count, tally
 from musterbook.operators.ordering import top
-from musterbook.plans.views import ROSTER
+from musterbook.plans.roster import active_staff
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
-from musterbook.sources.mapping import Source, Tables, open_tables
-
-REQUIRED = "training_reason = 'REQ'"
-ATTENDED = "attendance = 'C'"
-
-
-def clinical_staff(tables: Tables, as_of: date, rules: Rules) -> DataFrame:
-    """The roster rows of people whose primary job is active and clinical."""
-    return ROSTER.rows(tables, as_of, rules).where(f"{PRIMARY_JOB} AND {ACTIVE} AND {CLINICAL}")
+from musterbook.sources.mapping import Source, open_tables
 
 
 def required_per_person(training: DataFrame, *by: str) -> DataFrame:
     """How many required enrollments each person was ``assigned`` and has ``completed``."""
-    figures = {"assigned": row_count(), "completed": row_count(ATTENDED)}
-    return summarize(training.where(REQUIRED), ["emplid", *by], figures)
+    counts = (F.count("*").alias("assigned"), F.count_if(holds(ATTENDED)).alias("completed"))
+    return training.where(REQUIRED).groupBy("emplid", *by).agg(*counts)
 
 
 def metric_view_records(training: DataFrame) -> DataFrame:
     """The training rows that the training metric view counts, labelled but not yet joined to the roster."""
-    labels = (f"{label('attendance')} AS completion_status", f"{label('training_reason')} AS requirement_type")
-    return training.selectExpr("*", *labels).where(REQUIRED_TRAINING.filter)
+    labels = {"completion_status": F.expr(label("attendance")), "requirement_type": F.expr(label("training_reason"))}
+    return training.withColumns(labels).where(REQUIRED_TRAINING.filter)
+
+
+def required_training_status(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Required enrollments by status, for clinical and other staff, with the people and courses behind them.
+
+    A status that is null or a raw code shows where a learning system's codes haven't been mapped.
+    """
+    view = REQUIRED_TRAINING.extended(
+        measure("employees", people()), measure("courses", aggregate("distinct", "course_title"))
+    )
+    training = view.on(open_tables(spark, source), as_of, rules)
+    return training.query(["total_assigned", "employees", "courses"], by=["clinical_flag", "completion_status"])
 
 
 def lowest_completion_courses(
@@ -53,7 +61,7 @@ def lowest_completion_courses(
     clinical = REQUIRED_TRAINING.on(open_tables(spark, source), as_of, rules).where(CLINICAL)
     courses = clinical.query(["total_assigned", "completed", "compliance_rate"], by=["course_title"])
     order = (F.asc("compliance_rate"), F.desc("total_assigned"), F.asc_nulls_last("course_title"))
-    return top(courses.where(f"total_assigned >= {min_assigned}"), count, *order)
+    return top(courses.where(F.col("total_assigned") >= min_assigned), count, *order)
 
 
 def clinical_overdue_training(
@@ -64,10 +72,9 @@ def clinical_overdue_training(
     Enrollments have no due date, so any with a known status other than completed is overdue.
     """
     tables = open_tables(spark, source)
-    overdue = summarize(
-        metric_view_records(tables["ps_training"]), ["emplid"], REQUIRED_TRAINING.figures(["not_completed"])
-    )
-    staff = clinical_staff(tables, as_of, rules).join(overdue, "emplid", "left")
+    records = metric_view_records(tables["ps_training"])
+    overdue = summarize(records, ["emplid"], REQUIRED_TRAINING.figures(["not_completed"]))
+    staff = active_staff(tables, as_of, rules).where(CLINICAL).join(overdue, "emplid", "left")
     behind = row_count("not_completed > 0")
     figures = {
         "clinical_staff": row_count(),
@@ -86,11 +93,15 @@ def training_by_department_at_the_time(spark: SparkSession, source: Source) -> D
     tables = open_tables(spark, source)
     departments = job_days(tables["ps_job"].where(PRIMARY_JOB)).select("emplid", "effdt", "deptid")
     starts = required_per_person(tables["ps_training"], "course_start_dt")
-    groups = {"start_year": "year(course_start_dt)", "matched": "in_force IS NOT NULL", "deptid": "in_force.deptid"}
-    figures = {
-        "total_assigned": tally("assigned"),
-        "completed": tally("completed"),
-        "employees": people(),
-        "compliance_rate": ratio(tally("completed"), tally("assigned"), 100),
-    }
-    return summarize(as_of_join(starts, departments, ["emplid"], "course_start_dt"), groups, figures)
+    return (
+        as_of_join(starts, departments, ["emplid"], "course_start_dt")
+        .groupBy(
+            F.year("course_start_dt").alias("start_year"), F.col("in_force").isNotNull().alias("matched"), "in_force.deptid"
+        )
+        .agg(
+            F.sum("assigned").alias("total_assigned"),
+            F.sum("completed").alias("completed"),
+            F.count_distinct("emplid").alias("employees"),
+        )
+        .withColumn("compliance_rate", percent("completed", "total_assigned"))
+    )

@@ -8,20 +8,23 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.codes import ATTENDED, CLINICAL, REQUIRED
+from musterbook.functions.figures import holds
 from musterbook.functions.months import add_years
-from musterbook.functions.sqltext import literal
+from musterbook.operators.joins import broadcast_if_small
+from musterbook.plans.roster import active_staff
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables
-from musterbook.training.compliance import ATTENDED, REQUIRED, clinical_staff
 
 COURSES_PER_CHECKLIST = 256
 
 
 def mandatory_courses(training: DataFrame) -> DataFrame:
     """The courses for which most enrollments are marked as required."""
-    votes = training.where("course IS NOT NULL").groupBy("course")
-    return votes.agg(F.expr(f"2 * count_if({REQUIRED}) > count(*) AS mandatory")).where("mandatory").select("course")
+    mostly_required = 2 * F.count_if(holds(REQUIRED)) > F.count("*")
+    courses = training.dropna(subset=["course"]).groupBy("course").agg(mostly_required.alias("mandatory"))
+    return courses.where("mandatory").select("course")
 
 
 def required_training_gaps(
@@ -35,30 +38,32 @@ def required_training_gaps(
     tables = open_tables(spark, source)
     courses = materialize(mandatory_courses(tables["ps_training"]))
     lists = max(1, ceil(courses.count() / COURSES_PER_CHECKLIST))
-    list_of_course = F.expr(f"pmod(hash(course), {lists}) AS checklist")
-    checklists = courses.groupBy(list_of_course).agg(F.expr("collect_list(course) AS courses"))
+    courses = courses.withColumn("checklist", F.pmod(F.hash("course"), lists))
+    checklists = courses.groupBy("checklist").agg(F.collect_list("course").alias("courses"))
+    finished = F.coalesce("course_end_dt", "course_start_dt")
     completions = (
         tables["ps_training"]
         .where(ATTENDED)
-        .selectExpr("emplid", "course", "coalesce(course_end_dt, course_start_dt) AS finished")
-        .where(f"finished <= {literal(as_of)}")
-        .join(courses, "course", "left_semi")
-        .groupBy("emplid", "course")
-        .agg(F.expr("max(finished) AS finished"))
-        .groupBy("emplid", list_of_course)
-        .agg(F.expr("map_from_entries(collect_list(struct(course, finished))) AS finished"))
+        .where(finished <= as_of)
+        .join(broadcast_if_small(courses), "course")
+        .groupBy("emplid", "checklist", "course")
+        .agg(F.max(finished).alias("finished"))
+        .groupBy("emplid", "checklist")
+        .agg(F.map_from_entries(F.collect_list(F.struct("course", "finished"))).alias("finished"))
     )
+    last_completed = F.try_element_at("finished", F.col("course"))
     return (
-        clinical_staff(tables, as_of, rules)
-        .selectExpr("emplid", f"explode(sequence(0, {lists - 1})) AS checklist")
+        active_staff(tables, as_of, rules)
+        .where(CLINICAL)
+        .select("emplid", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))).alias("checklist"))
         .join(completions, ["emplid", "checklist"], "left")
-        .join(checklists, "checklist")
-        .selectExpr("emplid", "finished", "explode(courses) AS course")
-        .selectExpr(
+        .join(broadcast_if_small(checklists), "checklist")
+        .select("emplid", "finished", F.explode("courses").alias("course"))
+        .where(~holds(last_completed > add_years(as_of, -1)))
+        .select(
             "emplid",
             "course",
-            "if(finished[course] IS NULL, 'never', 'lapsed') AS gap_type",
-            "finished[course] AS last_completed_dt",
+            F.when(last_completed.isNull(), "never").otherwise("lapsed").alias("gap_type"),
+            last_completed.alias("last_completed_dt"),
         )
-        .where(f"(last_completed_dt > {literal(add_years(as_of, -1))}) IS NOT TRUE")
     )

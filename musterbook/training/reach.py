@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.aggregation import TOTAL, Aggregate, Formula, summarize_levels, tally
+from musterbook.functions.codes import ATTENDED
+from musterbook.operators.aggregation import TOTAL, summarize_levels
+from musterbook.operators.formulas import Aggregate, Formula, tally
 from musterbook.sources.mapping import Source, open_tables
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
-from musterbook.training.compliance import ATTENDED
 
 SKETCH_TABLE = "people_trained_sketches"
 
@@ -22,8 +23,8 @@ def approx_people_trained(spark: SparkSession, source: Source, target: TargetLik
     sketches = (
         open_tables(spark, source)["ps_training"]
         .where(ATTENDED)
-        .groupBy("course", F.expr("year(course_start_dt) AS start_year"))
-        .agg(F.expr("count(*) AS completions"), F.expr(f"hll_sketch_agg(emplid, {_SKETCH_BITS}) AS learners"))
+        .groupBy("course", F.year("course_start_dt").alias("start_year"))
+        .agg(F.count("*").alias("completions"), F.hll_sketch_agg("emplid", _SKETCH_BITS).alias("learners"))
     )
     comment = "Completions and a sketch of the people behind them, per course and year"
     return people_trained(StoredTable(open_target(spark, target), SKETCH_TABLE, comment).replace(sketches))

@@ -9,136 +9,162 @@ ethnicity are deliberately not among the inputs.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from itertools import count
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, TERMINATED
 from musterbook.functions.derived import FULL_TIME_WEEK
+from musterbook.functions.figures import holds, quotient
 from musterbook.functions.months import add_years
-from musterbook.functions.sqltext import first_match, inline_table, literal
-from musterbook.operators.aggregation import union_all
-from musterbook.operators.effective_dating import dated_by
-from musterbook.plans.roster import JOB_CODE, PERSON
-from musterbook.plans.views import part_in_force
+from musterbook.functions.sqltext import inline_table
+from musterbook.operators.effective_dating import JOB_ORDER, dated_by
+from musterbook.operators.joins import broadcast_if_small, union_all
+from musterbook.plans.parts import JOB_CODE, PERSON
 from musterbook.rules import REPORT_DATE
-from musterbook.session import materialize, scratch_path
+from musterbook.session import cached, materialize
 from musterbook.sources.mapping import Source, Tables, open_tables
+from musterbook.sources.stored_table import StoredTable
+from musterbook.sources.target import TargetLike, open_target
 
 log = logging.getLogger(__name__)
 
+# A year before the report date, so that the outcome of the predicted year is known.
+CUT_OFF = add_years(REPORT_DATE, -1)
 
-def _bin(value: str, *limits: float) -> str:
-    return first_match(zip([f"{value} IS NULL", *(f"{value} < {limit}" for limit in limits)], count()), "-1")
 
+@dataclass(frozen=True)
+class RiskModel:
+    """The log odds of leaving: an intercept, plus a weight for each trait such as 'temporary=true'."""
 
-FEATURES = {
-    "service": _bin("datediff(seen_on, started)", 183, 365, 730, 1095, 1825, 3650),
-    "age": _bin("datediff(seen_on, birthdate) / 365.25", 25, 35, 45, 55),
-    "pay": _bin(f"try_divide({FULL_TIME_WEEK} * double(annual_rt), std_hours)", 35e3, 45e3, 60e3, 80e3, 100e3),
-    "full_time": "(full_part_time = 'F') IS TRUE",
-    "hourly": "(empl_type = 'H') IS TRUE",
-    "temporary": "(reg_temp = 'T') IS TRUE",
-    "family": "job_family",
-}
+    intercept: float
+    weights: Mapping[str, float]
+
+    def risk(self) -> Column:
+        """The probability of leaving for a row's ``traits``. A trait that was never seen counts for nothing."""
+        weight_of = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+        log_odds = F.aggregate(
+            "traits", F.lit(self.intercept), lambda total, trait: total + F.zeroifnull(F.try_element_at(weight_of, trait))
+        )
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def attrition_risk(
-    spark: SparkSession, source: Source, as_of: date = add_years(REPORT_DATE, -1), training_years: int = 4
+    spark: SparkSession, source: Source, as_of: date = CUT_OFF, target: TargetLike = None, training_years: int = 4
 ) -> DataFrame:
     """Each active employee's risk of leaving in the year after ``as_of``, learned from rows up to that day.
 
     ``left_next_year`` is what the tables show for that year. The model never sees it, so the quality that
-    is logged is that of a held-out year.
+    is logged, and written to the table ``attrition_quality``, is that of a held-out year.
     """
     examples = materialize(year_end_examples(open_tables(spark, source), as_of, training_years))
-    model = fit_model(examples.where(f"seen_on < {literal(as_of)}"))
-    scored = model.transform(examples.where(f"seen_on = {literal(as_of)}")).select(
-        "emplid", "left_next_year", vector_to_array(F.col("probability"))[1].alias("risk")
-    )
-    log.info("Attrition risk on the year after %s: %s", as_of, risk_quality(scored).first().asDict())
+    model = fit_model(examples.where(F.col("seen_on") < as_of))
+    scored = examples.where(F.col("seen_on") == as_of).select("emplid", "left_next_year", model.risk().alias("risk"))
+    quality = StoredTable(open_target(spark, target), "attrition_quality", "Attrition risks against what happened")
+    log.info("Attrition risk in the year after %s: %s", as_of, quality.replace(risk_quality(scored)).first().asDict())
     return scored
 
 
 def year_end_examples(tables: Tables, as_of: date, years: int) -> DataFrame:
-    """For ``as_of`` and the same day of earlier years: who was active, their features, and if they then left.
-
-    The job history is read once and reduced to one row per person and period between two of those days.
-    """
+    """For ``as_of`` and the same day of earlier years: who was active, their ``traits``, and if they then left."""
     days = [add_years(as_of, -back) for back in range(years, -1, -1)]
-    period = first_match(((f"effdt <= {literal(day)}", i) for i, day in enumerate(days)), str(len(days)))
-    state = "struct(empl_status, jobcode, full_part_time, empl_type, reg_temp, annual_rt, std_hours)"
-    along = "OVER (PARTITION BY emplid ORDER BY period)"
-    periods = (
-        dated_by(tables["ps_job"].where(PRIMARY_JOB), add_years(as_of, 1))
-        .groupBy("emplid", F.expr(f"{period} AS period"))
-        .agg(
-            F.expr(f"max_by({state}, struct(effdt, effseq)) AS closing"),
-            F.expr("min(effdt) AS first_row"),
-            F.expr("max(if(action IN ('HIR', 'REH'), effdt, NULL)) AS hired"),
-            F.expr(f"bool_or({TERMINATED}) AS terminated"),
-        )
-        .selectExpr(
-            "emplid",
-            "period",
-            "closing.*",
-            f"coalesce(max(hired) {along}, min(first_row) {along}) AS started",
-            f"lead(period, 1, {len(days)}) {along} AS next_period",
-            f"lead(terminated) {along} AS terminated_next",
-        )
-    )
-    families = union_all([part_in_force(JOB_CODE, tables, day).withColumn("seen_on", F.lit(day)) for day in days])
+    families = union_all([JOB_CODE.in_force(tables, day).withColumn("seen_on", F.lit(day)) for day in days])
+    traits = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in _features().items())
     return (
-        periods.where(ACTIVE)
-        .join(part_in_force(PERSON, tables, as_of), "emplid", "left")
-        .selectExpr("*", f"posexplode({literal(days)}) AS (position, seen_on)")
+        _periods(tables["ps_job"].where(PRIMARY_JOB), days)
+        .where(ACTIVE)
+        .join(PERSON.in_force(tables, as_of), "emplid", "left")
+        .select("*", F.posexplode(F.lit(days)).alias("position", "seen_on"))
         .where("position >= period AND position < next_period")
-        .join(families, ["jobcode", "seen_on"], "left")
-        .selectExpr(
+        .join(broadcast_if_small(families), ["jobcode", "seen_on"], "left")
+        .select(
             "emplid",
             "seen_on",
-            "(next_period = position + 1 AND terminated_next) IS TRUE AS left_next_year",
-            *(f"string({text}) AS {name}" for name, text in FEATURES.items()),
+            F.array(*traits).alias("traits"),
+            holds("next_period = position + 1 AND terminated_next").alias("left_next_year"),
         )
     )
 
 
-def fit_model(examples: DataFrame) -> PipelineModel:
-    """Fit on the count of each combination of features and outcome.
+def fit_model(examples: DataFrame) -> RiskModel:
+    """Fit on the count of each combination of traits and outcome.
 
     The bins and the job families of the setup table bound those combinations, so they can be put in one
-    sorted partition, which makes the fit repeatable. One made-up leaver and one stayer keep it defined
-    where history has only one outcome.
+    sorted partition, which makes the fit repeatable to the last digit. One made-up leaver and one stayer
+    keep it defined where history has only one outcome.
     """
-    prior = inline_table(examples.sparkSession, [(0, 1), (1, 1)], label="DOUBLE", count="BIGINT")
-    cells = examples.groupBy(*FEATURES, F.expr("double(left_next_year) AS label")).count()
-    ordered = union_all([cells, prior]).repartition(1).sortWithinPartitions(*FEATURES, "label")
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(weightCol="count", regParam=0.002, tol=1e-5, maxIter=50)
-    path = scratch_path(examples.sparkSession, "model")
-    Pipeline(stages=[encoder, regression]).fit(ordered).save(path)
-    return PipelineModel.load(path)
+    made_up = [(["made up"], 0, 1), (["made up"], 1, 1)]
+    prior = inline_table(examples.sparkSession, made_up, traits="ARRAY<STRING>", label="DOUBLE", count="BIGINT")
+    counts = examples.groupBy("traits", F.col("left_next_year").cast("double").alias("label")).count()
+    with cached(counts.unionByName(prior).repartition(1).sortWithinPartitions("traits", "label")) as cells:
+        seen = sorted(trait for (trait,) in cells.select(F.explode("traits")).distinct().collect())
+        encoder = CountVectorizerModel.from_vocabulary(seen, inputCol="traits", outputCol="features")
+        regression = LogisticRegression(weightCol="count", regParam=0.001, standardization=False, tol=1e-5, maxIter=50)
+        fitted = regression.fit(encoder.transform(cells))
+    return RiskModel(fitted.intercept, dict(zip(seen, fitted.coefficients.toArray().tolist())))
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
     """One row that holds scores against outcomes: mean risk, share who left and area under the ROC curve.
 
-    The area is taken over risks rounded to four places, so its window covers 10,001 rows at most.
+    The area is taken over risks cut to four places, so its window covers 10,001 rows at most.
     """
-    steps = scored.groupBy(F.expr("round(risk, 4) AS step")).agg(
-        F.expr("count_if(left_next_year) AS leavers"),
-        F.expr("count_if(NOT left_next_year) AS stayers"),
-        F.expr("sum(risk) AS risk"),
+    left, leavers, stayers = F.col("left_next_year"), F.col("leavers"), F.col("stayers")
+    people = F.sum(leavers + stayers)
+    return (
+        scored.groupBy(F.floor(F.col("risk") * 10_000).alias("step"))
+        .agg(F.count_if(left).alias("leavers"), F.count_if(~left).alias("stayers"), F.sum("risk").alias("risk"))
+        .withColumn("stayers_below", F.sum(stayers).over(Window.orderBy("step")) - stayers / 2)
+        .select(
+            people.alias("people"),
+            quotient(F.sum("risk"), people).alias("mean_risk"),
+            quotient(F.sum(leavers), people).alias("share_left"),
+            quotient(quotient(F.sum(leavers * F.col("stayers_below")), F.sum(leavers)), F.sum(stayers)).alias("roc_area"),
+        )
     )
-    return steps.selectExpr("*", "sum(stayers) OVER (ORDER BY step) - stayers / 2 AS outranked").selectExpr(
-        "sum(leavers + stayers) AS people",
-        "sum(risk) / sum(leavers + stayers) AS mean_risk",
-        "sum(leavers) / sum(leavers + stayers) AS share_left",
-        "try_divide(sum(leavers * outranked), double(sum(leavers)) * sum(stayers)) AS roc_area",
+
+
+def _periods(primary_jobs: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The history in one pass, as one row per person and period with a change. Period i ends on ``days[i]``."""
+    state = F.struct("empl_status", "jobcode", "full_part_time", "empl_type", "reg_temp", "annual_rt", "std_hours")
+    along = Window.partitionBy("emplid").orderBy("period")
+    return (
+        dated_by(primary_jobs, add_years(days[-1], 1))
+        .groupBy("emplid", _bin(F.col("effdt"), *days).alias("period"))
+        .agg(
+            F.max_by(state, F.struct(*JOB_ORDER)).alias("closing"),
+            F.min("effdt").alias("first_row"),
+            F.max(F.when(F.col("action").isin("HIR", "REH"), F.col("effdt"))).alias("hired"),
+            F.bool_or(holds(TERMINATED)).alias("terminated"),
+        )
+        .select(
+            "emplid",
+            "period",
+            "closing.*",
+            F.coalesce(F.max("hired").over(along), F.min("first_row").over(along)).alias("started"),
+            F.lead("period", default=len(days)).over(along).alias("next_period"),
+            F.lead("terminated").over(along).alias("terminated_next"),
+        )
     )
+
+
+def _features() -> dict[str, Column]:
+    return {
+        "service": _bin(F.datediff("seen_on", "started"), 182, 365, 730, 1095, 1825, 3650),
+        "age": _bin(F.datediff("seen_on", "birthdate") / 365.25, 25, 35, 45, 55),
+        "pay": _bin(FULL_TIME_WEEK * quotient("annual_rt", "std_hours"), 35e3, 45e3, 60e3, 80e3, 100e3),
+        "full_time": holds("full_part_time = 'F'"),
+        "hourly": holds("empl_type = 'H'"),
+        "temporary": holds("reg_temp = 'T'"),
+        "family": F.col("job_family"),
+    }
+
+
+def _bin(value: Column, *limits: float | date) -> Column:
+    """How many of the limits a value exceeds; null stays null."""
+    return sum((value > limit).cast("int") for limit in limits)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from musterbook.functions.derived import service_line
 from musterbook.functions.months import last_closed_month, last_day, month_number, month_start
 from musterbook.functions.sqltext import inline_table
-from musterbook.operators.aggregation import people, summarize
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
 from musterbook.turnover.rates import terminations
@@ -31,27 +31,42 @@ def turnover_forecast(
     all lines share and that shrinks towards 1 where there are few terminations to learn it from. With an
     ``as_of`` a year ahead this forecasts the coming year.
     """
+    if history_months < 2:
+        raise ValueError("A trend needs at least two months of history.")
     through = last_closed_month(as_of)
-    cutoff = through - 12
-    counts = summarize(
-        terminations(open_tables(spark, source)["ps_job"], last_day(through)),
-        {"service_line": service_line(rules), "ahead": f"{month_number('effdt')} - {cutoff}"},
-        {"actual": people()},
+    cut_off, ahead = through - 12, F.col("ahead")
+    counts = (
+        terminations(open_tables(spark, source)["ps_job"], last_day(through))
+        .groupBy(F.expr(service_line(rules)).alias("service_line"), (month_number("effdt") - cut_off).alias("ahead"))
+        .agg(F.count_distinct("emplid").alias("actual"))
     )
-    lines = inline_table(spark, [[name] for name in rules.service_line_names], service_line="STRING")
-    series = (
-        lines.selectExpr("*", f"explode(sequence({1 - history_months}, 12)) AS ahead")
-        .join(counts.where(f"ahead > {-history_months}"), ["service_line", "ahead"], "left")
+    months = [(line, month) for line in rules.service_line_names for month in range(1 - history_months, 13)]
+    return (
+        inline_table(spark, months, service_line="STRING", ahead="INT")
+        .join(counts.where(ahead > -history_months), ["service_line", "ahead"], "left")
         .fillna(0)
-        .selectExpr("*", "if(ahead <= 0, actual, NULL) AS seen")
+        .withColumn("seen", F.when(ahead <= 0, F.col("actual")))
+        .withColumn("trend", _trend())
+        .withColumn("forecast", F.col("trend") * _seasonal_factor())
+        .where(ahead > 0)
+        .select("service_line", month_start(cut_off + ahead).alias("month"), "actual", "forecast")
     )
-    # Ordering the windows fixes the order of the floating-point sums, so a rerun gives the same digits.
-    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    line = f"OVER (PARTITION BY service_line ORDER BY ahead {everything})"
-    season = f"OVER (PARTITION BY pmod(ahead, 12) ORDER BY service_line, ahead {everything})"
-    trend = f"greatest(regr_intercept(seen, ahead) {line} + ahead * regr_slope(seen, ahead) {line}, 0)"
-    observed, expected = f"sum(seen) {season}", f"sum(if(ahead <= 0, trend, 0)) {season}"
-    factor = f"(coalesce({observed}, 0) + {_SEASON_EVIDENCE}) / ({expected} + {_SEASON_EVIDENCE})"
-    return series.selectExpr("*", f"{trend} AS trend").selectExpr(
-        "service_line", f"{month_start(f'({cutoff} + ahead)')} AS month", "actual", f"trend * {factor} AS forecast"
-    ).where(f"{month_number('month')} > {cutoff}")
+
+
+def _trend() -> Column:
+    line = _all_months_of(F.col("service_line"))
+    level, slope = F.regr_intercept("seen", "ahead").over(line), F.regr_slope("seen", "ahead").over(line)
+    return F.greatest(level + F.col("ahead") * slope, F.lit(0))
+
+
+def _seasonal_factor() -> Column:
+    calendar_month = _all_months_of(F.pmod("ahead", 12))
+    observed = F.sum(F.zeroifnull("seen")).over(calendar_month)
+    expected = F.sum(F.when(F.col("ahead") <= 0, F.col("trend")).otherwise(0)).over(calendar_month)
+    return (observed + _SEASON_EVIDENCE) / (expected + _SEASON_EVIDENCE)
+
+
+def _all_months_of(group: Column) -> WindowSpec:
+    """Ordering the window fixes the order of the floating-point sums, so a rerun gives the same digits."""
+    ordered = Window.partitionBy(group).orderBy("service_line", "ahead")
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

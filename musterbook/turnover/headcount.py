@@ -1,115 +1,53 @@
-"""Headcount at month ends: the snapshot table, what moved between two months, and later corrections."""
+"""Why the headcount at a month end differs from the month before, and from what was first reported."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE
-from musterbook.functions.months import first_day, last_closed_month, month_number, month_of, month_start
-from musterbook.operators.effective_dating import JOB
-from musterbook.operators.monthly import accumulate_months, calendar_of, job_month_ends, people_per_month
-from musterbook.plans.roster import EMPLOYMENT, PERSON, PERSONAL_DATA, PRIMARY_NAME
+from musterbook.functions.figures import holds
+from musterbook.functions.months import last_closed_month, month_number, month_start
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job
+from musterbook.operators.monthly import (
+    accumulate_months,
+    job_month_ends,
+    job_spans,
+    people_per_month,
+    with_quiet_months,
+)
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import Source, Tables, open_tables
-from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.target import Target, TargetLike, open_target
+from musterbook.sources.mapping import Source, open_tables
 
-SNAPSHOT_TABLE = "headcount_snapshot_monthly"
-_COMPLETE_THROUGH = "musterbook.complete_through"
-_BY_MONTH = "OVER (PARTITION BY emplid, empl_rcd ORDER BY month)"
-
-
-def roster_headcounts(tables: Tables, through: int, since: int | None = None) -> DataFrame:
-    """Active people and jobs on the roster per department at each month end, from ``since`` if given."""
-    jobs = (
-        job_month_ends(tables["ps_job"], through, since)
-        .selectExpr(*JOB, "deptid", "empl_status", "month", f"lead(month, 1, {through + 1}) {_BY_MONTH} AS until")
-        .where(ACTIVE)
-        .join(tables[EMPLOYMENT.table], list(JOB), "left_semi")
-        .join(tables[PERSON.table], "emplid", "left_semi")
-    )
-    # A job is on the roster only once its person has both a primary name and personal data.
-    for part in (PRIMARY_NAME, PERSONAL_DATA):
-        known = tables[part.table].where(part.among).groupBy("emplid").agg(F.expr("min(effdt) AS known"))
-        later = F.expr(f"greatest(month, {month_number('known')})")
-        jobs = jobs.join(known, "emplid").withColumn("month", later).drop("known")
-    spans = jobs.selectExpr("emplid", "deptid", "'active' AS kind", "month AS since", "until").where("since < until")
-    return (
-        people_per_month(spans, ["deptid"], ["active"], through)
-        .where("active > 0")
-        .selectExpr(f"{month_start('month')} AS month", "deptid", "active AS headcount", "active_spans AS active_jobs")
-    )
-
-
-def update_headcount_snapshot(tables: Tables, target: Target, as_of: date) -> DataFrame:
-    """One scheduled run: write the last month that is over on ``as_of``, and any missing before it.
-
-    The first run therefore backfills all history, and a rerun replaces only its own month. A month counts
-    as done once the table's properties say so, which is the last step, so a stopped run leaves no gap.
-    """
-    table = StoredTable(target, SNAPSHOT_TABLE, "Active people and jobs per department at each month end", "month")
-    through = last_closed_month(as_of)
-    marked = table.properties().get(_COMPLETE_THROUGH)
-    done = marked and month_of(date.fromisoformat(marked))
-    since = done and min(done + 1, through)
-    replaced = table.partitions() if since is None else map(first_day, range(since, through + 1))
-    table.replace_partitions(roster_headcounts(tables, through, since).repartition("month"), replaced)
-    table.set_properties({_COMPLETE_THROUGH: first_day(max(through, done or through)).isoformat()})
-    return table.read()
-
-
-def headcount_snapshot_monthly(
-    spark: SparkSession,
-    source: Source,
-    as_of: date = REPORT_DATE,
-    target: TargetLike = None,
-    runs: Sequence[date] | None = None,
-) -> DataFrame:
-    """Bring the monthly headcount snapshot up to date by running its schedule, and read it back.
-
-    ``runs`` are the days of the runs. By default they are a backfill through the month before the last,
-    that last month's run, and its rerun, which is how late entries get into a month just closed.
-    """
-    tables, target = open_tables(spark, source), open_target(spark, target)
-    for day in runs or (first_day(last_closed_month(as_of)), as_of, as_of):
-        update_headcount_snapshot(tables, target, day)
-    return target.read(SNAPSHOT_TABLE).select("month", "deptid", "headcount", "active_jobs")
+# The flows between two month ends, with the sign each has in the closing count.
+FLOWS = {"joined": 1, "moved_in": 1, "moved_out": -1, "departed": -1}
 
 
 def headcount_bridge(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """From each department's active jobs at one month end to the next, by joiners, moves and leavers."""
     through = last_closed_month(as_of)
-    active_in = f"if({ACTIVE}, struct(deptid), NULL)"
+    # Null for a job that isn't active, which the struct keeps apart from an active one without a department.
+    active_in = F.when(holds(ACTIVE), F.struct("deptid"))
+    old, new = F.col("old"), F.col("new")
+    arrival = _flow(new, F.when(old.isNull(), "joined").otherwise("moved_in"))
+    departure = _flow(old, F.when(new.isNull(), "departed").otherwise("moved_out"))
+    net_change = sum(sign * F.col(flow) for flow, sign in FLOWS.items())
     changes = (
         job_month_ends(open_tables(spark, source)["ps_job"], through)
-        .selectExpr("month", f"lag({active_in}) {_BY_MONTH} AS old", f"{active_in} AS new")
-        .where("old IS DISTINCT FROM new")
-        .selectExpr("month", "stack(2, new, 1, old IS NOT NULL, old, -1, new IS NOT NULL) AS (side, step, moved)")
-        .where("side IS NOT NULL")
-    )
-    flows = {
-        "joined": "step = 1 AND NOT moved",
-        "moved_in": "step = 1 AND moved",
-        "moved_out": "step = -1 AND moved",
-        "departed": "step = -1 AND NOT moved",
-    }
-    steps = changes.selectExpr(
-        "month", "side.deptid", "step AS closing", *(f"int({test}) AS {name}" for name, test in flows.items())
+        .withColumns({"old": F.lag(active_in).over(along_job("month")), "new": active_in})
+        .where(~old.eqNullSafe(new))
+        .select("month", F.inline(F.array(arrival, departure)))
+        .where("place IS NOT NULL")
+        .select("month", "place.deptid", *((F.col("flow") == flow).cast("int").alias(flow) for flow in FLOWS))
+        .withColumn("closing", net_change)
     )
     return (
-        accumulate_months(steps, ["deptid"], ["closing"], through, list(flows))
-        .selectExpr(
-            f"{month_start('month')} AS month",
-            "deptid",
-            "closing - joined - moved_in + moved_out + departed AS opening",
-            *flows,
-            "closing",
-        )
+        accumulate_months(changes, ["deptid"], ["closing"], through, list(FLOWS))
+        .withColumn("opening", F.col("closing") - net_change)
         .where("opening + closing > 0")
+        .select(month_start(F.col("month")).alias("month"), "deptid", "opening", *FLOWS, "closing")
     )
 
 
@@ -119,41 +57,44 @@ def headcount_restatement(spark: SparkSession, source: Source, as_of: date = REP
     ``missed`` people were active but not reported so, and ``overcounted`` people the reverse.
     """
     job, through = open_tables(spark, source)["ps_job"], last_closed_month(as_of)
-    effective = month_number("effdt")
-    known = f"greatest({effective}, {month_number('lastupddttm')})"
-    # A row counts for the final figure from its own month, and for the reported one from when it was known.
-    arrivals = job.selectExpr(
-        *JOB,
-        f"struct(effdt, effseq, ({ACTIVE}) IS TRUE AS active) AS version",
-        f"{known} AS known",
-        f"explode(array_distinct(array({effective}, {known}))) AS month",
-    )
-    so_far = "OVER (PARTITION BY emplid, empl_rcd ORDER BY month ROWS UNBOUNDED PRECEDING)"
-    kinds = {"final": "final", "reported": "reported", "either": "final OR reported"}
+    final, reported, either = F.col("final"), F.col("reported"), F.col("either")
+    kinds = {"final": final, "reported": reported, "either": final | reported}
     spans = (
-        arrivals.where(f"month <= {through}")
-        .groupBy(*JOB, "month")
-        .agg(F.expr("max(version) AS newest"), F.expr("max(if(month = known, version, NULL)) AS newest_known"))
-        .selectExpr(
-            "emplid",
-            "month AS since",
-            f"lead(month, 1, {through + 1}) {_BY_MONTH} AS until",
-            f"(max(newest) {so_far}).active AS final",
-            f"(max(newest_known) {so_far}).active AS reported",
-        )
-        .selectExpr("*", f"explode(array({', '.join(f'if({t}, {k!r}, NULL)' for k, t in kinds.items())})) AS kind")
-        .where("kind IS NOT NULL")
+        job_spans(_final_and_reported_status(job, through), ["final", "reported"], through)
+        .withColumn("kind", F.explode(F.array(*(F.when(applies, kind) for kind, applies in kinds.items()))))
+        .dropna(subset=["kind"])
+    )
+    return with_quiet_months(people_per_month(spans, [], list(kinds), through), job, through).select(
+        month_start(F.col("month")).alias("month"),
+        reported.alias("reported_headcount"),
+        final.alias("final_headcount"),
+        (either - reported).alias("missed"),
+        (either - final).alias("overcounted"),
     )
-    counts = people_per_month(spans, [], list(kinds), through)
+
+
+def _flow(place: Column, name: Column) -> Column:
+    return F.struct(place.alias("place"), name.alias("flow"))
+
+
+def _final_and_reported_status(job: DataFrame, through: int) -> DataFrame:
+    """Per job and ``month`` with news of it: whether it ended the month active, in the end and as then known.
+
+    A row counts for the final figure from its own month, and for the reported one from when it was keyed in.
+    """
+    effective = month_number("effdt")
+    known = F.greatest(effective, month_number("lastupddttm"))
+    version = F.struct(*JOB_ORDER, holds(ACTIVE).alias("active"))
+    so_far = along_job("month")
     return (
-        calendar_of(job, through)
-        .join(counts, "month", "left")
-        .fillna(0)
-        .selectExpr(
-            f"{month_start('month')} AS month",
-            "reported AS reported_headcount",
-            "final AS final_headcount",
-            "either - reported AS missed",
-            "either - final AS overcounted",
+        job.withColumn("month", F.explode(F.array_distinct(F.array(effective, known))))
+        .where(F.col("month") <= through)
+        .groupBy(*JOB, "month")
+        .agg(F.max(version).alias("newest"), F.max(F.when(F.col("month") == known, version)).alias("newest_known"))
+        .select(
+            *JOB,
+            "month",
+            F.max("newest").over(so_far)["active"].alias("final"),
+            F.max("newest_known").over(so_far)["active"].alias("reported"),
         )
     )

@@ -10,18 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, TERMINATED
-from musterbook.functions.derived import percent, service_line
+from musterbook.functions.derived import service_line
+from musterbook.functions.figures import holds, percent
 from musterbook.functions.months import last_closed_month, last_day, month_number, month_start
-from musterbook.operators.aggregation import people, row_count, summarize
-from musterbook.operators.effective_dating import ALONG_JOB, dated_by, job_days
-from musterbook.operators.monthly import calendar_of, people_per_month
+from musterbook.operators.effective_dating import along_job, dated_by, job_days, job_runs
+from musterbook.operators.monthly import people_per_month, with_quiet_months
 from musterbook.operators.ordering import top
-from musterbook.plans.roster import DEPARTMENT, Part
-from musterbook.plans.views import part_in_force
+from musterbook.plans.parts import DEPARTMENT, Part
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
 from musterbook.sources.stored_table import StoredTable
@@ -29,44 +28,44 @@ from musterbook.sources.target import TargetLike, open_target
 
 ACTION_REASON = Part("ps_actn_reason_tbl", ("action", "action_reason"), {"reason": "descr"})
 
-_IS_TERMINATION = f"({TERMINATED} AND lag(empl_status) {ALONG_JOB} IS DISTINCT FROM 'T') IS TRUE"
-
 
 def terminations(job: DataFrame, as_of: date) -> DataFrame:
     """The job rows up to ``as_of`` that are terminations."""
-    return job_days(dated_by(job, as_of)).selectExpr("*", f"{_IS_TERMINATION} AS ends").where("ends").drop("ends")
+    return job_days(dated_by(job, as_of)).withColumn("ends", _is_termination()).where("ends").drop("ends")
 
 
 def monthly_counts(job: DataFrame, by: Sequence[str], through: int) -> DataFrame:
     """Per group and numbered ``month``: the people ``active`` at its end and those ``leaving`` in it."""
-    days = job_days(dated_by(job, last_day(through))).selectExpr(
-        "emplid",
-        *by,
-        f"CASE WHEN {ACTIVE} THEN 'active' WHEN {_IS_TERMINATION} THEN 'leaving' END AS kind",
-        f"{month_number('effdt')} AS since",
-        f"lead({month_number('effdt')}, 1, {through + 1}) {ALONG_JOB} AS next_change",
+    since = month_number("effdt")
+    next_change = F.lead(since, default=through + 1).over(along_job())
+    spans = (
+        job_runs(job_days(dated_by(job, last_day(through))), ["empl_status", *by])
+        .withColumn("kind", F.when(holds(ACTIVE), "active").when(_is_termination(), "leaving"))
+        .withColumns({"since": since, "until": F.when(holds(ACTIVE), next_change).otherwise(since + 1)})
+        .dropna(subset=["kind"])
     )
-    spans = days.selectExpr("*", "if(kind = 'leaving', since + 1, next_change) AS until")
-    return people_per_month(spans.where("kind IS NOT NULL AND since < until"), by, ["active", "leaving"], through)
+    return people_per_month(spans, by, ["active", "leaving"], through)
 
 
 def turnover_monthly(
     spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: TargetLike = None
 ) -> DataFrame:
     """Write the table of each department's monthly turnover, over its mean of opening and closing headcount."""
-    counts = monthly_counts(open_tables(spark, source)["ps_job"], ["deptid"], last_closed_month(as_of))
+    opening = F.lag("active", default=0).over(Window.partitionBy("deptid").orderBy("month"))
+    both_ends = F.col("opening_headcount") + F.col("closing_headcount")
     turnover = (
-        counts.selectExpr("*", "lag(active, 1, 0) OVER (PARTITION BY deptid ORDER BY month) AS opening")
-        .where("opening + active + leaving > 0")
-        .selectExpr(
-            f"{month_start('month')} AS month",
+        monthly_counts(open_tables(spark, source)["ps_job"], ["deptid"], last_closed_month(as_of))
+        .withColumn("opening_headcount", opening)
+        .select(
+            month_start(F.col("month")).alias("month"),
             "deptid",
-            "opening AS opening_headcount",
-            "active AS closing_headcount",
-            "leaving AS terminations",
-            f"{percent('leaving', '(opening + active) / 2')} AS turnover_pct",
+            "opening_headcount",
+            F.col("active").alias("closing_headcount"),
+            F.col("leaving").alias("terminations"),
         )
-        .selectExpr("*", "12 * turnover_pct AS annualized_pct")
+        .where(both_ends + F.col("terminations") > 0)
+        .withColumn("turnover_pct", percent("terminations", both_ends / 2))
+        .withColumn("annualized_pct", 12 * F.col("turnover_pct"))
     )
     comment = "Terminations against mean active headcount, per department and month"
     return StoredTable(open_target(spark, target), "turnover_monthly", comment).replace(turnover)
@@ -75,18 +74,22 @@ def turnover_monthly(
 def turnover_trend(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """The company's turnover in every month of its history, annualized and over the last twelve months."""
     job, through = open_tables(spark, source)["ps_job"], last_closed_month(as_of)
-    months = calendar_of(job, through).join(monthly_counts(job, [], through), "month", "left").fillna(0)
-    past_year = "OVER (ORDER BY month ROWS 11 PRECEDING)"
-    trailing = percent(f"sum(terminations) {past_year}", f"avg(avg_headcount) {past_year}")
-    return months.selectExpr(
-        f"{month_start('month')} AS month",
-        "active AS closing_headcount",
-        "(active + lag(active, 1, 0) OVER (ORDER BY month)) / 2 AS avg_headcount",
-        "leaving AS terminations",
-    ).selectExpr(
-        "*",
-        f"{percent('12 * terminations', 'avg_headcount')} AS annualized_pct",
-        f"if(count(*) {past_year} = 12, {trailing}, NULL) AS trailing_12m_pct",
+    # These windows have one row per month.
+    calendar = Window.orderBy("month")
+    past_year = calendar.rowsBetween(-11, Window.currentRow)
+    trailing = percent(F.sum("leaving").over(past_year), F.avg("avg_headcount").over(past_year))
+    return (
+        with_quiet_months(monthly_counts(job, [], through), job, through)
+        .withColumn("avg_headcount", (F.col("active") + F.lag("active", default=0).over(calendar)) / 2)
+        .withColumn("trailing_12m_pct", F.when(F.count("*").over(past_year) == 12, trailing))
+        .select(
+            month_start(F.col("month")).alias("month"),
+            F.col("active").alias("closing_headcount"),
+            "avg_headcount",
+            F.col("leaving").alias("terminations"),
+            percent(12 * F.col("leaving"), "avg_headcount").alias("annualized_pct"),
+            "trailing_12m_pct",
+        )
     )
 
 
@@ -97,31 +100,28 @@ def top_turnover_departments(
 
     Those with a mean headcount below ``min_headcount`` don't compete, as one leaver would swing their rate.
     """
-    tables = open_tables(spark, source)
-    through = last_closed_month(as_of)
-    first = through - 11
-    # The month ends at which a row is in force, as twelve bits, so that a person's jobs combine with OR.
-    from_month = f"(4096 - shiftleft(1, greatest({month_number('effdt')} - {first}, 0)))"
-    rows = job_days(dated_by(tables["ps_job"], last_day(through))).selectExpr(
-        "emplid",
-        "deptid",
-        f"if({ACTIVE}, {from_month} - lead({from_month}, 1, 0) {ALONG_JOB}, 0) AS month_ends",
-        f"{_IS_TERMINATION} AND {month_number('effdt')} >= {first} AS leaves",
-    )
+    tables, through = open_tables(spark, source), last_closed_month(as_of)
+    place_in_year = month_number("effdt") - (through - 11)
+    # A set of the twelve month ends is held as twelve bits, so that a person's jobs combine with OR.
+    from_here_on = (2**12 - F.pow(2, F.greatest(place_in_year, F.lit(0)))).cast("int")
+    while_in_force = from_here_on - F.lead(from_here_on, default=0).over(along_job())
     departments = (
-        rows.where("deptid IS NOT NULL AND (month_ends > 0 OR leaves)")
+        job_days(dated_by(tables["ps_job"], last_day(through)))
+        .withColumn("month_ends", F.when(holds(ACTIVE), while_in_force).otherwise(0))
+        .withColumn("leaves", _is_termination() & (place_in_year >= 0))
+        .where("deptid IS NOT NULL AND (month_ends > 0 OR leaves)")
         .groupBy("deptid", "emplid")
-        .agg(F.expr("bit_count(bit_or(month_ends)) AS months"), F.expr("bool_or(leaves) AS leaves"))
+        .agg(F.bit_count(F.bit_or("month_ends")).alias("months"), F.bool_or("leaves").alias("leaves"))
         .groupBy("deptid")
-        .agg(F.expr("count_if(leaves) AS terminations"), F.expr("sum(months) AS months"))
-        .where(f"months >= {12 * min_headcount}")
-        .join(part_in_force(DEPARTMENT, tables, as_of), "deptid", "left")
-        .selectExpr(
+        .agg(F.count_if("leaves").alias("terminations"), F.sum("months").alias("months"))
+        .where(F.col("months") >= 12 * min_headcount)
+        .join(DEPARTMENT.in_force(tables, as_of), "deptid", "left")
+        .select(
             "deptid",
             "dept_name",
             "terminations",
-            "months / 12 AS avg_headcount",
-            f"{percent('12 * terminations', 'months')} AS turnover_pct",
+            (F.col("months") / 12).alias("avg_headcount"),
+            percent(12 * F.col("terminations"), "months").alias("turnover_pct"),
         )
     )
     return top(departments, count, F.desc("turnover_pct"), F.asc("deptid"))
@@ -135,21 +135,23 @@ def termination_reasons(
     ``reason`` is the description in the optional table of action reasons or, failing that, the code.
     """
     tables = open_tables(spark, source)
-    groups = {
-        "termination_year": "year(effdt)",
-        "service_line": service_line(rules),
-        "action": "action",
-        "action_reason": "action_reason",
-    }
-    counts = summarize(terminations(tables["ps_job"], as_of), groups, {"terminations": row_count(), "people": people()})
-    described = ACTION_REASON.table in tables
-    if described:
-        counts = counts.join(part_in_force(ACTION_REASON, tables, as_of), list(ACTION_REASON.key), "left")
-    all_reasons = "sum(terminations) OVER (PARTITION BY termination_year, service_line)"
-    return counts.selectExpr(
-        *groups,
-        f"{'coalesce(reason, action_reason)' if described else 'action_reason'} AS reason",
-        "terminations",
-        "people",
-        f"{percent('terminations', all_reasons)} AS share_pct",
+    year_and_line = {"termination_year": F.year("effdt"), "service_line": F.expr(service_line(rules))}
+    counts = (
+        terminations(tables["ps_job"], as_of)
+        .withColumns(year_and_line)
+        .groupBy(*year_and_line, *ACTION_REASON.key)
+        .agg(F.count("*").alias("terminations"), F.count_distinct("emplid").alias("people"))
     )
+    reason = F.col("action_reason")
+    if ACTION_REASON.table in tables:
+        counts = counts.join(ACTION_REASON.in_force(tables, as_of), list(ACTION_REASON.key), "left")
+        reason = F.coalesce("reason", reason)
+    share = percent("terminations", F.sum("terminations").over(Window.partitionBy(*year_and_line)))
+    return counts.select(
+        *year_and_line, *ACTION_REASON.key, reason.alias("reason"), "terminations", "people", share.alias("share_pct")
+    )
+
+
+def _is_termination() -> Column:
+    """Whether a row is one, among a job's rows of which there is one a day at most."""
+    return holds(TERMINATED) & ~F.lag(holds(TERMINATED), default=False).over(along_job())

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import EMPLOYED, PRIMARY_JOB
-from musterbook.functions.sqltext import literal
-from musterbook.operators.aggregation import ratio, summarize, tally
-from musterbook.operators.effective_dating import ALONG_JOB, JOB, dated_by, job_days
-from musterbook.plans.roster import EMPLOYMENT
-from musterbook.plans.views import part_in_force
+from musterbook.functions.figures import percent
+from musterbook.operators.effective_dating import JOB, along_job, dated_by, job_days
+from musterbook.plans.parts import EMPLOYMENT
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
 
@@ -24,28 +22,36 @@ def hire_cohort_retention(spark: SparkSession, source: Source, as_of: date = REP
     the range of anniversaries within it, and equal ranges are counted together before they are spelled out.
     """
     tables = open_tables(spark, source)
-    tomorrow = literal(as_of + timedelta(days=1))
-    hires = part_in_force(EMPLOYMENT, tables, as_of).where(f"{PRIMARY_JOB} AND hire_dt IS NOT NULL")
+    tomorrow = F.lit(as_of + timedelta(days=1))
+    hires = EMPLOYMENT.in_force(tables, as_of).where(PRIMARY_JOB).dropna(subset=["hire_dt"])
     employed = (
         job_days(dated_by(tables["ps_job"].where(PRIMARY_JOB), as_of))
-        .selectExpr(*JOB, "empl_status", "effdt AS since", f"lead(effdt, 1, {tomorrow}) {ALONG_JOB} AS until")
+        .withColumn("until", F.coalesce(F.lead("effdt").over(along_job()), tomorrow))
         .where(EMPLOYED)
         .join(hires, list(JOB))
-        .selectExpr("hire_dt", "since", "until", "true AS employed")
     )
-    observed = hires.selectExpr("hire_dt", "hire_dt AS since", f"{tomorrow} AS until", "false AS employed")
-    anniversaries = (
-        employed.unionByName(observed)
-        .groupBy(
-            F.expr("year(hire_dt) AS hire_year"),
-            F.expr("int(greatest(ceil(datediff(since, hire_dt) / 365), 1)) AS first_year"),
-            F.expr("int(ceil(datediff(until, hire_dt) / 365) - 1) AS last_year"),
-            "employed",
-        )
-        .agg(F.expr("count(*) AS periods"))
-        .where("first_year <= last_year")
-        .selectExpr("*", "explode(sequence(first_year, last_year)) AS years_after")
+    counts = [F.sum(kind).alias(kind) for kind in ("eligible", "retained")]
+    return (
+        _anniversaries(hires, F.col("hire_dt"), tomorrow, eligible=1, retained=0)
+        .unionByName(_anniversaries(employed, F.col("effdt"), F.col("until"), eligible=0, retained=1))
+        .groupBy("hire_year", "first_anniversary", "last_anniversary")
+        .agg(*counts)
+        .withColumn("years_after", F.explode(F.sequence("first_anniversary", "last_anniversary")))
+        .groupBy("hire_year", "years_after")
+        .agg(*counts)
+        .withColumn("retention_pct", percent("retained", "eligible"))
     )
-    eligible, retained = tally("periods", "NOT employed"), tally("periods", "employed")
-    figures = {"eligible": eligible, "retained": retained, "retention_pct": ratio(retained, eligible, 100)}
-    return summarize(anniversaries, ["hire_year", "years_after"], figures)
+
+
+def _anniversaries(periods: DataFrame, since: Column, until: Column, **counts: int) -> DataFrame:
+    """For the periods that hold any, the first and last anniversary of the hire from ``since`` to before ``until``."""
+
+    def next_anniversary(day: Column) -> Column:
+        return F.ceil(F.datediff(day, "hire_dt") / 365).cast("int")
+
+    return periods.select(
+        F.year("hire_dt").alias("hire_year"),
+        F.greatest(next_anniversary(since), F.lit(1)).alias("first_anniversary"),
+        (next_anniversary(until) - 1).alias("last_anniversary"),
+        *(F.lit(count).alias(kind) for kind, count in counts.items()),
+    ).where("first_anniversary <= last_anniversary")

@@ -10,15 +10,17 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import compress, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.functions import derived
 from musterbook.functions.codes import ACTIVE
-from musterbook.functions.derived import percent
+from musterbook.functions.figures import percent
 from musterbook.metrics.definitions import WORKFORCE, measure
 from musterbook.metrics.model import Dimension, Metrics, MetricView
-from musterbook.operators.aggregation import at_level, people, row_count
-from musterbook.plans.views import ROSTER
+from musterbook.operators.aggregation import at_level
+from musterbook.operators.formulas import people, row_count
+from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, SERVICE_LINES, Rules
 from musterbook.sources.mapping import Source, open_tables
 
@@ -32,8 +34,7 @@ def headcount_by_department(spark: SparkSession, source: Source, as_of: date = R
     """Active, terminated and on-leave people per department, with its share of all active people."""
     counts = ["headcount", "terminated_count", "on_leave_count"]
     levels = WORKFORCE.on(open_tables(spark, source), as_of).at_levels(counts, own=["department"], company=[])
-    share = percent("headcount", at_level("company", "headcount"))
-    return levels.selectExpr("*", f"{share} AS share_pct").where("level = 'own'").drop("level")
+    return _with_shares(levels, share_pct=percent("headcount", at_level("company", "headcount")))
 
 
 def headcount_by_geography(
@@ -80,8 +81,7 @@ def age_tenure_distribution(
     levels = _active(spark, source, as_of, rules, view).at_levels(
         ["headcount", "missing_dates"], own=["age_band", "tenure_band"], age=["age_band"]
     )
-    share = percent("headcount", at_level("age", "headcount", "age_band"))
-    return levels.selectExpr("*", f"{share} AS pct_of_age_band").where("level = 'own'").drop("level")
+    return _with_shares(levels, pct_of_age_band=percent("headcount", at_level("age", "headcount", "age_band")))
 
 
 def ethnicity_by_department(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
@@ -89,10 +89,11 @@ def ethnicity_by_department(spark: SparkSession, source: Source, as_of: date = R
     levels = _active(spark, source, as_of).at_levels(
         ["headcount"], own=["department", "ethnicity"], department=["department"], group=["ethnicity"], company=[]
     )
-    of_department = percent("headcount", at_level("department", "headcount", "department"))
-    of_company = percent(at_level("group", "headcount", "ethnicity"), at_level("company", "headcount"))
-    shares = levels.selectExpr("*", f"{of_department} AS department_pct", f"{of_company} AS company_pct")
-    return shares.where("level = 'own'").drop("level")
+    return _with_shares(
+        levels,
+        department_pct=percent("headcount", at_level("department", "headcount", "department")),
+        company_pct=percent(at_level("group", "headcount", "ethnicity"), at_level("company", "headcount")),
+    )
 
 
 def gender_split_clinical(
@@ -102,8 +103,7 @@ def gender_split_clinical(
     levels = _active(spark, source, as_of, rules).at_levels(
         ["headcount"], own=["clinical_flag", "gender"], flag=["clinical_flag"]
     )
-    share = percent("headcount", at_level("flag", "headcount", "clinical_flag"))
-    return levels.selectExpr("*", f"{share} AS share_pct").where("level = 'own'").drop("level")
+    return _with_shares(levels, share_pct=percent("headcount", at_level("flag", "headcount", "clinical_flag")))
 
 
 def custom_org_rules(
@@ -129,4 +129,9 @@ def custom_org_rules(
 def _active(
     spark: SparkSession, source: Source, as_of: date, rules: Rules = DEFAULT_RULES, view: MetricView = WORKFORCE
 ) -> Metrics:
-    return view.over(ROSTER.rows(open_tables(spark, source), as_of, rules).where(ACTIVE))
+    return view.over(roster(open_tables(spark, source), as_of, rules).where(ACTIVE))
+
+
+def _with_shares(levels: DataFrame, **shares: Column) -> DataFrame:
+    """The rows of the level 'own', with shares that refer to the other levels."""
+    return levels.withColumns(shares).where(F.col("level") == "own").drop("level")

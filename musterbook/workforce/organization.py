@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, PRIMARY_JOB
-from musterbook.functions.derived import AMOUNT
+from musterbook.functions.figures import AMOUNT, holds
 from musterbook.operators.effective_dating import jobs_in_force
 from musterbook.operators.hierarchy import resolve_hierarchy
-from musterbook.operators.joins import salted_join
+from musterbook.operators.joins import skew_join
 from musterbook.rules import REPORT_DATE
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables
@@ -24,41 +25,43 @@ def reporting_chains(spark: SparkSession, source: Source, as_of: date = REPORT_D
     """Each person's boss, top manager and depth, or that their line runs in or into a loop."""
     people = _people(spark, source, as_of)
     managers = resolve_hierarchy(people).managers
-    loop_reports = managers.where("in_loop").selectExpr("supervisor_id AS emplid", "emplid AS report_in_loop")
-    bosses = managers.join(loop_reports, "emplid", "left").selectExpr(
-        "emplid AS supervisor_id", "emplid AS boss_id", "jump IS NOT NULL AS endless", "top", "depth", "report_in_loop"
+    loop_reports = managers.where("in_loop").select(
+        F.col("supervisor_id").alias("emplid"), F.col("emplid").alias("report_in_loop")
     )
-    return salted_join(people, bosses, ["supervisor_id"], ["emplid"], "left").selectExpr(
+    bosses = managers.join(loop_reports, "emplid", "left").select(
+        F.col("emplid").alias("supervisor_id"), F.col("emplid").alias("boss_id"), "endless", "top", "depth", "report_in_loop"
+    )
+    ends = ~holds("endless")
+    status = F.when(ends, "ok").when(F.col("emplid") == F.col("report_in_loop"), "in_loop").otherwise("under_loop")
+    return skew_join(people, bosses, ["supervisor_id"], "left").select(
         "emplid",
         "boss_id",
-        "CASE WHEN emplid = report_in_loop THEN 'in_loop' WHEN endless THEN 'under_loop' ELSE 'ok' END AS chain_status",
-        "if(endless, NULL, coalesce(top, emplid)) AS top_emplid",
-        "int(if(endless, NULL, coalesce(depth + 1, 0))) AS depth",
+        status.alias("chain_status"),
+        F.when(ends, F.coalesce("top", "emplid")).alias("top_emplid"),
+        F.when(ends, F.zeroifnull(F.col("depth") + 1)).cast("int").alias("depth"),
     )
 
 
 def manager_org_rollup(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Each manager's span of control and the size, payroll and depth of all that lies below them."""
+    active_pay = F.when(holds(ACTIVE), F.col("annual_rt"))
     weights = {
-        "active": f"if({ACTIVE}, 1L, 0L)",
-        "paid": f"if({ACTIVE} AND annual_rt IS NOT NULL, 1L, 0L)",
-        "pay": f"if({ACTIVE}, coalesce(annual_rt, 0), 0)",
+        "active": holds(ACTIVE).cast("long"),
+        "paid": active_pay.isNotNull().cast("long"),
+        "pay": F.zeroifnull(active_pay),
     }
-    people = _people(spark, source, as_of, *(f"{text} AS {name}" for name, text in weights.items()))
-    return (
-        resolve_hierarchy(people, list(weights))
-        .organizations()
-        .selectExpr(
-            "emplid",
-            "direct_reports",
-            "reports AS total_reports",
-            "active AS headcount",
-            f"CAST(if(paid > 0, pay, NULL) AS {AMOUNT}) AS total_salary_cost",
-            "int(levels) AS levels_below",
-        )
+    hierarchy = resolve_hierarchy(_people(spark, source, as_of, **weights), list(weights))
+    return hierarchy.organizations().select(
+        "emplid",
+        "direct_reports",
+        F.col("reports").alias("total_reports"),
+        F.col("active").alias("headcount"),
+        F.when(F.col("paid") > 0, F.col("pay")).cast(AMOUNT).alias("total_salary_cost"),
+        F.col("levels").cast("int").alias("levels_below"),
     )
 
 
-def _people(spark: SparkSession, source: Source, as_of: date, *columns: str) -> DataFrame:
+def _people(spark: SparkSession, source: Source, as_of: date, **weights: Column) -> DataFrame:
     primary = jobs_in_force(open_tables(spark, source)["ps_job"].where(PRIMARY_JOB), as_of)
-    return materialize(primary.selectExpr("emplid", "nullif(supervisor_id, emplid) AS supervisor_id", *columns))
+    supervisor = F.nullif("supervisor_id", "emplid").alias("supervisor_id")
+    return materialize(primary.select("emplid", supervisor, *(weight.alias(name) for name, weight in weights.items())))

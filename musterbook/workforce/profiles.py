@@ -9,14 +9,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterbook.benefits.enrollment import open_elections
+from musterbook.benefits.enrollment import cost_per_person, open_elections
 from musterbook.benefits.leave import leave_accounts
-from musterbook.functions.codes import ACTIVE, PRIMARY_JOB
-from musterbook.functions.derived import annual_cost
+from musterbook.functions.codes import ACTIVE, ENROLLED, PRIMARY_JOB
+from musterbook.functions.figures import exact_sum
 from musterbook.metrics.definitions import WORKFORCE
-from musterbook.operators.aggregation import amount, people, ratio, row_count, summarize, tally
-from musterbook.plans.views import ROSTER
+from musterbook.operators.aggregation import summarize
+from musterbook.operators.formulas import amount, people, ratio, tally
+from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
 from musterbook.training.compliance import required_per_person
@@ -30,18 +32,16 @@ def department_scorecard(
     Benefits and training of every date count for the department of the person's primary job.
     """
     tables = open_tables(spark, source)
-    enrolled = tables["ps_health_benefit"].where("coverage_elect = 'E'")
-    benefits = summarize(enrolled, ["emplid"], {"enrollments": row_count(), "cost": amount(annual_cost(rules))})
     jobs = (
-        ROSTER.rows(tables, as_of, rules)
-        .join(benefits, "emplid", "left")
+        roster(tables, as_of, rules)
+        .join(cost_per_person(tables["ps_health_benefit"].where(ENROLLED), rules), "emplid", "left")
         .join(required_per_person(tables["ps_training"]), "emplid", "left")
     )
     figures = {
         **WORKFORCE.figures(["headcount", "terminated_count"]),
         "total_salary_cost": amount("annual_rt", ACTIVE),
-        "enrolled_count": people(f"{PRIMARY_JOB} AND enrollments > 0"),
-        "total_annual_ee_cost": amount("cost", PRIMARY_JOB),
+        "enrolled_count": people(f"{PRIMARY_JOB} AND elections > 0"),
+        "total_annual_ee_cost": amount("annual_ee_cost", PRIMARY_JOB),
         "total_assigned": tally("assigned", PRIMARY_JOB),
         "compliance_rate": ratio(tally("completed", PRIMARY_JOB), tally("assigned", PRIMARY_JOB), 100),
     }
@@ -53,24 +53,19 @@ def employee_profile(
 ) -> DataFrame:
     """One row per employee: their primary job, current benefits, leave hours and required training."""
     tables = open_tables(spark, source)
-    benefits = summarize(
-        open_elections(tables["ps_health_benefit"], as_of),
-        ["emplid"],
-        {"plans": row_count(), "annual_ee_cost": amount(annual_cost(rules))},
-    )
-    leave = summarize(leave_accounts(tables["ps_leave_accrual"], as_of), ["emplid"], {"leave_hours": amount("balance")})
+    accounts = leave_accounts(tables["ps_leave_accrual"], as_of)
     return (
-        ROSTER.rows(tables, as_of, rules)
+        roster(tables, as_of, rules)
         .where(PRIMARY_JOB)
-        .join(benefits, "emplid", "left")
-        .join(leave, "emplid", "left")
+        .join(cost_per_person(open_elections(tables["ps_health_benefit"], as_of), rules), "emplid", "left")
+        .join(accounts.groupBy("emplid").agg(exact_sum("balance").alias("leave_hours")), "emplid", "left")
         .join(required_per_person(tables["ps_training"]), "emplid", "left")
-        .selectExpr(
-            *"emplid full_name empl_status dept_name job_title annual_rt".split(),
-            "coalesce(plans, 0) AS enrolled_plans",
+        .select(
+            *("emplid", "full_name", "empl_status", "dept_name", "job_title", "annual_rt"),
+            F.zeroifnull("elections").alias("enrolled_plans"),
             "annual_ee_cost",
             "leave_hours",
-            "coalesce(assigned, 0) AS required_assigned",
-            "coalesce(completed, 0) AS required_completed",
+            F.zeroifnull("assigned").alias("required_assigned"),
+            F.zeroifnull("completed").alias("required_completed"),
         )
     )
