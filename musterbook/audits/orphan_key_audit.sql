@@ -7,7 +7,8 @@ FROM (
     UNION ALL SELECT 'ps_job.emplid', emplid, emplid FROM ps_job ANTI JOIN ps_person USING (emplid)
     UNION ALL SELECT 'ps_job.supervisor_id', supervisor_id, emplid
     FROM ps_job ANTI JOIN ps_person ON supervisor_id = ps_person.emplid
-    UNION ALL SELECT 'ps_health_benefit.emplid', emplid, emplid FROM ps_health_benefit ANTI JOIN ps_person USING (emplid)
+    UNION ALL SELECT 'ps_health_benefit.emplid', emplid, emplid
+        FROM ps_health_benefit ANTI JOIN ps_person USING (emplid)
     UNION ALL SELECT 'ps_leave_accrual.emplid', emplid, emplid FROM ps_leave_accrual ANTI JOIN ps_person USING (emplid)
     UNION ALL SELECT 'ps_training.emplid', emplid, emplid FROM ps_training ANTI JOIN ps_person USING (emplid)
 )

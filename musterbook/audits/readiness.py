@@ -50,7 +50,7 @@ def check_readiness(mapping: TableMapping, as_of: date) -> Readiness:
     """Look at all tables in one query, and don't stop at the first problem."""
     inspection = inspect_tables(mapping)
     problems = [f"{name} is required but not mapped." for name in REQUIRED_TABLES if name not in mapping]
-    problems += inspection.problems()
+    problems += inspection.problems.values()
     counts = materialize(_table_counts(inspection.mapping, as_of))
     # Where the rows of a key are copies, as they should be, there are as many distinct rows as keys.
     distinct_rows = F.col("distinct_keys")
@@ -86,8 +86,9 @@ def _table_counts(mapping: TableMapping, as_of: date) -> DataFrame:
     tables = inline_table(mapping.spark, entries, table_name="STRING", required="BOOLEAN", dated="BOOLEAN")
     summed = ("row_count", "rows_with_null", "rows_dated_ahead", "null_keys", "conflicting_keys")
     no_keys = inline_table(mapping.spark, [], table_name="STRING", id="STRING", **dict.fromkeys(summed, "BIGINT"))
+    keys = [_key_counts(rows, name, as_of).select(no_keys.columns) for name, rows in mapping.items()]
     counts = (
-        union_all([no_keys, *(_key_counts(rows, name, as_of).select(no_keys.columns) for name, rows in mapping.items())])
+        union_all([no_keys, *keys])
         .groupBy("table_name")
         .agg(
             F.count("*").alias("distinct_keys"),

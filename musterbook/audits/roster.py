@@ -47,8 +47,9 @@ def roster_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
         rows.groupBy(*JOB)
         .agg(F.count("*").alias("job_rows"), F.sum(prod(_or_one(part.table) for part in LOOKUPS)).alias("combinations"))
         .join(_matches(EMPLOYMENT, tables, "employments"), list(JOB), "left")
+        .withColumn("combinations", F.col("combinations") * F.col("employments"))
         .groupBy("emplid")
-        .agg(F.sum("job_rows").alias("job_rows"), F.sum(F.col("combinations") * F.col("employments")).alias("combinations"))
+        .agg(F.sum("job_rows").alias("job_rows"), F.sum("combinations").alias("combinations"))
         .join(_matches(PERSON, tables, "persons"), "emplid")
         .join(_matches(PRIMARY_NAME, tables, "primary_names"), "emplid")
         .join(_matches(PERSONAL_DATA, tables, "personal_rows"), "emplid")
@@ -57,7 +58,8 @@ def roster_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
         people = people.join(_matches(ETHNICITY, tables, "ethnicities"), "emplid", "left")
     else:
         people = people.withColumn("ethnicities", F.lit(None).cast("long"))
-    roster_rows = prod(map(F.col, ("combinations", "persons", "primary_names", "personal_rows"))) * _or_one("ethnicities")
+    factors = ("combinations", "persons", "primary_names", "personal_rows")
+    roster_rows = prod(map(F.col, factors)) * _or_one("ethnicities")
     return people.where(roster_rows > 1).select(
         "emplid",
         roster_rows.alias("roster_rows"),

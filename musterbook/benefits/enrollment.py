@@ -78,8 +78,8 @@ def benefit_election_changes(
     cost = F.expr(annual_cost(rules)).alias("cost")
     enrollment = F.when(holds(ENROLLED), F.struct("benefit_plan", "covrg_cd", cost))
     old, new = F.col("old"), F.col("new")
-    same_choice = old["benefit_plan"].eqNullSafe(new["benefit_plan"]) & old["covrg_cd"].eqNullSafe(new["covrg_cd"])
-    change = F.when(old.isNull(), "joined").when(new.isNull(), "dropped").when(same_choice, "kept").otherwise("switched")
+    same_plan = old["benefit_plan"].eqNullSafe(new["benefit_plan"]) & old["covrg_cd"].eqNullSafe(new["covrg_cd"])
+    change = F.when(old.isNull(), "joined").when(new.isNull(), "dropped").when(same_plan, "kept").otherwise("switched")
     return (
         open_tables(spark, source)["ps_health_benefit"]
         .groupBy(*ELECTION)

@@ -96,7 +96,8 @@ def vacated_positions_by_state(spark: SparkSession, source: Source, as_of: date
         .select("position_nbr", "location", F.row_number().over(latest_first).alias("recency"))
         .where("recency = 1")
     )
-    held = jobs_in_force(tables["ps_job"], as_of).where(EMPLOYED).groupBy("position_nbr").agg(F.count("*").alias("holders"))
+    employed = jobs_in_force(tables["ps_job"], as_of).where(EMPLOYED)
+    held = employed.groupBy("position_nbr").agg(F.count("*").alias("holders"))
     return (
         positions.join(held, "position_nbr", "left")
         .join(LOCATION.in_force(tables, as_of), "location", "left")

@@ -40,7 +40,7 @@ def assignment_timeline(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     stays = job_runs(job_days(tables["ps_job"]), ["deptid"]).withColumn("moved_on", F.lead("effdt").over(along_job()))
     names = broadcast_if_small(_department_names(tables[DEPARTMENT.table]))
-    overlap = [F.col("deptid") == F.col("named_deptid"), ~holds("named_until <= effdt"), ~holds("moved_on <= named_from")]
+    overlap = (F.col("deptid") == F.col("named_deptid")) & ~holds("named_until <= effdt OR moved_on <= named_from")
     return stays.join(names, overlap, "left").select(
         *JOB,
         F.greatest("effdt", "named_from").alias("valid_from"),

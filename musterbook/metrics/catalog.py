@@ -86,7 +86,9 @@ def _only(view: MetricView, names: Collection[str]) -> MetricView:
     return view.without(*(field.name for field in view.fields if field.name not in names))
 
 
-def _with_content(fields: DataFrame, views: Sequence[MetricView], tables: Tables, as_of: date, rules: Rules) -> DataFrame:
+def _with_content(
+    fields: DataFrame, views: Sequence[MetricView], tables: Tables, as_of: date, rules: Rules
+) -> DataFrame:
     """Add what the data holds to rows that name a ``metric_view`` and a ``field``. The roster is built once."""
     spark, jobs = fields.sparkSession, roster(tables, as_of, rules)
     opened = [view.over(view_rows(view.source, jobs, tables, rules)) for view in views if view.fields]

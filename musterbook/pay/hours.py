@@ -45,4 +45,5 @@ def time_and_labor_hours(
     )
     department = Window.partitionBy("deptid")
     overtime = F.sum(F.when(F.col("trc").isin(*overtime_codes), F.col("payable_hours")).otherwise(0))
-    return totals.withColumn("overtime_pct", percent(overtime.over(department), F.sum("payable_hours").over(department)))
+    share = percent(overtime.over(department), F.sum("payable_hours").over(department))
+    return totals.withColumn("overtime_pct", share)

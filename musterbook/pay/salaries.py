@@ -89,11 +89,11 @@ def pay_position_in_grade(spark: SparkSession, source: Source, as_of: date = REP
     paid = COMPENSATION.on(open_tables(spark, source), as_of).rows
     jobs = materialize(paid.select(*JOB, peer_group.alias("peer_group"), "annual_rt"))
     rates = materialize(value_ranks(jobs, ["peer_group"], "annual_rt"))
-    medians = materialize(rates.where(is_middle()).groupBy("peer_group").agg(midpoint("annual_rt").alias("peer_median")))
+    medians = rates.where(is_middle()).groupBy("peer_group").agg(midpoint("annual_rt").alias("peer_median"))
     paid_more = F.col("overall") - F.col("earlier") - F.col("copies")
     return (
         skew_join(jobs, rates, ["peer_group", "annual_rt"])
-        .join(broadcast_if_small(medians), "peer_group")
+        .join(broadcast_if_small(materialize(medians)), "peer_group")
         .select(
             *JOB,
             "peer_group.*",

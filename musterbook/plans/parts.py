@@ -50,10 +50,10 @@ class Part:
             return self.every_row_sql(tables, relations)
         if "effdt" in LAYOUTS[self.table].columns:
             rows = f"{self.among} AND effdt <= {day(as_of)}"
-            picked = {name: f"max_by(if({self.usable}, {column}, NULL), effdt)" for name, column in self.columns.items()}
+            picked = {name: f"max_by(if({self.usable}, {value}, NULL), effdt)" for name, value in self.columns.items()}
         else:
             rows = self.among
-            picked = {name: f"min({column})" for name, column in self.columns.items()}
+            picked = {name: f"min({value})" for name, value in self.columns.items()}
         return f"{self._select(tables, picked)} FROM {relations[self.table]} WHERE {rows} GROUP BY {self.on}"
 
     def every_row_sql(self, tables: Tables, relations: Mapping[str, str]) -> str:

@@ -183,7 +183,8 @@ roster_totals AS (
     FROM (VALUES (true), (false)) AS ways (dated)
     LEFT JOIN (
         SELECT *, if(empl_status = 'A', emplid, NULL) AS active,
-            if(clinical_flag = 'Clinical', active, NULL) AS clinical, if(full_part_time = 'F', active, NULL) AS full_time
+            if(clinical_flag = 'Clinical', active, NULL) AS clinical,
+            if(full_part_time = 'F', active, NULL) AS full_time
         FROM labelled WHERE empl_status IN ('A', 'T', 'L')
     ) USING (dated)
     GROUP BY dated

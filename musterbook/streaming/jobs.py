@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from musterbook.functions.codes import ACTIVE, ON_LEAVE
 from musterbook.metrics.definitions import WORKFORCE
 from musterbook.operators.aggregation import summarize
-from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, latest_rows
+from musterbook.operators.effective_dating import JOB, JOB_ORDER
 from musterbook.operators.formulas import amount, tally
 from musterbook.plans.parts import select_list
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import StoredSource, TableMapping, discover
+from musterbook.sources.mapping import StoredSource, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
-from musterbook.streaming.runner import CATCH_UP, Pace, maintain_tables, stream_table
-
-_AS_OF = "musterbook.as_of"
-_BUCKETS = "musterbook.buckets"
+from musterbook.streaming.live_jobs import LiveJobs
+from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
 
 
 def stream_job_extracts(
@@ -36,7 +34,7 @@ def stream_job_extracts(
     rows = stream_table(discover(spark, source), "ps_job", pace).withColumn("effective_year", F.year("effdt"))
     table.create(rows.schema)
     table.recover()
-    maintain_tables(rows, lambda batch, _: table.insert_new(batch, (*JOB, *JOB_ORDER)), pace, table)
+    maintain_table(table, rows, lambda batch, _: table.insert_new(batch, (*JOB, *JOB_ORDER)), pace)
     entry_date = F.col("lastupddttm").cast("date")
     delay = F.datediff(entry_date, "effdt")
     return (
@@ -58,16 +56,13 @@ def stream_current_jobs(
     pace: Pace = CATCH_UP,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the table ``current_jobs`` of each job's row in force. A late row never displaces a newer one.
-
-    The table is split by person into ``buckets``, by default one per core when it is created, and a batch
-    rewrites only those for which it has a row.
-    """
-    table = StoredTable(open_target(spark, target), "current_jobs", "Each job's row in force", "bucket")
+    """Keep each job's row in force, as ``current_jobs``. A late row never displaces a newer one."""
+    target = open_target(spark, target)
     columns = ("empl_status", "deptid", "jobcode", "supervisor_id", "annual_rt")
-    rows = _bucketed_job_rows(discover(spark, source), table, as_of, columns, pace, buckets)
-    maintain_tables(rows, lambda batch, _: _upsert_newer(table, batch), pace, table)
-    return table.read().drop("bucket")
+    jobs = LiveJobs(target, "current_jobs_store", columns, as_of, buckets)
+    target.publish_view("current_jobs", jobs.in_force_sql(), "Each job's row in force, kept current from the stream")
+    jobs.follow(stream_table(discover(spark, source), "ps_job", pace), pace)
+    return target.read("current_jobs")
 
 
 def stream_department_headcount(
@@ -85,47 +80,21 @@ def stream_department_headcount(
     and the published view ``department_headcount`` adds up the subtotals.
     """
     target = open_target(spark, target)
-    jobs = StoredTable(target, "department_headcount_jobs", "Each job's department, status and pay", "bucket")
+    jobs = LiveJobs(target, "department_headcount_jobs", ("empl_status", "deptid", "annual_rt"), as_of, buckets)
     subtotals = StoredTable(target, "department_headcount_buckets", "Department figures per bucket", "bucket")
     counts = WORKFORCE.figures(["headcount", "on_leave_count"])
 
-    def count(in_force: DataFrame) -> DataFrame:
+    def count(touched: Sequence[int]) -> DataFrame:
         figures = {**counts, "total_salary_cost": amount("annual_rt", ACTIVE)}
-        return summarize(in_force.where(f"{ACTIVE} OR {ON_LEAVE}"), ["deptid", "bucket"], figures)
+        return summarize(jobs.in_force(touched).where(f"{ACTIVE} OR {ON_LEAVE}"), ["deptid", "bucket"], figures)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        touched = _upsert_newer(jobs, batch)
-        subtotals.replace_partitions(count(jobs.read(touched)).hint("rebalance", "bucket"), touched)
+    def recount(touched: Sequence[int]) -> None:
+        subtotals.remove_own_superseded_folders()
+        subtotals.replace_partitions(count(touched).hint("rebalance", "bucket"), touched)
 
-    columns = ("empl_status", "deptid", "annual_rt")
-    rows = _bucketed_job_rows(discover(spark, source), jobs, as_of, columns, pace, buckets)
-    subtotals.create(count(jobs.read()).schema)
+    subtotals.create(count([]).schema)
     totals = {name: tally(name).sql for name in counts} | {"total_salary_cost": amount("total_salary_cost").sql}
     query = f"SELECT deptid, {select_list(totals)} FROM {subtotals.qualified} GROUP BY deptid"
     target.publish_view("department_headcount", query, "Live headcount and payroll per department")
-    maintain_tables(rows, apply, pace, jobs, subtotals)
+    jobs.follow(stream_table(discover(spark, source), "ps_job", pace), pace, then=recount)
     return target.read("department_headcount")
-
-
-def _upsert_newer(table: StoredTable, batch: DataFrame) -> list[object]:
-    """Leave each job with the latest of its stored row and its rows in the batch. Returns the buckets touched."""
-    touched = table.partitions_of(batch)
-    candidates = table.read(touched).unionByName(latest_rows(batch, JOB, JOB_ORDER)).repartition("bucket")
-    table.replace_partitions(latest_rows(candidates, ("bucket", *JOB), JOB_ORDER))
-    return touched
-
-
-def _bucketed_job_rows(
-    mapping: TableMapping, table: StoredTable, as_of: date, columns: Sequence[str], pace: Pace, buckets: int | None
-) -> DataFrame:
-    """The stream of job rows for ``table``, which is created if need be and remembers its date and bucket count.
-
-    Rows dated after ``as_of`` are passed over for good, so the table can't be resumed for another date.
-    """
-    rows = dated_by(stream_table(mapping, "ps_job", pace), as_of).select(*JOB, *JOB_ORDER, *columns)
-    wanted = {_AS_OF: as_of.isoformat(), _BUCKETS: str(buckets or mapping.spark.sparkContext.defaultParallelism)}
-    table.create(rows.withColumn("bucket", F.lit(0)).schema, properties=wanted)
-    stored = table.properties()
-    if stored[_AS_OF] != wanted[_AS_OF]:
-        raise ValueError(f"{table.qualified} is kept as of {stored[_AS_OF]}. Drop it to start over for {as_of}.")
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("emplid"), int(stored[_BUCKETS])).cast("int"))

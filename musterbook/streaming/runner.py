@@ -56,12 +56,10 @@ def stream_table(mapping: TableMapping, name: str, pace: Pace) -> DataFrame:
     return source.adapter.apply(rows, name) if source.adapter else rows
 
 
-def maintain_tables(
-    rows: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace, table: StoredTable, *others: StoredTable
-) -> None:
-    """Hand each batch and its number to ``apply``, which updates the tables and must bear a replay.
+def maintain_table(table: StoredTable, rows: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
+    """Hand each batch of a stream and its number to ``apply``, which updates the table and must bear a replay.
 
-    The checkpoint goes with the catalog entry of ``table``. A table that was dropped and made anew is
+    The checkpoint goes with the table's entry in the catalog. A table that was dropped and made anew is
     therefore filled from the first file again, and not from where its predecessor had got to. Files that
     a batch replaces stay until the next one starts, for the readers that are still at them.
     """
@@ -71,8 +69,7 @@ def maintain_tables(
         table.set_properties({_STREAM_ID: stream_id})
 
     def tidy_and_apply(batch: DataFrame, number: int) -> None:
-        for maintained in (table, *others):
-            maintained.remove_own_superseded_folders()
+        table.remove_own_superseded_folders()
         apply(batch, number)
 
     run_stream(rows.writeStream.foreachBatch(tidy_and_apply), f"{table.folder}/checkpoint-{stream_id}", pace)

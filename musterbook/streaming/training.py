@@ -18,7 +18,7 @@ from musterbook.session import cached
 from musterbook.sources.mapping import StoredSource, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
-from musterbook.streaming.runner import CATCH_UP, Pace, maintain_tables, stream_table
+from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
 from musterbook.training.compliance import metric_view_records
 
 
@@ -57,10 +57,11 @@ def stream_training_compliance(
             published.replace(added_up(batch, number, published.read()))
 
     if not published.exists():
-        learners.replace(roster(tables, as_of, rules).where(PRIMARY_JOB).select("emplid", "service_line", "clinical_flag"))
+        primary_jobs = roster(tables, as_of, rules).where(PRIMARY_JOB)
+        learners.replace(primary_jobs.select("emplid", "service_line", "clinical_flag"))
         published.create(added_up(tables["ps_training"], 0).schema)
-    records = stream_table(tables, "ps_training", pace).select("emplid", "course_start_dt", "attendance", "training_reason")
-    maintain_tables(records, apply, pace, published)
+    needed = ("emplid", "course_start_dt", "attendance", "training_reason")
+    maintain_table(published, stream_table(tables, "ps_training", pace).select(*needed), apply, pace)
     return published.read().drop("last_batch")
 
 
@@ -77,13 +78,9 @@ def stream_onboarding_training(
     matches = StoredTable(target, "onboarding_completions", "Completed required courses of new hires", "hire_year")
     hires = stream_table(tables, "ps_job", pace).where(PRIMARY_JOB).where("action = 'HIR'")
     completions = stream_table(tables, "ps_training", pace).where(REQUIRED).where(ATTENDED)
-    both = union_all(
-        [
-            hires.select("emplid", F.col("effdt").alias("day"), F.lit(True).alias("is_hire")),
-            completions.select("emplid", F.col("course_start_dt").alias("day"), F.lit(False).alias("is_hire"), "course"),
-        ]
-    )
-    arrivals = both.dropna(subset=["day"]).withColumn("year", F.year("day"))
+    hires = hires.selectExpr("emplid", "effdt AS day", "true AS is_hire")
+    completions = completions.selectExpr("emplid", "course_start_dt AS day", "false AS is_hire", "course")
+    arrivals = union_all([hires, completions]).dropna(subset=["day"]).withColumn("year", F.year("day"))
     years_apart = within_days // 365 + 1
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -99,7 +96,7 @@ def stream_onboarding_training(
     matches.create(_matched(events.read(), events.read(), within_days).schema)
     events.recover()
     matches.recover()
-    maintain_tables(arrivals, apply, pace, matches, events)
+    maintain_table(matches, arrivals, apply, pace)
     return (
         matches.read()
         .groupBy("emplid", "hire_dt")

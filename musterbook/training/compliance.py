@@ -95,9 +95,8 @@ def training_by_department_at_the_time(spark: SparkSession, source: Source) -> D
     starts = required_per_person(tables["ps_training"], "course_start_dt")
     return (
         as_of_join(starts, departments, ["emplid"], "course_start_dt")
-        .groupBy(
-            F.year("course_start_dt").alias("start_year"), F.col("in_force").isNotNull().alias("matched"), "in_force.deptid"
-        )
+        .withColumns({"start_year": F.year("course_start_dt"), "matched": F.col("in_force").isNotNull()})
+        .groupBy("start_year", "matched", "in_force.deptid")
         .agg(
             F.sum("assigned").alias("total_assigned"),
             F.sum("completed").alias("completed"),

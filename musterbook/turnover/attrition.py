@@ -48,9 +48,8 @@ class RiskModel:
     def risk(self) -> Column:
         """The probability of leaving for a row's ``traits``. A trait that was never seen counts for nothing."""
         weight_of = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        log_odds = F.aggregate(
-            "traits", F.lit(self.intercept), lambda total, trait: total + F.zeroifnull(F.try_element_at(weight_of, trait))
-        )
+        weights = F.transform("traits", lambda trait: F.zeroifnull(F.try_element_at(weight_of, trait)))
+        log_odds = F.aggregate(weights, F.lit(self.intercept), lambda total, weight: total + weight)
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -115,7 +114,7 @@ def risk_quality(scored: DataFrame) -> DataFrame:
     The area is taken over risks cut to four places, so its window covers 10,001 rows at most.
     """
     left, leavers, stayers = F.col("left_next_year"), F.col("leavers"), F.col("stayers")
-    people = F.sum(leavers + stayers)
+    people, pairs = F.sum(leavers + stayers), F.sum(leavers).cast("double") * F.sum(stayers)
     return (
         scored.groupBy(F.floor(F.col("risk") * 10_000).alias("step"))
         .agg(F.count_if(left).alias("leavers"), F.count_if(~left).alias("stayers"), F.sum("risk").alias("risk"))
@@ -124,7 +123,7 @@ def risk_quality(scored: DataFrame) -> DataFrame:
             people.alias("people"),
             quotient(F.sum("risk"), people).alias("mean_risk"),
             quotient(F.sum(leavers), people).alias("share_left"),
-            quotient(quotient(F.sum(leavers * F.col("stayers_below")), F.sum(leavers)), F.sum(stayers)).alias("roc_area"),
+            quotient(F.sum(leavers * F.col("stayers_below")), pairs).alias("roc_area"),
         )
     )
 

@@ -28,8 +28,11 @@ def reporting_chains(spark: SparkSession, source: Source, as_of: date = REPORT_D
     loop_reports = managers.where("in_loop").select(
         F.col("supervisor_id").alias("emplid"), F.col("emplid").alias("report_in_loop")
     )
-    bosses = managers.join(loop_reports, "emplid", "left").select(
-        F.col("emplid").alias("supervisor_id"), F.col("emplid").alias("boss_id"), "endless", "top", "depth", "report_in_loop"
+    bosses = (
+        managers.select("emplid", "endless", "top", "depth")
+        .join(loop_reports, "emplid", "left")
+        .withColumnRenamed("emplid", "boss_id")
+        .withColumn("supervisor_id", F.col("boss_id"))
     )
     ends = ~holds("endless")
     status = F.when(ends, "ok").when(F.col("emplid") == F.col("report_in_loop"), "in_loop").otherwise("under_loop")
