@@ -81,6 +81,8 @@ class _Summary:
     """Computes ``figures`` per ``key``. The ``totals`` are values of its first column that always get a row."""
 
     def __init__(self, figures: Figures, key: Sequence[str], totals: Sequence[str] = ()):
+        if not figures:
+            raise ValueError("Ask for at least one figure.")
         self.figures, self.key, self.totals = figures, key, totals
         aggregates = dict.fromkeys(part for formula in figures.values() for part in formula.aggregates)
         self.columns = {part: f"_aggregate{number}" for number, part in enumerate(aggregates)}
@@ -109,7 +111,7 @@ class _Summary:
             subtotals = (subtotal(column).alias(column) for column, (subtotal, _) in steps.items())
             pieces.append(inputs.groupBy(*self.key, "_counted").agg(*subtotals))
             results |= {column: combine(column) for column, (_, combine) in steps.items()}
-        elif self.others:
+        else:
             pieces.append(inputs.select(*self.key, *self.others))
             results |= {column: F.expr(part.call(column)) for column, part in self.others.items()}
         if self.totals:

@@ -17,6 +17,7 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 _PROBED_SHARE = 0.002
+_SALTS = 1_024
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -73,15 +74,20 @@ def skew_join(
 def skew_join_sql(many: str, other: str, key: Sequence[str], hot: Sequence[object], one_per_key: bool) -> str:
     """The inner :func:`skew_join` for a catalog view, given the ``hot`` values of the first key column.
 
-    If ``other`` may have several rows per key, nothing bounds the hot keys' partners. Spark then measures
-    them as the query runs, and broadcasts them if they are few.
+    If ``other`` may have several rows per key, nothing bounds the hot keys' partners. They are then not
+    broadcast but copied for each salt, and the hot rows are salted by their values and by the task that reads
+    them. ``many`` must be a plain scan, so that a retried task gives its rows the same salts.
     """
-    using = f"USING ({', '.join(key)})"
+    on, is_hot = ", ".join(key), one_of(key[0], hot)
+    plain = f"SELECT * FROM {many} JOIN {other} USING ({on})"
     if not hot:
-        return f"SELECT * FROM {many} JOIN {other} {using}"
-    is_hot = one_of(key[0], hot)
-    return f"""
-        SELECT * FROM {many} JOIN {other} {using} WHERE NOT {is_hot}
-        UNION ALL
-        SELECT {"/*+ BROADCAST(partners) */" if one_per_key else ""} *
-        FROM {many} JOIN (SELECT * FROM {other} WHERE {is_hot}) AS partners {using}"""
+        return plain
+    partners = f"(SELECT * FROM {other} WHERE {is_hot}) AS partners"
+    if one_per_key:
+        apart = f"SELECT /*+ BROADCAST(partners) */ * FROM {many} JOIN {partners} USING ({on})"
+    else:
+        apart = f"""
+            SELECT * EXCEPT (salt)
+            FROM (SELECT *, pmod(hash(spark_partition_id(), *), {_SALTS}) AS salt FROM {many} WHERE {is_hot})
+            JOIN (SELECT *, explode(sequence(0, {_SALTS - 1})) AS salt FROM {partners}) USING ({on}, salt)"""
+    return f"{plain} WHERE NOT {is_hot}\nUNION ALL\n{apart}"

@@ -71,7 +71,7 @@ def middle_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
 def midpoint(value: str) -> Column:
     """The aggregate that turns a group's middle values into its median."""
-    return (F.min(value) + F.max(value)).cast("double") / 2
+    return F.avg(value).cast("double")
 
 
 def numbered(rows: DataFrame, *order: Column) -> DataFrame:

@@ -11,6 +11,10 @@ from importlib.resources import files
 
 def plain_sql(package: str, name: str) -> str:
     """The statement in ``name``.sql of a package, over tables with the standard names."""
+    return with_shared_terms(files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_terms(statement: str) -> str:
+    """A statement together with the terms that it may use, such as ``roster`` and ``termination``."""
     terms = files("musterbook.plans").joinpath("shared_terms.sql").read_text(encoding="utf-8")
-    statement = files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return f"WITH\n{terms}SELECT * FROM (\n{statement})"

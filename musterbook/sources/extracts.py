@@ -27,7 +27,12 @@ class Loaded:
 
 
 def load_extracts(
-    spark: SparkSession, landing: str, table: str, target: TargetLike = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    target: TargetLike = None,
+    files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> Loaded:
     """Load the files under ``landing`` that no earlier run has loaded, as the standard table ``table``.
 
@@ -35,10 +40,12 @@ def load_extracts(
     with its raw text and the reason. Good and bad rows are written in one commit of a file stream, to two
     partitions, so a stop can't load a file twice or by half. The views ``<table>`` and
     ``<table>_quarantine`` show them, so the target can serve as a source for the setup.
+
+    The files must have the table's columns in order. ``options`` are for Spark's CSV reader.
     """
     target, columns, pace = open_target(spark, target), LAYOUTS[table].columns, Pace(files_per_batch=files_per_batch)
     as_text = ", ".join(f"{column} STRING" for column in (*columns, _UNSPLIT))
-    options = {**READ_OPTIONS["csv"], "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
+    options = {**READ_OPTIONS["csv"], **(options or {}), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
     checked = _checked(stream_files(spark, landing, "csv", as_text, options, pace), columns)
 
     folder = f"{target.folder}/{table}_deliveries"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
+_CSV = {"header": "true", "escape": '"'}
 
 # CSV as in RFC 4180. A bare empty field is null and "" is empty text. Spark would read both as null
 # if its null marker were left empty, so the marker is set to control characters that no extract holds.
@@ -21,7 +21,7 @@ READ_OPTIONS = {
         "mode": "FAILFAST",
     },
 }
-CSV_WRITE_OPTIONS = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {**_CSV, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _FORMAT_OF_EXTENSION = {**{name: name for name in READ_OPTIONS}, "jsonl": "json"}
 

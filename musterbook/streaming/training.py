@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ATTENDED, PRIMARY_JOB, REQUIRED
 from musterbook.functions.figures import percent
-from musterbook.metrics.definitions import REQUIRED_TRAINING
-from musterbook.operators.aggregation import summarize
 from musterbook.operators.joins import union_all
 from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
@@ -19,7 +17,7 @@ from musterbook.sources.mapping import StoredSource, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
-from musterbook.training.compliance import metric_view_records
+from musterbook.training.compliance import measures_per_person
 
 
 def stream_training_compliance(
@@ -39,13 +37,12 @@ def stream_training_compliance(
     tables, target = discover(spark, source), open_target(spark, target)
     learners = StoredTable(target, "training_compliance_learners", "Where each learner's primary job is")
     published = StoredTable(target, "training_compliance_monthly", "Live compliance with required training")
-    counts = REQUIRED_TRAINING.figures(["total_assigned", "completed", "not_completed"])
+    counts = ("total_assigned", "completed", "not_completed")
 
     def added_up(batch: DataFrame, number: int, *so_far: DataFrame) -> DataFrame:
-        by = {"emplid": "emplid", "month": "trunc(course_start_dt, 'month')"}
-        arrived = learners.read().join(summarize(metric_view_records(batch), by, counts), "emplid")
+        arrived = measures_per_person(batch, counts, month="trunc(course_start_dt, 'month')")
         return (
-            union_all([arrived, *so_far])
+            union_all([learners.read().join(arrived, "emplid"), *so_far])
             .groupBy("month", "service_line", "clinical_flag")
             .agg(*(F.sum(name).alias(name) for name in counts))
             .withColumn("compliance_rate", percent("completed", "total_assigned"))

@@ -6,6 +6,7 @@ training view, which joins such accounts apart, or count per person before they
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,11 @@ def required_per_person(training: DataFrame, *by: str) -> DataFrame:
     return training.where(REQUIRED).groupBy("emplid", *by).agg(*counts)
 
 
-def metric_view_records(training: DataFrame) -> DataFrame:
-    """The training rows that the training metric view counts, labelled but not yet joined to the roster."""
+def measures_per_person(training: DataFrame, measures: Iterable[str], **by: str) -> DataFrame:
+    """Measures of the training metric view per person, and any further expressions ``by``, without the roster."""
     labels = {"completion_status": F.expr(label("attendance")), "requirement_type": F.expr(label("training_reason"))}
-    return training.withColumns(labels).where(REQUIRED_TRAINING.filter)
+    records = training.withColumns(labels).where(REQUIRED_TRAINING.filter)
+    return summarize(records, {"emplid": "emplid", **by}, REQUIRED_TRAINING.figures(measures))
 
 
 def required_training_status(
@@ -72,8 +74,7 @@ def clinical_overdue_training(
     Enrollments have no due date, so any with a known status other than completed is overdue.
     """
     tables = open_tables(spark, source)
-    records = metric_view_records(tables["ps_training"])
-    overdue = summarize(records, ["emplid"], REQUIRED_TRAINING.figures(["not_completed"]))
+    overdue = measures_per_person(tables["ps_training"], ["not_completed"])
     staff = active_staff(tables, as_of, rules).where(CLINICAL).join(overdue, "emplid", "left")
     behind = row_count("not_completed > 0")
     figures = {

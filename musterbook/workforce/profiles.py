@@ -21,7 +21,7 @@ from musterbook.operators.formulas import amount, people, ratio, tally
 from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
-from musterbook.training.compliance import required_per_person
+from musterbook.training.compliance import measures_per_person, required_per_person
 
 
 def department_scorecard(
@@ -35,15 +35,15 @@ def department_scorecard(
     jobs = (
         roster(tables, as_of, rules)
         .join(cost_per_person(tables["ps_health_benefit"].where(ENROLLED), rules), "emplid", "left")
-        .join(required_per_person(tables["ps_training"]), "emplid", "left")
+        .join(measures_per_person(tables["ps_training"], ["total_assigned", "completed"]), "emplid", "left")
     )
     figures = {
         **WORKFORCE.figures(["headcount", "terminated_count"]),
         "total_salary_cost": amount("annual_rt", ACTIVE),
         "enrolled_count": people(f"{PRIMARY_JOB} AND elections > 0"),
         "total_annual_ee_cost": amount("annual_ee_cost", PRIMARY_JOB),
-        "total_assigned": tally("assigned", PRIMARY_JOB),
-        "compliance_rate": ratio(tally("completed", PRIMARY_JOB), tally("assigned", PRIMARY_JOB), 100),
+        "total_assigned": tally("total_assigned", PRIMARY_JOB),
+        "compliance_rate": ratio(tally("completed", PRIMARY_JOB), tally("total_assigned", PRIMARY_JOB), 100),
     }
     return summarize(jobs, WORKFORCE.groups(["department"]), figures)
 

@@ -1,4 +1,4 @@
-"""Holding a DataFrame to the rows that DuckDB computes from the same files."""
+"""Holding a DataFrame to expected rows, or to those that DuckDB computes from the same files."""
 
 from __future__ import annotations
 
@@ -9,9 +9,30 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from musterbook.plain_sql import plain_sql
+from musterbook.registry import JOBS
+
+# The statements that are named for what they compute, where the job is named for what it does.
+STATEMENTS = {
+    "build_views": "view_sizes",
+    "setup_end_to_end": "company_measures",
+    "extend_metric_view": "staffing_by_business_unit",
+    "custom_org_rules": "reclassified_jobs",
+    "stream_job_extracts": "job_entry_timeliness",
+    "stream_current_jobs": "current_jobs",
+    "stream_department_headcount": "department_headcount",
+    "stream_training_compliance": "monthly_training_compliance",
+    "stream_onboarding_training": "onboarding_training",
+}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
+def statement_of(name: str) -> str:
+    """The plain SQL that lies beside a job."""
+    return plain_sql(JOBS[name].__module__.rpartition(".")[0], STATEMENTS.get(name, name))
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement over a folder's tables."""
     with duckdb.connect() as database:
@@ -29,6 +50,20 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as plain tuples, sorted with nulls first."""
+    rows = map(tuple, result.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_key(result: DataFrame, key: str, *columns: str) -> dict:
+    """The value of one column, or the tuple of several, for each value of a unique ``key``."""
+    rows = result.select(key, *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal in any order. Doubles may differ by the order in which they were summed, and nothing else may."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
