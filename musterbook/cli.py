@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 import tomllib
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,85 +21,112 @@ from musterbook.audits.readiness import source_readiness
 from musterbook.metrics.model import Metrics
 from musterbook.metrics.questions import tag_questions, vocabulary_of
 from musterbook.metrics.store import open_metrics
+from musterbook.plans.roster import roster
 from musterbook.registry import JOBS, JOBS_BY_TOPIC
 from musterbook.rules import REPORT_DATE
-from musterbook.session import build_session
+from musterbook.session import build_session, cached, remove_scratch
 from musterbook.settings import TODAY, Settings, load_settings
 from musterbook.sources.change_feed import merge_feed
 from musterbook.sources.extracts import load_extracts
 from musterbook.sources.files import CSV_WRITE_OPTIONS, READ_OPTIONS, file_format, is_path
 from musterbook.sources.inspection import checked_mapping
 from musterbook.sources.mapping import SourceTable, TableMapping, discover
-from musterbook.sources.standard import LAYOUTS
-from musterbook.sources.target import open_target
+from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES
+from musterbook.sources.target import open_target, trial_target
 from musterbook.streaming.runner import Pace
 
-log = logging.getLogger(__name__)
-
 _SHOWN_ROWS = 50
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main() -> None:
+    """Run the command that the process was started with, and then remove the process's intermediate results."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("musterbook").setLevel(logging.INFO)
+    try:
+        execute(sys.argv[1:])
+    finally:
+        if spark := SparkSession.getActiveSession():
+            remove_scratch(spark)
+
+
+def execute(arguments: Sequence[str]) -> None:
     """Run one command. A mistake in the arguments, the settings or the mapping ends it with a short message."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         print(_job_list(options.job))
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("musterbook").setLevel(logging.INFO)
     try:
         settings = _settings(options)
-        result = options.action(build_session(settings=settings.spark), settings, options)
+        options.action(build_session(settings=settings.spark), settings, options)
+    except AnalysisException as error:
+        raise SystemExit(f"musterbook: {str(error).splitlines()[0]}") from error
     except (ValueError, LookupError, FileNotFoundError) as error:
         raise SystemExit(f"musterbook: {error}") from error
-    if result is not None:
-        _deliver(result, options.output, options.format)
 
 
-def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame | None:
-    job = JOBS[options.job]
-    _, _, *parameters = inspect.signature(job).parameters
+def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Several jobs share one computation of the roster, and each writes under its own name within the output."""
     given = dict(options.set)
-    if unknown := sorted(set(given) - set(parameters)):
-        raise ValueError(f"{options.job} has no parameter {', '.join(unknown)}. It has {', '.join(parameters)}.")
-    offered = {
-        "rules": settings.rules,
-        "target": settings.target,
-        "metric_views": settings.metric_views,
-        "pace": Pace(options.every, options.files_per_batch),
-    }
-    if settings.as_of == TODAY:
-        follows_calendar = get_type_hints(job).get("as_of") == date | None
-        offered["as_of"] = None if follows_calendar else date.today()
-    elif settings.as_of:
-        offered["as_of"] = settings.as_of
-    taken = {name: value for name, value in offered.items() if name in parameters}
-    tables = _tables(spark, settings)
-    return job(spark, tables if job is source_readiness else checked_mapping(tables), **(taken | given))
-
-
-def _ask(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+    known = sorted({parameter for name in options.jobs for parameter in _parameters(name)})
+    if unknown := sorted(given.keys() - known):
+        raise ValueError(f"There is no parameter {', '.join(unknown)}, only {', '.join(known)}.")
+    found = _tables(spark, settings)
+    # The readiness check reports what is wrong with the tables, and so takes them as they were found.
+    tables = found if options.jobs == [source_readiness.__name__] else checked_mapping(found)
+    several = len(options.jobs) > 1
+    with ExitStack() as scope:
+        offered = {
+            "rules": settings.rules,
+            "target": settings.target,
+            "metric_views": settings.metric_views,
+            "pace": Pace(options.every, options.files_per_batch),
+        }
+        if "target" in known and not settings.target:
+            offered["target"] = scope.enter_context(trial_target(spark))
+        if several and set(REQUIRED_TABLES) <= set(tables):
+            scope.enter_context(cached(roster(tables, settings.day or REPORT_DATE, settings.rules)))
+        for name in options.jobs:
+            dated = _date_for(name, settings)
+            taken = {key: value for key, value in (offered | dated | given).items() if key in _parameters(name)}
+            result = JOBS[name](spark, tables, **taken)
+            if result is not None:
+                _deliver(result, options, name if several else None)
+
+
+def _parameters(job: str) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the source."""
+    return dict(list(inspect.signature(JOBS[job]).parameters.items())[2:])
+
+
+def _date_for(job: str, settings: Settings) -> dict[str, date | None]:
+    """Without a date a job keeps its own. For today, one that publishes views has them follow the calendar."""
+    if settings.as_of == TODAY and get_type_hints(JOBS[job]).get("as_of") == date | None:
+        return {"as_of": None}
+    return {"as_of": settings.day} if settings.day else {}
+
+
+def _ask(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     metrics = _metrics(spark, settings, options.view)
     answer = (metrics.where(options.where) if options.where else metrics).query(options.measures, options.by)
     if options.having:
         answer = answer.where(options.having)
     order = [*map(F.desc_nulls_last, options.highest), *map(F.asc_nulls_last, [*options.lowest, *options.by])]
     answer = answer.orderBy(*order) if order else answer
-    return answer.limit(options.top) if options.top else answer
+    _deliver(answer.limit(options.top) if options.top else answer, options)
 
 
-def _load(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _load(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     loaded = load_extracts(spark, options.landing, options.table, _target(settings), options.files_per_batch)
-    return loaded.quarantined
+    _deliver(loaded.quarantined, options)
 
 
 def _merge(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     merge_feed(_read(spark, options.feed), options.table, open_target(spark, _target(settings)))
 
 
-def _tag(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+def _tag(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     vocabulary = vocabulary_of(settings.metric_views)
-    return tag_questions(_read(spark, options.questions), vocabulary, options.by, options.text)
+    _deliver(tag_questions(_read(spark, options.questions), vocabulary, options.by, options.text), options)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -131,29 +161,31 @@ def _metrics(spark: SparkSession, settings: Settings, name: str) -> Metrics:
     views = {view.name: view for view in settings.metric_views}
     if name not in views:
         raise ValueError(f"The metric views are {', '.join(views)}, not {name}.")
-    as_of = None if settings.as_of == TODAY else settings.as_of or REPORT_DATE
-    return views[name].on(checked_mapping(_tables(spark, settings)), as_of, settings.rules)
+    return views[name].on(checked_mapping(_tables(spark, settings)), settings.day or REPORT_DATE, settings.rules)
 
 
 def _read(spark: SparkSession, location: str) -> DataFrame:
     return SourceTable(location, file_format(spark, location) if is_path(location) else None).read(spark)
 
 
-def _deliver(result: DataFrame, output: str | None, output_format: str) -> None:
-    """Show the first rows, or write all to a path or table that doesn't exist yet."""
-    writer = result.write.format(output_format).options(**(CSV_WRITE_OPTIONS if output_format == "csv" else {}))
+def _deliver(result: DataFrame, options: argparse.Namespace, name: str | None = None) -> None:
+    """Show the first rows, or write all to a path or table that doesn't exist yet, or to ``name`` within it."""
+    output, writer = options.output, result.write.format(options.format)
+    if options.format == "csv":
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     if output is None:
+        if name:
+            print(name)
         result.show(_SHOWN_ROWS, truncate=40)
     elif is_path(output):
-        writer.save(output)
+        writer.save(f"{output.rstrip('/')}/{name}" if name else output)
     else:
-        writer.saveAsTable(output)
+        writer.saveAsTable(f"{output}.{name}" if name else output)
 
 
 def _job_list(name: str | None) -> str:
     if name:
-        _, _, *parameters = inspect.signature(JOBS[name]).parameters.values()
-        described = (f"  {parameter.name}: {parameter.annotation}" for parameter in parameters)
+        described = (f"  {parameter.name}: {parameter.annotation}" for parameter in _parameters(name).values())
         return "\n".join([inspect.getdoc(JOBS[name]), "", "Parameters:", *described])
     lines = []
     for topic, jobs in JOBS_BY_TOPIC.items():
@@ -185,8 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     listing = commands.add_parser("list", help="list the jobs, or describe one")
     listing.add_argument("job", nargs="?", choices=JOBS, metavar="job")
 
-    run = commands.add_parser("run", parents=[common], help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run = commands.add_parser("run", parents=[common], help="run one or more jobs")
+    run.add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
     run.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--every", help="keep a stream running, with this time between batches, such as '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="the most files that one batch of a stream takes")

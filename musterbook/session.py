@@ -12,6 +12,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.sources.files import remove_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,6 +27,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each shared folder, the one that this process has made inside it.
+_own_folders: dict[str, str] = {}
+
 
 def build_session(app_name: str = "musterbook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for. Master, memory and catalog are the cluster's."""
@@ -44,8 +49,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/musterbook/{purpose}-{uuid4().hex}"
+    """An unused path in the folder that this process makes for itself within the shared one."""
+    shared = shared_folder(spark)
+    own = _own_folders.setdefault(shared, f"{shared}/musterbook-{uuid4().hex}")
+    return f"{own}/{purpose}-{uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete what this process has put at its scratch paths. Results that rest on it can't be read afterwards."""
+    while _own_folders:
+        remove_folder(spark, _own_folders.popitem()[1])
 
 
 def materialize(rows: DataFrame) -> DataFrame:

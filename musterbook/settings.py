@@ -43,6 +43,11 @@ class Settings:
         if isinstance(self.as_of, str) and self.as_of != TODAY:
             object.__setattr__(self, "as_of", date.fromisoformat(self.as_of))
 
+    @property
+    def day(self) -> date | None:
+        """The reporting date, if one is set."""
+        return date.today() if self.as_of == TODAY else self.as_of
+
 
 def load_settings(path: str) -> Settings:
     """The settings in a file. A key that means nothing here is an error, as it is probably misspelled."""

@@ -38,6 +38,8 @@ def base_name(path: str) -> str:
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder, without hidden ones and Spark's bookkeeping files."""
     file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        raise FileNotFoundError(f"There is nothing at {folder}.")
     paths = (entry.getPath().toString() for entry in file_system.listStatus(path))
     return sorted(path for path in paths if not base_name(path).startswith((".", "_")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -54,3 +56,13 @@ def open_target(spark: SparkSession, target: TargetLike = None, folder: str | No
     location = f"LOCATION {literal(folder)}" if folder else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {target} COMMENT {literal(_COMMENT)} {location}")
     return Target(spark, target, spark.catalog.getDatabase(target).locationUri)
+
+
+@contextmanager
+def trial_target(spark: SparkSession) -> Iterator[Target]:
+    """A new schema in the shared folder that is dropped again afterwards. Source files are only referred to."""
+    target = open_target(spark)
+    try:
+        yield target
+    finally:
+        spark.sql(f"DROP SCHEMA {target.schema} CASCADE")

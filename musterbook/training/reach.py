@@ -20,11 +20,13 @@ _SKETCH_BITS = 14
 
 def approx_people_trained(spark: SparkSession, source: Source, target: TargetLike = None) -> DataFrame:
     """Store a HyperLogLog sketch of the people who completed each course in each year, and report from them."""
+    # A sketch passes over empty text, so it is given a hash of the id.
+    learners = F.hll_sketch_agg(F.xxhash64("emplid"), _SKETCH_BITS)
     sketches = (
         open_tables(spark, source)["ps_training"]
         .where(ATTENDED)
         .groupBy("course", F.year("course_start_dt").alias("start_year"))
-        .agg(F.count("*").alias("completions"), F.hll_sketch_agg("emplid", _SKETCH_BITS).alias("learners"))
+        .agg(F.count("*").alias("completions"), learners.alias("learners"))
     )
     comment = "Completions and a sketch of the people behind them, per course and year"
     return people_trained(StoredTable(open_target(spark, target), SKETCH_TABLE, comment).replace(sketches))

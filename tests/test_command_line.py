@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from musterbook.cli import main
+from musterbook.cli import execute
 from musterbook.registry import JOBS
 from musterbook.rules import ServiceLine
 from musterbook.settings import TODAY, load_settings
@@ -39,21 +42,21 @@ def source(spark, hr, tmp_path):
 def result_of(spark, tmp_path_factory):
     def run(*arguments):
         output = f"{tmp_path_factory.mktemp('output')}/rows"
-        main([*map(str, arguments), "--output", output])
+        execute([*map(str, arguments), "--output", output])
         return spark.read.parquet(output)
 
     return run
 
 
 def test_every_job_is_listed_and_documented(capsys):
-    main(["list"])
+    execute(["list"])
     listing, readme = capsys.readouterr().out, (REPOSITORY / "README.md").read_text(encoding="utf-8")
 
     assert [name for name in JOBS if f" {name} " not in listing or f"`{name}`" not in readme] == []
 
 
 def test_a_job_is_described_with_its_parameters(capsys):
-    main(["list", "top_turnover_departments"])
+    execute(["list", "top_turnover_departments"])
 
     assert "min_headcount: int" in capsys.readouterr().out
 
@@ -70,10 +73,10 @@ def test_settings_shape_the_setup_and_later_commands_need_only_the_target(source
 
 def test_a_question_can_filter_before_and_after_and_take_the_top(source, result_of):
     question = ["ask", "mv_compensation", "--source", source, "--measures", "max_salary", "--by", "pay_grade"]
+    filters = ["--where", "pay_grade <> 'G3'", "--having", "max_salary > 100"]
 
-    answer = result_of(*question, "--where", "pay_grade > 'G1'", "--having", "max_salary > 0", "--lowest", "max_salary", "--top", 1)
-
-    assert rows_of(answer) == [("G3", 200)]
+    assert rows_of(result_of(*question, *filters)) == [("G2", 300)]
+    assert rows_of(result_of(*question, "--lowest", "max_salary", "--top", 2)) == [("G1", 100), ("G3", 200)]
 
 
 @pytest.mark.parametrize("job", ["employee_roster", "records_as_of"])
@@ -85,18 +88,50 @@ def test_today_is_a_date_for_views_and_reports_alike(spark, hr, tmp_path, result
 
 
 def test_without_an_output_the_first_rows_are_shown(source, capsys):
-    main(["run", "roster_spot_check", "--source", source])
+    execute(["run", "roster_spot_check", "--source", source])
 
     assert "unique_employees" in capsys.readouterr().out
 
 
+def test_several_jobs_write_side_by_side_and_a_trial_leaves_no_schema(spark, source, tmp_path):
+    schemas = spark.catalog.listDatabases()
+
+    execute(["run", "employee_roster", "roster_spot_check", "--source", source, "--output", f"{tmp_path}/reports"])
+
+    assert spark.read.parquet(f"{tmp_path}/reports/employee_roster").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/reports/roster_spot_check").first().total_rows == 3
+    assert spark.catalog.listDatabases() == schemas
+    assert spark.read.parquet(f"{source}/ps_job.parquet").count() == 3
+
+
+def test_a_process_removes_its_own_intermediate_results_and_nothing_else(source, tmp_path):
+    shared = tmp_path / "shared"
+    shared.mkdir()
+    (shared / "of-another-job").touch()
+    (tmp_path / "settings.toml").write_text(f'[spark]\n"spark.checkpoint.dir" = "{shared}"')
+    command = [sys.executable, "-m", "musterbook", "run", "turnover_monthly", "--source", source]
+
+    finished = subprocess.run(
+        [*command, "--settings", "settings.toml"],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": str(REPOSITORY)},
+        capture_output=True,
+        text=True,
+        timeout=300,
+        check=True,
+    )
+
+    assert "closing_headcount" in finished.stdout
+    assert [path.name for path in shared.rglob("*") if path.is_file()] == ["of-another-job"]
+
+
 def test_data_comes_in_by_extract_and_by_feed(source, target, tmp_path, result_of):
     (tmp_path / "landing").mkdir()
     # The second birthdate is corrupted on purpose.
     (tmp_path / "landing" / "people.csv").write_text("emplid,birthdate\n1,1990-01-01\n2,never\n")
 
     quarantine = result_of("load", "ps_person", tmp_path / "landing", "--target", target.schema)
-    main(["merge", "ps_job", f"{source}/ps_job.parquet", "--target", target.schema])
+    execute(["merge", "ps_job", f"{source}/ps_job.parquet", "--target", target.schema])
 
     assert rows_of(quarantine, "emplid") == [("2",)]
     assert (target.read("ps_person").count(), target.read("ps_job").count()) == (1, 3)
@@ -115,15 +150,17 @@ def test_questions_are_tagged_with_the_vocabulary_of_the_metric_views(spark, tmp
     ("arguments", "message"),
     [
         (["run", "job_intervals"], "Name a --source"),
-        (["run", "job_intervals", "--set", "colour=red"], "no parameter colour. It has as_of"),
+        (["run", "job_intervals", "--set", "colour=red"], "no parameter colour, only as_of"),
         (["run", "job_intervals", "--as-of", "yesterday"], "yesterday"),
+        (["run", "job_intervals", "--source", "/no/such/folder"], "nothing at /no/such/folder"),
+        (["run", "job_intervals", "--source", "no_such_schema"], "SCHEMA_NOT_FOUND"),
         (["ask", "mv_nothing"], "The metric views are mv_headcount_workforce"),
         (["load", "ps_job", "/nowhere"], "Name a --target"),
     ],
 )
 def test_a_mistake_ends_with_a_short_message(spark, arguments, message):
     with pytest.raises(SystemExit, match=message):
-        main(arguments)
+        execute(arguments)
 
 
 def test_the_example_settings_load():

@@ -31,7 +31,8 @@ def with_other_future(spark, folder):
     job, later = tables["ps_job"], F.col("effdt") > CUT_OFF
     changed = job.where(later).withColumns({"empl_status": F.lit("T"), "jobcode": F.lit("J1")})
     other = job.where(~later).unionByName(changed)
-    return {**tables, "ps_job": other.union(other).repartition(5), "ps_jobcode_tbl": tables["ps_jobcode_tbl"].where(~later)}
+    job_codes = tables["ps_jobcode_tbl"].where(~later)
+    return {**tables, "ps_job": other.union(other).repartition(5), "ps_jobcode_tbl": job_codes}
 
 
 @pytest.mark.parametrize("tables", ["sf0.1", "awkward", "empty"])
@@ -41,7 +42,7 @@ def test_percentiles_are_within_a_hundredth_of_their_rank(spark, folders, tables
         salaries["job_family", family].append(pay)
         salaries["total", None].append(pay)
 
-    found = {(level, family): rest for level, family, *rest in approx_salary_percentiles(spark, folders[tables]).collect()}
+    found = {row[:2]: row[2:] for row in approx_salary_percentiles(spark, folders[tables]).collect()}
 
     assert found.keys() == salaries.keys()
     for group, (jobs, *estimates) in found.items():
@@ -80,7 +81,7 @@ def test_stored_sketches_combine_without_the_records(spark, hr, target):
 def least_squares_gap(jobs, min_jobs):
     """The job's columns for one family, from its rows of (grade, female, tenure, log pay)."""
     grades = list({grade for grade, *_ in jobs})
-    design = np.array([[female, tenure / 1000, *(grade == other for other in grades)] for grade, female, tenure, _ in jobs])
+    design = np.array([[female, days / 1000, *(own == grade for grade in grades)] for own, female, days, _ in jobs])
     pay = np.array([job[-1] for job in jobs])
     women = design[:, 0] == 1
     raw = exp(pay[women].mean() - pay[~women].mean()) if 0 < women.sum() < len(jobs) else None
@@ -160,7 +161,8 @@ def test_the_forecast_misses_the_held_out_year_by_less_than_a_quarter(spark, fol
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_the_forecast_covers_every_line_and_month_beside_what_happened(spark, folders, tables):
-    statement = "SELECT service_line, month, count(DISTINCT emplid) FROM termination WHERE year(month) = 2025 GROUP BY ALL"
+    statement = """
+        SELECT service_line, month, count(DISTINCT emplid) FROM termination WHERE year(month) = 2025 GROUP BY ALL"""
 
     months = turnover_forecast(spark, folders[tables]).collect()
 

@@ -24,8 +24,8 @@ def many(spark):
 
 @pytest.fixture
 def one(spark):
-    spread = spark.range(900).selectExpr("string(id) AS key")
-    return spread.union(inline_table(spark, [["hot"], ["warm"]], key="STRING")).selectExpr("*", "length(key) AS partner")
+    keys = spark.range(900).selectExpr("string(id) AS key").union(inline_table(spark, [["hot"], ["warm"]], k="STRING"))
+    return keys.selectExpr("*", "length(key) AS partner")
 
 
 def counts(rows):
@@ -80,7 +80,8 @@ def test_as_of_join_takes_the_row_of_the_day_itself_even_if_its_value_is_null(sp
     def day(number):
         return number and date(2025, 1, number)
 
-    history = inline_table(spark, [("a", day(10), "x"), ("a", day(20), None)], key="STRING", effdt="DATE", value="STRING")
+    versions = [("a", day(10), "x"), ("a", day(20), None)]
+    history = inline_table(spark, versions, key="STRING", effdt="DATE", value="STRING")
     dates = [("a", day(number)) for number in (None, 9, 10, 19, 20)] + [("b", day(15))]
 
     joined = as_of_join(inline_table(spark, dates, key="STRING", on="DATE"), history, ["key"], "on")

@@ -26,7 +26,8 @@ def random_lines(seed: int) -> dict[int, int]:
 def shuffled_loop_with_branches() -> dict[int, int]:
     random = Random(0)
     members = random.sample(range(45), 45)
-    return dict(zip(members, members[1:] + members[:1])) | {person: random.randrange(person) for person in range(45, 150)}
+    branches = {person: random.randrange(person) for person in range(45, 150)}
+    return dict(zip(members, members[1:] + members[:1])) | branches
 
 
 SUPERVISORS = {
@@ -79,7 +80,8 @@ def outcomes(request, spark):
             status, pay = "AAT"[person % 3], None if person % 5 == 0 else person
             hr.job(str(person), "2020-01-01", supervisor_id=supervisor, empl_status=status, annual_rt=pay)
         people = {row["emplid"]: row for row in hr.rows["ps_job"]}
-        bosses = {name: row["supervisor_id"] for name, row in people.items() if row["supervisor_id"] in set(people) - {name}}
+        named = {person: row["supervisor_id"] for person, row in people.items()}
+        bosses = {person: boss for person, boss in named.items() if boss in people and boss != person}
         result = job(spark, hr.frames(spark))
         assert by_key(result, *result.columns) == expected(people, bosses)
 
@@ -87,7 +89,9 @@ def outcomes(request, spark):
 
 
 @pytest.mark.parametrize("shape", SUPERVISORS)
-@pytest.mark.parametrize(("job", "expected"), [(reporting_chains, expected_chains), (manager_org_rollup, expected_rollup)])
+@pytest.mark.parametrize(
+    ("job", "expected"), [(reporting_chains, expected_chains), (manager_org_rollup, expected_rollup)]
+)
 def test_against_walking_every_chain(request, outcomes, shape, job, expected):
     outcomes[request.node.name].result()
 

@@ -136,7 +136,8 @@ def test_pay_components_are_those_of_the_job_row_in_force_as_yearly_amounts(spar
     hr.job("1", "2025-01-01", deptid="110", std_hours=20)
     hr.add("ps_compensation", emplid="1", comp_ratecd="BASE", comp_frequency="A", comprate=1)
     for code, frequency, rate in [("BASE", "H", 30), ("TRAVEL", "B", 300), ("TRAVEL", "B", 300), ("BONUS", "?", 5)]:
-        hr.add("ps_compensation", emplid="1", effdt="2025-01-01", comp_ratecd=code, comp_frequency=frequency, comprate=rate)
+        component = {"comp_ratecd": code, "comp_frequency": frequency, "comprate": rate}
+        hr.add("ps_compensation", emplid="1", effdt="2025-01-01", **component)
 
     assert rows_of(pay_components(spark, hr.frames(spark))) == [
         ("department", "110", None, None, 3, 1, 31_200, 7_800, 39_000, 20),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -120,7 +121,8 @@ def test_tenure_bands_go_by_days(spark, hr):
 
 
 def test_age_counts_years_of_365_and_a_quarter_days(spark, hr):
-    expected = {-1: (-1, "Under 25"), 9131: (24, "Under 25"), 9132: (25, "25-34"), 20088: (54, "45-54"), 20089: (55, "55+")}
+    expected = {-1: (-1, "Under 25"), 9131: (24, "Under 25"), 9132: (25, "25-34")}
+    expected |= {20088: (54, "45-54"), 20089: (55, "55+")}
     for days in expected:
         hr.hire(str(days), birthdate=days_ago(days))
 
@@ -173,7 +175,7 @@ def test_without_effective_dating_every_version_meets_every_other(spark, hr):
 
     jobs = roster(hr.frames(spark), REPORT_DATE, LITERAL_RULES)
 
-    assert rows_of(jobs, "grade", "last_name") == [("ahead", "New"), ("ahead", "Old"), ("first", "New"), ("first", "Old")]
+    assert rows_of(jobs, "grade", "last_name") == list(product(["ahead", "first"], ["New", "Old"]))
 
 
 def test_all_missing_tables_are_named_at_once(spark, hr):

@@ -34,7 +34,7 @@ def skewed(tmp_path_factory):
     folder, hot = tmp_path_factory.mktemp("skewed"), HrTables()
     awkward_tables(seed=3).write(folder)
     hot.hire("hot", deptid="110", jobcode="J1", annual_rt=1, action="HIR")
-    hot.add("ps_training", emplid="hot", course="K1", training_reason="REQ", attendance="C", course_start_dt="2020-01-02")
+    hot.add("ps_training", emplid="hot", course="K1", training_reason="REQ", attendance="C")
     hot.add("ps_health_benefit", emplid="hot", plan_type="10", coverage_elect="E", ded_cur=1)
     hot.add("ps_leave_accrual", emplid="hot", benefit_plan="PTO", accrual_proc_dt="2025-12-31")
     hot.write(folder, "hot")
@@ -50,7 +50,8 @@ def outcomes(request, spark, skewed):
 
 
 @pytest.mark.parametrize(
-    "name", ["build_views", "training_metrics", "benefits_metrics", "lowest_completion_courses", "effective_dating_impact"]
+    "name",
+    ["build_views", "training_metrics", "benefits_metrics", "lowest_completion_courses", "effective_dating_impact"],
 )
 def test_results_stay_whole_where_a_hot_key_is_joined_apart(request, outcomes, name):
     outcomes[request.node.name].result()
@@ -107,6 +108,11 @@ def test_a_table_that_the_caller_cached_stays_cached(spark, folders):
         assert job.storageLevel.useMemory
 
 
+def test_jobs_share_a_roster_that_the_caller_cached(spark, folders):
+    with cached(roster(discover(spark, folders["sf0.001"]), REPORT_DATE)):
+        assert "InMemoryRelation" in plan_of(headcount_by_department(spark, folders["sf0.001"]))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
 

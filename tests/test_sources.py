@@ -25,7 +25,8 @@ def stored_names(mapping):
 
 
 def test_the_first_candidate_wins_in_any_case_and_an_override_beats_it(spark, tmp_path):
-    for file in ("Person_Name.csv", "ps_name.orc", "DEPARTMENT.json", "dept_tbl.parquet", "ps_job.orc", "mine.jsonl.gz"):
+    files = ("Person_Name.csv", "ps_name.orc", "DEPARTMENT.json", "dept_tbl.parquet", "ps_job.orc", "mine.jsonl.gz")
+    for file in files:
         (tmp_path / file).touch()
 
     mapping = discover(spark, str(tmp_path), overrides={"ps_job": f"{tmp_path}/mine.jsonl.gz"})
@@ -124,7 +125,7 @@ def test_required_tables_that_lack_columns_are_named_together(spark, tmp_path):
     (tmp_path / "ps_person.csv").write_text("emplid\n")
     (tmp_path / "ps_dept_tbl.csv").write_text("deptid,effdt\n")
 
-    with pytest.raises(ValueError, match="ps_person lacks the columns birthdate. ps_dept_tbl lacks .* eff_status, descr"):
+    with pytest.raises(ValueError, match="ps_person lacks .* birthdate. ps_dept_tbl lacks .* eff_status, descr"):
         checked_mapping(discover(spark, str(tmp_path)))
 
 

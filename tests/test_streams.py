@@ -103,7 +103,8 @@ def test_rows_written_to_a_partition_that_a_stop_left_unregistered_are_not_doubl
 
 
 def test_a_course_is_matched_with_a_hire_that_arrives_later_across_the_new_year(spark, hr, tmp_path, target):
-    for course, day in {"before": "2024-12-19", "first": "2024-12-20", "last": "2025-01-19", "late": "2025-01-20"}.items():
+    starts = {"before": "2024-12-19", "first": "2024-12-20", "last": "2025-01-19", "late": "2025-01-20"}
+    for course, day in starts.items():
         hr.add("ps_training", emplid="1", course=course, course_start_dt=day, training_reason="REQ", attendance="C")
     assert rows_of(stream_onboarding_training(spark, hr.write(tmp_path), target)) == []
     hire = HrTables()
