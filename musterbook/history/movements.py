@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import service_line
 from musterbook.functions.figures import holds
-from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, dated_by, job_days
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, by_person, dated_by, job_days
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
 
@@ -29,7 +29,7 @@ def actions_monthly(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     """Hires, promotions, terminations and other actions per month and service line, each row counted once."""
     action = F.col("action")
     return (
-        open_tables(spark, source)["ps_job"]
+        by_person(open_tables(spark, source)["ps_job"])
         .select(*JOB, *JOB_ORDER, "action", "deptid")
         .distinct()
         .groupBy(F.trunc("effdt", "month").alias("month"), F.expr(service_line(rules)).alias("service_line"))

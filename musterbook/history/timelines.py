@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.figures import holds
-from musterbook.operators.effective_dating import JOB, along_job, dated_by, job_days, job_runs
+from musterbook.operators.effective_dating import JOB, along_job, by_person, dated_by, job_days, job_runs
 from musterbook.operators.joins import broadcast_if_small, union_all
 from musterbook.plans.parts import DEPARTMENT
 from musterbook.rules import REPORT_DATE
@@ -22,7 +22,7 @@ def job_intervals(spark: SparkSession, source: Source, as_of: date = REPORT_DATE
     """
     values = F.struct("effseq", "empl_status", "action", "deptid", "jobcode", "annual_rt")
     return (
-        open_tables(spark, source)["ps_job"]
+        by_person(open_tables(spark, source)["ps_job"])
         .groupBy(*JOB, F.col("effdt").alias("valid_from"))
         .agg(F.max_by(values, "effseq").alias("closing"), F.count_distinct("effseq").alias("rows_that_day"))
         .withColumn("valid_to", F.lead("valid_from").over(along_job("valid_from")))

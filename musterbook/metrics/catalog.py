@@ -46,7 +46,8 @@ def semantic_catalog(
     entries = [_entry(view, field) for view in views for field in view.fields]
     fields = inline_table(spark, entries, **dict.fromkeys(_ENTRY_COLUMNS, "STRING"))
     table = StoredTable(open_target(spark, target), "semantic_catalog", "Every field of the metric views")
-    return table.replace(_with_content(fields, views, tables, as_of, rules))
+    with cached(roster(tables, as_of, rules)) as jobs:
+        return table.replace(_with_content(fields, _opened(views, jobs, tables, rules)))
 
 
 def synonym_collisions(
@@ -73,7 +74,7 @@ def synonym_collisions(
         spark, entries, term="STRING", metric_view="STRING", field="STRING", kind="STRING", meanings="INT"
     )
     involved = [_only(view, {field.name for _, owner, field in collisions if owner is view}) for view in views]
-    return _with_content(fields, involved, tables, as_of, rules)
+    return _with_content(fields, _opened(involved, roster(tables, as_of, rules), tables, rules))
 
 
 def _entry(view: MetricView, field: Dimension | Measure) -> tuple[str | None, ...]:
@@ -86,14 +87,14 @@ def _only(view: MetricView, names: Collection[str]) -> MetricView:
     return view.without(*(field.name for field in view.fields if field.name not in names))
 
 
-def _with_content(
-    fields: DataFrame, views: Sequence[MetricView], tables: Tables, as_of: date, rules: Rules
-) -> DataFrame:
-    """Add what the data holds to rows that name a ``metric_view`` and a ``field``. The roster is built once."""
-    spark, jobs = fields.sparkSession, roster(tables, as_of, rules)
-    opened = [view.over(view_rows(view.source, jobs, tables, rules)) for view in views if view.fields]
-    with cached(jobs):
-        found = concurrently(spark, lambda metrics: materialize(_content(metrics)), opened)
+def _opened(views: Sequence[MetricView], jobs: DataFrame, tables: Tables, rules: Rules) -> list[Metrics]:
+    return [view.over(view_rows(view.source, jobs, tables, rules)) for view in views if view.fields]
+
+
+def _with_content(fields: DataFrame, opened: Sequence[Metrics]) -> DataFrame:
+    """Add what the data holds to rows that name a ``metric_view`` and a ``field``."""
+    spark = fields.sparkSession
+    found = concurrently(spark, lambda metrics: materialize(_content(metrics)), opened)
     nothing = inline_table(spark, [], metric_view="STRING", field="STRING", **_CONTENT_TYPES)
     described = fields.join(union_all([nothing, *found]), ["metric_view", "field"], "left")
     return described.select(*fields.columns, *_CONTENT_TYPES)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import day
+from musterbook.operators.skew import is_even
 
 # The columns that name a job, and those that order its rows.
 JOB = ("emplid", "empl_rcd")
@@ -24,6 +25,15 @@ def along_job(order: str = "effdt") -> WindowSpec:
     return Window.partitionBy(*JOB).orderBy(order)
 
 
+def by_person(history: DataFrame) -> DataFrame:
+    """Prepare a history for several steps that each group by person, job or day.
+
+    Normally one shuffle by person serves them all. If somebody has too many rows for that, the history is left
+    as it is. Each step then shuffles for itself, after it has thinned the rows.
+    """
+    return history.repartition("emplid") if is_even(history, F.col("emplid")) else history
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the one row that is greatest in ``order``.
 
@@ -63,7 +73,7 @@ def jobs_in_force_sql(job: str, as_of: date | None) -> str:
 
 def job_days(job: DataFrame) -> DataFrame:
     """For each job and day on which it changed, the row that the day ended with."""
-    return latest_rows(job, (*JOB, "effdt"), ("effseq",))
+    return latest_rows(by_person(job), (*JOB, "effdt"), ("effseq",))
 
 
 def job_runs(rows: DataFrame, columns: Sequence[str], order: str = "effdt") -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from musterbook.functions.figures import holds
-from musterbook.operators.joins import skew_join
 from musterbook.operators.ordering import MAX, running
+from musterbook.operators.skew import skew_join
 from musterbook.session import materialize
 
 _LOOP_BLOCK = 65_536

@@ -1,24 +1,15 @@
-"""Joins for sides of unknown size, and for keys that may be null or may hold much of a table."""
+"""Putting DataFrames together: sides of unknown size, keys that may be null, and unlike columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.sqltext import one_of
-
 BROADCAST_BYTES = 16 * 1024 * 1024
 
-# A key is hot from about HOT_ROWS rows on. At most MAX_HOT_KEYS are treated so, which bounds the
-# broadcast of their partners; all other keys go through the ordinary join.
-HOT_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
-_PROBED_SHARE = 0.002
-_SALTS = 1_024
-
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the size of what ``rows`` are read from is known, and small enough to broadcast."""
@@ -40,54 +31,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     renamed = {column: f"_right_{column}" for column in key}
     same = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def hot_keys(rows: DataFrame, key: Column) -> list[object]:
-    """The values of ``key`` that have too many rows for one task, estimated from a random probe.
-
-    The estimate only decides how a key's rows are joined, never whether they are.
-    """
-    counts = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0).dropna().groupBy("key").count()
-    hottest = counts.where(F.col("count") >= HOT_ROWS * _PROBED_SHARE).orderBy(F.desc("count"), "key")
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
-
-
-def skew_join(
-    many: DataFrame, one: DataFrame, key: Sequence[str], how: str = "inner", row_count: int | None = None
-) -> DataFrame:
-    """An inner or left join to a side with one row per key, in which no task gets all rows of a hot key.
-
-    The partners of hot keys are broadcast, so the hot rows stay in the tasks that read them and are never
-    shuffled. Unlike a salt made from their values, this also works when they are all copies of one row.
-    Both sides are read more than once and should be stored. A known ``row_count`` of ``many`` saves the
-    search for hot keys where there are too few rows for one.
-    """
-    key_hash = F.xxhash64(*key)
-    hot = hot_keys(many, key_hash) if row_count is None or row_count >= HOT_ROWS else []
-    if not hot:
-        return many.join(one, list(key), how)
-    is_hot = key_hash.isin(hot)
-    in_place = many.where(is_hot).join(F.broadcast(one.where(is_hot)), list(key), how)
-    return many.where(~is_hot).join(one, list(key), how).unionByName(in_place)
-
-
-def skew_join_sql(many: str, other: str, key: Sequence[str], hot: Sequence[object], one_per_key: bool) -> str:
-    """The inner :func:`skew_join` for a catalog view, given the ``hot`` values of the first key column.
-
-    If ``other`` may have several rows per key, nothing bounds the hot keys' partners. They are then not
-    broadcast but copied for each salt, and the hot rows are salted by their values and by the task that reads
-    them. ``many`` must be a plain scan, so that a retried task gives its rows the same salts.
-    """
-    on, is_hot = ", ".join(key), one_of(key[0], hot)
-    plain = f"SELECT * FROM {many} JOIN {other} USING ({on})"
-    if not hot:
-        return plain
-    partners = f"(SELECT * FROM {other} WHERE {is_hot}) AS partners"
-    if one_per_key:
-        apart = f"SELECT /*+ BROADCAST(partners) */ * FROM {many} JOIN {partners} USING ({on})"
-    else:
-        apart = f"""
-            SELECT * EXCEPT (salt)
-            FROM (SELECT *, pmod(hash(spark_partition_id(), *), {_SALTS}) AS salt FROM {many} WHERE {is_hot})
-            JOIN (SELECT *, explode(sequence(0, {_SALTS - 1})) AS salt FROM {partners}) USING ({on}, salt)"""
-    return f"{plain} WHERE NOT {is_hot}\nUNION ALL\n{apart}"

@@ -2,76 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.figures import percent
 from musterbook.operators.effective_dating import JOB
+from musterbook.operators.skew import is_even
 from musterbook.sources.mapping import Source, open_tables
 
-# A day's rows are handled in stretches of this many sequence numbers.
+# The rows of a crowded day are compared in stretches of this many sequence numbers.
 STRETCH = 4096
 
 
 def pay_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every change in a job's yearly rate, with its size and the days since the change before.
 
-    Rows without a rate are skipped, and several changes on one day all count. Nothing limits a day's rows,
-    so they are compared within bounded stretches first. Only a stretch's first changes depend on earlier
-    days; the window over the job therefore sees one short row per stretch, which is nearly always a day.
+    Rows without a rate are skipped, and several changes on one day all count.
     """
-    stretches = (
-        open_tables(spark, source)["ps_job"]
-        .dropna(subset=["annual_rt"])
-        .groupBy(*JOB, "effdt", F.floor(F.col("effseq") / STRETCH).alias("stretch"))
-        .agg(F.sort_array(F.collect_set(F.struct("effseq", "action", "annual_rt"))).alias("rates"))
+    rates = open_tables(spark, source)["ps_job"].dropna(subset=["annual_rt"])
+    rows = rates.select(*JOB, "effdt", F.struct("effseq", "action", "annual_rt").alias("new"))
+    changes = _changes_in_one_window(rows) if is_even(rows, F.col("emplid")) else _changes_by_stretch(rows)
+    old, new = F.col("old"), F.col("new.annual_rt")
+    return changes.select(
+        *JOB,
+        "effdt",
+        "new.effseq",
+        "new.action",
+        old.alias("old_annual_rt"),
+        new.alias("new_annual_rt"),
+        percent(new - old, old).alias("change_pct"),
+        "days_since_last",
     )
-    further_changes = stretches.where(F.size("rates") > 2).select(
-        *JOB, "effdt", F.inline(F.slice(_changes_within(), 2, F.size("rates"))), F.lit(0).alias("days_since_last")
+
+
+def _changes_in_one_window(rows: DataFrame) -> DataFrame:
+    """The usual way. A repeated row has the rate of its original, and so is no change."""
+    return _real_changes(rows.withColumn("old", F.lag("new.annual_rt").over(_in_order())))
+
+
+def _changes_by_stretch(rows: DataFrame) -> DataFrame:
+    """The same result where a job has too many rows for one window.
+
+    Rows are compared within bounded stretches of a day first. Only a stretch's opening row and its first
+    change depend on earlier days, so the window over the job sees one short row per stretch.
+    """
+    stretches = rows.groupBy(*JOB, "effdt", F.floor(F.col("new.effseq") / STRETCH)).agg(
+        F.sort_array(F.collect_set("new")).alias("rates")
     )
-    old, new = F.col("old"), F.col("new.annual_rt")
-    return (
-        _first_changes(stretches)
-        .unionByName(further_changes)
-        .select(
+    neighbours = F.transform("rates", lambda row, place: _change(row, F.get("rates", place - 1)["annual_rt"]))
+    within = F.filter(neighbours, lambda change: change["new"]["annual_rt"] != change["old"])
+    first = (
+        stretches.select(
             *JOB,
             "effdt",
-            "new.effseq",
-            "new.action",
-            old.alias("old_annual_rt"),
-            new.alias("new_annual_rt"),
-            percent(new - old, old).alias("change_pct"),
-            "days_since_last",
+            F.element_at("rates", 1).alias("new"),
+            F.element_at("rates", -1)["annual_rt"].alias("closing_rate"),
+            F.get(within, 0).alias("first_within"),
         )
+        .withColumn("at_opening", _change(F.col("new"), F.lag("closing_rate").over(_in_order())))
+        .select(*JOB, "effdt", F.inline(F.array("at_opening", "first_within")))
     )
+    further = stretches.where(F.size("rates") > 2).select(*JOB, "effdt", F.inline(F.slice(within, 2, F.size("rates"))))
+    return _real_changes(first).unionByName(further.withColumn("days_since_last", F.lit(0)))
 
 
-def _change(new_row: Column, old_rate: Column) -> Column:
-    return F.struct(new_row.alias("new"), old_rate.alias("old"))
+def _real_changes(candidates: DataFrame) -> DataFrame:
+    """Of rows with a ``new`` row and the ``old`` rate, those in which the rate changes."""
+    days_since_last = F.datediff("effdt", F.lag("effdt").over(_in_order()))
+    return candidates.where("new.annual_rt <> old").withColumn("days_since_last", days_since_last)
 
 
-def _changes_within() -> Column:
-    """The changes between neighbours among a stretch's ``rates``."""
-    neighbours = F.transform("rates", lambda row, place: _change(row, F.get("rates", place - 1)["annual_rt"]))
-    return F.filter(neighbours, lambda change: change["new"]["annual_rt"] != change["old"])
+def _change(new_row: Column, old_rate: Column) -> Column:
+    return F.struct(new_row.alias("new"), old_rate.alias("old"))
 
 
-def _first_changes(stretches: DataFrame) -> DataFrame:
-    """For each stretch, the change from the stretch before and the first within, as far as there are any."""
-    job = Window.partitionBy(*JOB)
-    ends = stretches.select(
-        *JOB,
-        "effdt",
-        "stretch",
-        F.element_at("rates", 1).alias("opening"),
-        F.element_at("rates", -1)["annual_rt"].alias("closing_rate"),
-        F.when(F.size("rates") > 1, F.get(_changes_within(), 0)).alias("first_within"),
-    )
-    rate_before = F.lag("closing_rate").over(job.orderBy("effdt", "stretch"))
-    changed_before = F.lag("effdt").over(job.orderBy("effdt", "new.effseq"))
-    return (
-        ends.withColumn("across", _change(F.col("opening"), rate_before))
-        .select(*JOB, "effdt", F.inline(F.array("across", "first_within")))
-        .where("new.annual_rt <> old")
-        .withColumn("days_since_last", F.datediff("effdt", changed_before))
-    )
+def _in_order() -> WindowSpec:
+    return Window.partitionBy(*JOB).orderBy("effdt", "new.effseq")

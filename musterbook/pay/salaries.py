@@ -15,8 +15,9 @@ from musterbook.metrics.model import Dimension
 from musterbook.operators.aggregation import TOTAL, at_level
 from musterbook.operators.effective_dating import JOB
 from musterbook.operators.formulas import Aggregate, Formula, row_count
-from musterbook.operators.joins import broadcast_if_small, skew_join
+from musterbook.operators.joins import broadcast_if_small
 from musterbook.operators.ordering import is_middle, midpoint, value_ranks
+from musterbook.operators.skew import skew_join
 from musterbook.rules import DEFAULT_RULES, NURSING_FAMILIES, REPORT_DATE, Rules
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables

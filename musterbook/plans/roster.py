@@ -20,7 +20,7 @@ from musterbook.functions import derived
 from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, label
 from musterbook.functions.sqltext import sql_over
 from musterbook.operators.effective_dating import JOB, jobs_in_force_sql
-from musterbook.operators.joins import hot_keys, skew_join_sql
+from musterbook.operators.skew import hot_keys, skew_join_sql
 from musterbook.plans import parts
 from musterbook.plans.parts import LOOKUPS, MANDATORY_PARTS, OPTIONAL_PARTS, Part, columns, select_list
 from musterbook.rules import DEFAULT_RULES, Rules

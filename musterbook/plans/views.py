@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from musterbook.functions import derived
 from musterbook.functions.codes import ACTIVE, ENROLLED, PRIMARY_JOB, label
 from musterbook.functions.sqltext import sql_over
-from musterbook.operators.joins import hot_keys, skew_join_sql
+from musterbook.operators.skew import hot_keys, skew_join_sql
 from musterbook.plans.parts import columns, select_list
 from musterbook.plans.roster import roster_sql, roster_tables
 from musterbook.rules import DEFAULT_RULES, Rules

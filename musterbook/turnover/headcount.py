@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.figures import holds
 from musterbook.functions.months import last_closed_month, month_number, month_start
-from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, by_person
 from musterbook.operators.monthly import (
     accumulate_months,
     job_month_ends,
@@ -87,7 +87,8 @@ def _final_and_reported_status(job: DataFrame, through: int) -> DataFrame:
     version = F.struct(*JOB_ORDER, holds(ACTIVE).alias("active"))
     so_far = along_job("month")
     return (
-        job.withColumn("month", F.explode(F.array_distinct(F.array(effective, known))))
+        by_person(job)
+        .withColumn("month", F.explode(F.array_distinct(F.array(effective, known))))
         .where(F.col("month") <= through)
         .groupBy(*JOB, "month")
         .agg(F.max(version).alias("newest"), F.max(F.when(F.col("month") == known, version)).alias("newest_known"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.codes import EMPLOYED, PRIMARY_JOB
 from musterbook.functions.figures import percent
-from musterbook.operators.effective_dating import JOB, along_job, dated_by, job_days
+from musterbook.operators.effective_dating import along_job, dated_by, job_days
 from musterbook.plans.parts import EMPLOYMENT
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, open_tables
@@ -23,12 +23,12 @@ def hire_cohort_retention(spark: SparkSession, source: Source, as_of: date = REP
     """
     tables = open_tables(spark, source)
     tomorrow = F.lit(as_of + timedelta(days=1))
-    hires = EMPLOYMENT.in_force(tables, as_of).where(PRIMARY_JOB).dropna(subset=["hire_dt"])
+    hires = EMPLOYMENT.in_force(tables, as_of).where(PRIMARY_JOB).select("emplid", "hire_dt").dropna()
     employed = (
         job_days(dated_by(tables["ps_job"].where(PRIMARY_JOB), as_of))
         .withColumn("until", F.coalesce(F.lead("effdt").over(along_job()), tomorrow))
         .where(EMPLOYED)
-        .join(hires, list(JOB))
+        .join(hires, "emplid")
     )
     counts = [F.sum(kind).alias(kind) for kind in ("eligible", "retained")]
     return (

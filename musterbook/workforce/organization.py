@@ -15,7 +15,7 @@ from musterbook.functions.codes import ACTIVE, PRIMARY_JOB
 from musterbook.functions.figures import AMOUNT, holds
 from musterbook.operators.effective_dating import jobs_in_force
 from musterbook.operators.hierarchy import resolve_hierarchy
-from musterbook.operators.joins import skew_join
+from musterbook.operators.skew import skew_join
 from musterbook.rules import REPORT_DATE
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables

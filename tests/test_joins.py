@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import inline_table, sql_over
-from musterbook.operators import joins
+from musterbook.operators import skew
 from musterbook.operators.effective_dating import as_of_join
-from musterbook.operators.joins import hot_keys, is_small, null_safe_join, skew_join, skew_join_sql
+from musterbook.operators.joins import is_small, null_safe_join
+from musterbook.operators.skew import hot_keys, is_even, skew_join, skew_join_sql
 from tests.comparison import rows_of
 from tests.plans import AS_IF_LARGE, largest_share, session_settings
 
@@ -36,6 +37,13 @@ def test_hot_keys_come_largest_first(many):
     assert hot_keys(many, F.col("key")) == ["hot", "warm"]
 
 
+def test_a_key_is_even_only_if_the_probe_shows_that_no_value_stands_out(many):
+    assert is_even(many.where("key NOT IN ('hot', 'warm')"), F.col("key"))
+    assert not is_even(many, F.col("key"))
+    assert not is_even(many.limit(30_000), F.col("key"))
+    assert not is_even(many.limit(0), F.col("key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_skew_join_gives_the_rows_of_a_plain_join_in_even_tasks(spark, many, one, how):
     with session_settings(spark, AS_IF_LARGE):
@@ -46,7 +54,7 @@ def test_skew_join_gives_the_rows_of_a_plain_join_in_even_tasks(spark, many, one
 
 
 def test_hot_keys_beyond_the_limit_are_still_joined(monkeypatch, many, one):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
 
     assert counts(skew_join(many, one, ["key"])) == counts(many.join(one, "key"))
 

@@ -94,7 +94,9 @@ def test_spells_end_at_the_chosen_date(spark, hr):
     ]
 
 
-def test_pay_changes_are_found_across_the_stretches_of_a_crowded_day(spark, hr):
+@pytest.mark.parametrize("even", [True, False], ids=["in one window", "by stretch"])
+def test_all_pay_changes_of_a_crowded_day_are_found(spark, hr, monkeypatch, even):
+    monkeypatch.setattr("musterbook.pay.changes.is_even", lambda rows, key: even)
     hr.job("1", "2025-01-01", annual_rt=100)
     hr.job("1", "2025-01-03", annual_rt=0)
     rates = {-1: 0, 0: 110, 1: None, 2: 120, STRETCH - 1: 130, STRETCH: 130, STRETCH + 1: 65, 9 * STRETCH: 130}

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from musterbook.history.point_in_time import concurrent_jobs
+from musterbook.history.timelines import status_spells
 from musterbook.metrics.definitions import WORKFORCE
 from musterbook.plans.published import employee_roster_literal, training_compliance
 from musterbook.plans.roster import roster
@@ -21,6 +22,13 @@ from tests.plans import AS_IF_LARGE, largest_share, plan_of, session_settings
 from tests.side_by_side import side_by_side
 from tests.tables import HrTables, write_rows
 
+WHOLE_HISTORY_JOBS = (
+    *("job_intervals", "assignment_timeline", "status_spells", "actions_monthly", "transfer_flows"),
+    *("turnover_monthly", "turnover_trend", "top_turnover_departments", "termination_reasons"),
+    *("headcount_snapshot_monthly", "headcount_bridge", "headcount_restatement", "hire_cohort_retention"),
+    *("pay_change_history", "training_by_department_at_the_time"),
+)
+
 
 @pytest.fixture(scope="module", autouse=True)
 def as_if_large(spark):
@@ -57,6 +65,32 @@ def test_results_stay_whole_where_a_hot_key_is_joined_apart(request, outcomes, n
     outcomes[request.node.name].result()
 
 
+@pytest.fixture(scope="module")
+def outcomes_if_even(request, spark, folders):
+    """The small tables of the other tests are too small for the probe, and so take the way for uneven keys."""
+
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, folders["awkward"]), folders["awkward"], statement_of(name))
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("operators.effective_dating", "pay.changes"):
+            patch.setattr(f"musterbook.{module}.is_even", lambda rows, key: True)
+        return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", WHOLE_HISTORY_JOBS)
+def test_results_are_the_same_after_one_shuffle_by_person(request, outcomes_if_even, name):
+    outcomes_if_even[request.node.name].result()
+
+
+def test_a_history_is_shuffled_once_unless_somebody_has_too_many_rows(spark, folders, skewed):
+    def shuffle_keys(folder):
+        return re.findall(r"hashpartitioning\((.*), 16\)", re.sub(r"#\d+", "", plan_of(status_spells(spark, folder))))
+
+    assert shuffle_keys(folders["sf0.1"]) == ["emplid"]
+    assert shuffle_keys(skewed) == ["emplid, empl_rcd, effdt", "emplid, empl_rcd"]
+
+
 def test_no_task_gets_all_records_of_a_shared_account(spark, skewed):
     assert largest_share(training_compliance(spark, skewed)) < 0.6
 
