@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -106,7 +106,7 @@ def _key_counts(rows: DataFrame, name: str, as_of: date) -> DataFrame:
     """
     layout = LAYOUTS[name]
     columns = list(layout.columns)
-    values = [column for column in columns if layout.key and column not in layout.key]
+    values = list(layout.values) if layout.key else []
     # The hash skips nulls, so it is also told where they are.
     content = F.xxhash64(F.lit(name), *values, *map(F.isnull, values))
     return (
@@ -122,5 +122,5 @@ def _key_counts(rows: DataFrame, name: str, as_of: date) -> DataFrame:
     )
 
 
-def _any_null(columns: Sequence[str]) -> Column:
+def _any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))

@@ -36,8 +36,8 @@ def measure(name: str, formula: Formula, comment: str | None = None, format: str
     return Measure(name, formula, wording(name, comment, format))
 
 
-def _dimensions(names: str) -> tuple[Dimension, ...]:
-    return tuple(map(dimension, names.split()))
+def _dimensions(*names: str) -> tuple[Dimension, ...]:
+    return tuple(map(dimension, names))
 
 
 def _share_of_headcount(condition: str) -> Formula:
@@ -50,8 +50,24 @@ WORKFORCE = MetricView(
     source=ROSTER_VIEW,
     filter="empl_status IN ('A', 'T', 'L')",
     dimensions=_dimensions(
-        "service_line department department_id job_title job_family clinical_flag location_name city state "
-        "employment_type flsa_status employee_status tenure_band age_band gender ethnicity hire_year hire_month"
+        "service_line",
+        "department",
+        "department_id",
+        "job_title",
+        "job_family",
+        "clinical_flag",
+        "location_name",
+        "city",
+        "state",
+        "employment_type",
+        "flsa_status",
+        "employee_status",
+        "tenure_band",
+        "age_band",
+        "gender",
+        "ethnicity",
+        "hire_year",
+        "hire_month",
     ),
     measures=(
         measure("headcount", people(ACTIVE), "People with an active job"),
@@ -77,8 +93,18 @@ COMPENSATION = MetricView(
     source=ROSTER_VIEW,
     filter=f"{ACTIVE} AND annual_rt IS NOT NULL",
     dimensions=_dimensions(
-        "service_line department job_title job_family clinical_flag pay_grade flsa_status gender ethnicity "
-        "state tenure_band employment_type"
+        "service_line",
+        "department",
+        "job_title",
+        "job_family",
+        "clinical_flag",
+        "pay_grade",
+        "flsa_status",
+        "gender",
+        "ethnicity",
+        "state",
+        "tenure_band",
+        "employment_type",
     ),
     measures=(
         measure("avg_annual_salary", mean("annual_rt"), "Mean yearly rate", DOLLARS),
@@ -96,7 +122,14 @@ REQUIRED_TRAINING = MetricView(
     comment="How much of the required training gets completed",
     source=TRAINING_VIEW,
     filter="requirement_type = 'Required'",
-    dimensions=_dimensions("course_title completion_status service_line department clinical_flag job_title"),
+    dimensions=_dimensions(
+        "course_title",
+        "completion_status",
+        "service_line",
+        "department",
+        "clinical_flag",
+        "job_title",
+    ),
     measures=(
         measure("total_assigned", row_count(), "Enrollments in required courses"),
         measure("completed", row_count(COMPLETED), "Enrollments that were completed"),
@@ -115,7 +148,7 @@ BENEFITS = MetricView(
     name="mv_benefits",
     comment="Who is enrolled in which benefits, and what they pay for them",
     source=BENEFITS_VIEW,
-    dimensions=_dimensions("benefit_category benefit_plan coverage_level service_line department"),
+    dimensions=_dimensions("benefit_category", "benefit_plan", "coverage_level", "service_line", "department"),
     measures=(
         measure("enrolled_count", people(), "People with an enrollment of any date"),
         measure("avg_ee_deduction", mean("deduction_per_period"), "Mean deduction per pay period", DOLLARS),

@@ -9,78 +9,67 @@ PERCENTAGE = "percentage:0-100"
 DOLLARS = "currency:USD"
 CALENDAR_DAY = "date:yyyy-MM-dd"
 
-# Display names of the fields for which the capitalized field name won't do.
-DISPLAY_NAMES = {
-    "department_id": "Department ID",
-    "clinical_flag": "Clinical vs Non-Clinical",
-    "location_name": "Branch",
-    "flsa_status": "FLSA Status",
-    "course_title": "Course",
-    "benefit_category": "Benefit Type",
-    "headcount": "Active Headcount",
-    "total_employees": "Total Employees All Statuses",
-    "terminated_count": "Terminated Employees",
-    "on_leave_count": "Employees on Leave",
-    "clinical_pct": "Clinical Workforce Pct",
-    "full_time_pct": "Full-Time Pct",
-    "total_salary_cost": "Total Annual Salary Cost",
-    "not_completed": "Not Yet Completed",
-    "enrolled_count": "Enrolled Employees",
-    "avg_ee_deduction": "Avg Employee Deduction Per Period",
-    "avg_annual_ee_cost": "Avg Annual Employee Cost",
-    "total_annual_ee_cost": "Total Annual Employee Benefit Cost",
-}
-_SPELLED_OUT = {"avg": "average", "min": "minimum", "max": "maximum"}
-
-# Phrases by which questions refer to each dimension and measure.
-SYNONYMS = {
-    "service_line": ("business line", "division", "segment"),
-    "department": ("dept", "team", "org", "unit"),
-    "job_title": ("role", "position", "title", "job"),
-    "job_family": ("job group", "role family", "job category"),
-    "clinical_flag": ("clinical", "patient facing"),
-    "location_name": ("branch", "office", "site", "location"),
-    "state": ("state code", "US state"),
-    "employment_type": ("FT PT", "full time part time", "work schedule"),
-    "flsa_status": ("exempt status", "overtime eligible", "exempt", "nonexempt"),
-    "employee_status": ("status", "active status"),
-    "tenure_band": ("tenure", "years of service band", "seniority"),
-    "age_band": ("age group", "age range"),
-    "gender": ("sex",),
-    "ethnicity": ("race", "ethnic group", "EEO race", "demographic"),
-    "hire_year": ("year hired", "cohort year"),
-    "pay_grade": ("grade", "salary grade", "comp level", "pay band"),
-    "course_title": ("training", "class", "course name"),
-    "benefit_category": ("benefit", "plan type", "insurance type"),
-    "benefit_plan": ("plan", "plan code"),
-    "coverage_level": ("coverage tier", "EE ES FAM"),
-    "headcount": ("employees", "head count", "number of employees", "total employees", "how many people"),
-    "total_employees": ("all employees", "total records"),
-    "terminated_count": ("terms", "terminations", "exits", "separations", "attrition count"),
-    "on_leave_count": ("LOA", "leave of absence", "on leave"),
-    "avg_tenure_years": ("avg tenure", "average years of service"),
-    "avg_age": ("mean age", "workforce age"),
-    "clinical_headcount": ("clinical employees", "patient facing staff"),
-    "clinical_pct": ("percent clinical", "clinical ratio"),
-    "full_time_pct": ("FT percentage", "full time ratio"),
-    "avg_annual_salary": ("avg salary", "mean salary", "average pay", "avg comp", "average compensation"),
-    "median_annual_salary": ("median salary", "median pay"),
-    "min_salary": ("lowest salary", "min pay"),
-    "max_salary": ("highest salary", "max pay", "top salary"),
-    "total_salary_cost": ("total payroll", "salary expense", "labor cost", "people cost"),
-    "avg_hourly_rate": ("avg hourly", "mean hourly rate"),
-    "employee_count": ("headcount", "number of employees"),
-    "completed": ("completions", "done"),
-    "not_completed": ("overdue", "incomplete", "outstanding"),
-    "compliance_rate": ("completion rate", "training compliance"),
-    "enrolled_count": ("enrollments", "enrolled", "participants"),
-    "total_annual_ee_cost": ("total benefits cost", "benefits expense"),
+# Each dimension's and measure's display name, and the phrases by which questions refer to it.
+NAMES = {
+    "service_line": ("Service Line", ["business line", "division", "segment"]),
+    "department": ("Department", ["dept", "team", "org", "unit"]),
+    "department_id": ("Department ID", []),
+    "job_title": ("Job Title", ["role", "position", "title", "job"]),
+    "job_family": ("Job Family", ["job group", "role family", "job category"]),
+    "clinical_flag": ("Clinical vs Non-Clinical", ["clinical", "patient facing"]),
+    "location_name": ("Branch", ["branch", "office", "site", "location"]),
+    "city": ("City", []),
+    "state": ("State", ["state code", "US state"]),
+    "employment_type": ("Employment Type", ["FT PT", "full time part time", "work schedule"]),
+    "flsa_status": ("FLSA Status", ["exempt status", "overtime eligible", "exempt", "nonexempt"]),
+    "employee_status": ("Employee Status", ["status", "active status"]),
+    "tenure_band": ("Tenure Band", ["tenure", "years of service band", "seniority"]),
+    "age_band": ("Age Band", ["age group", "age range"]),
+    "gender": ("Gender", ["sex"]),
+    "ethnicity": ("Ethnicity", ["race", "ethnic group", "EEO race", "demographic"]),
+    "hire_year": ("Hire Year", ["year hired", "cohort year"]),
+    "hire_month": ("Hire Month", []),
+    "pay_grade": ("Pay Grade", ["grade", "salary grade", "comp level", "pay band"]),
+    "course_title": ("Course", ["training", "class", "course name"]),
+    "completion_status": ("Completion Status", []),
+    "benefit_category": ("Benefit Type", ["benefit", "plan type", "insurance type"]),
+    "benefit_plan": ("Benefit Plan", ["plan", "plan code"]),
+    "coverage_level": ("Coverage Level", ["coverage tier", "EE ES FAM"]),
+    "headcount": (
+        "Active Headcount",
+        ["employees", "head count", "number of employees", "total employees", "how many people"],
+    ),
+    "total_employees": ("Total Employees All Statuses", ["all employees", "total records"]),
+    "terminated_count": ("Terminated Employees", ["terms", "terminations", "exits", "separations", "attrition count"]),
+    "on_leave_count": ("Employees on Leave", ["LOA", "leave of absence", "on leave"]),
+    "avg_tenure_years": ("Average Tenure Years", ["avg tenure", "average years of service"]),
+    "avg_age": ("Average Age", ["mean age", "workforce age"]),
+    "clinical_headcount": ("Clinical Headcount", ["clinical employees", "patient facing staff"]),
+    "clinical_pct": ("Clinical Workforce Pct", ["percent clinical", "clinical ratio"]),
+    "full_time_pct": ("Full-Time Pct", ["FT percentage", "full time ratio"]),
+    "avg_annual_salary": (
+        "Average Annual Salary",
+        ["avg salary", "mean salary", "average pay", "avg comp", "average compensation"],
+    ),
+    "median_annual_salary": ("Median Annual Salary", ["median salary", "median pay"]),
+    "min_salary": ("Minimum Salary", ["lowest salary", "min pay"]),
+    "max_salary": ("Maximum Salary", ["highest salary", "max pay", "top salary"]),
+    "total_salary_cost": ("Total Annual Salary Cost", ["total payroll", "salary expense", "labor cost", "people cost"]),
+    "avg_hourly_rate": ("Average Hourly Rate", ["avg hourly", "mean hourly rate"]),
+    "employee_count": ("Employee Count", ["headcount", "number of employees"]),
+    "total_assigned": ("Total Assigned", []),
+    "completed": ("Completed", ["completions", "done"]),
+    "not_completed": ("Not Yet Completed", ["overdue", "incomplete", "outstanding"]),
+    "compliance_rate": ("Compliance Rate", ["completion rate", "training compliance"]),
+    "employees_compliant": ("Employees Compliant", []),
+    "enrolled_count": ("Enrolled Employees", ["enrollments", "enrolled", "participants"]),
+    "avg_ee_deduction": ("Avg Employee Deduction Per Period", []),
+    "avg_annual_ee_cost": ("Avg Annual Employee Cost", []),
+    "total_annual_ee_cost": ("Total Annual Employee Benefit Cost", ["total benefits cost", "benefits expense"]),
 }
 
 
 def wording(name: str, comment: str | None = None, format: str | None = None) -> Wording:
-    """The wording of the field ``name``."""
-    plain = " ".join(_SPELLED_OUT.get(word, word) for word in name.split("_")).title()
-    return Wording(
-        display_name=DISPLAY_NAMES.get(name, plain), synonyms=SYNONYMS.get(name, ()), format=format, comment=comment
-    )
+    """The wording of the field ``name``. One that isn't listed is displayed as its name in words."""
+    display_name, synonyms = NAMES.get(name, (name.replace("_", " ").title(), []))
+    return Wording(display_name=display_name, synonyms=tuple(synonyms), format=format, comment=comment)

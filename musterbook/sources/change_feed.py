@@ -26,13 +26,14 @@ def merge_feed(feed: DataFrame, table: str, target: Target) -> None:
     an upsert and repeats count once, and applying it again changes nothing. The first batch creates the copy.
     It is partitioned by year, so that a feed about recent rows leaves most of the history untouched.
     """
-    layout = LAYOUTS[table]
-    if "effdt" not in layout.key:
+    columns, key = LAYOUTS[table].columns, list(LAYOUTS[table].key)
+    if "effdt" not in key:
         raise ValueError(f"{table} is not a history table.")
     deleted = holds("deleted") if "deleted" in feed.columns else F.lit(False)
-    changes = feed.select(*layout.columns, F.year("effdt").alias("effective_year"), deleted.alias("deleted"))
+    typed = (F.col(column).cast(kind).alias(column) for column, kind in columns.items())
+    changes = feed.select(*typed, F.year("effdt").alias("effective_year"), deleted.alias("deleted"))
     copy = StoredTable(target, table, "Kept current from the change feed", partition="effective_year")
-    copy.merge(latest_rows(changes, layout.key, order=["deleted"]), layout.key, "deleted")
+    copy.merge(latest_rows(changes, key, order=["deleted"]), key, "deleted")
 
 
 def merge_source_updates(feed: DataFrame, target: Target, as_of: date | None = REPORT_DATE) -> DataFrame:

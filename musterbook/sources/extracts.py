@@ -16,6 +16,12 @@ from musterbook.sources.target import TargetLike, open_target
 from musterbook.streaming.runner import Pace, run_stream, stream_files
 
 _UNSPLIT = "unsplit_line"
+_OPTIONS = {
+    **READ_OPTIONS["csv"],
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _UNSPLIT,
+    "recursiveFileLookup": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -45,8 +51,7 @@ def load_extracts(
     """
     target, columns, pace = open_target(spark, target), LAYOUTS[table].columns, Pace(files_per_batch=files_per_batch)
     as_text = ", ".join(f"{column} STRING" for column in (*columns, _UNSPLIT))
-    options = {**READ_OPTIONS["csv"], **(options or {}), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
-    checked = _checked(stream_files(spark, landing, "csv", as_text, options, pace), columns)
+    checked = _checked(stream_files(spark, landing, "csv", as_text, {**_OPTIONS, **(options or {})}, pace), columns)
 
     folder = f"{target.folder}/{table}_deliveries"
     writer = checked.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/rows")

@@ -35,6 +35,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder, without hidden ones and Spark's bookkeeping files."""
     file_system, path = _locate(spark, folder)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.functions.sqltext import inline_table, literal, option_list, quoted
 from musterbook.sources.adapters import PERSON_TABLES, UNDATED_PERSON, UNDATED_PERSON_TABLE, Adapter
 from musterbook.sources.files import READ_OPTIONS, base_name, file_format, is_path, list_folder
-from musterbook.sources.standard import LAYOUTS, OTHER_NAMES, REQUIRED_TABLES
+from musterbook.sources.standard import CANDIDATE_NAMES, LAYOUTS, REQUIRED_TABLES
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
 
@@ -80,6 +80,10 @@ class SourceTable:
         reader = spark.read.options(**self.read_options)
         return reader.load(self.location, self.format, self.schema) if self.format else reader.table(self.location)
 
+    def standardized(self, rows: DataFrame, standard_name: str) -> DataFrame:
+        """Rows of this table in the standard layout."""
+        return self.adapter.apply(rows, standard_name) if self.adapter else rows
+
 
 Overrides = Mapping[str, str | SourceTable]
 
@@ -94,8 +98,7 @@ class TableMapping(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         require(self, [name])
         source = self.sources[name]
-        rows = source.read(self.spark)
-        return source.adapter.apply(rows, name) if source.adapter else rows
+        return source.standardized(source.read(self.spark), name)
 
     def __contains__(self, name: object) -> bool:
         return name in self.sources
@@ -183,7 +186,7 @@ def discover(spark: SparkSession, source: StoredSource, overrides: Overrides | N
 
 
 def _first_candidates(stored: Mapping[str, SourceTable]) -> dict[str, SourceTable]:
-    present = {name: [other for other in (name, *OTHER_NAMES[name]) if other in stored] for name in LAYOUTS}
+    present = {name: [other for other in others if other in stored] for name, others in CANDIDATE_NAMES.items()}
     return {name: stored[candidates[0]] for name, candidates in present.items() if candidates}
 
 

@@ -5,98 +5,160 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-# Other names under which HR systems store each standard table, in order of preference.
-OTHER_NAMES = {
-    "ps_job": ("psjob", "ps_job_data", "job_data"),
-    "ps_person": ("ps_personal_data", "personal_data"),
-    "ps_names": ("ps_person_name", "person_name", "ps_name"),
-    "ps_pers_data_effdt": ("pers_data_effdt", "ps_personal_data"),
-    "ps_employment": ("employment", "ps_per_org_inst"),
-    "ps_dept_tbl": ("dept_tbl", "department"),
-    "ps_location_tbl": ("location_tbl", "location"),
-    "ps_jobcode_tbl": ("jobcode_tbl", "job_code"),
-    "ps_divers_ethnic": ("divers_ethnic", "diversity"),
-    "ps_compensation": ("compensation",),
-    "ps_health_benefit": ("health_benefit",),
-    "ps_savings_plan": ("savings_plan",),
-    "ps_leave_accrual": ("leave_accrual",),
-    "ps_training": ("training", "ps_lm_ci_lrnhist"),
-    "ps_email_addresses": ("email_addresses",),
-    "ps_actn_reason_tbl": ("actn_reason_tbl",),
-    "tl_rptd_time": ("rptd_time", "time_reporting"),
-    "tl_payable_time": ("payable_time",),
+# The names under which HR systems store each standard table. The first that a source has is taken.
+CANDIDATE_NAMES = {
+    "ps_job": ("ps_job", "psjob", "ps_job_data", "job_data"),
+    "ps_person": ("ps_person", "ps_personal_data", "personal_data"),
+    "ps_names": ("ps_names", "ps_person_name", "person_name", "ps_name"),
+    "ps_pers_data_effdt": ("ps_pers_data_effdt", "pers_data_effdt", "ps_personal_data"),
+    "ps_employment": ("ps_employment", "employment", "ps_per_org_inst"),
+    "ps_dept_tbl": ("ps_dept_tbl", "dept_tbl", "department"),
+    "ps_location_tbl": ("ps_location_tbl", "location_tbl", "location"),
+    "ps_jobcode_tbl": ("ps_jobcode_tbl", "jobcode_tbl", "job_code"),
+    "ps_divers_ethnic": ("ps_divers_ethnic", "divers_ethnic", "diversity"),
+    "ps_compensation": ("ps_compensation", "compensation"),
+    "ps_health_benefit": ("ps_health_benefit", "health_benefit"),
+    "ps_savings_plan": ("ps_savings_plan", "savings_plan"),
+    "ps_leave_accrual": ("ps_leave_accrual", "leave_accrual"),
+    "ps_training": ("ps_training", "training", "ps_lm_ci_lrnhist"),
+    "ps_email_addresses": ("ps_email_addresses", "email_addresses"),
+    "ps_actn_reason_tbl": ("ps_actn_reason_tbl", "actn_reason_tbl"),
+    "tl_rptd_time": ("tl_rptd_time", "rptd_time", "time_reporting"),
+    "tl_payable_time": ("tl_payable_time", "payable_time"),
 }
 
-# Types of the columns that aren't text. A column has the same type in every table.
-COLUMN_TYPES = {
-    "INT": "empl_rcd effseq",
-    "DATE": "effdt birthdate hire_dt rehire_dt termination_dt cmpny_seniority_dt coverage_begin_dt "
-    "accrual_proc_dt course_start_dt course_end_dt dur",
-    "TIMESTAMP_NTZ": "lastupddttm",
-    "DECIMAL(18,2)": "annual_rt hourly_rt comprate ded_cur",
-    "DECIMAL(10,2)": "hrs_carried_over hrs_earned_ytd hrs_taken_ytd hrs_adjusted_ytd tl_quantity",
-    "DECIMAL(6,2)": "std_hours",
-}
-_TYPE_OF = {column: kind for kind, columns in COLUMN_TYPES.items() for column in columns.split()}
+TEXT = "STRING"
+INT = "INT"
+DATE = "DATE"
+MONEY = "DECIMAL(18,2)"
+HOURS = "DECIMAL(10,2)"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Layout:
-    """A table's columns with their types, and its key. Rows that share a key should be copies."""
+    """A table's ``key`` columns and its other ``values``, each with its type. Rows that share a key are copies."""
+
+    key: Mapping[str, str]
+    values: Mapping[str, str]
+    required: bool = False
 
-    columns: Mapping[str, str]
-    key: tuple[str, ...]
-    required: bool
+    @property
+    def columns(self) -> dict[str, str]:
+        return {**self.key, **self.values}
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
 
-def _layout(key: str, others: str, required: bool = False) -> Layout:
-    columns = {column: _TYPE_OF.get(column, "STRING") for column in f"{key} {others}".split()}
-    return Layout(columns, tuple(key.split()), required)
-
-
 LAYOUTS = {
-    "ps_job": _layout(
-        "emplid empl_rcd effdt effseq",
-        "empl_status action action_reason full_part_time reg_temp empl_type flsa_status deptid jobcode "
-        "location comp_frequency annual_rt hourly_rt comprate std_hours grade sal_admin_plan supervisor_id "
-        "company business_unit position_nbr lastupddttm",
+    "ps_job": Layout(
+        required=True,
+        key=dict(emplid=TEXT, empl_rcd=INT, effdt=DATE, effseq=INT),
+        values=dict(
+            empl_status=TEXT,
+            action=TEXT,
+            action_reason=TEXT,
+            full_part_time=TEXT,
+            reg_temp=TEXT,  # regular or temporary
+            empl_type=TEXT,  # salaried or hourly
+            flsa_status=TEXT,  # exempt from overtime pay or not
+            deptid=TEXT,
+            jobcode=TEXT,
+            location=TEXT,
+            comp_frequency=TEXT,
+            annual_rt=MONEY,
+            hourly_rt=MONEY,
+            comprate=MONEY,  # the pay per comp_frequency
+            std_hours="DECIMAL(6,2)",  # per week
+            grade=TEXT,
+            sal_admin_plan=TEXT,
+            supervisor_id=TEXT,
+            company=TEXT,
+            business_unit=TEXT,
+            position_nbr=TEXT,
+            lastupddttm="TIMESTAMP_NTZ",  # when the row was keyed in
+        ),
+    ),
+    "ps_person": Layout(required=True, key=dict(emplid=TEXT), values=dict(birthdate=DATE)),
+    "ps_names": Layout(
         required=True,
+        key=dict(emplid=TEXT, name_type=TEXT, effdt=DATE),
+        values=dict(first_name=TEXT, last_name=TEXT, name=TEXT),
     ),
-    "ps_person": _layout("emplid", "birthdate", required=True),
-    "ps_names": _layout("emplid name_type effdt", "first_name last_name name", required=True),
-    "ps_pers_data_effdt": _layout("emplid effdt", "sex mar_status", required=True),
-    "ps_employment": _layout("emplid empl_rcd", "hire_dt rehire_dt termination_dt cmpny_seniority_dt", required=True),
-    "ps_dept_tbl": _layout("deptid effdt", "eff_status descr manager_id", required=True),
-    "ps_location_tbl": _layout("location effdt", "eff_status descr city state country", required=True),
-    "ps_jobcode_tbl": _layout("jobcode effdt", "eff_status descr job_family", required=True),
-    "ps_divers_ethnic": _layout("emplid ethnic_grp_cd", "primary_indicator"),
-    "ps_compensation": _layout("emplid empl_rcd effdt effseq comp_ratecd", "comp_frequency comprate"),
-    "ps_health_benefit": _layout(
-        "emplid plan_type effdt", "benefit_plan coverage_elect covrg_cd ded_cur coverage_begin_dt"
+    "ps_pers_data_effdt": Layout(
+        required=True,
+        key=dict(emplid=TEXT, effdt=DATE),
+        values=dict(sex=TEXT, mar_status=TEXT),
+    ),
+    "ps_employment": Layout(
+        required=True,
+        key=dict(emplid=TEXT, empl_rcd=INT),
+        values=dict(hire_dt=DATE, rehire_dt=DATE, termination_dt=DATE, cmpny_seniority_dt=DATE),
     ),
-    "ps_savings_plan": _layout("emplid plan_type effdt", "benefit_plan coverage_elect"),
-    "ps_leave_accrual": _layout(
-        "emplid benefit_plan accrual_proc_dt", "hrs_carried_over hrs_earned_ytd hrs_taken_ytd hrs_adjusted_ytd"
+    "ps_dept_tbl": Layout(
+        required=True,
+        key=dict(deptid=TEXT, effdt=DATE),
+        values=dict(eff_status=TEXT, descr=TEXT, manager_id=TEXT),
     ),
-    "ps_training": _layout(
-        "",
-        "emplid course course_title attendance training_reason course_start_dt course_end_dt course_grade "
-        "training_type",
+    "ps_location_tbl": Layout(
+        required=True,
+        key=dict(location=TEXT, effdt=DATE),
+        values=dict(eff_status=TEXT, descr=TEXT, city=TEXT, state=TEXT, country=TEXT),
+    ),
+    "ps_jobcode_tbl": Layout(
+        required=True,
+        key=dict(jobcode=TEXT, effdt=DATE),
+        values=dict(eff_status=TEXT, descr=TEXT, job_family=TEXT),
+    ),
+    "ps_divers_ethnic": Layout(key=dict(emplid=TEXT, ethnic_grp_cd=TEXT), values=dict(primary_indicator=TEXT)),
+    "ps_compensation": Layout(
+        key=dict(emplid=TEXT, empl_rcd=INT, effdt=DATE, effseq=INT, comp_ratecd=TEXT),
+        values=dict(comp_frequency=TEXT, comprate=MONEY),
+    ),
+    "ps_health_benefit": Layout(
+        key=dict(emplid=TEXT, plan_type=TEXT, effdt=DATE),
+        values=dict(benefit_plan=TEXT, coverage_elect=TEXT, covrg_cd=TEXT, ded_cur=MONEY, coverage_begin_dt=DATE),
+    ),
+    "ps_savings_plan": Layout(
+        key=dict(emplid=TEXT, plan_type=TEXT, effdt=DATE),
+        values=dict(benefit_plan=TEXT, coverage_elect=TEXT),
+    ),
+    "ps_leave_accrual": Layout(
+        key=dict(emplid=TEXT, benefit_plan=TEXT, accrual_proc_dt=DATE),
+        values=dict(hrs_carried_over=HOURS, hrs_earned_ytd=HOURS, hrs_taken_ytd=HOURS, hrs_adjusted_ytd=HOURS),
+    ),
+    "ps_training": Layout(
+        key={},
+        values=dict(
+            emplid=TEXT,
+            course=TEXT,
+            course_title=TEXT,
+            attendance=TEXT,
+            training_reason=TEXT,
+            course_start_dt=DATE,
+            course_end_dt=DATE,
+            course_grade=TEXT,
+            training_type=TEXT,
+        ),
+    ),
+    "ps_email_addresses": Layout(key={}, values=dict(emplid=TEXT, e_addr_type=TEXT, email_addr=TEXT)),
+    "ps_actn_reason_tbl": Layout(
+        key=dict(action=TEXT, action_reason=TEXT, effdt=DATE),
+        values=dict(eff_status=TEXT, descr=TEXT),
+    ),
+    # In the time tables, dur is the day worked and trc the time reporting code.
+    "tl_rptd_time": Layout(key={}, values=dict(emplid=TEXT, empl_rcd=INT, dur=DATE, trc=TEXT, tl_quantity=HOURS)),
+    "tl_payable_time": Layout(
+        key={},
+        values=dict(emplid=TEXT, empl_rcd=INT, dur=DATE, trc=TEXT, tl_quantity=HOURS, payable_status=TEXT),
     ),
-    "ps_email_addresses": _layout("", "emplid e_addr_type email_addr"),
-    "ps_actn_reason_tbl": _layout("action action_reason effdt", "eff_status descr"),
-    "tl_rptd_time": _layout("", "emplid empl_rcd dur trc tl_quantity"),
-    "tl_payable_time": _layout("", "emplid empl_rcd dur trc tl_quantity payable_status"),
 }
 
-# No view reads these columns, so a table may lack them.
-DISPENSABLE_COLUMNS = ("lastupddttm", "manager_id")
-
 REQUIRED_TABLES = tuple(name for name, layout in LAYOUTS.items() if layout.required)
 
 # These are joined as they are, so they must have each key once. In all others a row may come twice.
 UNIQUE_TABLES = ("ps_person", "ps_employment")
+
+# No view reads these columns, so a table may lack them.
+DISPENSABLE_COLUMNS = ("lastupddttm", "manager_id")

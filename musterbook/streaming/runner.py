@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from musterbook.sources.files import is_file
 from musterbook.sources.mapping import TableMapping, require
 from musterbook.sources.stored_table import StoredTable
 
@@ -37,11 +38,11 @@ CATCH_UP = Pace()
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, options: Mapping[str, str], pace: Pace
 ) -> DataFrame:
-    """The files at or under a path as they arrive, however old their time stamps are."""
+    """The files at a path as they arrive, however old their time stamps are."""
     limit = {"maxFilesPerTrigger": str(pace.files_per_batch)} if pace.files_per_batch else {}
-    reader = spark.readStream.options(**options, **limit, recursiveFileLookup="true", maxFileAge="100000d")
-    # A file stream takes a folder or a pattern, so the path is put as a pattern in case it is a single file.
-    return reader.load(re.sub(r"([^/]+)/*$", r"{\1}", path), file_format, schema)
+    reader = spark.readStream.options(**options, **limit, maxFileAge="100000d")
+    # A file stream takes a folder or a pattern, so a single file is put as a pattern.
+    return reader.load(re.sub(r"([^/]+)$", r"{\1}", path) if is_file(spark, path) else path, file_format, schema)
 
 
 def stream_table(mapping: TableMapping, name: str, pace: Pace) -> DataFrame:
@@ -53,7 +54,7 @@ def stream_table(mapping: TableMapping, name: str, pace: Pace) -> DataFrame:
         rows = stream_files(spark, source.location, source.format, schema, source.read_options, pace)
     else:
         rows = spark.readStream.options(**source.read_options).table(source.location)
-    return source.adapter.apply(rows, name) if source.adapter else rows
+    return source.standardized(rows, name)
 
 
 def maintain_table(table: StoredTable, rows: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:

@@ -17,6 +17,7 @@ from musterbook.sources.files import CSV_WRITE_OPTIONS
 from musterbook.sources.inspection import checked_mapping
 from musterbook.sources.mapping import SourceTable, TableMapping, discover
 from musterbook.sources.target import open_target
+from musterbook.streaming.jobs import stream_job_extracts
 from tests.comparison import assert_same_rows, by_key, rows_of
 
 
@@ -53,6 +54,21 @@ def test_nulls_blanks_quotes_and_line_breaks_survive_every_format(spark, folders
     assert_same_rows(read_back.collect(), original.collect())
 
 
+@pytest.mark.parametrize("partition", ["company", "extract_day"])
+def test_views_and_streams_read_a_partitioned_folder(spark, hr, tmp_path, partition):
+    hr.hire("1", company="EAST")
+    hr.hire("2", company="WEST")
+    job = hr.frames(spark)["ps_job"].withColumn("extract_day", F.lit(date(2026, 1, 15)))
+    del hr.rows["ps_job"]
+    job.write.partitionBy(partition).parquet(f"{hr.write(tmp_path)}/ps_job")
+    target = open_target(spark)
+
+    stream_job_extracts(spark, str(tmp_path), target)
+
+    assert by_key(employee_roster(spark, str(tmp_path)), "emplid", "company") == {"1": "EAST", "2": "WEST"}
+    assert by_key(target.read("job_rows"), "emplid", "company") == {"1": "EAST", "2": "WEST"}
+
+
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     (tmp_path / "ps_person.csv").write_text("BIRTHDATE,Shoe Size,EMPLID\n1990-02-03,9,007\n")
 
