@@ -12,6 +12,7 @@ from musterbook.functions.codes import ACTIVE, GONE
 from musterbook.functions.figures import holds
 from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
 from musterbook.operators.joins import broadcast_if_small
+from musterbook.operators.skew import hot_people, join_per_person
 from musterbook.plans.parts import EMPLOYMENT, ETHNICITY, LOOKUPS, PERSON, PERSONAL_DATA, PRIMARY_NAME, Part
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, Tables, open_tables
@@ -26,12 +27,12 @@ def roster_dropouts(spark: SparkSession, source: Source, as_of: date = REPORT_DA
         "no_personal_data": PERSONAL_DATA,
         "no_employment": EMPLOYMENT,
     }
-    jobs = jobs_in_force(tables["ps_job"], as_of)
-    # Employment comes first, while the rows are still partitioned by job.
-    for flag, part in reversed(flags.items()):
-        present = part.in_force(tables, as_of).select(*part.key, F.lit(False).alias(flag))
-        jobs = jobs.join(present, list(part.key), "left")
-    return jobs.select(*JOB, "empl_status", "deptid", *flags).fillna(True).where(F.greatest(*flags))
+    *of_person, of_job = (
+        part.in_force(tables, as_of).select(*part.key, F.lit(False).alias(flag)) for flag, part in flags.items()
+    )
+    jobs = jobs_in_force(tables["ps_job"], as_of).join(of_job, list(JOB), "left")
+    flagged = join_per_person(jobs, of_person, "left", hot_people(tables["ps_job"])).fillna(True, list(flags))
+    return flagged.where(F.greatest(*flags)).select(*JOB, "empl_status", "deptid", *flags)
 
 
 def roster_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,7 +32,7 @@ from musterbook.sources.files import CSV_WRITE_OPTIONS, READ_OPTIONS, file_forma
 from musterbook.sources.inspection import checked_mapping
 from musterbook.sources.mapping import SourceTable, TableMapping, discover
 from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES
-from musterbook.sources.target import open_target, trial_target
+from musterbook.sources.target import existing_target, open_target, trial_target
 from musterbook.streaming.runner import Pace
 
 _SHOWN_ROWS = 50
@@ -148,7 +148,7 @@ def _tables(spark: SparkSession, settings: Settings) -> TableMapping:
     if settings.database:
         return settings.database.attach(spark, settings.tables)
     if settings.target:
-        return TableMapping.load(open_target(spark, settings.target))
+        return TableMapping.load(existing_target(spark, settings.target))
     raise ValueError("Name a --source, or a --target whose sources are configured.")
 
 
@@ -157,7 +157,7 @@ def _metrics(spark: SparkSession, settings: Settings, name: str) -> Metrics:
     if settings.target:
         if settings.database:
             settings.database.attach(spark)
-        return open_metrics(open_target(spark, settings.target), name)
+        return open_metrics(existing_target(spark, settings.target), name)
     views = {view.name: view for view in settings.metric_views}
     if name not in views:
         raise ValueError(f"The metric views are {', '.join(views)}, not {name}.")

@@ -69,16 +69,19 @@ def people_per_month(spans: DataFrame, key: Sequence[str], kinds: Sequence[str],
 
     ``spans`` has ``emplid``, the key, ``kind``, and the months ``since`` (included) and ``until`` (not).
     A person counts for a span only from where their earlier spans end, so concurrent jobs count once.
-    The columns ``<kind>_spans`` count the spans themselves.
+    The columns ``<kind>_spans`` count the spans themselves. Equal spans are counted first, so the calendar
+    bounds the window over a person however many jobs they have.
     """
     earlier = Window.partitionBy("emplid", "kind", *key).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
     steps = (
         spans.where("since < until")
+        .groupBy("emplid", "kind", *key, "since", "until")
+        .count()
         .withColumn("uncovered", F.least(F.greatest("since", F.max("until").over(earlier)), "until"))
-        .selectExpr(*key, "kind", "stack(3, since, 0, 1, uncovered, 1, 0, until, -1, -1) AS (month, people, spans)")
+        .selectExpr("*", "stack(3, since, 0, 1, uncovered, 1, 0, until, -1, -1) AS (month, people, spans)")
     )
     changes = {}
     for kind in kinds:
         changes[kind] = F.when(F.col("kind") == kind, F.col("people")).otherwise(0)
-        changes[f"{kind}_spans"] = F.when(F.col("kind") == kind, F.col("spans")).otherwise(0)
+        changes[f"{kind}_spans"] = F.when(F.col("kind") == kind, F.col("spans") * F.col("count")).otherwise(0)
     return accumulate_months(steps.withColumns(changes), key, list(changes), through)

@@ -6,12 +6,14 @@ processed, never whether they are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import one_of
+from musterbook.operators.joins import is_small
 
 # A key is hot from about HOT_ROWS rows on. At most MAX_HOT_KEYS are treated so, which bounds the
 # broadcast of their partners; all other keys go through the ordinary join.
@@ -46,11 +48,17 @@ def skew_join(
     """
     key_hash = F.xxhash64(*key)
     hot = hot_keys(many, key_hash) if row_count is None or row_count >= HOT_ROWS else []
-    if not hot:
-        return many.join(one, list(key), how)
-    is_hot = key_hash.isin(hot)
-    in_place = many.where(is_hot).join(F.broadcast(one.where(is_hot)), list(key), how)
-    return many.where(~is_hot).join(one, list(key), how).unionByName(in_place)
+    return _join_apart(many, [one], key, how, key_hash.isin(hot) if hot else None)
+
+
+def hot_people(table: DataFrame) -> list[object]:
+    """The people who are hot in a table of jobs, as a shared account may be. A small table isn't worth a probe."""
+    return [] if is_small(table) else hot_keys(table, F.col("emplid"))
+
+
+def join_per_person(jobs: DataFrame, sides: Sequence[DataFrame], how: str, hot: Sequence[object]) -> DataFrame:
+    """:func:`skew_join` to several sides with one row per person, given the :func:`hot_people`."""
+    return _join_apart(jobs, sides, ["emplid"], how, F.col("emplid").isin(list(hot)) if hot else None)
 
 
 def skew_join_sql(many: str, other: str, key: Sequence[str], hot: Sequence[object], one_per_key: bool) -> str:
@@ -75,6 +83,18 @@ def skew_join_sql(many: str, other: str, key: Sequence[str], hot: Sequence[objec
     return f"{plain} WHERE NOT {is_hot}\nUNION ALL\n{apart}"
 
 
+def _join_apart(
+    many: DataFrame, sides: Sequence[DataFrame], key: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    def joined(rows: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, list(key), how), others, rows)
+
+    if is_hot is None:
+        return joined(many, sides)
+    in_place = joined(many.where(is_hot), (F.broadcast(side.where(is_hot)) for side in sides))
+    return joined(many.where(~is_hot), sides).unionByName(in_place)
+
+
 def _largest_keys(rows: DataFrame, key: Column) -> dict[object, float]:
     """The estimated rows of the MAX_HOT_KEYS largest values, largest first."""
     counts = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0).groupBy("key").count()

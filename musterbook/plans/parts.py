@@ -83,7 +83,6 @@ PRIMARY_NAME = Part(
     "ps_names", ("emplid",), columns("first_name", "last_name", full_name="name"), among="name_type = 'PRI'"
 )
 PERSONAL_DATA = Part("ps_pers_data_effdt", ("emplid",), columns("sex", "mar_status"))
-MANDATORY_PARTS = (EMPLOYMENT, PERSON, PRIMARY_NAME, PERSONAL_DATA)
 
 # Where these have no row, or aren't mapped, their columns are null and the job stays.
 ETHNICITY = Part("ps_divers_ethnic", ("emplid",), columns("ethnic_grp_cd"), among="primary_indicator = 'Y'")

@@ -10,7 +10,7 @@ rows and only the survivors are shuffled. The tables about people then share one
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,9 @@ from musterbook.functions import derived
 from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, label
 from musterbook.functions.sqltext import sql_over
 from musterbook.operators.effective_dating import JOB, jobs_in_force_sql
-from musterbook.operators.skew import hot_keys, skew_join_sql
+from musterbook.operators.skew import hot_keys, hot_people, skew_join_sql
 from musterbook.plans import parts
-from musterbook.plans.parts import LOOKUPS, MANDATORY_PARTS, OPTIONAL_PARTS, Part, columns, select_list
+from musterbook.plans.parts import LOOKUPS, OPTIONAL_PARTS, Part, columns, select_list
 from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.mapping import Tables, require
 from musterbook.sources.standard import DISPENSABLE_COLUMNS, LAYOUTS, REQUIRED_TABLES
@@ -68,28 +68,40 @@ def _optional_parts(tables: Tables) -> list[Part]:
 
 
 def _rows_in_force(tables: Tables, relations: Mapping[str, str], as_of: date | None) -> str:
-    def joins(how: str, joined: Iterable[Part]) -> list[str]:
-        return [f"{how} JOIN ({part.in_force_sql(tables, relations, as_of)}) USING ({part.on})" for part in joined]
-
-    jobs = f"(SELECT {_JOB_COLUMNS} FROM ({jobs_in_force_sql(relations['ps_job'], as_of)}))"
-    return "\n".join([jobs, *joins("INNER", MANDATORY_PARTS), *joins("LEFT", [*_optional_parts(tables), *LOOKUPS])])
+    def rows(part: Part) -> str:
+        return f"({part.in_force_sql(tables, relations, as_of)})"
+
+    job_rows = f"(SELECT {_JOB_COLUMNS} FROM ({jobs_in_force_sql(relations['ps_job'], as_of)}))"
+    jobs = f"(SELECT * FROM {job_rows} {_joins('INNER', [parts.EMPLOYMENT], rows)})"
+    if hot := hot_people(tables[parts.EMPLOYMENT.table]):
+        people = f"(SELECT * FROM {rows(parts.PERSON)} {_personal_joins(tables, rows)})"
+        held = f"({skew_join_sql(jobs, people, ['emplid'], hot, one_per_key=True)})"
+    else:
+        held = f"{jobs} {_joins('INNER', [parts.PERSON], rows)} {_personal_joins(tables, rows)}"
+    return f"{held} {_joins('LEFT', LOOKUPS, rows)}"
 
 
 def _every_combination(tables: Tables, relations: Mapping[str, str]) -> str:
-    """Nothing is reduced here, so the job rows of people who have very many are joined apart."""
+    """Nothing is reduced here, so a person is hot by the rows of their history and not just by their jobs."""
 
-    def joins(how: str, joined: Iterable[Part]) -> str:
-        return "\n".join(f"{how} JOIN ({part.every_row_sql(tables, relations)}) USING ({part.on})" for part in joined)
+    def rows(part: Part) -> str:
+        return f"({part.every_row_sql(tables, relations)})"
 
     first_of_day = "effseq = 0"
     job_rows = f"(SELECT {_JOB_COLUMNS} FROM {relations['ps_job']} WHERE {first_of_day})"
-    holders = f"""(
-        SELECT * FROM ({parts.EMPLOYMENT.every_row_sql(tables, relations)})
-        {joins("INNER", [parts.PERSON, parts.PRIMARY_NAME, parts.PERSONAL_DATA])}
-        {joins("LEFT", _optional_parts(tables))}
-    )"""
+    employed = f"{rows(parts.EMPLOYMENT)} {_joins('INNER', [parts.PERSON], rows)}"
+    holders = f"(SELECT * FROM {employed} {_personal_joins(tables, rows)})"
     hot = hot_keys(tables["ps_job"].where(first_of_day), F.col("emplid"))
-    return f"({skew_join_sql(job_rows, holders, JOB, hot, one_per_key=False)})\n{joins('LEFT', LOOKUPS)}"
+    return f"({skew_join_sql(job_rows, holders, JOB, hot, one_per_key=False)}) {_joins('LEFT', LOOKUPS, rows)}"
+
+
+def _personal_joins(tables: Tables, rows: Callable[[Part], str]) -> str:
+    mandatory = _joins("INNER", [parts.PRIMARY_NAME, parts.PERSONAL_DATA], rows)
+    return mandatory + _joins("LEFT", _optional_parts(tables), rows)
+
+
+def _joins(how: str, joined: Iterable[Part], rows: Callable[[Part], str]) -> str:
+    return "".join(f"\n{how} JOIN {rows(part)} USING ({part.on})" for part in joined)
 
 
 def _fields(rules: Rules) -> dict[str, str]:

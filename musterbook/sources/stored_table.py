@@ -68,18 +68,17 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of an unpartitioned table, and read it back."""
         folder = self._write(rows)
-        self._own_folder_of[None] = folder
         if self.exists():
             self._alter(f"SET LOCATION {literal(folder)}")
         else:
             self._register(rows.schema, folder)
+        self._note_own(folder, [None])
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions into which ``rows`` fall, and drop those of ``values`` that get none."""
         folder = self._write(rows)
         written = {base_name(path).partition("=")[2]: path for path in list_folder(self.spark, folder)}
-        self._own_folder_of |= dict.fromkeys(written, folder)
         present = self.partitions()
         self.create(rows.schema)
         added = [f"{self._spec(value)} LOCATION {literal(written[value])}" for value in written.keys() - present]
@@ -89,6 +88,7 @@ class StoredTable:
             self._alter(f"{self._spec(value)} SET LOCATION {literal(written[value])}")
         for value in present.intersection(map(str, values)) - written.keys():
             self._alter(f"DROP {self._spec(value)}")
+        self._note_own(folder, written)
 
     def merge(self, changes: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
         """Upsert changes, one per key, and remove the keys of those whose column ``deleted`` is true.
@@ -140,9 +140,13 @@ class StoredTable:
             raise ValueError(f"{self.qualified} has other columns than {', '.join(rows.columns)}; drop it first.")
         folder = f"{self.folder}/{_WRITE_PREFIX}{uuid4().hex}"
         rows.write.parquet(folder, partitionBy=self.partition)
-        self._own_folders.add(folder)
         return folder
 
+    def _note_own(self, folder: str, partitions: Iterable[str | None]) -> None:
+        """Remember a folder that this object wrote, once the table has wholly switched to it."""
+        self._own_folders.add(folder)
+        self._own_folder_of |= dict.fromkeys(partitions, folder)
+
     def _append(self, rows: DataFrame) -> None:
         rows.select(*self.read().columns).hint("rebalance", self.partition).write.insertInto(self.qualified)
         self.spark.catalog.refreshTable(self.qualified)

@@ -55,7 +55,12 @@ def open_target(spark: SparkSession, target: TargetLike = None, folder: str | No
         target, folder = f"musterbook_{uuid4().hex[:12]}", folder or scratch_path(spark, "schema")
     location = f"LOCATION {literal(folder)}" if folder else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {target} COMMENT {literal(_COMMENT)} {location}")
-    return Target(spark, target, spark.catalog.getDatabase(target).locationUri)
+    return existing_target(spark, target)
+
+
+def existing_target(spark: SparkSession, schema: str) -> Target:
+    """The schema of that name, for readers who shouldn't create it by a typing error."""
+    return Target(spark, schema, spark.catalog.getDatabase(schema).locationUri)
 
 
 @contextmanager

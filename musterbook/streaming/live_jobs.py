@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.functions.sqltext import literal
 from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, latest_rows
+from musterbook.operators.joins import union_all
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
@@ -33,7 +33,8 @@ class LiveJobs:
         self.columns, self.as_of = [*JOB, *JOB_ORDER, *columns], as_of
         schema = ", ".join(f"{column} {LAYOUTS['ps_job'].columns[column]}" for column in self.columns)
         buckets = buckets or target.spark.sparkContext.defaultParallelism
-        self.table.create(StructType.fromDDL(f"{schema}, bucket INT"), {_AS_OF: str(as_of), _BUCKETS: str(buckets)})
+        properties = {_AS_OF: str(as_of), _BUCKETS: str(buckets)}
+        self.table.create(StructType.fromDDL(f"{schema}, in_force BOOLEAN, bucket INT"), properties)
         stored = self.table.properties()
         self._buckets, self._last_as_of = int(stored[_BUCKETS]), date.fromisoformat(stored[_AS_OF])
         if as_of < self._last_as_of:
@@ -41,11 +42,11 @@ class LiveJobs:
 
     def in_force(self, buckets: Sequence[int]) -> DataFrame:
         """The rows in force in some buckets."""
-        return dated_by(self.table.read(buckets), self.as_of)
+        return self.table.read(buckets).where("in_force")
 
     def in_force_sql(self) -> str:
         """All rows in force, for a view."""
-        return f"SELECT {', '.join(self.columns)} FROM {self.table.qualified} WHERE effdt <= {literal(self.as_of)}"
+        return f"SELECT {', '.join(self.columns)} FROM {self.table.qualified} WHERE in_force"
 
     def follow(self, stream: DataFrame, pace: Pace, then: Callable[[Sequence[int]], None] = lambda _: None) -> None:
         """Upsert the rows that have come due, and then each batch. ``then`` is told which buckets changed."""
@@ -64,6 +65,6 @@ class LiveJobs:
             return latest_rows(placed, (*JOB, "_place", "bucket"), JOB_ORDER).drop("_place")
 
         touched = self.table.partitions_of(batch)
-        candidates = self.table.read(touched).unionByName(winners(batch))
-        self.table.replace_partitions(winners(candidates.repartition("bucket")))
+        candidates = union_all([self.table.read(touched), winners(batch)]).repartition("bucket")
+        self.table.replace_partitions(winners(candidates).withColumn("in_force", F.col("effdt") <= self.as_of))
         return touched

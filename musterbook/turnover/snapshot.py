@@ -12,6 +12,7 @@ from musterbook.functions.codes import ACTIVE
 from musterbook.functions.months import first_day, last_closed_month, month_number, month_of, month_start
 from musterbook.operators.effective_dating import JOB
 from musterbook.operators.monthly import job_month_ends, job_spans, people_per_month
+from musterbook.operators.skew import hot_people, join_per_person
 from musterbook.plans.parts import EMPLOYMENT, PERSON, PERSONAL_DATA, PRIMARY_NAME
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, Tables, open_tables
@@ -63,18 +64,22 @@ def update_headcount_snapshot(tables: Tables, target: Target, as_of: date) -> No
 
 def roster_headcounts(tables: Tables, through: int, since: int | None = None) -> DataFrame:
     """Active people and jobs on the roster per department at each month end, from ``since`` if given."""
-    spans = (
+    active = (
         job_spans(job_month_ends(tables["ps_job"], through, since), ["deptid", "empl_status"], through)
         .where(ACTIVE)
         .join(tables[EMPLOYMENT.table].select(*JOB), list(JOB))
-        .join(tables[PERSON.table].select("emplid"), "emplid")
     )
     # A job is on the roster only once its person has both a primary name and personal data.
-    for part in (PRIMARY_NAME, PERSONAL_DATA):
-        known = tables[part.table].where(part.among).groupBy("emplid").agg(month_number(F.min("effdt")).alias("known"))
-        spans = spans.join(known, "emplid").withColumn("since", F.greatest("since", "known")).drop("known")
+    first_months = {"named": PRIMARY_NAME, "described": PERSONAL_DATA}
+    people = [tables[PERSON.table].select("emplid")]
+    for name, part in first_months.items():
+        rows = tables[part.table].where(part.among)
+        people.append(rows.groupBy("emplid").agg(month_number(F.min("effdt")).alias(name)))
+    spans = join_per_person(active, people, "inner", hot_people(tables[EMPLOYMENT.table])).withColumns(
+        {"since": F.greatest("since", *first_months), "kind": F.lit("active")}
+    )
     return (
-        people_per_month(spans.withColumn("kind", F.lit("active")), ["deptid"], ["active"], through)
+        people_per_month(spans, ["deptid"], ["active"], through)
         .where("active > 0")
         .select(
             month_start(F.col("month")).alias("month"),

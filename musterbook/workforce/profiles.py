@@ -18,6 +18,7 @@ from musterbook.functions.figures import exact_sum
 from musterbook.metrics.definitions import WORKFORCE
 from musterbook.operators.aggregation import summarize
 from musterbook.operators.formulas import amount, people, ratio, tally
+from musterbook.operators.skew import hot_people, join_per_person
 from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
@@ -32,11 +33,11 @@ def department_scorecard(
     Benefits and training of every date count for the department of the person's primary job.
     """
     tables = open_tables(spark, source)
-    jobs = (
-        roster(tables, as_of, rules)
-        .join(cost_per_person(tables["ps_health_benefit"].where(ENROLLED), rules), "emplid", "left")
-        .join(measures_per_person(tables["ps_training"], ["total_assigned", "completed"]), "emplid", "left")
-    )
+    per_person = [
+        cost_per_person(tables["ps_health_benefit"].where(ENROLLED), rules),
+        measures_per_person(tables["ps_training"], ["total_assigned", "completed"]),
+    ]
+    jobs = join_per_person(roster(tables, as_of, rules), per_person, "left", hot_people(tables["ps_employment"]))
     figures = {
         **WORKFORCE.figures(["headcount", "terminated_count"]),
         "total_salary_cost": amount("annual_rt", ACTIVE),

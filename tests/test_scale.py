@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 
@@ -30,6 +31,10 @@ WHOLE_HISTORY_JOBS = (
 )
 
 
+def check_job(spark, name, folder):
+    assert_matches_sql(JOBS[name](spark, folder), folder, statement_of(name))
+
+
 @pytest.fixture(scope="module", autouse=True)
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):
@@ -54,7 +59,7 @@ def skewed(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, skewed):
-    return side_by_side(request, lambda name: assert_matches_sql(JOBS[name](spark, skewed), skewed, statement_of(name)))
+    return side_by_side(request, lambda name: check_job(spark, name, skewed))
 
 
 @pytest.mark.parametrize(
@@ -68,14 +73,10 @@ def test_results_stay_whole_where_a_hot_key_is_joined_apart(request, outcomes, n
 @pytest.fixture(scope="module")
 def outcomes_if_even(request, spark, folders):
     """The small tables of the other tests are too small for the probe, and so take the way for uneven keys."""
-
-    def check(name):
-        assert_matches_sql(JOBS[name](spark, folders["awkward"]), folders["awkward"], statement_of(name))
-
     with pytest.MonkeyPatch.context() as patch:
         for module in ("operators.effective_dating", "pay.changes"):
             patch.setattr(f"musterbook.{module}.is_even", lambda rows, key: True)
-        return side_by_side(request, check)
+        return side_by_side(request, lambda name: check_job(spark, name, folders["awkward"]))
 
 
 @pytest.mark.parametrize("name", WHOLE_HISTORY_JOBS)
@@ -100,6 +101,39 @@ def test_no_task_gets_all_job_rows_of_one_person_in_the_roster_without_dating(sp
         assert largest_share(employee_roster_literal(spark, skewed).where("emplid = 'hot'")) < 0.6
 
 
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
+    """The awkward tables, and in eight further files 80,000 concurrent jobs of one shared account."""
+    folder, hot = tmp_path_factory.mktemp("crowded"), HrTables()
+    awkward_tables(seed=4).write(folder)
+    hot.hire("hot", deptid="110", annual_rt=1)
+    hot.write(folder, "hot")
+    for table, part in product(("ps_job", "ps_employment"), range(8)):
+        numbers = range(part * 10_000 + 1, (part + 1) * 10_000 + 1)
+        write_rows(folder, table, (hot.rows[table][0] | {"empl_rcd": number} for number in numbers), f"jobs-{part}")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("musterbook.operators.skew.is_small", lambda rows: False)
+        yield str(folder)
+
+
+@pytest.fixture(scope="module")
+def outcomes_if_crowded(request, spark, crowded):
+    return side_by_side(request, lambda name: check_job(spark, name, crowded))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["setup_end_to_end", "records_as_of", "roster_dropouts", "department_scorecard", "headcount_snapshot_monthly"],
+)
+def test_results_stay_whole_where_one_person_has_most_jobs(request, outcomes_if_crowded, name):
+    outcomes_if_crowded[request.node.name].result()
+
+
+@pytest.mark.parametrize("name", ["employee_roster", "records_as_of"])
+def test_no_task_gets_all_jobs_of_one_person(spark, crowded, name):
+    assert largest_share(JOBS[name](spark, crowded).where("full_name IS NULL")) < 0.2
+
+
 def test_a_question_reads_only_the_tables_and_columns_it_needs(spark, folders):
     plan = plan_of(headcount_by_department(spark, folders["sf0.001"]))
 
