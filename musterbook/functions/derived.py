@@ -34,8 +34,8 @@ def tenure_days(as_of: date | None) -> str:
 
 
 def in_years(days: str) -> str:
-    """Days as years, to the nearest tenth."""
-    return f"CAST({days} / {DAYS_PER_YEAR} AS DECIMAL(6,1))"
+    """Days as years, to the nearest tenth. Whole tenths become a decimal much faster than a double does."""
+    return f"CAST(int(rint(10 * {days} / {DAYS_PER_YEAR})) * 0.1 AS DECIMAL(6,1))"
 
 
 def band(value: str, bands: tuple[dict[str, int], str], undated: str | None = None) -> str:

@@ -1,10 +1,12 @@
 """Jobs that publish a metric view and read its measures in total and by each of its dimensions.
 
-A job over an optional table returns None, after a notice, if that table isn't mapped.
+A job over an optional table returns None, after a notice, if that table isn't mapped. It takes
+its view from ``metric_views``, where an organization may have added fields to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import FULL_TIME_WEEK
 from musterbook.functions.figures import quotient
-from musterbook.metrics.definitions import BENEFITS, COMPENSATION, REQUIRED_TRAINING, WORKFORCE, dimension, measure
+from musterbook.metrics.definitions import (
+    BENEFITS,
+    COMPENSATION,
+    METRIC_VIEWS,
+    REQUIRED_TRAINING,
+    WORKFORCE,
+    dimension,
+    measure,
+)
 from musterbook.metrics.model import Metrics, MetricView
 from musterbook.metrics.store import alter_metric_view, publish_metric_views
 from musterbook.metrics.vocabulary import NUMBER
@@ -31,9 +41,10 @@ def headcount_metrics(
     as_of: date | None = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     target: TargetLike = None,
+    metric_views: Sequence[MetricView] = METRIC_VIEWS,
 ) -> DataFrame:
     """The nine headcount, tenure and composition measures by each of eighteen dimensions."""
-    return _publish(WORKFORCE, source, as_of, rules, open_target(spark, target)).by_each_dimension()
+    return _breakdown(_named(WORKFORCE.name, metric_views), source, as_of, rules, open_target(spark, target))
 
 
 def compensation_metrics(
@@ -42,9 +53,10 @@ def compensation_metrics(
     as_of: date | None = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     target: TargetLike = None,
+    metric_views: Sequence[MetricView] = METRIC_VIEWS,
 ) -> DataFrame:
     """The seven salary measures, exact median included, by each of twelve dimensions."""
-    return _publish(COMPENSATION, source, as_of, rules, open_target(spark, target)).by_each_dimension()
+    return _breakdown(_named(COMPENSATION.name, metric_views), source, as_of, rules, open_target(spark, target))
 
 
 def training_metrics(
@@ -53,10 +65,10 @@ def training_metrics(
     as_of: date | None = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     target: TargetLike = None,
+    metric_views: Sequence[MetricView] = METRIC_VIEWS,
 ) -> DataFrame | None:
     """The five compliance measures of required courses by each of six dimensions."""
-    metrics = _publish(REQUIRED_TRAINING, source, as_of, rules, open_target(spark, target))
-    return metrics and metrics.by_each_dimension()
+    return _breakdown(_named(REQUIRED_TRAINING.name, metric_views), source, as_of, rules, open_target(spark, target))
 
 
 def benefits_metrics(
@@ -65,10 +77,10 @@ def benefits_metrics(
     as_of: date | None = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
     target: TargetLike = None,
+    metric_views: Sequence[MetricView] = METRIC_VIEWS,
 ) -> DataFrame | None:
     """The four enrollment and cost measures by each of five dimensions."""
-    metrics = _publish(BENEFITS, source, as_of, rules, open_target(spark, target))
-    return metrics and metrics.by_each_dimension()
+    return _breakdown(_named(BENEFITS.name, metric_views), source, as_of, rules, open_target(spark, target))
 
 
 def extend_metric_view(
@@ -80,16 +92,34 @@ def extend_metric_view(
 ) -> DataFrame:
     """Add business unit, regular or temporary, and full-time equivalents to the published workforce view.
 
-    Returns the new measure beside two existing ones, by the new dimensions.
+    Returns the new measure beside two existing ones, by the new dimensions. The view is first published from
+    ``source`` if the target doesn't have it. Fields that an earlier run added are left as they are.
     """
     target = open_target(spark, target)
-    _publish(WORKFORCE, source, as_of, rules, target)
-    added = (dimension("business_unit"), dimension("reg_temp"), FTE)
-    workforce = alter_metric_view(target, WORKFORCE.name, lambda view: view.extended(*added))
+    if not target.exists(WORKFORCE.name):
+        _publish(WORKFORCE, source, as_of, rules, target)
+
+    def extend(view: MetricView) -> MetricView:
+        wanted = (dimension("business_unit"), dimension("reg_temp"), FTE)
+        present = {(field.name, field.expression) for field in view.fields}
+        return view.extended(*(field for field in wanted if (field.name, field.expression) not in present))
+
+    workforce = alter_metric_view(target, WORKFORCE.name, extend)
     staffing = workforce.query(["headcount", "total_employees", "fte"], by=["business_unit", "reg_temp"])
     return staffing.withColumn("fte_per_head", quotient("fte", "headcount"))
 
 
+def _named(name: str, views: Sequence[MetricView]) -> MetricView:
+    return {view.name: view for view in views}[name]
+
+
+def _breakdown(
+    view: MetricView, source: StoredSource, as_of: date | None, rules: Rules, target: Target
+) -> DataFrame | None:
+    metrics = _publish(view, source, as_of, rules, target)
+    return metrics.by_each_dimension() if metrics else None
+
+
 def _publish(
     view: MetricView, source: StoredSource, as_of: date | None, rules: Rules, target: Target
 ) -> Metrics | None:

@@ -35,6 +35,14 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A path in the form that means the same to every session."""
+    if ":/" in location:
+        return location
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.isFile(path)

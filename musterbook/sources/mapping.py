@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.sqltext import inline_table, literal, option_list, quoted
 from musterbook.sources.adapters import PERSON_TABLES, UNDATED_PERSON, UNDATED_PERSON_TABLE, Adapter
-from musterbook.sources.files import READ_OPTIONS, base_name, file_format, is_path, list_folder
+from musterbook.sources.files import READ_OPTIONS, absolute, base_name, file_format, is_path, list_folder
 from musterbook.sources.standard import CANDIDATE_NAMES, LAYOUTS, REQUIRED_TABLES
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
@@ -73,7 +73,8 @@ class SourceTable:
         if found is None:
             raise ValueError(f"Can't tell the format of {self.location}; map {standard_name} with one.")
         standard = None if self.adapter else LAYOUTS[standard_name].schema
-        return replace(self, format=found, adapter=adapter, schema=self.schema or standard)
+        location = absolute(spark, self.location)
+        return replace(self, location=location, format=found, adapter=adapter, schema=self.schema or standard)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table in its own layout."""
@@ -89,16 +90,22 @@ Overrides = Mapping[str, str | SourceTable]
 
 
 class TableMapping(Mapping[str, DataFrame]):
-    """The mapped tables by standard name, each as a DataFrame in the standard layout."""
+    """The mapped tables by standard name, each as a DataFrame in the standard layout.
+
+    A table's files are listed once, when it is first used, so all steps of a job see the same ones.
+    """
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, SourceTable]):
         self.spark = spark
         self.sources = dict(sources)
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         require(self, [name])
-        source = self.sources[name]
-        return source.standardized(source.read(self.spark), name)
+        if name not in self._opened:
+            source = self.sources[name]
+            self._opened[name] = source.standardized(source.read(self.spark), name)
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self.sources
@@ -133,27 +140,32 @@ class TableMapping(Mapping[str, DataFrame]):
         return cls(target.spark, sources)
 
     def relation(self, name: str, target: Target) -> str:
-        """SQL by which a view in the target can read a table in the standard layout.
-
-        Files are registered as an external table, whose name depends on how they are read so that a
-        changed mapping never has to drop one.
-        """
+        """SQL by which a view in the target can read a table in the standard layout."""
         source = self.sources[name]
-        options = option_list(source.read_options) if source.read_options else ""
         if source.format:
-            stored = target.qualified(f"source_{name}_{sha256(repr(source).encode()).hexdigest()[:8]}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {stored} {f'({source.schema})' if source.schema else ''} "
-                f"USING {source.format} {options and f'OPTIONS {options}'} LOCATION {literal(source.location)}"
-            )
-            self.spark.catalog.refreshTable(stored)
+            stored = _external_table(source, name, target)
         else:
-            stored = f"{source.location} {options and f'WITH {options}'}"
+            stored = f"{source.location} WITH {option_list(source.options)}" if source.options else source.location
         if source.adapter is None:
             return stored
         return f"(SELECT {', '.join(source.adapter.select_list(name))} FROM {stored} WHERE {source.adapter.where})"
 
 
+def _external_table(files: SourceTable, standard_name: str, target: Target) -> str:
+    """Register files in the target. The name depends on how they are read, so a new mapping drops no table."""
+    name = f"source_{standard_name}_{sha256(repr(files).encode()).hexdigest()[:8]}"
+    if target.exists(name):
+        target.spark.catalog.refreshTable(target.qualified(name))
+    else:
+        columns = f"({files.schema})" if files.schema else ""
+        options = f"OPTIONS {option_list(files.read_options)}" if files.read_options else ""
+        target.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {target.qualified(name)} {columns} "
+            f"USING {files.format} {options} LOCATION {literal(files.location)}"
+        )
+    return target.qualified(name)
+
+
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from musterbook.functions.sqltext import inline_table
+from musterbook.metrics.breakdowns import extend_metric_view, headcount_metrics
 from musterbook.metrics.catalog import semantic_catalog, synonym_collisions
 from musterbook.metrics.definitions import COMPENSATION, METRIC_VIEWS, WORKFORCE, dimension, measure
 from musterbook.metrics.model import Dimension
@@ -98,6 +99,16 @@ def test_an_alteration_is_kept_and_a_faulty_one_changes_nothing(spark, folders):
     assert rows_of(altered.query(WORKFORCE.figures())) == before
 
 
+def test_jobs_on_a_published_view_keep_the_fields_that_an_organization_added(spark, folders, target):
+    own = WORKFORCE.extended(measure("jobs", row_count()))
+    assert "jobs" in headcount_metrics(spark, folders["awkward"], target=target, metric_views=[own]).columns
+
+    extend_metric_view(spark, folders["awkward"], target=target)
+    extend_metric_view(spark, folders["awkward"], target=target)
+
+    assert list(load_definition(target, WORKFORCE.name).figures())[-2:] == ["jobs", "fte"]
+
+
 @pytest.mark.parametrize(
     ("mistake", "message"),
     [

@@ -171,7 +171,8 @@ def test_a_table_that_the_caller_cached_stays_cached(spark, folders):
     tables = dict(discover(spark, folders["sf0.001"]))
 
     with cached(tables["ps_job"]) as job:
-        roster(tables, REPORT_DATE)
+        with cached(job):
+            roster(tables, REPORT_DATE)
 
         assert job.storageLevel.useMemory
 

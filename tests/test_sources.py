@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -36,6 +37,12 @@ def test_the_first_candidate_wins_in_any_case_and_an_override_beats_it(spark, tm
     assert [table.format for table in mapping.sources.values()] == ["json", "csv", "parquet"]
 
 
+def test_a_relative_path_is_mapped_as_an_absolute_one(spark, tmp_path):
+    mapping = discover(spark, str(tmp_path), overrides={"ps_job": "extracts/jobs.parquet"})
+
+    assert re.fullmatch("file:/.*/extracts/jobs.parquet", mapping.sources["ps_job"].location)
+
+
 def test_an_override_must_name_a_standard_table(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown standard tables: ps_jobs"):
         discover(spark, str(tmp_path), overrides={"ps_jobs": "hr.jobs"})
