@@ -88,6 +88,7 @@ class StoredTable:
             self._alter(f"{self._spec(value)} SET LOCATION {literal(written[value])}")
         for value in present.intersection(map(str, values)) - written.keys():
             self._alter(f"DROP {self._spec(value)}")
+            self._own_folder_of.pop(value, None)
         self._note_own(folder, written)
 
     def merge(self, changes: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE, ON_LEAVE
+from musterbook.functions.figures import AMOUNT
 from musterbook.metrics.definitions import WORKFORCE
 from musterbook.operators.aggregation import summarize
 from musterbook.operators.effective_dating import JOB, JOB_ORDER
-from musterbook.operators.formulas import amount, tally
-from musterbook.plans.parts import select_list
+from musterbook.operators.formulas import aggregate, amount
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import StoredSource, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 from musterbook.streaming.live_jobs import LiveJobs
 from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
+from musterbook.streaming.totals import RunningTotals
+
+_COUNTED_FOR = "musterbook.counted_for"
 
 
 def stream_job_extracts(
@@ -54,14 +56,14 @@ def stream_current_jobs(
     as_of: date = REPORT_DATE,
     target: TargetLike = None,
     pace: Pace = CATCH_UP,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each job's row in force, as ``current_jobs``. A late row never displaces a newer one."""
     target = open_target(spark, target)
     columns = ("empl_status", "deptid", "jobcode", "supervisor_id", "annual_rt")
-    jobs = LiveJobs(target, "current_jobs_store", columns, as_of, buckets)
+    jobs = LiveJobs(target, "current_jobs_store", columns, as_of)
     target.publish_view("current_jobs", jobs.in_force_sql(), "Each job's row in force, kept current from the stream")
-    jobs.follow(stream_table(discover(spark, source), "ps_job", pace), pace)
+    rows = stream_table(discover(spark, source), "ps_job", pace).select(*jobs.columns)
+    maintain_table(jobs.table, rows, jobs.upsert, pace)
     return target.read("current_jobs")
 
 
@@ -71,30 +73,40 @@ def stream_department_headcount(
     as_of: date = REPORT_DATE,
     target: TargetLike = None,
     pace: Pace = CATCH_UP,
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep each department's headcount, people on leave and payroll current as job rows arrive.
+    """Keep each department's headcount, people on leave and payroll current, as ``department_headcount``.
 
-    The jobs' rows in force are kept in buckets by person, so counts of distinct people add up over the
-    buckets. A batch recounts the buckets it touched, which also takes a job out of its former department,
-    and the published view ``department_headcount`` adds up the subtotals.
+    A batch takes what its people counted for before out of the totals, and puts in what they count for now.
+    All of a person's jobs are looked at together, so distinct people stay exact. Everybody is counted anew only
+    when ``as_of`` has moved on.
     """
     target = open_target(spark, target)
-    jobs = LiveJobs(target, "department_headcount_jobs", ("empl_status", "deptid", "annual_rt"), as_of, buckets)
-    subtotals = StoredTable(target, "department_headcount_buckets", "Department figures per bucket", "bucket")
-    counts = WORKFORCE.figures(["headcount", "on_leave_count"])
-
-    def count(touched: Sequence[int]) -> DataFrame:
-        figures = {**counts, "total_salary_cost": amount("annual_rt", ACTIVE)}
-        return summarize(jobs.in_force(touched).where(f"{ACTIVE} OR {ON_LEAVE}"), ["deptid", "bucket"], figures)
-
-    def recount(touched: Sequence[int]) -> None:
-        subtotals.remove_own_superseded_folders()
-        subtotals.replace_partitions(count(touched).hint("rebalance", "bucket"), touched)
-
-    subtotals.create(count([]).schema)
-    totals = {name: tally(name).sql for name in counts} | {"total_salary_cost": amount("total_salary_cost").sql}
-    query = f"SELECT deptid, {select_list(totals)} FROM {subtotals.qualified} GROUP BY deptid"
-    target.publish_view("department_headcount", query, "Live headcount and payroll per department")
-    jobs.follow(stream_table(discover(spark, source), "ps_job", pace), pace, then=recount)
+    jobs = LiveJobs(target, "department_headcount_jobs", ("empl_status", "deptid", "annual_rt"), as_of)
+    sums = {"headcount": "BIGINT", "on_leave_count": "BIGINT", "paid_jobs": "BIGINT", "pay": AMOUNT}
+    totals = RunningTotals(target, "department_headcount_totals", {"deptid": "STRING"}, sums)
+    staffed = f"""
+        SELECT deptid, headcount, on_leave_count, if(paid_jobs > 0, pay, NULL) AS total_salary_cost
+        FROM {totals.table.qualified}
+        WHERE headcount + on_leave_count > 0"""
+    target.publish_view("department_headcount", staffed, "Live headcount and payroll per department")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        jobs.upsert(batch, number)
+        before, after = jobs.around(number)
+        withdrawn = _department_sums(before).withColumns({column: -F.col(column) for column in sums})
+        totals.add(_department_sums(after).unionByName(withdrawn), number)
+
+    if totals.table.properties().get(_COUNTED_FOR, str(as_of)) != str(as_of):
+        totals.reset(_department_sums(jobs.in_force()), max(jobs.batches(), default=-1))
+    totals.table.set_properties({_COUNTED_FOR: str(as_of)})
+    maintain_table(jobs.table, stream_table(discover(spark, source), "ps_job", pace).select(*jobs.columns), apply, pace)
     return target.read("department_headcount")
+
+
+def _department_sums(jobs: DataFrame) -> DataFrame:
+    figures = {
+        **WORKFORCE.figures(["headcount", "on_leave_count"]),
+        "paid_jobs": aggregate("count", "annual_rt", ACTIVE),
+        "pay": amount("annual_rt", ACTIVE),
+    }
+    return summarize(jobs.where(f"{ACTIVE} OR {ON_LEAVE}"), ["deptid"], figures)

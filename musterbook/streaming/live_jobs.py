@@ -2,69 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, latest_rows
-from musterbook.operators.joins import union_all
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, jobs_in_force, jobs_in_force_sql, latest_rows
+from musterbook.operators.joins import broadcast_if_small
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
-from musterbook.streaming.runner import Pace, maintain_table
 
+COMPACT_AFTER_BATCHES = 24
 _AS_OF = "musterbook.as_of"
-_BUCKETS = "musterbook.buckets"
 
 
 class LiveJobs:
     """A table with some ``columns`` of each job's row in force on ``as_of``, created if need be.
 
-    Rows that are dated ahead wait beside those, so that a later run can carry on with a later date. The table
-    is split by person into ``buckets``, by default one per core when it is created, and a batch rewrites only
-    those for which it has a row.
+    An upsert writes only its own rows, as the partition of its batch, and readers take each job's latest. So
+    a batch costs what it brings and not what the table holds. Now and then the partitions are compacted
+    into one. Rows that are dated ahead are kept, so that a later run can carry on with a later date.
     """
 
-    def __init__(self, target: Target, name: str, columns: Sequence[str], as_of: date, buckets: int | None = None):
-        self.table = StoredTable(target, name, "Each job's row in force, and its rows dated ahead", "bucket")
+    def __init__(self, target: Target, name: str, columns: Sequence[str], as_of: date):
+        self.table = StoredTable(target, name, "The job rows that are or will be in force, by batch", "batch")
         self.columns, self.as_of = [*JOB, *JOB_ORDER, *columns], as_of
         schema = ", ".join(f"{column} {LAYOUTS['ps_job'].columns[column]}" for column in self.columns)
-        buckets = buckets or target.spark.sparkContext.defaultParallelism
-        properties = {_AS_OF: str(as_of), _BUCKETS: str(buckets)}
-        self.table.create(StructType.fromDDL(f"{schema}, in_force BOOLEAN, bucket INT"), properties)
-        stored = self.table.properties()
-        self._buckets, self._last_as_of = int(stored[_BUCKETS]), date.fromisoformat(stored[_AS_OF])
-        if as_of < self._last_as_of:
-            raise ValueError(f"{self.table.qualified} has reached {self._last_as_of} and can't go back to {as_of}.")
+        self.table.create(StructType.fromDDL(f"{schema}, batch INT"))
+        reached = date.fromisoformat(self.table.properties().get(_AS_OF, str(as_of)))
+        if as_of < reached:
+            raise ValueError(f"{self.table.qualified} has reached {reached} and can't go back to {as_of}.")
+        self.table.set_properties({_AS_OF: str(as_of)})
 
-    def in_force(self, buckets: Sequence[int]) -> DataFrame:
-        """The rows in force in some buckets."""
-        return self.table.read(buckets).where("in_force")
+    def batches(self) -> list[int]:
+        """The batches that have a partition, in order."""
+        return sorted(map(int, self.table.partitions()))
 
-    def in_force_sql(self) -> str:
-        """All rows in force, for a view."""
-        return f"SELECT {', '.join(self.columns)} FROM {self.table.qualified} WHERE in_force"
+    def upsert(self, batch: DataFrame, number: int) -> None:
+        """Store a batch. A replay takes the place of the first attempt."""
+        earlier = [stored for stored in self.batches() if stored < number]
+        if len(earlier) >= COMPACT_AFTER_BATCHES:
+            self.table.replace_partitions(self._survivors(self.table.read(earlier), earlier[-1]), earlier)
+        self.table.replace_partitions(self._survivors(batch, number))
 
-    def follow(self, stream: DataFrame, pace: Pace, then: Callable[[Sequence[int]], None] = lambda _: None) -> None:
-        """Upsert the rows that have come due, and then each batch. ``then`` is told which buckets changed."""
-        if self.as_of > self._last_as_of:
-            then(self._upsert(dated_by(self.table.read(), self.as_of).where(F.col("effdt") > self._last_as_of)))
-            self.table.set_properties({_AS_OF: str(self.as_of)})
-        bucket = F.pmod(F.xxhash64("emplid"), self._buckets).cast("int")
-        rows = stream.select(*self.columns, bucket.alias("bucket"))
-        maintain_table(self.table, rows, lambda batch, _: then(self._upsert(batch)), pace)
+    def in_force(self) -> DataFrame:
+        """Each job's row in force."""
+        return jobs_in_force(self.table.read(), self.as_of)
 
-    def _upsert(self, batch: DataFrame) -> Sequence[int]:
-        """All of a job's rows up to the date compete for one place, and those of each later day for another."""
+    def in_force_sql(self) -> str:
+        """The same for a view."""
+        return f"SELECT {', '.join(self.columns)} FROM ({jobs_in_force_sql(self.table.qualified, self.as_of)})"
 
-        def winners(rows: DataFrame) -> DataFrame:
-            placed = rows.withColumn("_place", F.greatest("effdt", F.lit(self.as_of)))
-            return latest_rows(placed, (*JOB, "_place", "bucket"), JOB_ORDER).drop("_place")
+    def around(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """For the people in a stored batch, the rows in force of all their jobs before it and after it."""
+        arrived, earlier = self.table.read([number]), self.table.read().where(F.col("batch") < number)
+        affected = earlier.join(broadcast_if_small(arrived.select("emplid").distinct()), "emplid", "left_semi")
+        return jobs_in_force(affected, self.as_of), jobs_in_force(affected.unionByName(arrived), self.as_of)
 
-        touched = self.table.partitions_of(batch)
-        candidates = union_all([self.table.read(touched), winners(batch)]).repartition("bucket")
-        self.table.replace_partitions(winners(candidates).withColumn("in_force", F.col("effdt") <= self.as_of))
-        return touched
+    def _survivors(self, rows: DataFrame, number: int) -> DataFrame:
+        """All of a job's rows up to the date compete for one place, and those of each later day for another."""
+        placed = rows.withColumn("_place", F.greatest("effdt", F.lit(self.as_of)))
+        return latest_rows(placed, (*JOB, "_place"), JOB_ORDER).select(*self.columns, F.lit(number).alias("batch"))

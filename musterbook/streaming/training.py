@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ATTENDED, PRIMARY_JOB, REQUIRED
-from musterbook.functions.figures import percent
 from musterbook.operators.joins import union_all
 from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
@@ -17,6 +16,7 @@ from musterbook.sources.mapping import StoredSource, discover
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
+from musterbook.streaming.totals import RunningTotals
 from musterbook.training.compliance import measures_per_person
 
 
@@ -28,38 +28,31 @@ def stream_training_compliance(
     target: TargetLike = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the table ``training_compliance_monthly`` current, per month, service line and clinical flag.
+    """Keep compliance per month, service line and clinical flag current, as ``training_compliance_monthly``.
 
     Learners are placed by the roster on ``as_of``, which the first run stores. A batch is counted per person
-    and month before it meets that roster, so a shared account can't skew the join. Its counts are added to
-    the published ones, which carry the number of their last batch so that a replay is recognized.
+    and month before it meets that roster, so a shared account can't skew the join.
     """
     tables, target = discover(spark, source), open_target(spark, target)
     learners = StoredTable(target, "training_compliance_learners", "Where each learner's primary job is")
-    published = StoredTable(target, "training_compliance_monthly", "Live compliance with required training")
-    counts = ("total_assigned", "completed", "not_completed")
-
-    def added_up(batch: DataFrame, number: int, *so_far: DataFrame) -> DataFrame:
-        arrived = measures_per_person(batch, counts, month="trunc(course_start_dt, 'month')")
-        return (
-            union_all([learners.read().join(arrived, "emplid"), *so_far])
-            .groupBy("month", "service_line", "clinical_flag")
-            .agg(*(F.sum(name).alias(name) for name in counts))
-            .withColumn("compliance_rate", percent("completed", "total_assigned"))
-            .withColumn("last_batch", F.lit(number).cast("long"))
-        )
+    if not learners.exists():
+        primary_jobs = roster(tables, as_of, rules).where(PRIMARY_JOB)
+        learners.replace(primary_jobs.select("emplid", "service_line", "clinical_flag"))
+    key = {"month": "DATE", "service_line": "STRING", "clinical_flag": "STRING"}
+    counts = dict.fromkeys(("total_assigned", "completed", "not_completed"), "BIGINT")
+    totals = RunningTotals(target, "training_compliance_totals", key, counts)
+    with_rate = f"""
+        SELECT * EXCEPT (last_batch), 100 * completed / total_assigned AS compliance_rate
+        FROM {totals.table.qualified}"""
+    target.publish_view("training_compliance_monthly", with_rate, "Live compliance with required training")
 
     def apply(batch: DataFrame, number: int) -> None:
-        if published.read().where(F.col("last_batch") >= number).isEmpty():
-            published.replace(added_up(batch, number, published.read()))
+        arrived = measures_per_person(batch, counts, month="trunc(course_start_dt, 'month')")
+        totals.add(learners.read().join(arrived, "emplid"), number)
 
-    if not published.exists():
-        primary_jobs = roster(tables, as_of, rules).where(PRIMARY_JOB)
-        learners.replace(primary_jobs.select("emplid", "service_line", "clinical_flag"))
-        published.create(added_up(tables["ps_training"], 0).schema)
     needed = ("emplid", "course_start_dt", "attendance", "training_reason")
-    maintain_table(published, stream_table(tables, "ps_training", pace).select(*needed), apply, pace)
-    return published.read().drop("last_batch")
+    maintain_table(totals.table, stream_table(tables, "ps_training", pace).select(*needed), apply, pace)
+    return target.read("training_compliance_monthly")
 
 
 def stream_onboarding_training(

@@ -11,8 +11,10 @@ import pytest
 from musterbook.registry import JOBS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import open_target
+from musterbook.streaming import live_jobs
 from musterbook.streaming.jobs import stream_current_jobs, stream_department_headcount, stream_job_extracts
 from musterbook.streaming.runner import Pace
+from musterbook.streaming.totals import RunningTotals
 from musterbook.streaming.training import stream_onboarding_training
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, by_key, rows_of, statement_of
@@ -87,10 +89,13 @@ def test_a_stop_between_the_jobs_and_their_count_is_made_good(spark, hr, tmp_pat
     stream_department_headcount(spark, hr.write(tmp_path), target=target)
     leaver = HrTables()
     leaver.job("1", "2025-02-01", deptid="110", empl_status="T")
-    with stopping(StoredTable, "replace_partitions", after_calls=1):
+    with stopping(RunningTotals, "add"):
         stream_department_headcount(spark, leaver.write(tmp_path, "later"), target=target)
 
     assert rows_of(stream_department_headcount(spark, str(tmp_path), target=target)) == []
+    forget_last_batch(target)
+    stream_department_headcount(spark, str(tmp_path), target=target)
+    assert rows_of(target.read("department_headcount_totals"), "headcount") == [(0,)]
 
 
 def test_rows_written_to_a_partition_that_a_stop_left_unregistered_are_not_doubled(spark, hr, tmp_path, target):
@@ -115,13 +120,28 @@ def test_a_course_is_matched_with_a_hire_that_arrives_later_across_the_new_year(
     assert rows_of(matched) == [("1", date(2024, 12, 20), 2, date(2024, 12, 20), 0)]
 
 
-def test_a_long_running_stream_does_not_pile_up_old_files(spark, tmp_path, target):
-    for month in range(1, 5):
-        change = HrTables()
-        change.job("1", date(2025, month, 1))
-        change.write(tmp_path, f"month-{month}")
+def test_compaction_keeps_the_figures_and_leaves_no_pile_of_old_files(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(live_jobs, "COMPACT_AFTER_BATCHES", 3)
+    rows = awkward_tables(seed=5, people=60).rows["ps_job"]
+    for part in range(7):
+        write_rows(tmp_path, "ps_job", rows[part::7], f"part-{part}")
+
+    figures = stream_department_headcount(spark, str(tmp_path), target=target, pace=Pace(files_per_batch=1))
+
+    assert_matches_sql(figures, str(tmp_path), statement_of("stream_department_headcount"))
+    jobs = StoredTable(target, "department_headcount_jobs", "", "batch")
+    assert (jobs.partitions(), jobs.superseded_folders()) == ({"4", "5", "6"}, [])
+    assert len(StoredTable(target, "department_headcount_totals", "").superseded_folders()) == 1
+
+
+def test_a_batch_leaves_the_files_of_earlier_batches_alone(spark, hr, tmp_path, target):
+    hr.job("1", "2025-01-01")
+    hr.job("2", "2025-01-01")
+    files_before = set(stream_current_jobs(spark, hr.write(tmp_path), target=target).inputFiles())
+    change = HrTables()
+    change.job("1", "2025-02-01", empl_status="L")
 
-    current = stream_current_jobs(spark, str(tmp_path), target=target, pace=Pace(files_per_batch=1))
+    current = stream_current_jobs(spark, change.write(tmp_path, "later"), target=target)
 
-    assert rows_of(current, "effdt") == [(date(2025, 4, 1),)]
-    assert len(StoredTable(target, "current_jobs_store", "").superseded_folders()) == 1
+    assert by_key(current, "emplid", "empl_status") == {"1": "L", "2": "A"}
+    assert files_before < set(current.inputFiles())
