@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from musterbook.functions.codes import ACTIVE, CLINICAL, ON_LEAVE, TERMINATED
+from musterbook.functions.codes import ACTIVE, CLINICAL, ENROLLED, ON_LEAVE, TERMINATED
 from musterbook.metrics.model import Dimension, Measure, MetricView
 from musterbook.metrics.vocabulary import CALENDAR_DAY, DOLLARS, NUMBER, PERCENTAGE, wording
 from musterbook.operators.formulas import Formula, aggregate, amount, mean, people, ratio, row_count
@@ -148,6 +148,7 @@ BENEFITS = MetricView(
     name="mv_benefits",
     comment="Who is enrolled in which benefits, and what they pay for them",
     source=BENEFITS_VIEW,
+    filter=ENROLLED,
     dimensions=_dimensions("benefit_category", "benefit_plan", "coverage_level", "service_line", "department"),
     measures=(
         measure("enrolled_count", people(), "People with an enrollment of any date"),
