@@ -134,6 +134,27 @@ def test_no_task_gets_all_jobs_of_one_person(spark, crowded, name):
     assert largest_share(JOBS[name](spark, crowded).where("full_name IS NULL")) < 0.2
 
 
+@pytest.fixture(scope="module")
+def outcomes_if_all_hot(request, spark, folders):
+    """More keys count as hot than can be treated so, and nothing counts as small enough to broadcast."""
+    limits = {"skew.HOT_ROWS": 1, "skew._PROBED_SHARE": 0.5, "skew.MAX_HOT_KEYS": 9, "joins.BROADCAST_BYTES": -1}
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in limits.items():
+            patch.setattr(f"musterbook.operators.{name}", value)
+        return side_by_side(request, lambda name: check_job(spark, name, folders["awkward"]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("employee_roster_literal", "leave_balances", "compensation_metrics", "pay_position_in_grade"),
+        *("reporting_chains", "manager_org_rollup", "required_training_gaps"),
+    ],
+)
+def test_results_never_depend_on_the_limits_for_hot_and_small(request, outcomes_if_all_hot, name):
+    outcomes_if_all_hot[request.node.name].result()
+
+
 def test_a_question_reads_only_the_tables_and_columns_it_needs(spark, folders):
     plan = plan_of(headcount_by_department(spark, folders["sf0.001"]))
 
