@@ -69,7 +69,8 @@ def skew_join_sql(many: str, other: str, key: Sequence[str], hot: Sequence[objec
     them. ``many`` must be a plain scan, so that a retried task gives its rows the same salts.
     """
     on, is_hot = ", ".join(key), one_of(key[0], hot)
-    plain = f"SELECT * FROM {many} JOIN {other} USING ({on})"
+    # Records compress so well that Spark, going by their files, would broadcast millions of them.
+    plain = f"SELECT /*+ MERGE(records) */ * FROM {many} AS records JOIN {other} USING ({on})"
     if not hot:
         return plain
     partners = f"(SELECT * FROM {other} WHERE {is_hot}) AS partners"

@@ -35,7 +35,7 @@ def pay_components(
         dated_by(tables["ps_compensation"], as_of)
         .select(*job_row, "comp_ratecd", "comp_frequency", "comprate")
         .distinct()
-        .join(jobs, job_row)
+        .join(jobs.hint("merge"), job_row)
         .withColumn("yearly", F.round(F.col("comprate") * _times_a_year(), 2))
         .withColumn("base", F.col("yearly") * F.col("comp_ratecd").isin(*base_codes).cast("int"))
     )

@@ -180,6 +180,11 @@ def test_the_roster_is_never_shuffled_by_a_code_that_many_jobs_share(spark, fold
     assert plan.count("BroadcastHashJoin LeftOuter") == 3
 
 
+def test_records_are_never_broadcast_however_small_their_files_are(spark, folders):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert "SortMergeJoin" in plan_of(training_compliance(spark, folders["sf0.1"]))
+
+
 def test_six_distinct_counts_by_eighteen_dimensions_cost_one_shuffle_of_subtotals(spark, folders):
     plan = plan_of(WORKFORCE.on(discover(spark, folders["sf0.001"]), REPORT_DATE).by_each_dimension())
 
