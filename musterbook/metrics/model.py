@@ -57,6 +57,7 @@ class Measure:
 
     @property
     def expression(self) -> str:
+        """The measure as a SQL aggregate."""
         return self.formula.sql
 
 

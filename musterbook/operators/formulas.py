@@ -34,6 +34,7 @@ class Aggregate:
 
     @property
     def sql(self) -> str:
+        """The aggregate with its filter, for an ordinary GROUP BY."""
         call = self.call(self.value)
         return call if self.where == "true" else f"{call} FILTER (WHERE {self.where})"
 

@@ -34,6 +34,7 @@ class Part:
 
     @property
     def on(self) -> str:
+        """The key as a SQL list."""
         return ", ".join(self.key)
 
     def in_force(self, tables: Tables, as_of: date) -> DataFrame:

@@ -55,6 +55,7 @@ class Rules:
 
     @property
     def service_line_names(self) -> list[str]:
+        """Every service line that a job can be in, each once."""
         return list(dict.fromkeys([*(name for _, _, name in self.service_lines), self.other_service_line]))
 
 

@@ -27,10 +27,12 @@ class Adapter:
     where: str = "true"
 
     def select_list(self, standard_name: str) -> list[str]:
+        """A SQL expression for each column of a standard table, cast to its standard type."""
         columns = LAYOUTS[standard_name].columns.items()
         return [f"CAST({self.columns.get(name, name)} AS {kind}) AS {name}" for name, kind in columns]
 
     def apply(self, rows: DataFrame, standard_name: str) -> DataFrame:
+        """The rows to use, in the layout of a standard table."""
         return rows.where(self.where).selectExpr(*self.select_list(standard_name))
 
 

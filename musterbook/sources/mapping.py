@@ -117,6 +117,7 @@ class TableMapping(Mapping[str, DataFrame]):
         return len(self.sources)
 
     def only(self, names: Iterable[str]) -> TableMapping:
+        """The mapping without any table but these."""
         return TableMapping(self.spark, {name: self.sources[name] for name in names if name in self})
 
     def save(self, target: Target) -> None:
@@ -130,6 +131,7 @@ class TableMapping(Mapping[str, DataFrame]):
 
     @classmethod
     def load(cls, target: Target) -> TableMapping:
+        """The mapping that was saved in a target."""
         if not target.exists(MAPPING_TABLE):
             raise LookupError(f"{target.schema} has no table mapping yet; configure the sources first.")
         sources = {}

@@ -46,6 +46,7 @@ class StoredTable:
             self._register(schema, folder, properties)
 
     def properties(self) -> dict[str, str]:
+        """The table's properties in the catalog, where jobs note how far they have got."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect()) if self.exists() else {}
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
