@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen step, as a lost machine would."""
+"""Doing to a job what a lost machine would: stopping it at a chosen step, or taking its intermediate data."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -22,3 +23,11 @@ def stopping(owner: object, function: str, after_calls: int = 0) -> Iterator[Non
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, function, failing)
         yield
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Make Spark forget every shuffle output and cached block, which is all that an executor holds."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

@@ -14,13 +14,14 @@ from musterbook.plans.published import employee_roster_literal, training_complia
 from musterbook.plans.roster import roster
 from musterbook.registry import JOBS
 from musterbook.rules import REPORT_DATE
-from musterbook.session import cached, materialize, scratch_path, shared_folder
+from musterbook.session import cached, checkpoint, materialize, scratch_path, shared_folder
 from musterbook.sources.mapping import discover
 from musterbook.workforce.composition import headcount_by_department
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, statement_of
 from tests.plans import AS_IF_LARGE, largest_share, plan_of, session_settings
 from tests.side_by_side import side_by_side
+from tests.stops import lose_executor
 from tests.tables import HrTables, write_rows
 
 WHOLE_HISTORY_JOBS = (
@@ -208,6 +209,22 @@ def test_jobs_share_a_roster_that_the_caller_cached(spark, folders):
         assert "InMemoryRelation" in plan_of(headcount_by_department(spark, folders["sf0.001"]))
 
 
+@pytest.mark.parametrize("name", ["salary_by_job_family", "manager_org_rollup"])
+def test_a_job_of_many_passes_survives_losing_its_executor_after_each(spark, folders, monkeypatch, name):
+    def then_lose_executor(store):
+        def storing(rows):
+            stored = store(rows)
+            lose_executor(spark)
+            return stored
+
+        return storing
+
+    for module, store in (("ordering", materialize), ("ordering", checkpoint), ("hierarchy", materialize)):
+        monkeypatch.setattr(f"musterbook.operators.{module}.{store.__name__}", then_lose_executor(store))
+
+    check_job(spark, name, folders["awkward"])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
 
