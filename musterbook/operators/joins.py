@@ -31,3 +31,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     renamed = {column: f"_right_{column}" for column in key}
     same = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def splittable_join(many: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which Spark can spread a hot key of ``many`` over several tasks.
+
+    Spark splits an oversized partition only if both sides come straight from shuffles of the join's own, and a side
+    that was just grouped by the key gets none. Joining on the key's hash as well gives each side one.
+    """
+    many, other = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (many, other))
+    return many.join(other, [*key, "_key_hash"], how).drop("_key_hash")
