@@ -2,32 +2,64 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.audits.roster import matches, or_one
+from musterbook.functions.derived import age, clinical_flag, in_years, tenure_days
 from musterbook.functions.figures import percent
 from musterbook.metrics.definitions import COMPENSATION, WORKFORCE
-from musterbook.metrics.model import company_totals
+from musterbook.metrics.model import company_totals, used_roster
+from musterbook.operators.aggregation import COPIES
+from musterbook.operators.effective_dating import JOB
+from musterbook.operators.joins import broadcast_if_small, splittable_join
+from musterbook.plans.parts import EMPLOYMENT, JOB_CODE, LOOKUPS, OPTIONAL_PARTS, PERSON, PERSONAL_DATA, PRIMARY_NAME
 from musterbook.plans.roster import roster
-from musterbook.rules import DEFAULT_RULES, LITERAL_RULES, REPORT_DATE
-from musterbook.session import concurrently
-from musterbook.sources.mapping import Source, open_tables
+from musterbook.rules import LITERAL_RULES, REPORT_DATE
+from musterbook.session import concurrently, materialize
+from musterbook.sources.mapping import Source, Tables, open_tables
 
 
 def effective_dating_impact(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """Each company-wide measure of the roster's metric views, with effective dating and without.
 
     Without it, everyone who was ever active is in the headcount and every past salary is in the payroll.
+    Each roster is computed once, and the combinations of the undated one are counted, not built.
     """
-    tables = open_tables(spark, source)
-    rules_of = {"dated_value": DEFAULT_RULES, "literal_value": LITERAL_RULES}
+    tables, views = open_tables(spark, source), [replace(view, dimensions=()) for view in (WORKFORCE, COMPENSATION)]
+    rosters = {"dated_value": roster(tables, as_of), "literal_value": _weighted_literal_roster(tables, as_of)}
 
     def totals(column: str) -> DataFrame:
-        jobs = roster(tables, as_of, rules_of[column])
-        return company_totals([WORKFORCE.over(jobs), COMPENSATION.over(jobs)]).withColumnRenamed("value", column)
+        jobs = materialize(used_roster(rosters[column], views, COPIES).where(WORKFORCE.filter))
+        return company_totals([view.over(jobs) for view in views]).withColumnRenamed("value", column)
 
-    dated, literal = concurrently(spark, totals, rules_of)
+    dated, literal = concurrently(spark, totals, rosters)
     overstated = percent(F.col("literal_value") - F.col("dated_value"), "dated_value")
     return dated.join(literal, ["metric_view", "measure"]).withColumn("overstated_pct", overstated)
+
+
+def _weighted_literal_roster(tables: Tables, as_of: date) -> DataFrame:
+    """What the measures see of the undated roster, with each distinct row once and the number of its copies."""
+    # The versions of a job code may differ in being clinical, so they are counted by that too.
+    flag, codes = F.expr(clinical_flag(LITERAL_RULES)), tables[JOB_CODE.table].where(JOB_CODE.usable)
+    by_flag = codes.groupBy(*JOB_CODE.key, flag.alias("clinical_flag")).agg(F.count("*").alias(JOB_CODE.table))
+    rows = tables["ps_job"].where("effseq = 0")
+    for part in LOOKUPS:
+        versions = by_flag if part is JOB_CODE else matches(part, tables, part.table)
+        rows = rows.join(broadcast_if_small(versions), list(part.key), "left")
+    jobs = rows.groupBy(*JOB, "empl_status", "full_part_time", "annual_rt", "hourly_rt", "clinical_flag").agg(
+        F.sum(prod(or_one(part.table) for part in LOOKUPS)).alias("combinations")
+    )
+
+    personal = [PRIMARY_NAME, PERSONAL_DATA, *(part for part in OPTIONAL_PARTS if part.table in tables)]
+    people = tables[PERSON.table].select("emplid", "birthdate")
+    for part in personal:
+        people = people.join(matches(part, tables, part.table), "emplid", "left" if part in OPTIONAL_PARTS else "inner")
+    held = splittable_join(splittable_join(jobs, tables[EMPLOYMENT.table], JOB), people, ["emplid"])
+    copies = F.col("combinations") * prod(or_one(part.table) for part in personal)
+    measured = {"age": F.expr(age(as_of)), "tenure_years": F.expr(in_years(tenure_days(as_of)))}
+    return held.withColumns({**measured, COPIES: copies})

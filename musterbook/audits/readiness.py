@@ -50,7 +50,7 @@ def check_readiness(mapping: TableMapping, as_of: date) -> Readiness:
     """Look at all tables in one query, and don't stop at the first problem."""
     inspection = inspect_tables(mapping)
     problems = [f"{name} is required but not mapped." for name in REQUIRED_TABLES if name not in mapping]
-    problems += inspection.problems.values()
+    problems += inspection.problems
     counts = materialize(_table_counts(inspection.mapping, as_of))
     # Where the rows of a key are copies, as they should be, there are as many distinct rows as keys.
     distinct_rows = F.col("distinct_keys")

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.codes import ACTIVE, GONE
 from musterbook.functions.figures import holds
 from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
-from musterbook.operators.joins import broadcast_if_small
-from musterbook.operators.skew import hot_people, join_per_person
+from musterbook.operators.joins import broadcast_if_small, join_per_person
 from musterbook.plans.parts import EMPLOYMENT, ETHNICITY, LOOKUPS, PERSON, PERSONAL_DATA, PRIMARY_NAME, Part
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, Tables, open_tables
@@ -31,7 +30,7 @@ def roster_dropouts(spark: SparkSession, source: Source, as_of: date = REPORT_DA
         part.in_force(tables, as_of).select(*part.key, F.lit(False).alias(flag)) for flag, part in flags.items()
     )
     jobs = jobs_in_force(tables["ps_job"], as_of).join(of_job, list(JOB), "left")
-    flagged = join_per_person(jobs, of_person, "left", hot_people(tables["ps_job"])).fillna(True, list(flags))
+    flagged = join_per_person(jobs, of_person, "left").fillna(True, list(flags))
     return flagged.where(F.greatest(*flags)).select(*JOB, "empl_status", "deptid", *flags)
 
 
@@ -43,24 +42,24 @@ def roster_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     rows = tables["ps_job"].where("effseq = 0")
     for part in LOOKUPS:
-        rows = rows.join(broadcast_if_small(_matches(part, tables, part.table)), list(part.key), "left")
+        rows = rows.join(broadcast_if_small(matches(part, tables, part.table)), list(part.key), "left")
     people = (
         rows.groupBy(*JOB)
-        .agg(F.count("*").alias("job_rows"), F.sum(prod(_or_one(part.table) for part in LOOKUPS)).alias("combinations"))
-        .join(_matches(EMPLOYMENT, tables, "employments"), list(JOB), "left")
+        .agg(F.count("*").alias("job_rows"), F.sum(prod(or_one(part.table) for part in LOOKUPS)).alias("combinations"))
+        .join(matches(EMPLOYMENT, tables, "employments"), list(JOB), "left")
         .withColumn("combinations", F.col("combinations") * F.col("employments"))
         .groupBy("emplid")
         .agg(F.sum("job_rows").alias("job_rows"), F.sum("combinations").alias("combinations"))
-        .join(_matches(PERSON, tables, "persons"), "emplid")
-        .join(_matches(PRIMARY_NAME, tables, "primary_names"), "emplid")
-        .join(_matches(PERSONAL_DATA, tables, "personal_rows"), "emplid")
+        .join(matches(PERSON, tables, "persons"), "emplid")
+        .join(matches(PRIMARY_NAME, tables, "primary_names"), "emplid")
+        .join(matches(PERSONAL_DATA, tables, "personal_rows"), "emplid")
     )
     if ETHNICITY.table in tables:
-        people = people.join(_matches(ETHNICITY, tables, "ethnicities"), "emplid", "left")
+        people = people.join(matches(ETHNICITY, tables, "ethnicities"), "emplid", "left")
     else:
         people = people.withColumn("ethnicities", F.lit(None).cast("long"))
     factors = ("combinations", "persons", "primary_names", "personal_rows")
-    roster_rows = prod(map(F.col, factors)) * _or_one("ethnicities")
+    roster_rows = prod(map(F.col, factors)) * or_one("ethnicities")
     return people.where(roster_rows > 1).select(
         "emplid",
         roster_rows.alias("roster_rows"),
@@ -95,11 +94,11 @@ def employment_status_conflicts(spark: SparkSession, source: Source, as_of: date
     )
 
 
-def _matches(part: Part, tables: Tables, name: str) -> DataFrame:
+def matches(part: Part, tables: Tables, name: str) -> DataFrame:
     """How many of a table's rows, of any date, each key would be combined with."""
     return tables[part.table].where(part.among).where(part.usable).groupBy(*part.key).agg(F.count("*").alias(name))
 
 
-def _or_one(matches: str) -> Column:
+def or_one(count: str) -> Column:
     """A row without a match in an outer join stays, once."""
-    return F.coalesce(matches, F.lit(1))
+    return F.coalesce(count, F.lit(1))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.derived import FULL_TIME_WEEK, WEEKS_PER_YEAR, leave_balance
+from musterbook.functions.derived import hourly_rate, leave_balance
 from musterbook.functions.figures import exact_sum
 from musterbook.operators.effective_dating import in_force
 from musterbook.plans.roster import active_staff
@@ -28,8 +28,7 @@ def leave_liability(spark: SparkSession, source: Source, as_of: date = REPORT_DA
     the hours but not the liability.
     """
     tables = open_tables(spark, source)
-    yearly_share = F.col("annual_rt").cast("double") / (FULL_TIME_WEEK * WEEKS_PER_YEAR)
-    rate, balance = F.coalesce(F.col("hourly_rt").cast("double"), yearly_share), F.col("balance")
+    rate, balance = F.expr(hourly_rate()), F.col("balance")
     return (
         leave_accounts(tables["ps_leave_accrual"], as_of)
         .join(active_staff(tables, as_of), "emplid")

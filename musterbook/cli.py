@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
-from typing import get_type_hints
+from types import NoneType
+from typing import get_args, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from musterbook.audits.readiness import source_readiness
 from musterbook.metrics.model import Metrics
 from musterbook.metrics.questions import tag_questions, vocabulary_of
-from musterbook.metrics.store import open_metrics
+from musterbook.metrics.store import metric_views_of, open_metrics
 from musterbook.plans.roster import roster
+from musterbook.plans.setup import build_views
 from musterbook.registry import JOBS, JOBS_BY_TOPIC
 from musterbook.rules import REPORT_DATE
 from musterbook.session import build_session, cached, remove_scratch
@@ -30,12 +32,14 @@ from musterbook.sources.change_feed import merge_feed
 from musterbook.sources.extracts import load_extracts
 from musterbook.sources.files import CSV_WRITE_OPTIONS, READ_OPTIONS, file_format, is_path
 from musterbook.sources.inspection import checked_mapping
-from musterbook.sources.mapping import SourceTable, TableMapping, discover
+from musterbook.sources.mapping import MAPPING_TABLE, SourceTable, TableMapping, discover
 from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES
 from musterbook.sources.target import existing_target, open_target, trial_target
 from musterbook.streaming.runner import Pace
 
 _SHOWN_ROWS = 50
+# The jobs whose business is a new source. All others go by the target's saved mapping if it has one.
+_MAPPING_JOBS = {job.__name__ for job in JOBS_BY_TOPIC["Setup"]} - {build_views.__name__}
 
 
 def main() -> None:
@@ -70,17 +74,12 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
     known = sorted({parameter for name in options.jobs for parameter in _parameters(name)})
     if unknown := sorted(given.keys() - known):
         raise ValueError(f"There is no parameter {', '.join(unknown)}, only {', '.join(known)}.")
-    found = _tables(spark, settings)
+    found = _tables(spark, settings, afresh=not _MAPPING_JOBS.isdisjoint(options.jobs))
     # The readiness check reports what is wrong with the tables, and so takes them as they were found.
     tables = found if options.jobs == [source_readiness.__name__] else checked_mapping(found)
     several = len(options.jobs) > 1
     with ExitStack() as scope:
-        offered = {
-            "rules": settings.rules,
-            "target": settings.target,
-            "metric_views": settings.metric_views,
-            "pace": Pace(options.every, options.files_per_batch),
-        }
+        offered = {"target": settings.target, "pace": Pace(options.every, options.files_per_batch), **settings.stated}
         if "target" in known and not settings.target:
             offered["target"] = scope.enter_context(trial_target(spark))
         if several and set(REQUIRED_TABLES) <= set(tables):
@@ -100,7 +99,7 @@ def _parameters(job: str) -> dict[str, inspect.Parameter]:
 
 def _date_for(job: str, settings: Settings) -> dict[str, date | None]:
     """Without a date a job keeps its own. For today, one that publishes views has them follow the calendar."""
-    if settings.as_of == TODAY and get_type_hints(JOBS[job]).get("as_of") == date | None:
+    if settings.as_of == TODAY and NoneType in get_args(get_type_hints(JOBS[job]).get("as_of")):
         return {"as_of": None}
     return {"as_of": settings.day} if settings.day else {}
 
@@ -121,11 +120,13 @@ def _load(spark: SparkSession, settings: Settings, options: argparse.Namespace)
 
 
 def _merge(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    merge_feed(_read(spark, options.feed), options.table, open_target(spark, _target(settings)))
+    merge_feed(_read(spark, options.feed), options.table, open_target(spark, _target(settings)), options.sequence)
 
 
 def _tag(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    vocabulary = vocabulary_of(settings.metric_views)
+    published = settings.target and "metric_views" not in settings.stated
+    views = metric_views_of(existing_target(spark, settings.target)) if published else settings.metric_views
+    vocabulary = vocabulary_of(views)
     _deliver(tag_questions(_read(spark, options.questions), vocabulary, options.by, options.text), options)
 
 
@@ -141,14 +142,16 @@ def _target(settings: Settings) -> str:
     return settings.target
 
 
-def _tables(spark: SparkSession, settings: Settings) -> TableMapping:
-    """The tables of the source, else those of the database, else those of the target's saved mapping."""
+def _tables(spark: SparkSession, settings: Settings, afresh: bool = False) -> TableMapping:
+    """The tables of the target's saved mapping, the source or the database. ``afresh`` puts the saved one last."""
+    attached = settings.database.attach(spark, settings.tables) if settings.database else None
+    is_saved = settings.target and spark.catalog.tableExists(f"{settings.target}.{MAPPING_TABLE}")
+    if is_saved and not (afresh and (settings.source or settings.database)):
+        return discover(spark, TableMapping.load(existing_target(spark, settings.target)), settings.tables)
     if settings.source:
         return discover(spark, settings.source, settings.tables)
     if settings.database:
-        return settings.database.attach(spark, settings.tables)
-    if settings.target:
-        return TableMapping.load(existing_target(spark, settings.target))
+        return attached
     raise ValueError("Name a --source, or a --target whose sources are configured.")
 
 
@@ -244,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = commands.add_parser("merge", parents=[common], help="merge a change feed into the target's copy of a table")
     merge.add_argument("table", choices=LAYOUTS, metavar="table", help="the standard table that it changes")
     merge.add_argument("feed", help="a path or table with that table's columns, and optionally 'deleted'")
+    merge.add_argument("--sequence", help="the column that orders the changes to one row; by default lastupddttm")
     merge.set_defaults(action=_merge)
 
     tag = commands.add_parser("tag", parents=[common], help="find the dimensions and measures that questions mention")

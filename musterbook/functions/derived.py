@@ -64,6 +64,11 @@ def annual_cost(rules: Rules, deduction: str = "ded_cur") -> str:
     return f"CAST({rules.pay_periods} * {deduction} AS {AMOUNT})"
 
 
+def hourly_rate() -> str:
+    """What an hour of a job is paid: its hourly rate, or else a full-time hour's share of its yearly one."""
+    return f"coalesce(double(hourly_rt), double(annual_rt) / {FULL_TIME_WEEK * WEEKS_PER_YEAR})"
+
+
 def leave_balance() -> str:
     """The hours left in a leave account; missing hours count as none."""
     terms = " ".join(f"{sign} coalesce({column}, 0)" for column, sign in LEAVE_HOURS.items())

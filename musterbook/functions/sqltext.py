@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Braces are escaped too: both Spark's variable substitution and SparkSession.sql give them a meaning.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\u007B", "}": "\\u007D"})
+# A quoted text, or else a word that isn't a function's name.
+_TEXT_OR_NAME = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|\b(\w+)\b(?!\s*\()""")
 
 
 def literal(value: object) -> str:
@@ -54,6 +57,16 @@ def option_list(options: Mapping[str, str]) -> str:
     return "(" + ", ".join(f"{literal(key)} = {literal(value)}" for key, value in options.items()) + ")"
 
 
+def names_in(*expressions: str) -> set[str]:
+    """The words of some expressions that may name columns, in lower case."""
+    return {name.lower() for expression in expressions for name in _TEXT_OR_NAME.findall(expression) if name}
+
+
+def renamed(expression: str, names: Mapping[str, str]) -> str:
+    """An expression with other names for some columns."""
+    return _TEXT_OR_NAME.sub(lambda match: names.get(match[0].lower(), match[0]), expression)
+
+
 def sql_over(frames: Mapping[str, DataFrame], statement: Callable[[Mapping[str, str]], str]) -> DataFrame:
     """Run over DataFrames a statement that is written in terms of table names."""
     spark = next(iter(frames.values())).sparkSession

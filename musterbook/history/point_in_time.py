@@ -12,7 +12,7 @@ from musterbook.functions.codes import ACTIVE, EMPLOYED, PRIMARY_JOB
 from musterbook.functions.figures import exact_sum, holds, percent
 from musterbook.functions.months import add_years
 from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
-from musterbook.operators.skew import hot_people, join_per_person
+from musterbook.operators.joins import join_per_person
 from musterbook.plans.parts import LOCATION, PERSONAL_DATA, PRIMARY_NAME
 from musterbook.plans.roster import roster
 from musterbook.rules import REPORT_DATE
@@ -29,7 +29,7 @@ def records_as_of(spark: SparkSession, source: Source, as_of: date = AUDIT_DATE)
     """
     tables = open_tables(spark, source)
     job, personal = tables["ps_job"], [part.in_force(tables, as_of) for part in (PRIMARY_NAME, PERSONAL_DATA)]
-    return join_per_person(jobs_in_force(job, as_of), personal, "left", hot_people(job)).select(
+    return join_per_person(jobs_in_force(job, as_of), personal, "left").select(
         *JOB, *JOB_ORDER, "empl_status", "deptid", "jobcode", "annual_rt", "full_name", "sex", "mar_status"
     )
 

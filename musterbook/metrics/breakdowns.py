@@ -1,36 +1,27 @@
 """Jobs that publish a metric view and read its measures in total and by each of its dimensions.
 
-A job over an optional table returns None, after a notice, if that table isn't mapped. It takes
-its view from ``metric_views``, where an organization may have added fields to it.
+A job over an optional table returns None, after a notice, if that table isn't mapped. A target keeps its
+saved mapping, and its date, rules and added fields unless a date, rules or ``metric_views`` are given.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import FULL_TIME_WEEK
 from musterbook.functions.figures import quotient
-from musterbook.metrics.definitions import (
-    BENEFITS,
-    COMPENSATION,
-    METRIC_VIEWS,
-    REQUIRED_TRAINING,
-    WORKFORCE,
-    dimension,
-    measure,
-)
-from musterbook.metrics.model import Metrics, MetricView
-from musterbook.metrics.store import alter_metric_view, publish_metric_views
+from musterbook.metrics.definitions import BENEFITS, COMPENSATION, REQUIRED_TRAINING, WORKFORCE, dimension, measure
+from musterbook.metrics.model import MetricView
+from musterbook.metrics.store import alter_metric_view, as_published, publish_metric_views
 from musterbook.metrics.vocabulary import NUMBER
 from musterbook.operators.formulas import amount, ratio
+from musterbook.plans.standing import AS_PUBLISHED, Setup, ViewDate, ViewRules, open_setup
 from musterbook.plans.views import publish_views
-from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
-from musterbook.sources.mapping import StoredSource, open_tables
-from musterbook.sources.target import Target, TargetLike, open_target
+from musterbook.sources.mapping import StoredSource
+from musterbook.sources.target import TargetLike, open_target
 
 FTE = measure("fte", ratio(amount("std_hours", ACTIVE), FULL_TIME_WEEK), "Active hours in full-time jobs", NUMBER)
 
@@ -38,56 +29,56 @@ FTE = measure("fte", ratio(amount("std_hours", ACTIVE), FULL_TIME_WEEK), "Active
 def headcount_metrics(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
-    metric_views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = (),
 ) -> DataFrame:
     """The nine headcount, tenure and composition measures by each of eighteen dimensions."""
-    return _breakdown(_named(WORKFORCE.name, metric_views), source, as_of, rules, open_target(spark, target))
+    return _breakdown(WORKFORCE, metric_views, open_setup(spark, source, target, as_of, rules))
 
 
 def compensation_metrics(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
-    metric_views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = (),
 ) -> DataFrame:
     """The seven salary measures, exact median included, by each of twelve dimensions."""
-    return _breakdown(_named(COMPENSATION.name, metric_views), source, as_of, rules, open_target(spark, target))
+    return _breakdown(COMPENSATION, metric_views, open_setup(spark, source, target, as_of, rules))
 
 
 def training_metrics(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
-    metric_views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = (),
 ) -> DataFrame | None:
     """The five compliance measures of required courses by each of six dimensions."""
-    return _breakdown(_named(REQUIRED_TRAINING.name, metric_views), source, as_of, rules, open_target(spark, target))
+    return _breakdown(REQUIRED_TRAINING, metric_views, open_setup(spark, source, target, as_of, rules))
 
 
 def benefits_metrics(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
-    metric_views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = (),
 ) -> DataFrame | None:
     """The four enrollment and cost measures by each of five dimensions."""
-    return _breakdown(_named(BENEFITS.name, metric_views), source, as_of, rules, open_target(spark, target))
+    return _breakdown(BENEFITS, metric_views, open_setup(spark, source, target, as_of, rules))
 
 
 def extend_metric_view(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
 ) -> DataFrame:
     """Add business unit, regular or temporary, and full-time equivalents to the published workforce view.
@@ -97,7 +88,7 @@ def extend_metric_view(
     """
     target = open_target(spark, target)
     if not target.exists(WORKFORCE.name):
-        _publish(WORKFORCE, source, as_of, rules, target)
+        _publish(WORKFORCE, open_setup(spark, source, target, as_of, rules))
 
     def extend(view: MetricView) -> MetricView:
         wanted = (dimension("business_unit"), dimension("reg_temp"), FTE)
@@ -109,19 +100,11 @@ def extend_metric_view(
     return staffing.withColumn("fte_per_head", quotient("fte", "headcount"))
 
 
-def _named(name: str, views: Sequence[MetricView]) -> MetricView:
-    return {view.name: view for view in views}[name]
+def _breakdown(standard: MetricView, given: Sequence[MetricView], setup: Setup) -> DataFrame | None:
+    view = {view.name: view for view in given}.get(standard.name) or as_published(setup.target, standard)
+    return view.published_in(setup.target).by_each_dimension() if _publish(view, setup) else None
 
 
-def _breakdown(
-    view: MetricView, source: StoredSource, as_of: date | None, rules: Rules, target: Target
-) -> DataFrame | None:
-    metrics = _publish(view, source, as_of, rules, target)
-    return metrics.by_each_dimension() if metrics else None
-
-
-def _publish(
-    view: MetricView, source: StoredSource, as_of: date | None, rules: Rules, target: Target
-) -> Metrics | None:
-    publish_views(open_tables(target.spark, source), target, as_of, rules, [view.source])
-    return publish_metric_views(target, [view]).get(view.name)
+def _publish(view: MetricView, setup: Setup) -> bool:
+    publish_views(setup, [view.source])
+    return view in publish_metric_views(setup.target, [view])

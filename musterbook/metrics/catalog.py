@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import inline_table
-from musterbook.metrics.definitions import METRIC_VIEWS
-from musterbook.metrics.model import Dimension, Measure, Metrics, MetricView, company_totals
+from musterbook.metrics.model import Dimension, Measure, MetricView, Metrics, company_totals, used_roster
 from musterbook.metrics.questions import terms_of
-from musterbook.operators.aggregation import TOTAL, summarize_each
+from musterbook.metrics.store import metric_views_of
+from musterbook.operators.aggregation import TOTAL
 from musterbook.operators.formulas import row_count
 from musterbook.operators.joins import union_all
 from musterbook.plans.roster import roster
-from musterbook.plans.views import available_views, view_rows
-from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from musterbook.plans.standing import AS_PUBLISHED, Setup, ViewDate, ViewRules, open_setup
+from musterbook.plans.views import available_views, view_source
 from musterbook.session import cached, concurrently, materialize
-from musterbook.sources.mapping import Source, Tables, open_tables
+from musterbook.sources.mapping import Source
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.target import TargetLike, open_target
+from musterbook.sources.target import TargetLike
 
 _ENTRY_COLUMNS = ("metric_view", "field", "kind", "definition", "display_name", "synonyms", "format", "comment")
 _CONTENT_TYPES = {"company_value": "DOUBLE", "distinct_values": "BIGINT", "unknown_rows": "BIGINT"}
@@ -31,39 +31,41 @@ _CONTENT_TYPES = {"company_value": "DOUBLE", "distinct_values": "BIGINT", "unkno
 def semantic_catalog(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
-    metric_views: Sequence[MetricView] = METRIC_VIEWS,
+    metric_views: Sequence[MetricView] = (),
 ) -> DataFrame:
     """Publish a table of all dimensions and measures with their wording, definition and present content.
 
     A measure has its ``company_value``. A dimension has its number of ``distinct_values`` and of
-    ``unknown_rows``, which tells a reader how useful a breakdown by it will be.
+    ``unknown_rows``, which tells a reader how useful a breakdown by it will be. Unless ``metric_views`` are
+    given, they are the target's own, with the fields and views that were added to it.
     """
-    tables = open_tables(spark, source)
-    views = [view for view in metric_views if view.source in available_views(tables)]
+    setup = open_setup(spark, source, target, as_of, rules)
+    views = _answerable(metric_views, setup)
     entries = [_entry(view, field) for view in views for field in view.fields]
     fields = inline_table(spark, entries, **dict.fromkeys(_ENTRY_COLUMNS, "STRING"))
-    table = StoredTable(open_target(spark, target), "semantic_catalog", "Every field of the metric views")
-    with cached(roster(tables, as_of, rules)) as jobs:
-        return table.replace(_with_content(fields, _opened(views, jobs, tables, rules)))
+    table = StoredTable(setup.target, "semantic_catalog", "Every field of the metric views")
+    with cached(_roster_for(views, setup)) as jobs:
+        return table.replace(_with_content(fields, _opened(views, jobs, setup)))
 
 
 def synonym_collisions(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
-    metric_views: Sequence[MetricView] = METRIC_VIEWS,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
+    target: TargetLike = None,
+    metric_views: Sequence[MetricView] = (),
 ) -> DataFrame:
     """Terms that may mean several fields, with the answer that each meaning would give today.
 
     Where the answers differ, it matters how a question is understood. A dimension that several views
-    share is one field, not a collision.
+    share is one field, not a collision. The views are those of :func:`semantic_catalog`.
     """
-    tables = open_tables(spark, source)
-    views = [view for view in metric_views if view.source in available_views(tables)]
+    setup = open_setup(spark, source, target, as_of, rules)
+    views = _answerable(metric_views, setup)
     uses = [(term, view, field) for view in views for field in view.fields for term in terms_of(field)]
     meanings = defaultdict(set)
     for term, _, field in uses:
@@ -74,7 +76,8 @@ def synonym_collisions(
         spark, entries, term="STRING", metric_view="STRING", field="STRING", kind="STRING", meanings="INT"
     )
     involved = [_only(view, {field.name for _, owner, field in collisions if owner is view}) for view in views]
-    return _with_content(fields, _opened(involved, roster(tables, as_of, rules), tables, rules))
+    with cached(_roster_for(involved, setup)) as jobs:
+        return _with_content(fields, _opened(involved, jobs, setup))
 
 
 def _entry(view: MetricView, field: Dimension | Measure) -> tuple[str | None, ...]:
@@ -87,8 +90,22 @@ def _only(view: MetricView, names: Collection[str]) -> MetricView:
     return view.without(*(field.name for field in view.fields if field.name not in names))
 
 
-def _opened(views: Sequence[MetricView], jobs: DataFrame, tables: Tables, rules: Rules) -> list[Metrics]:
-    return [view.over(view_rows(view.source, jobs, tables, rules)) for view in views if view.fields]
+def _answerable(given: Sequence[MetricView], setup: Setup) -> list[MetricView]:
+    views = given or metric_views_of(setup.target)
+    return [view for view in views if view.source in available_views(setup.tables) or setup.target.exists(view.source)]
+
+
+def _roster_for(views: Sequence[MetricView], setup: Setup) -> DataFrame:
+    return used_roster(roster(setup.tables, setup.as_of, setup.rules), views)
+
+
+def _opened(views: Sequence[MetricView], jobs: DataFrame, setup: Setup) -> list[Metrics]:
+    def opened(view: MetricView) -> Metrics:
+        if view.source in available_views(setup.tables):
+            return Metrics(view, view_source(view.source, jobs, setup.tables, setup.rules))
+        return view.published_in(setup.target)
+
+    return [opened(view) for view in views if view.fields]
 
 
 def _with_content(fields: DataFrame, opened: Sequence[Metrics]) -> DataFrame:
@@ -106,7 +123,8 @@ def _content(metrics: Metrics) -> DataFrame:
         found.append(company_totals([metrics]).toDF("metric_view", "field", "company_value"))
     if metrics.view.dimensions:
         found.append(
-            summarize_each(metrics.rows, metrics.view.groups(), {"rows": row_count()})
+            replace(metrics, view=replace(metrics.view, measures=(Measure("rows", row_count()),)))
+            .by_each_dimension()
             .where(F.col("dimension") != TOTAL)
             .groupBy(F.lit(metrics.view.name).alias("metric_view"), F.col("dimension").alias("field"))
             .agg(

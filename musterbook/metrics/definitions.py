@@ -25,10 +25,10 @@ _DIMENSION_EXPRESSIONS = {
 }
 
 
-def dimension(name: str) -> Dimension:
-    """A dimension with its usual expression and wording."""
+def dimension(name: str, view: str | None = None) -> Dimension:
+    """A dimension with its usual expression, and its usual wording or that of a metric ``view``."""
     shown_as = CALENDAR_DAY if name == "hire_month" else None
-    return Dimension(name, _DIMENSION_EXPRESSIONS.get(name, name), wording(name, format=shown_as))
+    return Dimension(name, _DIMENSION_EXPRESSIONS.get(name, name), wording(name, format=shown_as, view=view))
 
 
 def measure(name: str, formula: Formula, comment: str | None = None, format: str | None = None) -> Measure:
@@ -36,8 +36,8 @@ def measure(name: str, formula: Formula, comment: str | None = None, format: str
     return Measure(name, formula, wording(name, comment, format))
 
 
-def _dimensions(*names: str) -> tuple[Dimension, ...]:
-    return tuple(map(dimension, names))
+def _dimensions(*names: str, view: str | None = None) -> tuple[Dimension, ...]:
+    return tuple(dimension(name, view) for name in names)
 
 
 def _share_of_headcount(condition: str) -> Formula:
@@ -105,6 +105,7 @@ COMPENSATION = MetricView(
         "state",
         "tenure_band",
         "employment_type",
+        view="mv_compensation",
     ),
     measures=(
         measure("avg_annual_salary", mean("annual_rt"), "Mean yearly rate", DOLLARS),
@@ -129,6 +130,7 @@ REQUIRED_TRAINING = MetricView(
         "department",
         "clinical_flag",
         "job_title",
+        view="mv_training_compliance",
     ),
     measures=(
         measure("total_assigned", row_count(), "Enrollments in required courses"),
@@ -149,7 +151,9 @@ BENEFITS = MetricView(
     comment="Who is enrolled in which benefits, and what they pay for them",
     source=BENEFITS_VIEW,
     filter=ENROLLED,
-    dimensions=_dimensions("benefit_category", "benefit_plan", "coverage_level", "service_line", "department"),
+    dimensions=_dimensions(
+        "benefit_category", "benefit_plan", "coverage_level", "service_line", "department", view="mv_benefits"
+    ),
     measures=(
         measure("enrolled_count", people(), "People with an enrollment of any date"),
         measure("avg_ee_deduction", mean("deduction_per_period"), "Mean deduction per pay period", DOLLARS),

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from itertools import chain
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.aggregation import summarize, summarize_each, summarize_levels
-from musterbook.operators.formulas import Formula
+from musterbook.functions.sqltext import names_in, renamed
+from musterbook.operators.aggregation import bear_copies, summarize, summarize_each, summarize_levels
+from musterbook.operators.effective_dating import JOB
+from musterbook.operators.formulas import Figures, Formula
 from musterbook.operators.joins import union_all
-from musterbook.plans.parts import select_list
+from musterbook.plans.parts import columns, select_list
 from musterbook.plans.roster import roster
-from musterbook.plans.views import view_rows
+from musterbook.plans.views import RowSource, published_source, view_source
 from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.mapping import Tables
+from musterbook.sources.target import Target
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -112,18 +116,43 @@ class MetricView:
 
     def over(self, source: DataFrame) -> Metrics:
         """The view over rows that have its source's columns."""
-        return Metrics(self, source.where(self.filter))
+        return Metrics(self, lambda needed: source)
 
     def on(self, tables: Tables, as_of: date | None, rules: Rules = DEFAULT_RULES) -> Metrics:
         """The view straight over the HR tables, without publishing anything."""
-        return self.over(view_rows(self.source, roster(tables, as_of, rules), tables, rules))
+        return Metrics(self, view_source(self.source, roster(tables, as_of, rules), tables, rules))
 
-    def sql(self, schema: str, measures: Iterable[str] | None = None, by: Iterable[str] | None = ()) -> str:
-        """A question as a plain GROUP BY over the source view in ``schema``, for tools that only speak SQL."""
-        groups = self.groups(by)
-        fields = groups | {name: formula.sql for name, formula in self.figures(measures).items()}
-        grouping = f" GROUP BY {', '.join(str(place + 1) for place in range(len(groups)))}" if groups else ""
-        return f"SELECT {select_list(fields)} FROM {schema}.{self.source} WHERE {self.filter}{grouping}"
+    def published_in(self, target: Target, jobs: DataFrame | None = None) -> Metrics:
+        """The view over its source in a target. ``jobs`` are that target's roster, if the caller has it at hand."""
+        return Metrics(self, published_source(target, self.source, jobs))
+
+    def rows_sql(self, schema: str, source_columns: Iterable[str]) -> str:
+        """What the published view shows: each dimension under its name, and the columns that the measures need."""
+        used, taken = names_in(*(field.expression for field in self.measures)), self._shadowed()
+        inputs = {taken.get(column.lower(), column): column for column in source_columns if column.lower() in used}
+        shown = select_list(self.groups() | inputs) or "1 AS one"
+        return f"SELECT {shown} FROM {schema}.{self.source} WHERE {self.filter}"
+
+    def sql(
+        self, schema: str, measures: Iterable[str] | None = None, by: Iterable[str] | None = (), where: str = "true"
+    ) -> str:
+        """A question as a plain GROUP BY over the view that is published in ``schema``, for tools that speak SQL.
+
+        ``where`` is a condition on the dimensions, which applies before any measure.
+        """
+        return self.sql_over(f"{schema}.{self.name}", measures, by, where)
+
+    def sql_over(self, rows: str, measures: Iterable[str] | None, by: Iterable[str] | None, where: str) -> str:
+        """:meth:`sql`, over any SQL for the rows of :meth:`rows_sql`."""
+        groups = list(self.groups(by))
+        figures = {name: renamed(formula.sql, self._shadowed()) for name, formula in self.figures(measures).items()}
+        grouping = f" GROUP BY {', '.join(groups)}" if groups else ""
+        return f"SELECT {select_list(columns(*groups, **figures))} FROM {rows} WHERE {where}{grouping}"
+
+    def _shadowed(self) -> dict[str, str]:
+        """The published names of source columns whose own name a dimension has taken, as gender's code."""
+        taken = (name.lower() for name, expression in self.groups().items() if expression != name)
+        return {name: f"source_{name}" for name in taken}
 
     def _pick(self, fields: Sequence[Field], names: Iterable[str] | None, kind: str) -> list[Field]:
         by_name = {field.name: field for field in fields}
@@ -139,29 +168,50 @@ class Metrics:
     """A metric view together with its rows, ready for questions."""
 
     view: MetricView
-    rows: DataFrame
+    source: RowSource
+    condition: str = "true"
 
-    def where(self, condition: str) -> Metrics:
-        """The view over the rows that meet a SQL condition on its dimensions.
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of the source that the view covers, one by one."""
+        return self._covered(self.source(None))
 
-        A dimension may share its name with another column of the source, which is therefore packed away.
-        """
-        dimensions = (f"{expression} AS {name}" for name, expression in self.view.groups().items())
-        kept = self.rows.selectExpr("struct(*) AS _source", *dimensions).where(condition)
-        return Metrics(self.view, kept.select("_source.*"))
+    def where(self, condition: str) -> Metrics:
+        """The view over the rows that meet a SQL condition on its dimensions."""
+        return replace(self, condition=f"{self.condition} AND ({condition})")
 
     def query(self, measures: Iterable[str] | None = None, by: Iterable[str] = ()) -> DataFrame:
         """Measures, by default all, for each combination of the dimensions ``by`` or in total."""
-        return self._described(summarize(self.rows, self.view.groups(by), self.view.figures(measures)))
+        groups, figures = self.view.groups(by), self.view.figures(measures)
+        return self._described(summarize(self._rows_for(groups, figures), groups, figures))
 
     def at_levels(self, measures: Iterable[str], **levels: Sequence[str]) -> DataFrame:
         """Measures at several levels in one pass; each keyword names a ``level`` and lists its dimensions."""
-        by = dict.fromkeys(name for names in levels.values() for name in names)
-        return self._described(summarize_levels(self.rows, self.view.groups(by), levels, self.view.figures(measures)))
+        groups, figures = self.view.groups(chain(*levels.values())), self.view.figures(measures)
+        return self._described(summarize_levels(self._rows_for(groups, figures), groups, levels, figures))
 
     def by_each_dimension(self, measures: Iterable[str] | None = None) -> DataFrame:
         """Measures in total and by every dimension on its own, in one pass."""
-        return self._described(summarize_each(self.rows, self.view.groups(), self.view.figures(measures)))
+        groups, figures = self.view.groups(), self.view.figures(measures)
+        return self._described(summarize_each(self._rows_for(groups, figures), groups, figures))
+
+    def _rows_for(self, groups: Mapping[str, str], figures: Figures) -> DataFrame:
+        """Rows from which a question can be answered: the source's subtotals, if the figures allow that."""
+        if not bear_copies(figures):
+            return self.rows
+        dimensions, measures = groups | self._filtered_by(), (formula.sql for formula in figures.values())
+        return self._covered(self.source(names_in(self.view.filter, *dimensions.values(), *measures)))
+
+    def _filtered_by(self) -> dict[str, str]:
+        return {name: text for name, text in self.view.groups().items() if name.lower() in names_in(self.condition)}
+
+    def _covered(self, rows: DataFrame) -> DataFrame:
+        """A dimension may share its name with another column of the source, which is therefore packed away."""
+        rows = rows.where(self.view.filter)
+        if self.condition == "true":
+            return rows
+        dimensions = (f"{expression} AS {name}" for name, expression in self._filtered_by().items())
+        return rows.selectExpr("struct(*) AS _source", *dimensions).where(self.condition).select("_source.*")
 
     def _described(self, result: DataFrame) -> DataFrame:
         """Attach each field's wording to its column as metadata, for the tools that display results."""
@@ -172,6 +222,13 @@ class Metrics:
         return result.select(*(F.col(name).alias(name, metadata=metadata.get(name)) for name in result.columns))
 
 
+def used_roster(jobs: DataFrame, views: Iterable[MetricView], *more: str) -> DataFrame:
+    """The roster with only the columns that some metric views use, and ``more``, to be kept while they are asked."""
+    expressions = (text for view in views for text in (view.filter, *(field.expression for field in view.fields)))
+    used = {*JOB, "empl_status", *more, *names_in(*expressions)}
+    return jobs.select(*(column for column in jobs.columns if column in used))
+
+
 def company_totals(metric_views: Iterable[Metrics]) -> DataFrame:
     """One row per ``metric_view`` and ``measure``, with its ``value`` for the whole company."""
 

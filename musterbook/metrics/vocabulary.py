@@ -1,4 +1,4 @@
-"""What people call the dimensions and measures. A field has the same wording in every metric view."""
+"""What people call the dimensions and measures."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ NAMES = {
     "city": ("City", []),
     "state": ("State", ["state code", "US state"]),
     "employment_type": ("Employment Type", ["FT PT", "full time part time", "work schedule"]),
-    "flsa_status": ("FLSA Status", ["exempt status", "overtime eligible", "exempt", "nonexempt"]),
+    "flsa_status": ("FLSA Status", ["exempt status", "overtime eligible"]),
     "employee_status": ("Employee Status", ["status", "active status"]),
     "tenure_band": ("Tenure Band", ["tenure", "years of service band", "seniority"]),
     "age_band": ("Age Band", ["age group", "age range"]),
@@ -68,8 +68,33 @@ NAMES = {
     "total_annual_ee_cost": ("Total Annual Employee Benefit Cost", ["total benefits cost", "benefits expense"]),
 }
 
+# The workforce view's dimensions that other metric views share, with the phrases that mean them there.
+OWN_SYNONYMS = {
+    "mv_compensation": {
+        "service_line": ["business line", "division"],
+        "department": ["dept", "team"],
+        "job_title": ["role", "position"],
+        "job_family": ["job group", "role family"],
+        "clinical_flag": [],
+        "flsa_status": ["exempt", "nonexempt"],
+        "gender": [],
+        "ethnicity": ["race", "EEO race"],
+        "state": [],
+        "tenure_band": [],
+        "employment_type": [],
+    },
+    "mv_training_compliance": {
+        "service_line": [],
+        "department": ["dept", "team"],
+        "clinical_flag": [],
+        "job_title": [],
+    },
+    "mv_benefits": {"service_line": [], "department": []},
+}
+
 
-def wording(name: str, comment: str | None = None, format: str | None = None) -> Wording:
-    """The wording of the field ``name``. One that isn't listed is displayed as its name in words."""
+def wording(name: str, comment: str | None = None, format: str | None = None, view: str | None = None) -> Wording:
+    """The wording of a field in a metric ``view``. One that isn't listed is displayed as its name in words."""
     display_name, synonyms = NAMES.get(name, (name.replace("_", " ").title(), []))
+    synonyms = OWN_SYNONYMS.get(view, {}).get(name, synonyms)
     return Wording(display_name=display_name, synonyms=tuple(synonyms), format=format, comment=comment)

@@ -23,19 +23,33 @@ from musterbook.session import cached, materialize
 
 TOTAL = "total"
 
+# Rows with a column of this name each count as so many equal rows.
+COPIES = "_copies"
+
 # What to group by: column names, or a SQL expression for each name.
 Groups = Mapping[str, str] | Sequence[str]
 
+
+def _tally(counts: str) -> Column:
+    return F.zeroifnull(F.sum(counts))
+
+
 # The aggregates that can be taken per person first: that subtotal, and how the subtotals are combined.
 _IN_TWO_STEPS = {
     "distinct": (F.count, lambda subtotal: F.count_if(F.col(subtotal) > 0)),
-    "count": (F.count, lambda subtotal: F.zeroifnull(F.sum(subtotal))),
+    "count": (F.count, _tally),
     "sum": (F.sum, F.sum),
     "min": (F.min, F.min),
     "max": (F.max, F.max),
 }
 
 
+def bear_copies(figures: Figures) -> bool:
+    """Whether the figures can be computed from rows that have :data:`COPIES`."""
+    functions = {part.function for formula in figures.values() for part in formula.aggregates}
+    return functions <= {*_IN_TWO_STEPS, "median"}
+
+
 def summarize(rows: DataFrame, by: Groups, figures: Figures) -> DataFrame:
     """One row per group, or exactly one if ``by`` is empty."""
     return _Summary(figures, key=list(by)).of(rows, by, lambda inputs: inputs)
@@ -92,28 +106,37 @@ class _Summary:
 
     def of(self, rows: DataFrame, by: Groups, spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result for ``rows``, each of which ``spread`` puts in one or more groups."""
+        weighted = COPIES in rows.columns
+        if weighted and not bear_copies(self.figures):
+            raise ValueError("Only counts, sums, extremes and medians can be taken of subtotals.")
+        values = {column: _weighted(part) if weighted else part.value for part, column in self.columns.items()}
         inputs = rows.selectExpr(
             *([f"{text} AS {name}" for name, text in by.items()] if isinstance(by, Mapping) else by),
-            *(f"if({part.where}, {part.value}, NULL) AS {column}" for part, column in self.columns.items()),
+            *(f"if({part.where}, {values[column]}, NULL) AS {column}" for part, column in self.columns.items()),
             *([f"{self.counted} AS _counted"] if self.counted else []),
+            *([COPIES] if weighted else []),
         )
         if not self.medians:
-            return self._reduce(spread(inputs))
+            return self._reduce(spread(inputs), weighted)
         with cached(inputs):
-            return materialize(self._reduce(spread(inputs)))
+            return materialize(self._reduce(spread(inputs), weighted))
 
-    def _reduce(self, inputs: DataFrame) -> DataFrame:
+    def _reduce(self, inputs: DataFrame, weighted: bool) -> DataFrame:
         """Aggregate a union of pieces. Each fills its own columns only, and aggregates skip the others' nulls."""
-        pieces = [middle_values(inputs, self.key, column) for column in self.medians]
+        copies = F.col(COPIES) if weighted else F.lit(1)
+        pieces = [middle_values(inputs, self.key, column, copies) for column in self.medians]
+        tallies = [column for column, part in self.others.items() if weighted and part.function == "count"]
         results = {column: midpoint(column) for column in self.medians}
         if self.counted:
             steps = {column: _IN_TWO_STEPS[part.function] for column, part in self.others.items()}
+            steps |= dict.fromkeys(tallies, (F.sum, _tally))
             subtotals = (subtotal(column).alias(column) for column, (subtotal, _) in steps.items())
             pieces.append(inputs.groupBy(*self.key, "_counted").agg(*subtotals))
             results |= {column: combine(column) for column, (_, combine) in steps.items()}
         else:
             pieces.append(inputs.select(*self.key, *self.others))
             results |= {column: F.expr(part.call(column)) for column, part in self.others.items()}
+            results |= {column: _tally(column) for column in tallies}
         if self.totals:
             pieces.append(inline_table(inputs.sparkSession, zip(self.totals), **{self.key[0]: "STRING"}))
         groups = union_all(pieces).groupBy(*self.key).agg(*(value.alias(column) for column, value in results.items()))
@@ -124,6 +147,12 @@ class _Summary:
         return groups.selectExpr(*self.key, *(f"{text} AS {name}" for name, text in texts.items()))
 
 
+def _weighted(part: Aggregate) -> str:
+    """What a row adds to an aggregate for all its copies together."""
+    value = f"({part.value})"
+    return {"count": f"nvl2({value}, {COPIES}, NULL)", "sum": f"{value} * {COPIES}"}.get(part.function, value)
+
+
 def _only_counted_value(aggregates: Sequence[Aggregate]) -> str | None:
     """What all distinct counts count, usually ``emplid``, provided that the rest can be subtotalled by it."""
     counted = {part.value for part in aggregates if part.function == "distinct"}

@@ -75,9 +75,10 @@ def tally(value: str, where: str = "true") -> Formula:
     return Formula("coalesce({0}, 0)", (Aggregate("sum", value, where),))
 
 
-def amount(value: str, where: str = "true") -> Formula:
-    """The exact sum of money or hours, null without a value."""
-    return Formula(f"CAST({{0}} AS {AMOUNT})", (Aggregate("sum", value, where),))
+def amount(value: str, where: str = "true", empty: int | None = None) -> Formula:
+    """The exact sum of money or hours, which is ``empty`` without a value."""
+    total = "{0}" if empty is None else f"coalesce({{0}}, {empty})"
+    return Formula(f"CAST({total} AS {AMOUNT})", (Aggregate("sum", value, where),))
 
 
 def mean(value: str, where: str = "true") -> Formula:

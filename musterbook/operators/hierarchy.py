@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from musterbook.functions.figures import holds
+from musterbook.operators.joins import splittable_join
 from musterbook.operators.ordering import MAX, running
-from musterbook.operators.skew import skew_join
 from musterbook.session import materialize
 
 _LOOP_BLOCK = 65_536
@@ -53,7 +53,7 @@ class Hierarchy:
         loops = members.groupBy("loop_id").agg(
             F.count("*").alias("size"), *(F.sum(f"hanging_{weight}").alias(f"all_{weight}") for weight in self.weights)
         )
-        members = skew_join(members, loops, ["loop_id"], row_count=self.loop_members)
+        members = splittable_join(members, loops, ["loop_id"])
         # Those nearer the anchor than a member get to that member only by passing through the whole loop.
         levels = F.greatest("overall", F.col("earlier") + F.col("size")) - F.col("place")
         return (
@@ -82,9 +82,8 @@ class Hierarchy:
 
 
 class _Progress(NamedTuple):
-    """How many managers still climb, were reached from below, and changed their anchor, in one pass."""
+    """How many managers were reached from below, and how many changed their anchor, in one pass."""
 
-    climbing: int
     reached: int
     anchors_moved: int
 
@@ -102,7 +101,7 @@ def resolve_hierarchy(people: DataFrame, weights: Sequence[str] = ()) -> Hierarc
     reached_before = None
     while progress.reached and (progress.reached != reached_before or progress.anchors_moved):
         reached_before = progress.reached
-        climbed = _look_twice_as_far(state, progress.climbing)
+        climbed = _look_twice_as_far(state)
         state, progress = _store(_hand_up_subtotals(state, climbed, weights))
     managers = state.withColumns({"endless": F.col("jump").isNotNull(), "in_loop": F.col("reached")})
     return Hierarchy(managers.drop("jump", "reached", "anchor_moved"), weights, progress.reached)
@@ -129,7 +128,7 @@ def _first_state(people: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
 
 
-def _look_twice_as_far(state: DataFrame, climbing: int) -> DataFrame:
+def _look_twice_as_far(state: DataFrame) -> DataFrame:
     """Each manager who hasn't found their top takes over what the one at their ``jump`` has seen."""
     ahead = state.select(F.struct("jump", "top", "depth", "anchor").alias("ahead"), F.col("emplid").alias("jump"))
     distance = F.col("depth") + 1
@@ -142,7 +141,7 @@ def _look_twice_as_far(state: DataFrame, climbing: int) -> DataFrame:
         "anchor": F.when(is_lower, lower_anchor).otherwise(F.col("anchor")),
         "anchor_moved": is_lower,
     }
-    climbed = skew_join(state.where("jump IS NOT NULL"), ahead, ["jump"], "left", row_count=climbing)
+    climbed = splittable_join(state.where("jump IS NOT NULL"), ahead, ["jump"], "left")
     return climbed.withColumns(seen).drop("ahead").unionByName(state.where("jump IS NULL"))
 
 
@@ -165,7 +164,6 @@ def _store(state: DataFrame) -> tuple[DataFrame, _Progress]:
     counts = Observation()
     observed = state.observe(
         counts,
-        F.count("jump").alias("climbing"),
         F.count_if("reached").alias("reached"),
         F.count_if(F.col("reached") & F.col("anchor_moved")).alias("anchors_moved"),
     )

@@ -1,4 +1,4 @@
-"""Putting DataFrames together: sides of unknown size, keys that may be null, and unlike columns."""
+"""Putting DataFrames together: sides of unknown size, keys that may be hot or null, and unlike columns."""
 
 from __future__ import annotations
 
@@ -8,12 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.sqltext import one_of
+
 BROADCAST_BYTES = 16 * 1024 * 1024
+# The most values that are put in a filter for a scan.
+FILTER_VALUES = 1_000
+
+
+def size_of(rows: DataFrame) -> int:
+    """The bytes of what ``rows`` are read from. Where Spark doesn't know them, it takes them to be very many."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the size of what ``rows`` are read from is known, and small enough to broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
+    return size_of(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -21,6 +30,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that a stored or cached ``batch`` has, picked before any shuffle.
+
+    A few values become a filter, by which a scan skips the pages of sorted files. More are joined.
+    """
+    values = batch.select(column).distinct()
+    few = [value for (value,) in values.take(FILTER_VALUES + 1)]
+    if len(few) <= FILTER_VALUES and None not in few:
+        return rows.where(one_of(column, few))
+    return null_safe_join(rows, broadcast_if_small(values), [column], "left_semi")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -41,3 +62,20 @@ def splittable_join(many: DataFrame, other: DataFrame, key: Sequence[str], how:
     """
     many, other = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (many, other))
     return many.join(other, [*key, "_key_hash"], how).drop("_key_hash")
+
+
+def splittable_join_sql(many: str, other: str, key: Sequence[str], how: str = "INNER", also: str = "true") -> str:
+    """:func:`splittable_join` for a catalog view, of the rows that meet the condition ``also``."""
+    hashed, shared = f"*, xxhash64({', '.join(key)}) AS key_hash", (*key, "key_hash")
+    # Records compress so well that Spark, going by their files, would broadcast millions of them.
+    return f"""
+        SELECT /*+ MERGE(many) */ many.* EXCEPT (key_hash), other.* EXCEPT ({", ".join(shared)})
+        FROM (SELECT {hashed} FROM {many}) AS many
+        {how} JOIN (SELECT {hashed} FROM {other}) AS other
+        ON {" AND ".join(f"many.{column} = other.{column}" for column in shared)} AND {also}"""
+
+
+def join_per_person(jobs: DataFrame, sides: Sequence[DataFrame], how: str) -> DataFrame:
+    """An inner or left :func:`splittable_join` to several sides with one row per person, which are joined first."""
+    people = reduce(lambda left, right: left.join(right, "emplid", "full" if how == "left" else how), sides)
+    return splittable_join(jobs, people, ["emplid"], how)

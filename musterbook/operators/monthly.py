@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.months import last_day, month_number
-from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, by_person, dated_by, job_runs, latest_rows
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, along_job, dated_by, job_runs, latest_rows
 
 
 def with_quiet_months(counts: DataFrame, history: DataFrame, through: int) -> DataFrame:
@@ -28,11 +28,7 @@ def job_month_ends(job: DataFrame, through: int, since: int | None = None) -> Da
 
     Rows older than the month ``since`` are treated as that month's, so a short series shuffles little.
     """
-    history = dated_by(job, last_day(through))
-    if since is None:
-        history = by_person(history).withColumn("month", month_number("effdt"))
-    else:
-        history = history.withColumn("month", F.greatest(month_number("effdt"), F.lit(since)))
+    history = dated_by(job, last_day(through)).withColumn("month", F.greatest(month_number("effdt"), F.lit(since)))
     return latest_rows(history, (*JOB, "month"), JOB_ORDER)
 
 

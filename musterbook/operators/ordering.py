@@ -53,18 +53,18 @@ def is_middle() -> Column:
     return F.col("overall").between(2 * earlier, 2 * (earlier + F.col("copies")))
 
 
-def middle_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The middle value of each group or, where it has two, both. ``rows`` are read twice.
+def middle_values(rows: DataFrame, key: Sequence[str], value: str, copies: Column) -> DataFrame:
+    """The middle value of each group or, where it has two, both. ``rows``, of ``copies`` each, are read twice.
 
     The first pass runs at once and counts per block, to find the blocks in which the middle lies. The second
     looks only at those, so hardly any values are shuffled.
     """
-    blocked = rows.dropna(subset=[value]).select(*key, value, _block_of(value), F.lit(1).alias("copies"))
+    blocked = rows.dropna(subset=[value]).select(*key, value, _block_of(value), copies.alias("copies"))
     middle = materialize(_across_blocks(blocked, key, "copies", SUM).where(is_middle()).drop("copies"))
     candidates = (
         null_safe_join(blocked, broadcast_if_small(middle), [*key, "_block"])
         .groupBy(*middle.columns, value)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
     )
     return _within_blocks(candidates, key, value, "copies", SUM).where(is_middle()).select(*key, value)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.figures import percent
 from musterbook.operators.effective_dating import JOB
-from musterbook.operators.skew import is_even
 from musterbook.sources.mapping import Source, open_tables
 
 # The rows of a crowded day are compared in stretches of this many sequence numbers.
@@ -21,9 +20,8 @@ def pay_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     rates = open_tables(spark, source)["ps_job"].dropna(subset=["annual_rt"])
     rows = rates.select(*JOB, "effdt", F.struct("effseq", "action", "annual_rt").alias("new"))
-    changes = _changes_in_one_window(rows) if is_even(rows, F.col("emplid")) else _changes_by_stretch(rows)
     old, new = F.col("old"), F.col("new.annual_rt")
-    return changes.select(
+    return _changes_by_stretch(rows).select(
         *JOB,
         "effdt",
         "new.effseq",
@@ -35,13 +33,8 @@ def pay_change_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _changes_in_one_window(rows: DataFrame) -> DataFrame:
-    """The usual way. A repeated row has the rate of its original, and so is no change."""
-    return _real_changes(rows.withColumn("old", F.lag("new.annual_rt").over(_in_order())))
-
-
 def _changes_by_stretch(rows: DataFrame) -> DataFrame:
-    """The same result where a job has too many rows for one window.
+    """The changes, found without putting all rows of a job in one window.
 
     Rows are compared within bounded stretches of a day first. Only a stretch's opening row and its first
     change depend on earlier days, so the window over the job sees one short row per stretch.

@@ -12,12 +12,12 @@ from musterbook.functions.codes import ACTIVE
 from musterbook.functions.derived import WEEKS_PER_YEAR
 from musterbook.operators.aggregation import summarize_levels
 from musterbook.operators.effective_dating import JOB, JOB_ORDER, dated_by, jobs_in_force
-from musterbook.operators.formulas import amount, ratio, row_count
+from musterbook.operators.formulas import aggregate, amount, ratio, row_count
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import Source, open_tables
+from musterbook.sources.mapping import Source, open_site_tables
 
-# How often a year a rate is paid, by its frequency code: annual, monthly, biweekly, weekly.
-TIMES_A_YEAR = {"A": 1, "M": 12, "B": WEEKS_PER_YEAR // 2, "W": WEEKS_PER_YEAR}
+# How often a year a rate is paid, by its frequency code: annual, monthly, biweekly.
+TIMES_A_YEAR = {"A": 1, "M": 12, "B": WEEKS_PER_YEAR // 2}
 
 
 def pay_components(
@@ -26,26 +26,26 @@ def pay_components(
     """Yearly base and additional pay of each active job and of each department.
 
     A job's components are those recorded with its job row in force. One whose rate, frequency or hours are
-    missing can't be put as a yearly amount and is counted in ``unpriced`` instead.
+    missing can't be put as a yearly amount and is counted in ``unpriced`` instead. A job without any stays, with 0.
     """
-    tables = open_tables(spark, source)
+    tables = open_site_tables(spark, source)
     job_row = [*JOB, *JOB_ORDER]
     jobs = jobs_in_force(tables["ps_job"], as_of).where(ACTIVE).select(*job_row, "deptid", "std_hours")
     components = (
         dated_by(tables["ps_compensation"], as_of)
         .select(*job_row, "comp_ratecd", "comp_frequency", "comprate")
         .distinct()
-        .join(jobs.hint("merge"), job_row)
-        .withColumn("yearly", F.round(F.col("comprate") * _times_a_year(), 2))
+        .join(jobs.hint("merge"), job_row, "right")
+        .withColumn("yearly", F.col("comprate") * _times_a_year())
         .withColumn("base", F.col("yearly") * F.col("comp_ratecd").isin(*base_codes).cast("int"))
     )
     figures = {
-        "components": row_count(),
-        "unpriced": row_count("yearly IS NULL"),
+        "components": row_count("comp_ratecd IS NOT NULL"),
+        "unpriced": row_count("comp_ratecd IS NOT NULL AND yearly IS NULL"),
         "base_pay": amount("base"),
         "additional_pay": amount("yearly - base"),
         "total_pay": amount("yearly"),
-        "additional_pct": ratio(amount("yearly - base"), amount("yearly"), 100),
+        "additional_pct": ratio(aggregate("sum", "yearly - base"), aggregate("sum", "yearly"), 100),
     }
     return summarize_levels(components, ["deptid", *JOB], {"job": ["deptid", *JOB], "department": ["deptid"]}, figures)
 

@@ -1,49 +1,129 @@
-"""Hours worked and hours to be paid, from the optional time tables."""
+"""Hours worked and hours to be paid, from the optional time tables.
+
+An account that agency staff share can hold much of those tables. So entries are added up per job and day before they
+meet the job history, and the calendar bounds what one task sees of a job. An entry that comes twice counts once.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.functions.figures import exact_sum, holds, percent
+from musterbook.functions.derived import FULL_TIME_WEEK
+from musterbook.functions.figures import AMOUNT, exact_sum, holds, percent
 from musterbook.operators.effective_dating import JOB, as_of_join, dated_by, job_days, job_runs
 from musterbook.operators.joins import union_all
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import Source, open_tables
+from musterbook.sources.mapping import Source, Tables, open_site_tables
+from musterbook.sources.standard import LAYOUTS
+
+# Time codes of hours worked, and the statuses in which payroll has approved or paid an entry.
+REGULAR, OVERTIME = "REG", "OVT"
+PAYABLE_STATUSES = ("AP", "PD")
 
 
 def time_and_labor_hours(
     spark: SparkSession,
     source: Source,
     as_of: date = REPORT_DATE,
-    overtime_codes: Sequence[str] = ("OVT",),
-    approved_statuses: Sequence[str] = ("AP", "SP", "TP", "PD"),
+    overtime_codes: Sequence[str] = (OVERTIME,),
+    approved_statuses: Sequence[str] = PAYABLE_STATUSES,
 ) -> DataFrame:
     """Reported and payable hours up to ``as_of`` per department and time reporting code.
 
-    Hours count for the department that the job was in on the day they were worked. Payable hours are those
-    in a status of approved, sent to payroll, taken by payroll or paid; the rest are ``held_hours``.
-    ``overtime_pct`` is overtime's share of all the department's payable hours.
+    Hours count for the department that the job was in on the day they were worked. Payable hours are those that
+    payroll has approved or paid; the rest are ``held_hours``. ``overtime_pct`` is overtime's share of all the
+    department's payable hours.
     """
-    tables = open_tables(spark, source)
+    tables = open_site_tables(spark, source)
     entry, hours = [*JOB, "dur", "trc"], F.col("tl_quantity")
     approved = holds(F.col("payable_status").isin(*approved_statuses))
-    reported = tables["tl_rptd_time"].select(*entry, hours.alias("reported_hours"))
-    payable = tables["tl_payable_time"].select(
+    reported = _entries(tables, "tl_rptd_time").select(*entry, hours.alias("reported_hours"))
+    payable = _entries(tables, "tl_payable_time").select(
         *entry, F.when(approved, hours).alias("payable_hours"), F.when(~approved, hours).alias("held_hours")
     )
     sums = [exact_sum(F.zeroifnull(name)).alias(name) for name in ("reported_hours", "payable_hours", "held_hours")]
     days = dated_by(union_all([reported, payable]), as_of, "dur").groupBy(*entry).agg(*sums)
-    departments = job_runs(job_days(dated_by(tables["ps_job"], as_of)), ["deptid"])
     totals = (
-        as_of_join(days, departments, JOB, "dur")
-        .groupBy("in_force.deptid", "trc")
+        _with_job_of_the_day(days, tables, "deptid")
+        .groupBy("deptid", "trc")
         .agg(F.count_distinct("emplid").alias("employees"), *sums)
     )
     department = Window.partitionBy("deptid")
     overtime = F.sum(F.when(F.col("trc").isin(*overtime_codes), F.col("payable_hours")).otherwise(0))
     share = percent(overtime.over(department), F.sum("payable_hours").over(department))
     return totals.withColumn("overtime_pct", share)
+
+
+def timesheet_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Payroll's work list: each job, day and time code whose reported and processed hours disagree.
+
+    The ``finding`` is that hours were 'not_processed' or 'not_reported' at all, or that the 'hours_differ'. Entries
+    of any status count as processed. Each row names the department and the supervisor of that day, if there are any.
+    """
+    tables, day = open_site_tables(spark, source), [*JOB, "dur", "trc"]
+    sides = {"reported_hours": "tl_rptd_time", "processed_hours": "tl_payable_time"}
+    reported, processed = map(F.col, sides)
+    hours = F.zeroifnull("tl_quantity")
+    finding = (
+        F.when(processed.isNull(), "not_processed")
+        .when(reported.isNull(), "not_reported")
+        .when(reported != processed, "hours_differ")
+    )
+    difference = (F.zeroifnull(processed) - F.zeroifnull(reported)).cast(AMOUNT)
+    findings = (
+        union_all([_entries(tables, table).select(*day, hours.alias(side)) for side, table in sides.items()])
+        .groupBy(*day)
+        .agg(*(exact_sum(side).alias(side) for side in sides))
+        .select(*day, finding.alias("finding"), *sides, difference.alias("difference"))
+        .dropna(subset=["finding"])
+    )
+    return _with_job_of_the_day(findings, tables, "deptid", "supervisor_id")
+
+
+def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int = FULL_TIME_WEEK) -> DataFrame:
+    """Weeks in which a person's reported overtime isn't what they are due, or is booked on an exempt job.
+
+    Overtime is due for the hours beyond ``weekly_hours`` that someone worked from Monday to Sunday in all their jobs
+    together, except in those that were exempt on the day. A negative ``shortfall`` is overtime reported in excess.
+    """
+    tables = open_site_tables(spark, source)
+    hours, exempt = F.col("tl_quantity"), holds("flsa_status = 'E'")
+
+    def total(value: Column | str, counted: Column) -> Column:
+        return exact_sum(F.when(counted, F.zeroifnull(value)).otherwise(0))
+
+    days = (
+        _entries(tables, "tl_rptd_time")
+        .where(F.col("trc").isin(REGULAR, OVERTIME))
+        .groupBy(*JOB, "dur")
+        .agg(F.sum(hours).alias("worked"), total(hours, F.col("trc") == OVERTIME).alias("overtime"))
+    )
+    worked, reported = total("worked", ~exempt), total("overtime", ~exempt)
+    due = F.greatest(worked - weekly_hours, F.lit(0))
+    return (
+        _with_job_of_the_day(days, tables, "flsa_status")
+        .groupBy("emplid", F.date_sub("dur", F.weekday("dur")).alias("week_start"))
+        .agg(
+            F.count_distinct("empl_rcd").alias("jobs"),
+            worked.alias("worked_hours"),
+            due.cast(AMOUNT).alias("overtime_due"),
+            reported.alias("overtime_reported"),
+            (due - reported).cast(AMOUNT).alias("shortfall"),
+            total("overtime", exempt).alias("exempt_overtime"),
+        )
+        .where("shortfall <> 0 OR exempt_overtime <> 0")
+    )
+
+
+def _entries(tables: Tables, name: str) -> DataFrame:
+    return tables[name].select(*LAYOUTS[name].columns).distinct()
+
+
+def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """Add some columns of the job's row in force on ``dur``. They are null where it had none."""
+    joined = as_of_join(days, job_runs(job_days(tables["ps_job"]), columns), JOB, "dur")
+    return joined.select(*days.columns, *(f"in_force.{column}" for column in columns))

@@ -15,9 +15,8 @@ from musterbook.metrics.model import Dimension
 from musterbook.operators.aggregation import TOTAL, at_level
 from musterbook.operators.effective_dating import JOB
 from musterbook.operators.formulas import Aggregate, Formula, row_count
-from musterbook.operators.joins import broadcast_if_small
+from musterbook.operators.joins import broadcast_if_small, splittable_join
 from musterbook.operators.ordering import is_middle, midpoint, value_ranks
-from musterbook.operators.skew import skew_join
 from musterbook.rules import DEFAULT_RULES, NURSING_FAMILIES, REPORT_DATE, Rules
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables
@@ -93,7 +92,7 @@ def pay_position_in_grade(spark: SparkSession, source: Source, as_of: date = REP
     medians = rates.where(is_middle()).groupBy("peer_group").agg(midpoint("annual_rt").alias("peer_median"))
     paid_more = F.col("overall") - F.col("earlier") - F.col("copies")
     return (
-        skew_join(jobs, rates, ["peer_group", "annual_rt"])
+        splittable_join(jobs, rates, ["peer_group", "annual_rt"])
         .join(broadcast_if_small(materialize(medians)), "peer_group")
         .select(
             *JOB,

@@ -57,6 +57,12 @@ class Part:
             picked = {name: f"min({value})" for name, value in self.columns.items()}
         return f"{self._select(tables, picked)} FROM {relations[self.table]} WHERE {rows} GROUP BY {self.on}"
 
+    def periods_sql(self, tables: Tables, relations: Mapping[str, str]) -> str:
+        """Each version of a key with its first day, ``since``, and the first day of the next one, ``until``."""
+        shown = {name: f"if({self.usable}, {value}, NULL)" for name, value in self.columns.items()}
+        days = {"since": "effdt", "until": f"lead(effdt) OVER (PARTITION BY {self.on} ORDER BY effdt)"}
+        return f"{self._select(tables, shown | days)} FROM {relations[self.table]} WHERE {self.among}"
+
     def every_row_sql(self, tables: Tables, relations: Mapping[str, str]) -> str:
         """All usable rows, whatever their date."""
         return f"{self._select(tables, self.columns)} FROM {relations[self.table]} WHERE {self.among} AND {self.usable}"

@@ -1,6 +1,7 @@
 """Jobs that return the rows of one view, most of them after publishing it.
 
-A job over an optional table returns None, after a notice, if that table isn't mapped.
+A job over an optional table returns None, after a notice, if that table isn't mapped. A target keeps its
+saved mapping, and its date and rules unless others are given.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.effective_dating import JOB
 from musterbook.plans.roster import roster
+from musterbook.plans.standing import AS_PUBLISHED, Setup, ViewDate, ViewRules, open_setup
 from musterbook.plans.views import BENEFITS_VIEW, LEAVE_VIEW, ROSTER_VIEW, TRAINING_VIEW, publish_views
 from musterbook.rules import DEFAULT_RULES, LITERAL_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, StoredSource, open_tables
-from musterbook.sources.target import TargetLike, open_target
+from musterbook.sources.target import TargetLike
 
 
 def employee_roster(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
 ) -> DataFrame:
     """The wide roster: one labelled row per job, in any status, as it stands on a date."""
-    return _publish(ROSTER_VIEW, spark, source, as_of, rules, target)
+    return _publish(ROSTER_VIEW, open_setup(spark, source, target, as_of, rules))
 
 
 def employee_roster_literal(spark: SparkSession, source: Source, as_of: date | None = REPORT_DATE) -> DataFrame:
@@ -55,39 +57,35 @@ def roster_extract(
 def benefits_summary(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
 ) -> DataFrame | None:
     """Every benefit enrollment, with its labels and yearly cost, beside the employee's primary job."""
-    return _publish(BENEFITS_VIEW, spark, source, as_of, rules, target)
+    return _publish(BENEFITS_VIEW, open_setup(spark, source, target, as_of, rules))
 
 
 def leave_balances(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
 ) -> DataFrame | None:
     """Every accrual run of active employees' leave accounts, with the hours still available."""
-    return _publish(LEAVE_VIEW, spark, source, as_of, rules, target)
+    return _publish(LEAVE_VIEW, open_setup(spark, source, target, as_of, rules))
 
 
 def training_compliance(
     spark: SparkSession,
     source: StoredSource,
-    as_of: date | None = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    as_of: ViewDate = AS_PUBLISHED,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
 ) -> DataFrame | None:
     """Every course enrollment, with its labels, beside the learner's primary job."""
-    return _publish(TRAINING_VIEW, spark, source, as_of, rules, target)
+    return _publish(TRAINING_VIEW, open_setup(spark, source, target, as_of, rules))
 
 
-def _publish(
-    view: str, spark: SparkSession, source: StoredSource, as_of: date | None, rules: Rules, target: TargetLike
-) -> DataFrame | None:
-    target = open_target(spark, target)
-    published = publish_views(open_tables(spark, source), target, as_of, rules, [view])
-    return target.read(view) if view in published else None
+def _publish(view: str, setup: Setup) -> DataFrame | None:
+    return setup.target.read(view) if view in publish_views(setup, [view]) else None

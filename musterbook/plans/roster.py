@@ -14,13 +14,12 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from musterbook.functions import derived
 from musterbook.functions.codes import ACTIVE, PRIMARY_JOB, label
 from musterbook.functions.sqltext import sql_over
 from musterbook.operators.effective_dating import JOB, jobs_in_force_sql
-from musterbook.operators.skew import hot_keys, hot_people, skew_join_sql
+from musterbook.operators.joins import splittable_join_sql
 from musterbook.plans import parts
 from musterbook.plans.parts import LOOKUPS, OPTIONAL_PARTS, Part, columns, select_list
 from musterbook.rules import DEFAULT_RULES, Rules
@@ -73,11 +72,10 @@ def _rows_in_force(tables: Tables, relations: Mapping[str, str], as_of: date | N
 
     job_rows = f"(SELECT {_JOB_COLUMNS} FROM ({jobs_in_force_sql(relations['ps_job'], as_of)}))"
     jobs = f"(SELECT * FROM {job_rows} {_joins('INNER', [parts.EMPLOYMENT], rows)})"
-    if hot := hot_people(tables[parts.EMPLOYMENT.table]):
-        people = f"(SELECT * FROM {rows(parts.PERSON)} {_personal_joins(tables, rows)})"
-        held = f"({skew_join_sql(jobs, people, ['emplid'], hot, one_per_key=True)})"
-    else:
-        held = f"{jobs} {_joins('INNER', [parts.PERSON], rows)} {_personal_joins(tables, rows)}"
+    # The key is recomputed so that the people get a shuffle of their own. Spark can then split the jobs of a shared
+    # account over several tasks, and otherwise leaves the roster partitioned by person.
+    people = f"SELECT concat(emplid, '') AS emplid, * EXCEPT (emplid) FROM {rows(parts.PERSON)}"
+    held = f"{jobs} JOIN ({people} {_personal_joins(tables, rows)}) USING (emplid)"
     return f"{held} {_joins('LEFT', LOOKUPS, rows)}"
 
 
@@ -87,12 +85,10 @@ def _every_combination(tables: Tables, relations: Mapping[str, str]) -> str:
     def rows(part: Part) -> str:
         return f"({part.every_row_sql(tables, relations)})"
 
-    first_of_day = "effseq = 0"
-    job_rows = f"(SELECT {_JOB_COLUMNS} FROM {relations['ps_job']} WHERE {first_of_day})"
+    job_rows = f"(SELECT {_JOB_COLUMNS} FROM {relations['ps_job']} WHERE effseq = 0)"
     employed = f"{rows(parts.EMPLOYMENT)} {_joins('INNER', [parts.PERSON], rows)}"
     holders = f"(SELECT * FROM {employed} {_personal_joins(tables, rows)})"
-    hot = hot_keys(tables["ps_job"].where(first_of_day), F.col("emplid"))
-    return f"({skew_join_sql(job_rows, holders, JOB, hot, one_per_key=False)}) {_joins('LEFT', LOOKUPS, rows)}"
+    return f"({splittable_join_sql(job_rows, holders, JOB)}) {_joins('LEFT', LOOKUPS, rows)}"
 
 
 def _personal_joins(tables: Tables, rows: Callable[[Part], str]) -> str:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from musterbook.functions import derived
 from musterbook.functions.codes import ACTIVE, ENROLLED, PRIMARY_JOB, label
 from musterbook.functions.sqltext import sql_over
-from musterbook.operators.skew import hot_keys, skew_join_sql
+from musterbook.operators.aggregation import COPIES
+from musterbook.operators.joins import splittable_join, splittable_join_sql
 from musterbook.plans.parts import columns, select_list
 from musterbook.plans.roster import roster_sql, roster_tables
+from musterbook.plans.standing import Setup
 from musterbook.rules import DEFAULT_RULES, Rules
-from musterbook.sources.mapping import TableMapping, Tables, require
+from musterbook.sources.mapping import Tables, require
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.target import Target
 
@@ -31,6 +33,9 @@ TRAINING_VIEW = "vw_training_compliance"
 _ROSTER_COMMENT = "Each job as it stands on the reporting date, in any status, with its holder, labels, age and tenure"
 _EMPLOYEE = ("emplid", "first_name", "last_name", "dept_name", "job_title", "service_line")
 
+# A view's rows. Told which columns are needed, it may return subtotals, each with its number of copies.
+RowSource = Callable[[Collection[str] | None], DataFrame]
+
 
 @dataclass(frozen=True)
 class RecordView:
@@ -52,23 +57,40 @@ class RecordView:
     records: Callable[[Rules], str] = lambda rules: "true"
     jobs: str = "true"
 
-    def sql(self, tables: Tables, relations: Mapping[str, str], rules: Rules) -> str:
-        """The view over the table and the roster, as ``relations`` names them.
+    @property
+    def records_view(self) -> str:
+        """The view of the labelled records alone, from which metrics count before they join the roster."""
+        return f"records_{self.table}"
+
+    def records_sql(self, table: str, rules: Rules) -> str:
+        return f"SELECT emplid, {select_list(self.fields(rules))} FROM {table} WHERE {self.records(rules)}"
+
+    def sql(self, table: str, roster: str, rules: Rules) -> str:
+        """The view, given SQL for its table and for the roster. Each is read once.
 
-        An account that many people share can hold much of the table. Such accounts are looked for now and their
-        records are joined apart. One that grows large later is still joined correctly, only more slowly.
+        An account that many people share can hold much of the table. Spark finds that out whenever the view is read,
+        and splits the account's records over several tasks.
         """
-        kept, shown = self.records(rules), ", ".join(self.job_columns)
-        main_job = PRIMARY_JOB if rules.effective_dated else "true"
-        joined = skew_join_sql(
-            many=f"(SELECT {', '.join(LAYOUTS[self.table].columns)} FROM {relations[self.table]} WHERE {kept})",
-            other=f"(SELECT {shown} FROM {relations[ROSTER_VIEW]} WHERE {main_job} AND {self.jobs})",
+        shown = ", ".join(self.job_columns)
+        joined = splittable_join_sql(
+            many=f"(SELECT {', '.join(LAYOUTS[self.table].columns)} FROM {table} WHERE {self.records(rules)})",
+            other=f"(SELECT {shown} FROM ({brief_roster_sql(roster, rules)}) WHERE has_records AND {self.jobs})",
             key=["emplid"],
-            hot=hot_keys(tables[self.table].where(kept), F.col("emplid")),
-            one_per_key=rules.effective_dated,
         )
         return f"SELECT {shown}, {select_list(self.fields(rules))}\nFROM ({joined})"
 
+    def rows(self, records: DataFrame, roster: DataFrame, needed: Collection[str] | None) -> DataFrame:
+        """The view's rows from the labelled ``records`` or, if only some columns are ``needed``, its subtotals.
+
+        Subtotals are counted before the join, so a shared account shrinks to a row per combination of values.
+        """
+        jobs = roster.where(PRIMARY_JOB) if "empl_rcd" in roster.columns else roster
+        jobs = jobs.where(self.jobs).select(*(column for column in self.job_columns if column in roster.columns))
+        if needed is None:
+            return splittable_join(records.hint("merge"), jobs, ["emplid"])
+        kept = (column for column in records.columns if column in needed or column == "emplid")
+        return records.groupBy(*kept).agg(F.count("*").alias(COPIES)).hint("merge").join(jobs, "emplid")
+
 
 def _benefit_fields(rules: Rules) -> dict[str, str]:
     return {
@@ -124,38 +146,51 @@ def available_views(tables: Tables) -> list[str]:
     return [ROSTER_VIEW, *(name for name, view in RECORD_VIEWS.items() if view.table in tables)]
 
 
-def view_rows(name: str, roster: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of any of the four views, given the roster's, without publishing anything."""
+def brief_roster_sql(roster: str, rules: Rules) -> str:
+    """All that the record views take from the roster. While this is cached, they all read it from the cache."""
+    has_records = PRIMARY_JOB if rules.effective_dated else "true"
+    shown = dict.fromkeys(column for view in RECORD_VIEWS.values() for column in view.job_columns)
+    return f"SELECT {', '.join(shown)}, empl_status, {has_records} AS has_records FROM {roster}"
+
+
+def view_source(name: str, roster: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES) -> RowSource:
+    """Any of the four views, given the roster's rows, without publishing anything."""
     if name == ROSTER_VIEW:
-        return roster
+        return lambda needed: roster
     view = RECORD_VIEWS[name]
     require(tables, [view.table])
-    frames = {ROSTER_VIEW: roster, view.table: tables[view.table]}
-    return sql_over(frames, lambda relations: view.sql(frames, relations, rules))
+    records = sql_over({view.table: tables[view.table]}, lambda names: view.records_sql(names[view.table], rules))
+    return partial(view.rows, records, roster)
+
+
+def published_source(target: Target, name: str, roster: DataFrame | None = None) -> RowSource:
+    """Any view of the target. ``roster`` is the rows of its roster view, for a caller who already has them."""
+    view = RECORD_VIEWS.get(name)
+    if view and target.exists(view.records_view):
+        return partial(view.rows, target.read(view.records_view), roster or target.read(ROSTER_VIEW))
+    rows = roster if roster and name == ROSTER_VIEW else target.read(name)
+    return lambda needed: rows
 
 
-def publish_views(
-    mapping: TableMapping,
-    target: Target,
-    as_of: date | None,
-    rules: Rules = DEFAULT_RULES,
-    names: Iterable[str] = tuple(RECORD_VIEWS),
-) -> list[str]:
+def publish_views(setup: Setup, names: Iterable[str] = tuple(RECORD_VIEWS)) -> list[str]:
     """Create or replace the roster view and, on top of it, the views ``names``. Returns those it published.
 
-    With ``as_of`` None they follow the calendar. A view whose optional table is unmapped is skipped with
-    a notice, and withdrawn if an earlier run left it.
+    A view whose optional table is unmapped is skipped with a notice, and withdrawn if an earlier run left it.
     """
+    target, mapping, rules = setup.target, setup.tables, setup.rules
     relations = {table: mapping.relation(table, target) for table in roster_tables(mapping)}
-    target.publish_view(ROSTER_VIEW, roster_sql(mapping, relations, as_of, rules), _ROSTER_COMMENT)
+    target.publish_view(ROSTER_VIEW, roster_sql(mapping, relations, setup.as_of, rules), _ROSTER_COMMENT)
+    setup.save_settings()
     published = [ROSTER_VIEW]
     for name in (name for name in names if name != ROSTER_VIEW):
         view = RECORD_VIEWS[name]
         if view.table in mapping:
-            relations = {ROSTER_VIEW: target.qualified(ROSTER_VIEW), view.table: mapping.relation(view.table, target)}
-            target.publish_view(name, view.sql(mapping, relations, rules), view.comment)
+            table = mapping.relation(view.table, target)
+            target.publish_view(view.records_view, view.records_sql(table, rules), f"{name} without the roster")
+            target.publish_view(name, view.sql(table, target.qualified(ROSTER_VIEW), rules), view.comment)
             published.append(name)
         else:
             log.warning("Skipping %s: %s is not mapped.", name, view.table)
             target.withdraw_view(name)
+            target.withdraw_view(view.records_view)
     return published

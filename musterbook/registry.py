@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from musterbook.audits import codes, dating, readiness, roster
-from musterbook.benefits import enrollment, leave
+from musterbook.benefits import enrollment, leave, savings
 from musterbook.history import movements, point_in_time, timelines
-from musterbook.metrics import breakdowns, catalog, validation
-from musterbook.pay import changes, components, gap, hours, salaries
-from musterbook.plans import published, setup
+from musterbook.metrics import breakdowns, catalog, sql_questions, validation
+from musterbook.pay import changes, components, gap, hours, labor_cost, salaries
+from musterbook.plans import deliveries, published, setup
 from musterbook.streaming import jobs, training
 from musterbook.training import compliance, gaps, reach
 from musterbook.turnover import attrition, forecast, headcount, rates, retention, snapshot
@@ -20,6 +20,7 @@ JOBS_BY_TOPIC = {
         setup.build_views,
         setup.setup_end_to_end,
         setup.views_without_optional_tables,
+        deliveries.accept_delivery,
     ),
     "Views": (
         published.employee_roster,
@@ -34,6 +35,8 @@ JOBS_BY_TOPIC = {
         breakdowns.training_metrics,
         breakdowns.benefits_metrics,
         breakdowns.extend_metric_view,
+        sql_questions.metric_views_from_sql,
+        labor_cost.labor_cost_metrics,
         catalog.semantic_catalog,
         catalog.synonym_collisions,
     ),
@@ -91,12 +94,15 @@ JOBS_BY_TOPIC = {
         changes.pay_change_history,
         components.pay_components,
         hours.time_and_labor_hours,
+        hours.timesheet_reconciliation,
+        hours.weekly_overtime_audit,
     ),
     "Benefits": (
         enrollment.medical_enrollment_rate,
         enrollment.coverage_level_split,
         enrollment.benefit_election_changes,
-        enrollment.savings_plan_participation,
+        savings.savings_plan_participation,
+        savings.savings_contributions,
         enrollment.coverage_after_termination,
         leave.leave_liability,
     ),

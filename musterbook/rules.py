@@ -53,6 +53,10 @@ class Rules:
     enrolled_only: bool = True
     effective_dated: bool = True
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "clinical_families", tuple(self.clinical_families))
+        object.__setattr__(self, "service_lines", tuple(ServiceLine(*line) for line in self.service_lines))
+
     @property
     def service_line_names(self) -> list[str]:
         """Every service line that a job can be in, each once."""

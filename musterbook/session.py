@@ -30,6 +30,9 @@ SETTINGS = {
 
 # For each shared folder, the one that this process has made inside it.
 _own_folders: dict[str, str] = {}
+# The checkpoints that this process has written, and the schemas that it has made up for trial runs.
+_own_checkpoints: list[str] = []
+_own_schemas: list[str] = []
 
 
 def build_session(app_name: str = "musterbook", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,8 +59,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{own}/{purpose}-{uuid4().hex}"
 
 
+def scratch_schema() -> str:
+    """An unused name for a schema that is to last no longer than this process's other intermediate results."""
+    _own_schemas.append(name := f"musterbook_{uuid4().hex[:12]}")
+    return name
+
+
 def remove_scratch(spark: SparkSession) -> None:
-    """Delete what this process has put at its scratch paths. Results that rest on it can't be read afterwards."""
+    """Delete this process's scratch schemas, checkpoints and paths. Results that rest on them can't be read later."""
+    while _own_schemas:
+        spark.sql(f"DROP SCHEMA IF EXISTS {_own_schemas.pop()} CASCADE")
+    while _own_checkpoints:
+        remove_folder(spark, _own_checkpoints.pop())
     while _own_folders:
         remove_folder(spark, _own_folders.popitem()[1])
 
@@ -78,7 +91,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _own_checkpoints.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 @contextmanager

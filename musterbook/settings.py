@@ -17,7 +17,7 @@ from musterbook.metrics.definitions import METRIC_VIEWS
 from musterbook.metrics.model import Dimension, Measure, MetricView
 from musterbook.metrics.vocabulary import wording
 from musterbook.operators.formulas import aggregate, ratio
-from musterbook.rules import DEFAULT_RULES, Rules, ServiceLine
+from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.adapters import Adapter
 from musterbook.sources.federation import Database
 from musterbook.sources.mapping import Overrides, SourceTable
@@ -43,6 +43,12 @@ class Settings:
         if isinstance(self.as_of, str) and self.as_of != TODAY:
             object.__setattr__(self, "as_of", date.fromisoformat(self.as_of))
 
+    @property
+    def stated(self) -> dict[str, Any]:
+        """The rules and metric views, if they were stated. If not, a target keeps its own."""
+        usual = {"rules": DEFAULT_RULES, "metric_views": METRIC_VIEWS}
+        return {name: getattr(self, name) for name, default in usual.items() if getattr(self, name) is not default}
+
     @property
     def day(self) -> date | None:
         """The reporting date, if one is set."""
@@ -52,19 +58,13 @@ class Settings:
 def load_settings(path: str) -> Settings:
     """The settings in a file. A key that means nothing here is an error, as it is probably misspelled."""
     stored = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    readers = {"rules": _rules, "tables": _tables, "database": _database, "metric_views": _metric_views}
+    readers = {"rules": Rules, "tables": _tables, "database": _database, "metric_views": _metric_views}
     try:
         return Settings(**{key: readers[key](**value) if key in readers else value for key, value in stored.items()})
     except TypeError as error:
         raise ValueError(f"{path} has an unknown or missing key: {error}") from error
 
 
-def _rules(**stored: Any) -> Rules:
-    rules = Rules(**stored)
-    lines = tuple(ServiceLine(*line) for line in rules.service_lines)
-    return replace(rules, clinical_families=tuple(rules.clinical_families), service_lines=lines)
-
-
 def _tables(**stored: str | dict) -> Overrides:
     return {name: table if isinstance(table, str) else _source_table(**table) for name, table in stored.items()}
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.figures import exact_sum, holds
-from musterbook.operators.effective_dating import jobs_in_force_sql, latest_rows
+from musterbook.operators.effective_dating import jobs_in_force_sql
 from musterbook.rules import REPORT_DATE
-from musterbook.session import materialize
+from musterbook.session import cached, materialize
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
@@ -19,21 +19,35 @@ from musterbook.sources.target import Target
 ACTIVE_JOBS_VIEW = "vw_active_jobs"
 
 
-def merge_feed(feed: DataFrame, table: str, target: Target) -> None:
+def merge_feed(feed: DataFrame, table: str, target: Target, sequence: str | None = None) -> None:
     """Apply a batch to the target's copy of a standard table that has ``effdt`` in its key.
 
-    Rows with a true ``deleted`` remove their key and the others are upserted. Within a batch a delete beats
-    an upsert and repeats count once, and applying it again changes nothing. The first batch creates the copy.
-    It is partitioned by year, so that a feed about recent rows leaves most of the history untouched.
+    Rows with a true ``deleted`` remove their key and the others are upserted. Within a batch a delete beats an
+    upsert and repeats count once. Of several upserts the last by the column ``sequence`` wins, by default
+    ``lastupddttm`` if the feed has it. If the last ones tie and differ, the whole batch is refused.
+
+    Applying a batch again changes nothing. The first one creates the copy. It is partitioned by year, so that a feed
+    about recent rows leaves most of the history untouched.
     """
-    columns, key = LAYOUTS[table].columns, list(LAYOUTS[table].key)
+    layout, key = LAYOUTS[table], list(LAYOUTS[table].key)
     if "effdt" not in key:
         raise ValueError(f"{table} is not a history table.")
-    deleted = holds("deleted") if "deleted" in feed.columns else F.lit(False)
-    typed = (F.col(column).cast(kind).alias(column) for column, kind in columns.items())
-    changes = feed.select(*typed, F.year("effdt").alias("effective_year"), deleted.alias("deleted"))
-    copy = StoredTable(target, table, "Kept current from the change feed", partition="effective_year")
-    copy.merge(latest_rows(changes, key, order=["deleted"]), key, "deleted")
+    named = {column.lower() for column in feed.columns}
+    typed = feed.withColumns({column: F.col(column).cast(kind) for column, kind in layout.columns.items()})
+    deleted = holds("deleted") if "deleted" in named else F.lit(False)
+    order = [deleted.alias("deleted"), *([sequence] if sequence else named & {"lastupddttm"})]
+    # The hash skips nulls, so it is also told where they are. A tie differs if its greatest hash isn't its least.
+    content = F.xxhash64(*layout.values, *map(F.isnull, layout.values))
+    last = typed.groupBy(*key).agg(
+        F.max(F.struct(*order, content.alias("content"), F.struct(*layout.values).alias("row"))).alias("last"),
+        F.max(F.struct(*order, F.bitwise_not(content).alias("content"))).alias("rival"),
+    )
+    with cached(last):
+        for tie in last.where("NOT last.deleted AND last.content <> ~rival.content").select(*key).take(1):
+            raise ValueError(f"The feed has upserts that differ and can't be ordered, such as those of {tie.asDict()}.")
+        changes = last.select(*key, "last.row.*", F.year("effdt").alias("effective_year"), "last.deleted")
+        copy = StoredTable(target, table, "Kept current from the change feed", partition="effective_year")
+        copy.merge(changes, key, "deleted")
 
 
 def merge_source_updates(feed: DataFrame, target: Target, as_of: date | None = REPORT_DATE) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import quoted
@@ -23,6 +23,11 @@ _OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+# How values must be written. Spark's casts would also take '2024' or '2024-03-05 junk' for a date, and would round
+# an amount that has too many decimals.
+_DAY = r"\d{4}-\d\d-\d\d"
+_FORMS = {"DATE": _DAY, "TIMESTAMP_NTZ": _DAY + r"[T ]\d\d:\d\d:\d\d(\.\d{1,6}0*)?"}
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -42,7 +47,7 @@ def load_extracts(
 ) -> Loaded:
     """Load the files under ``landing`` that no earlier run has loaded, as the standard table ``table``.
 
-    A row that has the wrong number of fields, or a value that isn't of its column's type, is quarantined
+    A row that has the wrong number of fields, or a value that isn't exactly of its column's type, is quarantined
     with its raw text and the reason. Good and bad rows are written in one commit of a file stream, to two
     partitions, so a stop can't load a file twice or by half. The views ``<table>`` and
     ``<table>_quarantine`` show them, so the target can serve as a source for the setup.
@@ -72,7 +77,7 @@ def load_training_extracts(spark: SparkSession, landing: str, target: TargetLike
     """
     loaded = load_extracts(spark, landing, "ps_training", target)
     is_loaded = F.col("reason").isNull()
-    raw_start = F.col("course_start_dt").try_cast("date").alias("course_start_dt")
+    raw_start = _parsed("course_start_dt", "DATE").alias("course_start_dt")
     return (
         union_all([loaded.rows, loaded.quarantined.select(raw_start, "reason")])
         .groupBy(F.year("course_start_dt").alias("start_year"))
@@ -85,9 +90,16 @@ def load_training_extracts(spark: SparkSession, landing: str, target: TargetLike
     )
 
 
+def _parsed(column: str, kind: str) -> Column:
+    """A column of text in its type, or null where that would take guessing or rounding."""
+    decimals = kind.rstrip(")").partition(",")[2]
+    form = _FORMS.get(kind) or (rf"[+-]?\d*(\.\d{{0,{decimals}}}0*)?" if decimals else r"[+-]?\d+")
+    return F.when(F.col(column).rlike(rf"\A\s*{form}\s*\z"), F.col(column).try_cast(kind))
+
+
 def _checked(text_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The rows in their proper types, each with its ``outcome`` and, if quarantined, its ``raw`` text and why."""
-    typed = {column: F.col(column).try_cast(kind) for column, kind in columns.items()}
+    typed = {column: _parsed(column, kind) for column, kind in columns.items()}
     faults = [F.when(F.col(_UNSPLIT).isNotNull(), "wrong number of fields")]
     for column, kind in columns.items():
         if kind != "STRING":

@@ -48,6 +48,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else 0
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder, without hidden ones and Spark's bookkeeping files."""
     file_system, path = _locate(spark, folder)
@@ -78,5 +83,5 @@ def file_format(spark: SparkSession, path: str) -> str | None:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

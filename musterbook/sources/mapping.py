@@ -7,20 +7,23 @@ schema, on a live database behind a foreign catalog, or on DataFrames that the c
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.sqltext import inline_table, literal, option_list, quoted
 from musterbook.sources.adapters import PERSON_TABLES, UNDATED_PERSON, UNDATED_PERSON_TABLE, Adapter
-from musterbook.sources.files import READ_OPTIONS, absolute, base_name, file_format, is_path, list_folder
-from musterbook.sources.standard import CANDIDATE_NAMES, LAYOUTS, REQUIRED_TABLES
+from musterbook.sources.files import READ_OPTIONS, absolute, base_name, file_format, is_path, list_folder, modified_at
+from musterbook.sources.standard import CANDIDATE_NAMES, DISPENSABLE_COLUMNS, LAYOUTS, REQUIRED_TABLES
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
 
 MAPPING_TABLE = "table_mapping"
+# The customary prefix of tables that a site has added to its HR system.
+SITE_PREFIX = "xx_"
 
 
 class MissingTables(KeyError):
@@ -34,6 +37,19 @@ class MissingTables(KeyError):
         return self.args[0]
 
 
+class MissingColumns(ValueError):
+    """Mapped tables lack columns that the views read. ``columns`` has each as table.column, sorted."""
+
+    def __init__(self, by_table: Mapping[str, Sequence[str]]):
+        self.columns = sorted(f"{table}.{column}" for table, columns in by_table.items() for column in columns)
+        lacks = " ".join(describe_missing(table, columns) for table, columns in by_table.items())
+        super().__init__(f"{lacks} Map such a table with an adapter that supplies them.")
+
+
+def describe_missing(table: str, columns: Sequence[str]) -> str:
+    return f"{table} lacks the columns {', '.join(columns)}."
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """Where a table is stored and how to read it.
@@ -81,6 +97,20 @@ class SourceTable:
         reader = spark.read.options(**self.read_options)
         return reader.load(self.location, self.format, self.schema) if self.format else reader.table(self.location)
 
+    def stored_types(self, spark: SparkSession) -> dict[str, str]:
+        """Its columns and types. CSV files tell only their columns, and JSON files nothing without a full read."""
+        described = self if self.format == "json" else replace(self, schema=None)
+        types = {column.lower(): kind.upper() for column, kind in described.read(spark).dtypes}
+        if self.format == "csv" and self.schema:
+            declared = {column.lower(): kind.upper() for column, kind in self.read(spark).dtypes}
+            return {column: declared.get(column, kind) for column, kind in types.items()}
+        return types
+
+    def absent(self, standard_name: str, stored: Iterable[str]) -> list[str]:
+        """The standard columns that are neither among the ``stored`` ones nor supplied by the adapter."""
+        supplied = {*stored, *(self.adapter.columns if self.adapter else ())}
+        return [column for column in LAYOUTS[standard_name].columns if column not in supplied]
+
     def standardized(self, rows: DataFrame, standard_name: str) -> DataFrame:
         """Rows of this table in the standard layout."""
         return self.adapter.apply(rows, standard_name) if self.adapter else rows
@@ -92,7 +122,8 @@ Overrides = Mapping[str, str | SourceTable]
 class TableMapping(Mapping[str, DataFrame]):
     """The mapped tables by standard name, each as a DataFrame in the standard layout.
 
-    A table's files are listed once, when it is first used, so all steps of a job see the same ones.
+    A table's files are listed once, when it is first used, so all steps of a job see the same ones. Its
+    columns are checked then too, because Spark would read one that the files lack as null.
     """
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, SourceTable]):
@@ -101,9 +132,8 @@ class TableMapping(Mapping[str, DataFrame]):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        require(self, [name])
         if name not in self._opened:
-            source = self.sources[name]
+            source = self.checked(name)
             self._opened[name] = source.standardized(source.read(self.spark), name)
         return self._opened[name]
 
@@ -116,6 +146,12 @@ class TableMapping(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.sources)
 
+    def checked(self, name: str) -> SourceTable:
+        """Where a table is stored, once it is known to be mapped and to have its columns."""
+        require(self, [name])
+        _require_columns(self.spark, self.sources[name], name)
+        return self.sources[name]
+
     def only(self, names: Iterable[str]) -> TableMapping:
         """The mapping without any table but these."""
         return TableMapping(self.spark, {name: self.sources[name] for name in names if name in self})
@@ -143,7 +179,7 @@ class TableMapping(Mapping[str, DataFrame]):
 
     def relation(self, name: str, target: Target) -> str:
         """SQL by which a view in the target can read a table in the standard layout."""
-        source = self.sources[name]
+        source = self.checked(name)
         if source.format:
             stored = _external_table(source, name, target)
         else:
@@ -153,6 +189,23 @@ class TableMapping(Mapping[str, DataFrame]):
         return f"(SELECT {', '.join(source.adapter.select_list(name))} FROM {stored} WHERE {source.adapter.where})"
 
 
+def _require_columns(spark: SparkSession, source: SourceTable, standard_name: str) -> None:
+    """Only files that are read under a declared schema need this. Any other table fails by itself."""
+    if source.format not in (None, "json") and source.schema:
+        options = tuple(source.options.items())
+        stored = _stored_columns(spark, source.location, source.format, options, modified_at(spark, source.location))
+        missing = [column for column in source.absent(standard_name, stored) if column not in DISPENSABLE_COLUMNS]
+        if stored and missing:
+            raise MissingColumns({standard_name: missing})
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, location: str, kind: str, options: tuple, modified: int) -> tuple[str, ...]:
+    """Empty before the first file has landed. Reading them takes a Spark job, so they are kept until a change."""
+    files = SourceTable(location, kind, dict(options))
+    return tuple(files.stored_types(spark)) if replace(files, schema="any STRING").read(spark).inputFiles() else ()
+
+
 def _external_table(files: SourceTable, standard_name: str, target: Target) -> str:
     """Register files in the target. The name depends on how they are read, so a new mapping drops no table."""
     name = f"source_{standard_name}_{sha256(repr(files).encode()).hexdigest()[:8]}"
@@ -209,6 +262,22 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return discover(spark, source) if isinstance(source, str) else source
 
 
+def open_site_tables(spark: SparkSession, source: Source, prefix: str = SITE_PREFIX) -> Tables:
+    """:func:`open_tables`, with an override for each table that ``source`` has only under the site's own prefix."""
+    if not isinstance(source, str):
+        return source
+    stored = stored_tables(spark, source)
+    unfound = (name for name in LAYOUTS if name not in _first_candidates(stored))
+    return discover(spark, source, {name: stored[prefix + name] for name in unfound if prefix + name in stored})
+
+
+def tables_for(target: Target, source: Source) -> Tables:
+    """The tables of a job with a target. A folder or schema is only looked at if that has no saved mapping."""
+    if isinstance(source, str) and target.exists(MAPPING_TABLE):
+        return TableMapping.load(target)
+    return open_tables(target.spark, source)
+
+
 def require(tables: Tables, names: Iterable[str] = REQUIRED_TABLES) -> None:
     """Fail, naming all of them, if any of the tables is unmapped."""
     missing = [name for name in names if name not in tables]

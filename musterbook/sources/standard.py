@@ -122,7 +122,7 @@ LAYOUTS = {
     ),
     "ps_savings_plan": Layout(
         key=dict(emplid=TEXT, plan_type=TEXT, effdt=DATE),
-        values=dict(benefit_plan=TEXT, coverage_elect=TEXT),
+        values=dict(coverage_elect=TEXT, flat_ded_amt=MONEY, pct_gross="DECIMAL(22,6)"),
     ),
     "ps_leave_accrual": Layout(
         key=dict(emplid=TEXT, benefit_plan=TEXT, accrual_proc_dt=DATE),
@@ -147,11 +147,14 @@ LAYOUTS = {
         key=dict(action=TEXT, action_reason=TEXT, effdt=DATE),
         values=dict(eff_status=TEXT, descr=TEXT),
     ),
-    # In the time tables, dur is the day worked and trc the time reporting code.
-    "tl_rptd_time": Layout(key={}, values=dict(emplid=TEXT, empl_rcd=INT, dur=DATE, trc=TEXT, tl_quantity=HOURS)),
+    # In the time tables, dur is the day worked, seq_nbr tells that day's entries apart, and trc is the time code.
+    "tl_rptd_time": Layout(
+        key=dict(emplid=TEXT, empl_rcd=INT, dur=DATE, seq_nbr="BIGINT"),
+        values=dict(trc=TEXT, tl_quantity=HOURS),
+    ),
     "tl_payable_time": Layout(
-        key={},
-        values=dict(emplid=TEXT, empl_rcd=INT, dur=DATE, trc=TEXT, tl_quantity=HOURS, payable_status=TEXT),
+        key=dict(emplid=TEXT, empl_rcd=INT, dur=DATE, seq_nbr="BIGINT"),
+        values=dict(trc=TEXT, tl_quantity=HOURS, payable_status=TEXT),
     ),
 }
 

@@ -7,6 +7,7 @@ partition wholly old or wholly new, and a rerun finishes what is left.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
@@ -16,19 +17,25 @@ from pyspark.sql.types import StructType
 
 from musterbook.functions.sqltext import literal, option_list, quoted
 from musterbook.operators.effective_dating import latest_rows
-from musterbook.operators.joins import broadcast_if_small, null_safe_join
+from musterbook.operators.joins import broadcast_if_small, narrowed_to, null_safe_join, size_of
 from musterbook.session import cached
 from musterbook.sources.files import base_name, list_folder, make_folder, remove_folder
 from musterbook.sources.target import Target
 
+# A partition that is appended to is rewritten once it has so many files more than its size calls for.
+SPARE_FILES = 24
+_FILE_BYTES = 8 * 1024 * 1024
 _WRITE_PREFIX = "write-"
 
 
 class StoredTable:
-    """A table of the target, optionally partitioned by an integer or date column without nulls."""
+    """A table of the target, optionally partitioned by an integer or date column without nulls.
 
-    def __init__(self, target: Target, name: str, comment: str, partition: str | None = None):
-        self.target, self.name, self.comment, self.partition = target, name, comment, partition
+    Its files are sorted by the column ``order``, if there is one, so that a search for some values skips most pages.
+    """
+
+    def __init__(self, target: Target, name: str, comment: str, partition: str | None = None, order: str | None = None):
+        self.target, self.name, self.comment, self.partition, self.order = target, name, comment, partition, order
         self.spark = target.spark
         self.qualified = target.qualified(name)
         self.folder = f"{target.folder}/{name}"
@@ -109,17 +116,19 @@ class StoredTable:
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append one row for each key that the table doesn't have yet, so that doing it again adds nothing.
 
-        The key must determine the partition. The stored keys of those partitions are scanned, but for a small
-        batch not shuffled. After a stop, call :meth:`recover` first.
+        The key must determine the partition, and include the table's ``order``. Only stored keys with the batch's
+        partitions and values of that column are looked at. After a stop, call :meth:`recover` first.
         """
         arrived = latest_rows(rows, key, order=[self.partition])
         if not self.partitions():
             self._append(arrived)
             return
         with cached(arrived):
-            stored = self.read(self.partitions_of(arrived)).select(*key)
+            touched = self.partitions_of(arrived)
+            stored = narrowed_to(self.read(touched), arrived, self.order).select(*key)
             known = null_safe_join(stored, broadcast_if_small(arrived.select(*key)), key, "left_semi")
             self._append(null_safe_join(arrived, known, key, "left_anti"))
+        self._compact(touched)
 
     def recover(self) -> None:
         """Register the partitions that a stopped :meth:`insert_new` had written but not yet announced."""
@@ -141,7 +150,7 @@ class StoredTable:
         if self.exists() and dict(rows.dtypes) != dict(self.read().dtypes):
             raise ValueError(f"{self.qualified} has other columns than {', '.join(rows.columns)}; drop it first.")
         folder = f"{self.folder}/{_WRITE_PREFIX}{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=self.partition)
+        self._sorted(rows).write.parquet(folder, partitionBy=self.partition)
         return folder
 
     def _note_own(self, folder: str, partitions: Iterable[str | None]) -> None:
@@ -150,9 +159,19 @@ class StoredTable:
         self._own_folder_of |= dict.fromkeys(partitions, folder)
 
     def _append(self, rows: DataFrame) -> None:
-        rows.select(*self.read().columns).hint("rebalance", self.partition).write.insertInto(self.qualified)
+        balanced = rows.select(*self.read().columns).hint("rebalance", self.partition)
+        self._sorted(balanced).write.insertInto(self.qualified)
         self.spark.catalog.refreshTable(self.qualified)
 
+    def _compact(self, partitions: Sequence[object]) -> None:
+        files = Counter(path.split("/")[-2].partition("=")[2] for path in self.read(partitions).inputFiles())
+        spare = {value: files[str(value)] - SPARE_FILES for value in partitions if files[str(value)] > SPARE_FILES}
+        if crowded := [value for value, count in spare.items() if count > size_of(self.read([value])) / _FILE_BYTES]:
+            self.replace_partitions(self.read(crowded).hint("rebalance", self.partition))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*filter(None, [self.partition, self.order])) if self.order else rows
+
     def _register(self, schema: StructType, folder: str, properties: Mapping[str, str] | None = None) -> None:
         columns = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
         layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""

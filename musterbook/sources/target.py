@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.sqltext import literal
-from musterbook.session import scratch_path
+from musterbook.session import scratch_path, scratch_schema
 
 _COMMENT = "Workforce views, metric views and report tables"
 
@@ -40,6 +40,14 @@ class Target:
         """Take a view out of the catalog. No data goes with it."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
+    def publish_note(self, name: str, content: dict, comment: str) -> None:
+        """Keep a definition or some settings for other sessions, as JSON in a view of one row."""
+        self.publish_view(name, f"SELECT * FROM VALUES ({literal(json.dumps(content))}) AS note (content)", comment)
+
+    def note(self, name: str) -> dict | None:
+        """What :meth:`publish_note` has kept under a name, if anything."""
+        return json.loads(self.read(name).collect()[0][0]) if self.exists(name) else None
+
 
 TargetLike = Target | str | None
 
@@ -47,12 +55,13 @@ TargetLike = Target | str | None
 def open_target(spark: SparkSession, target: TargetLike = None, folder: str | None = None) -> Target:
     """The schema named ``target``, created at ``folder`` or in the warehouse if it doesn't exist.
 
-    Without a name this is a trial run: it gets a schema of its own in the shared folder.
+    Without a name this is a trial run: it gets a schema of its own in the shared folder, whatever ``folder``
+    is, which :func:`~musterbook.session.remove_scratch` drops.
     """
     if isinstance(target, Target):
         return target
     if target is None:
-        target, folder = f"musterbook_{uuid4().hex[:12]}", folder or scratch_path(spark, "schema")
+        target, folder = scratch_schema(), scratch_path(spark, "schema")
     location = f"LOCATION {literal(folder)}" if folder else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {target} COMMENT {literal(_COMMENT)} {location}")
     return existing_target(spark, target)

@@ -14,14 +14,12 @@ from musterbook.operators.aggregation import summarize
 from musterbook.operators.effective_dating import JOB, JOB_ORDER
 from musterbook.operators.formulas import aggregate, amount
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import StoredSource, discover
+from musterbook.sources.mapping import StoredSource, tables_for
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 from musterbook.streaming.live_jobs import LiveJobs
 from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
-from musterbook.streaming.totals import RunningTotals
-
-_COUNTED_FOR = "musterbook.counted_for"
+from musterbook.streaming.totals import COUNTED_FOR, RunningTotals
 
 
 def stream_job_extracts(
@@ -32,8 +30,9 @@ def stream_job_extracts(
     The rows go to the table ``job_rows``. Per day of entry, the report counts those keyed in more than
     ``late_days`` after they took effect, and those keyed in ahead.
     """
-    table = StoredTable(open_target(spark, target), "job_rows", "Every job row delivered, once", "effective_year")
-    rows = stream_table(discover(spark, source), "ps_job", pace).withColumn("effective_year", F.year("effdt"))
+    target = open_target(spark, target)
+    table = StoredTable(target, "job_rows", "Every job row delivered, once", "effective_year", "emplid")
+    rows = stream_table(tables_for(target, source), "ps_job", pace).withColumn("effective_year", F.year("effdt"))
     table.create(rows.schema)
     table.recover()
     maintain_table(table, rows, lambda batch, _: table.insert_new(batch, (*JOB, *JOB_ORDER)), pace)
@@ -62,8 +61,8 @@ def stream_current_jobs(
     columns = ("empl_status", "deptid", "jobcode", "supervisor_id", "annual_rt")
     jobs = LiveJobs(target, "current_jobs_store", columns, as_of)
     target.publish_view("current_jobs", jobs.in_force_sql(), "Each job's row in force, kept current from the stream")
-    rows = stream_table(discover(spark, source), "ps_job", pace).select(*jobs.columns)
-    maintain_table(jobs.table, rows, jobs.upsert, pace)
+    rows = stream_table(tables_for(target, source), "ps_job", pace).select(*jobs.columns)
+    maintain_table(jobs.table, rows, jobs.load_or_upsert, pace)
     return target.read("current_jobs")
 
 
@@ -96,10 +95,11 @@ def stream_department_headcount(
         withdrawn = _department_sums(before).withColumns({column: -F.col(column) for column in sums})
         totals.add(_department_sums(after).unionByName(withdrawn), number)
 
-    if totals.table.properties().get(_COUNTED_FOR, str(as_of)) != str(as_of):
+    if totals.table.properties().get(COUNTED_FOR, str(as_of)) != str(as_of):
         totals.reset(_department_sums(jobs.in_force()), max(jobs.batches(), default=-1))
-    totals.table.set_properties({_COUNTED_FOR: str(as_of)})
-    maintain_table(jobs.table, stream_table(discover(spark, source), "ps_job", pace).select(*jobs.columns), apply, pace)
+    totals.table.set_properties({COUNTED_FOR: str(as_of)})
+    rows = stream_table(tables_for(target, source), "ps_job", pace).select(*jobs.columns)
+    maintain_table(jobs.table, rows, apply, pace)
     return target.read("department_headcount")
 
 

@@ -9,60 +9,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.operators.effective_dating import JOB, JOB_ORDER, jobs_in_force, jobs_in_force_sql, latest_rows
-from musterbook.operators.joins import broadcast_if_small
+from musterbook.functions.sqltext import literal
+from musterbook.operators.effective_dating import (
+    JOB,
+    JOB_ORDER,
+    along_job,
+    jobs_in_force,
+    jobs_in_force_sql,
+    latest_rows,
+)
+from musterbook.operators.joins import is_small, narrowed_to, size_of
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
 
+BASE = -1
 COMPACT_AFTER_BATCHES = 24
+# The recent batches go into the base once they are too large to broadcast and this share of its size.
+_BASE_SHARE = 0.05
 _AS_OF = "musterbook.as_of"
 
 
 class LiveJobs:
     """A table with some ``columns`` of each job's row in force on ``as_of``, created if need be.
 
-    An upsert writes only its own rows, as the partition of its batch, and readers take each job's latest. So
-    a batch costs what it brings and not what the table holds. Now and then the partitions are compacted
-    into one. Rows that are dated ahead are kept, so that a later run can carry on with a later date.
+    It has a base partition and one per recent batch, each sorted by person. An upsert writes only its own rows. Many
+    recent batches are merged into one, and the base is rewritten only when they have grown to a share of it, so a row
+    is rewritten a bounded number of times on average. Rows that are dated ahead are kept, so that a later run can
+    carry on with a later date.
     """
 
     def __init__(self, target: Target, name: str, columns: Sequence[str], as_of: date):
-        self.table = StoredTable(target, name, "The job rows that are or will be in force, by batch", "batch")
+        self.table = StoredTable(target, name, "The job rows that are or will be in force, by batch", "batch", "emplid")
         self.columns, self.as_of = [*JOB, *JOB_ORDER, *columns], as_of
         schema = ", ".join(f"{column} {LAYOUTS['ps_job'].columns[column]}" for column in self.columns)
-        self.table.create(StructType.fromDDL(f"{schema}, batch INT"))
+        self.table.create(StructType.fromDDL(f"{schema}, next_effdt DATE, batch INT"))
         reached = date.fromisoformat(self.table.properties().get(_AS_OF, str(as_of)))
         if as_of < reached:
             raise ValueError(f"{self.table.qualified} has reached {reached} and can't go back to {as_of}.")
         self.table.set_properties({_AS_OF: str(as_of)})
 
     def batches(self) -> list[int]:
-        """The batches that have a partition, in order."""
-        return sorted(map(int, self.table.partitions()))
+        """The recent batches that have a partition, in order."""
+        return sorted(set(map(int, self.table.partitions())) - {BASE})
 
     def upsert(self, batch: DataFrame, number: int) -> None:
-        """Store a batch. A replay takes the place of the first attempt."""
-        earlier = [stored for stored in self.batches() if stored < number]
-        if len(earlier) >= COMPACT_AFTER_BATCHES:
-            self.table.replace_partitions(self._survivors(self.table.read(earlier), earlier[-1]), earlier)
+        """Store a batch by itself. A replay takes the place of the first attempt."""
+        self._compact([stored for stored in self.batches() if stored < number])
         self.table.replace_partitions(self._survivors(batch, number))
 
+    def load_or_upsert(self, batch: DataFrame, number: int) -> None:
+        """Like :meth:`upsert`, but the first batch is the base at once. :meth:`around` can't be asked about it."""
+        self.upsert(batch, number or BASE)
+
     def in_force(self) -> DataFrame:
         """Each job's row in force."""
-        return jobs_in_force(self.table.read(), self.as_of)
+        return self.table.spark.sql(self.in_force_sql())
 
     def in_force_sql(self) -> str:
-        """The same for a view."""
-        return f"SELECT {', '.join(self.columns)} FROM ({jobs_in_force_sql(self.table.qualified, self.as_of)})"
+        """The same for a view. Only jobs with recent rows are ranked; the rest of the base is read as it stands."""
+        shown, day = ", ".join(self.columns), literal(self.as_of)
+        holding = f"effdt <= {day} AND (next_effdt > {day} OR next_effdt IS NULL)"
+        base = f"(SELECT {shown} FROM {self.table.qualified} WHERE batch = {BASE} AND {holding})"
+        recent = f"(SELECT {shown} FROM {self.table.qualified} WHERE batch > {BASE})"
+        untouched, touched = (f"SELECT * FROM {base} {how} JOIN {recent} USING (emplid)" for how in ("ANTI", "SEMI"))
+        return f"{untouched} UNION ALL {jobs_in_force_sql(f'({touched} UNION ALL {recent})', self.as_of)}"
 
     def around(self, number: int) -> tuple[DataFrame, DataFrame]:
         """For the people in a stored batch, the rows in force of all their jobs before it and after it."""
-        arrived, earlier = self.table.read([number]), self.table.read().where(F.col("batch") < number)
-        affected = earlier.join(broadcast_if_small(arrived.select("emplid").distinct()), "emplid", "left_semi")
+        arrived = self.table.read([number])
+        affected = narrowed_to(self.table.read().where(F.col("batch") < number), arrived, "emplid")
         return jobs_in_force(affected, self.as_of), jobs_in_force(affected.unionByName(arrived), self.as_of)
 
+    def _compact(self, earlier: Sequence[int]) -> None:
+        if not earlier:
+            return
+        recent, base = self.table.read(earlier), self.table.read([BASE])
+        outgrown = not is_small(recent) and size_of(recent) >= _BASE_SHARE * size_of(base)
+        if outgrown or str(BASE) not in self.table.partitions():
+            self.table.replace_partitions(self._survivors(base.unionByName(recent), BASE), earlier)
+        elif len(earlier) >= COMPACT_AFTER_BATCHES:
+            self.table.replace_partitions(self._survivors(recent, earlier[-1]), earlier)
+
     def _survivors(self, rows: DataFrame, number: int) -> DataFrame:
         """All of a job's rows up to the date compete for one place, and those of each later day for another."""
         placed = rows.withColumn("_place", F.greatest("effdt", F.lit(self.as_of)))
-        return latest_rows(placed, (*JOB, "_place"), JOB_ORDER).select(*self.columns, F.lit(number).alias("batch"))
+        added = F.lead("effdt").over(along_job()).alias("next_effdt"), F.lit(number).alias("batch")
+        return latest_rows(placed, (*JOB, "_place"), JOB_ORDER).select(*self.columns, *added)

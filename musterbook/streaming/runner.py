@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from musterbook.sources.files import is_file
-from musterbook.sources.mapping import TableMapping, require
+from musterbook.sources.mapping import TableMapping
 from musterbook.sources.stored_table import StoredTable
 
 _STREAM_ID = "musterbook.stream_id"
@@ -47,8 +47,7 @@ def stream_files(
 
 def stream_table(mapping: TableMapping, name: str, pace: Pace) -> DataFrame:
     """A mapped table as a stream of its new rows, in the standard layout."""
-    require(mapping, [name])
-    spark, source = mapping.spark, mapping.sources[name]
+    spark, source = mapping.spark, mapping.checked(name)
     if source.format:
         schema = source.schema or source.read(spark).schema
         rows = stream_files(spark, source.location, source.format, schema, source.read_options, pace)
@@ -64,10 +63,7 @@ def maintain_table(table: StoredTable, rows: DataFrame, apply: Callable[[DataFra
     therefore filled from the first file again, and not from where its predecessor had got to. Files that
     a batch replaces stay until the next one starts, for the readers that are still at them.
     """
-    stream_id = table.properties().get(_STREAM_ID)
-    if stream_id is None:
-        stream_id = uuid4().hex
-        table.set_properties({_STREAM_ID: stream_id})
+    stream_id = table.properties().get(_STREAM_ID) or start_afresh(table)
 
     def tidy_and_apply(batch: DataFrame, number: int) -> None:
         table.remove_own_superseded_folders()
@@ -76,6 +72,12 @@ def maintain_table(table: StoredTable, rows: DataFrame, apply: Callable[[DataFra
     run_stream(rows.writeStream.foreachBatch(tidy_and_apply), f"{table.folder}/checkpoint-{stream_id}", pace)
 
 
+def start_afresh(table: StoredTable) -> str:
+    """Have the next stream into a table begin with the first file. Returns the id of its checkpoint."""
+    table.set_properties({_STREAM_ID: (stream_id := uuid4().hex)})
+    return stream_id
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Run a stream until it has caught up or, if it has a steady pace, until it is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

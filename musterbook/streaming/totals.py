@@ -12,6 +12,9 @@ from musterbook.operators.joins import union_all
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
 
+# The table property that says for which date and rules the totals hold.
+COUNTED_FOR = "musterbook.counted_for"
+
 
 class RunningTotals:
     """A table of ``sums`` per ``key``, both given as column names with their types, created if need be.

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.codes import ATTENDED, PRIMARY_JOB, REQUIRED
-from musterbook.operators.joins import union_all
+from musterbook.operators.joins import narrowed_to, union_all
 from musterbook.plans.roster import roster
-from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from musterbook.plans.standing import AS_PUBLISHED, ViewRules, open_setup
+from musterbook.rules import REPORT_DATE
 from musterbook.session import cached
-from musterbook.sources.mapping import StoredSource, discover
+from musterbook.sources.mapping import StoredSource, tables_for
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
-from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, stream_table
-from musterbook.streaming.totals import RunningTotals
+from musterbook.streaming.runner import CATCH_UP, Pace, maintain_table, start_afresh, stream_table
+from musterbook.streaming.totals import COUNTED_FOR, RunningTotals
 from musterbook.training.compliance import measures_per_person
 
 
@@ -24,31 +26,39 @@ def stream_training_compliance(
     spark: SparkSession,
     source: StoredSource,
     as_of: date = REPORT_DATE,
-    rules: Rules = DEFAULT_RULES,
+    rules: ViewRules = AS_PUBLISHED,
     target: TargetLike = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep compliance per month, service line and clinical flag current, as ``training_compliance_monthly``.
 
-    Learners are placed by the roster on ``as_of``, which the first run stores. A batch is counted per person
-    and month before it meets that roster, so a shared account can't skew the join.
+    Learners are placed by the roster on ``as_of``, which the first run stores. A run with another date or other rules
+    stores it anew and counts all files again. A batch is counted per person and month before it meets the stored rows
+    of its own people, so a shared account can't skew the join.
     """
-    tables, target = discover(spark, source), open_target(spark, target)
-    learners = StoredTable(target, "training_compliance_learners", "Where each learner's primary job is")
-    if not learners.exists():
-        primary_jobs = roster(tables, as_of, rules).where(PRIMARY_JOB)
-        learners.replace(primary_jobs.select("emplid", "service_line", "clinical_flag"))
+    setup = open_setup(spark, source, target, as_of, rules)
+    tables, target = setup.tables, setup.target
+    learners = StoredTable(target, "training_compliance_learners", "Each learner's primary job", order="emplid")
     key = {"month": "DATE", "service_line": "STRING", "clinical_flag": "STRING"}
     counts = dict.fromkeys(("total_assigned", "completed", "not_completed"), "BIGINT")
     totals = RunningTotals(target, "training_compliance_totals", key, counts)
+    counted_for = f"{as_of} {sha256(repr(setup.rules).encode()).hexdigest()[:16]}"
+    if totals.table.properties().get(COUNTED_FOR) != counted_for:
+        # The mark is taken off first and put on last, so that a stop in between leads here again.
+        totals.table.set_properties({COUNTED_FOR: ""})
+        primary_jobs = roster(tables, as_of, setup.rules).where(PRIMARY_JOB)
+        learners.replace(primary_jobs.select("emplid", "service_line", "clinical_flag"))
+        totals.table.replace(totals.table.read().where("false"))
+        start_afresh(totals.table)
+        totals.table.set_properties({COUNTED_FOR: counted_for})
     with_rate = f"""
         SELECT * EXCEPT (last_batch), 100 * completed / total_assigned AS compliance_rate
         FROM {totals.table.qualified}"""
     target.publish_view("training_compliance_monthly", with_rate, "Live compliance with required training")
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = measures_per_person(batch, counts, month="trunc(course_start_dt, 'month')")
-        totals.add(learners.read().join(arrived, "emplid"), number)
+        with cached(measures_per_person(batch, counts, month="trunc(course_start_dt, 'month')")) as arrived:
+            totals.add(narrowed_to(learners.read(), arrived, "emplid").join(arrived, "emplid"), number)
 
     needed = ("emplid", "course_start_dt", "attendance", "training_reason")
     maintain_table(totals.table, stream_table(tables, "ps_training", pace).select(*needed), apply, pace)
@@ -60,12 +70,13 @@ def stream_onboarding_training(
 ) -> DataFrame:
     """Match hires with the required courses they completed in their first days, whichever arrives first.
 
-    Hires and completions go to the table ``onboarding_events``. A batch is matched with itself and with the
-    stored events of about its time, and new matches go to the table ``onboarding_completions``.
+    Hires and completions go to the table ``onboarding_events``. A batch is matched with itself and with its own
+    people's stored events of about its time, and new matches go to the table ``onboarding_completions``.
     """
-    tables, target = discover(spark, source), open_target(spark, target)
-    events = StoredTable(target, "onboarding_events", "Hires and completed required courses, each once", "year")
-    matches = StoredTable(target, "onboarding_completions", "Completed required courses of new hires", "hire_year")
+    target = open_target(spark, target)
+    tables = tables_for(target, source)
+    events = StoredTable(target, "onboarding_events", "Hires and completed required courses", "year", "emplid")
+    matches = StoredTable(target, "onboarding_completions", "New hires' completed courses", "hire_year", "emplid")
     hires = stream_table(tables, "ps_job", pace).where(PRIMARY_JOB).where("action = 'HIR'")
     completions = stream_table(tables, "ps_training", pace).where(REQUIRED).where(ATTENDED)
     hires = hires.selectExpr("emplid", "effdt AS day", "true AS is_hire")
@@ -74,12 +85,14 @@ def stream_onboarding_training(
     years_apart = within_days // 365 + 1
 
     def apply(batch: DataFrame, _: int) -> None:
+        events.remove_own_superseded_folders()
         with cached(batch.distinct()) as arrived:
             years = events.partitions_of(arrived)
             stored = events.read({year + apart for year in years for apart in range(-years_apart, years_apart + 1)})
-            with_new_hire = _matched(arrived, stored.unionByName(arrived), within_days)
-            found = _matched(stored, arrived, within_days).unionByName(with_new_hire)
-            matches.insert_new(found, found.columns)
+            with cached(narrowed_to(stored, arrived, "emplid")) as theirs:
+                with_new_hire = _matched(arrived, theirs.unionByName(arrived), within_days)
+                found = _matched(theirs, arrived, within_days).unionByName(with_new_hire)
+                matches.insert_new(found, found.columns)
             events.insert_new(arrived, arrived.columns)
 
     events.create(arrivals.schema)

@@ -1,7 +1,7 @@
 """Completion of required courses by course, by department and by person.
 
-An account that agency staff share can hold much of the training table. Jobs here either go through the
-training view, which joins such accounts apart, or count per person before they join anything.
+An account that agency staff share can hold much of the training table. So the jobs here count per person before they
+join anything, by themselves or through the metric view.
 """
 
 from __future__ import annotations

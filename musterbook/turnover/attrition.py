@@ -28,7 +28,7 @@ from musterbook.operators.joins import broadcast_if_small, union_all
 from musterbook.plans.parts import JOB_CODE, PERSON
 from musterbook.rules import REPORT_DATE
 from musterbook.session import cached, materialize
-from musterbook.sources.mapping import Source, Tables, open_tables
+from musterbook.sources.mapping import Source, Tables, tables_for
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 
@@ -60,11 +60,15 @@ def attrition_risk(
 
     ``left_next_year`` is what the tables show for that year. The model never sees it, so the quality that
     is logged, and written to the table ``attrition_quality``, is that of a held-out year.
+
+    ``training_years`` bounds the classifier's labelled rows: they are everyone who was active on the same day of so
+    many earlier years. Their traits, such as length of service, come from all history, and everyone is scored.
     """
-    examples = materialize(year_end_examples(open_tables(spark, source), as_of, training_years))
+    target = open_target(spark, target)
+    examples = materialize(year_end_examples(tables_for(target, source), as_of, training_years))
     model = fit_model(examples.where(F.col("seen_on") < as_of))
     scored = examples.where(F.col("seen_on") == as_of).select("emplid", "left_next_year", model.risk().alias("risk"))
-    quality = StoredTable(open_target(spark, target), "attrition_quality", "Attrition risks against what happened")
+    quality = StoredTable(target, "attrition_quality", "Attrition risks against what happened")
     log.info("Attrition risk in the year after %s: %s", as_of, quality.replace(risk_quality(scored)).first().asDict())
     return scored
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.derived import service_line
 from musterbook.functions.months import last_closed_month, last_day, month_number, month_start
-from musterbook.functions.sqltext import inline_table
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
+from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables
 from musterbook.turnover.rates import terminations
 
@@ -23,29 +23,31 @@ def turnover_forecast(
     source: Source,
     as_of: date = REPORT_DATE,
     rules: Rules = DEFAULT_RULES,
-    history_months: int = 36,
+    half_life_months: float = 12,
 ) -> DataFrame:
     """Forecast each service line's terminations in the twelve months up to ``as_of`` from earlier rows only.
 
-    The forecast is the line's least-squares trend over the preceding months, times a seasonal factor that
-    all lines share and that shrinks towards 1 where there are few terminations to learn it from. With an
-    ``as_of`` a year ahead this forecasts the coming year.
+    The forecast is the line's least-squares trend over all months since the company's first termination, in which a
+    month's weight halves with every ``half_life_months`` of its age. It is multiplied by a seasonal factor that all
+    lines share and that shrinks towards 1 where there are few terminations to learn it from. With an ``as_of`` a year
+    ahead this forecasts the coming year.
     """
-    if history_months < 2:
-        raise ValueError("A trend needs at least two months of history.")
+    if half_life_months <= 0:
+        raise ValueError("The half-life must be positive.")
     through = last_closed_month(as_of)
     cut_off, ahead = through - 12, F.col("ahead")
-    counts = (
+    counts = materialize(
         terminations(open_tables(spark, source)["ps_job"], last_day(through))
         .groupBy(F.expr(service_line(rules)).alias("service_line"), (month_number("effdt") - cut_off).alias("ahead"))
         .agg(F.count_distinct("emplid").alias("actual"))
     )
-    months = [(line, month) for line in rules.service_line_names for month in range(1 - history_months, 13)]
+    first = counts.select(F.least(F.min(ahead), F.lit(0)).alias("first"))
+    months = first.select(F.explode(F.sequence("first", F.lit(12))).alias("ahead"))
     return (
-        inline_table(spark, months, service_line="STRING", ahead="INT")
-        .join(counts.where(ahead > -history_months), ["service_line", "ahead"], "left")
+        months.withColumn("service_line", F.explode(F.lit(rules.service_line_names)))
+        .join(counts, ["service_line", "ahead"], "left")
         .fillna(0)
-        .withColumn("seen", F.when(ahead <= 0, F.col("actual")))
+        .withColumn("weight", F.when(ahead <= 0, F.pow(2, ahead / half_life_months)).otherwise(0))
         .withColumn("trend", _trend())
         .withColumn("forecast", F.col("trend") * _seasonal_factor())
         .where(ahead > 0)
@@ -54,18 +56,26 @@ def turnover_forecast(
 
 
 def _trend() -> Column:
-    line = _all_months_of(F.col("service_line"))
-    level, slope = F.regr_intercept("seen", "ahead").over(line), F.regr_slope("seen", "ahead").over(line)
-    return F.greatest(level + F.col("ahead") * slope, F.lit(0))
+    line, month, actual = _all_months_of(F.col("service_line")), F.col("ahead"), F.col("actual")
+
+    def mean(value: Column) -> Column:
+        return _weighted_sum(value, line) / _weighted_sum(F.lit(1), line)
+
+    covariance, variance = mean(month * actual) - mean(month) * mean(actual), mean(month**2) - mean(month) ** 2
+    slope = F.zeroifnull(F.try_divide(covariance, variance))
+    return F.greatest(mean(actual) + slope * (month - mean(month)), F.lit(0))
 
 
 def _seasonal_factor() -> Column:
     calendar_month = _all_months_of(F.pmod("ahead", 12))
-    observed = F.sum(F.zeroifnull("seen")).over(calendar_month)
-    expected = F.sum(F.when(F.col("ahead") <= 0, F.col("trend")).otherwise(0)).over(calendar_month)
+    observed, expected = (_weighted_sum(F.col(name), calendar_month) for name in ("actual", "trend"))
     return (observed + _SEASON_EVIDENCE) / (expected + _SEASON_EVIDENCE)
 
 
+def _weighted_sum(value: Column, months: WindowSpec) -> Column:
+    return F.sum(F.col("weight") * value).over(months)
+
+
 def _all_months_of(group: Column) -> WindowSpec:
     """Ordering the window fixes the order of the floating-point sums, so a rerun gives the same digits."""
     ordered = Window.partitionBy(group).orderBy("service_line", "ahead")

@@ -22,7 +22,7 @@ from musterbook.operators.monthly import people_per_month, with_quiet_months
 from musterbook.operators.ordering import top
 from musterbook.plans.parts import DEPARTMENT, Part
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
-from musterbook.sources.mapping import Source, open_tables
+from musterbook.sources.mapping import Source, open_site_tables, open_tables, tables_for
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import TargetLike, open_target
 
@@ -51,10 +51,11 @@ def turnover_monthly(
     spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: TargetLike = None
 ) -> DataFrame:
     """Write the table of each department's monthly turnover, over its mean of opening and closing headcount."""
+    target = open_target(spark, target)
     opening = F.lag("active", default=0).over(Window.partitionBy("deptid").orderBy("month"))
     both_ends = F.col("opening_headcount") + F.col("closing_headcount")
     turnover = (
-        monthly_counts(open_tables(spark, source)["ps_job"], ["deptid"], last_closed_month(as_of))
+        monthly_counts(tables_for(target, source)["ps_job"], ["deptid"], last_closed_month(as_of))
         .withColumn("opening_headcount", opening)
         .select(
             month_start(F.col("month")).alias("month"),
@@ -68,7 +69,7 @@ def turnover_monthly(
         .withColumn("annualized_pct", 12 * F.col("turnover_pct"))
     )
     comment = "Terminations against mean active headcount, per department and month"
-    return StoredTable(open_target(spark, target), "turnover_monthly", comment).replace(turnover)
+    return StoredTable(target, "turnover_monthly", comment).replace(turnover)
 
 
 def turnover_trend(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
@@ -134,7 +135,7 @@ def termination_reasons(
 
     ``reason`` is the description in the optional table of action reasons or, failing that, the code.
     """
-    tables = open_tables(spark, source)
+    tables = open_site_tables(spark, source)
     year_and_line = {"termination_year": F.year("effdt"), "service_line": F.expr(service_line(rules))}
     counts = (
         terminations(tables["ps_job"], as_of)

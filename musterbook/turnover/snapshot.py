@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from musterbook.functions.codes import ACTIVE
 from musterbook.functions.months import first_day, last_closed_month, month_number, month_of, month_start
 from musterbook.operators.effective_dating import JOB
+from musterbook.operators.joins import join_per_person
 from musterbook.operators.monthly import job_month_ends, job_spans, people_per_month
-from musterbook.operators.skew import hot_people, join_per_person
 from musterbook.plans.parts import EMPLOYMENT, PERSON, PERSONAL_DATA, PRIMARY_NAME
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import Source, Tables, open_tables
+from musterbook.sources.mapping import Source, Tables, tables_for
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target, TargetLike, open_target
 
@@ -32,13 +32,12 @@ def headcount_snapshot_monthly(
 ) -> DataFrame:
     """Bring the monthly headcount snapshot up to date, and read it back.
 
-    ``runs`` are the days for which the job is run. By default an existing table gets the one run for ``as_of``.
-    A new table is taken through a whole cycle: the backfill of all earlier months, the last month's run,
-    and that run once more, which is how late entries get into a month just closed.
+    ``runs`` are the days for which the job is run. By default that is just ``as_of``. The first run fills in
+    all earlier months, and running a month again is how late entries get into it.
     """
-    tables, target = open_tables(spark, source), open_target(spark, target)
-    cycle = [as_of] if target.exists(SNAPSHOT_TABLE) else [first_day(last_closed_month(as_of)), as_of, as_of]
-    for day in runs or cycle:
+    target = open_target(spark, target)
+    tables = tables_for(target, source)
+    for day in runs or [as_of]:
         update_headcount_snapshot(tables, target, day)
     return target.read(SNAPSHOT_TABLE).select("month", "deptid", "headcount", "active_jobs")
 
@@ -75,7 +74,7 @@ def roster_headcounts(tables: Tables, through: int, since: int | None = None) ->
     for name, part in first_months.items():
         rows = tables[part.table].where(part.among)
         people.append(rows.groupBy("emplid").agg(month_number(F.min("effdt")).alias(name)))
-    spans = join_per_person(active, people, "inner", hot_people(tables[EMPLOYMENT.table])).withColumns(
+    spans = join_per_person(active, people, "inner").withColumns(
         {"since": F.greatest("since", *first_months), "kind": F.lit("active")}
     )
     return (

@@ -1,7 +1,7 @@
 """Jobs, benefits, leave and training side by side.
 
 Each source is reduced to one row per person before it meets the roster. No figure is multiplied by
-another source's rows, a shared account is just one row, and all joins use the roster's partitioning.
+another source's rows, and a shared account is just one row.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from musterbook.functions.figures import exact_sum
 from musterbook.metrics.definitions import WORKFORCE
 from musterbook.operators.aggregation import summarize
 from musterbook.operators.formulas import amount, people, ratio, tally
-from musterbook.operators.skew import hot_people, join_per_person
+from musterbook.operators.joins import join_per_person
 from musterbook.plans.roster import roster
 from musterbook.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from musterbook.sources.mapping import Source, open_tables
@@ -37,7 +37,7 @@ def department_scorecard(
         cost_per_person(tables["ps_health_benefit"].where(ENROLLED), rules),
         measures_per_person(tables["ps_training"], ["total_assigned", "completed"]),
     ]
-    jobs = join_per_person(roster(tables, as_of, rules), per_person, "left", hot_people(tables["ps_employment"]))
+    jobs = join_per_person(roster(tables, as_of, rules), per_person, "left")
     figures = {
         **WORKFORCE.figures(["headcount", "terminated_count"]),
         "total_salary_cost": amount("annual_rt", ACTIVE),

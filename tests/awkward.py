@@ -9,7 +9,7 @@ from __future__ import annotations
 from random import Random
 
 from musterbook.sources.standard import LAYOUTS
-from tests.tables import HrTables
+from tests.tables import SITE_TABLES, HrTables
 
 DAYS = [
     *("2020-12-31", "2021-01-01", "2022-03-15", "2022-03-31", "2022-04-14", "2022-04-15", "2023-03-15", "2023-06-30"),
@@ -57,6 +57,10 @@ VALUES = {
     "attendance": [*"CCCCEWNXc", "Completed", None],
     "training_reason": [*["REQ"] * 6, "OPT", "CER", "req", "Required", None],
     "std_hours": HOURS,
+    "comp_ratecd": ["BASE", "BASE", "SHIFT", "base"],
+    "seq_nbr": [1, 2, 2**40],
+    "trc": ["REG", "REG", "OVT", "VAC", "ovt", None],
+    "payable_status": ["AP", "PD", "PD", "NA", "pd", None],
 }
 ROWS_PER_PERSON = {
     "ps_job": 7,
@@ -68,8 +72,11 @@ ROWS_PER_PERSON = {
     "ps_health_benefit": 9,
     "ps_leave_accrual": 5,
     "ps_training": 14,
+    "ps_compensation": 30,
+    "tl_rptd_time": 20,
+    "tl_payable_time": 20,
 }
-WITH_COPIES = ("ps_job", "ps_health_benefit", "ps_leave_accrual", "ps_training")
+WITH_COPIES = ("ps_job", "ps_health_benefit", "ps_leave_accrual", "ps_training", *SITE_TABLES[:3])
 
 
 def awkward_tables(seed: int, people: int = 200) -> HrTables:

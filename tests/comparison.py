@@ -17,6 +17,7 @@ STATEMENTS = {
     "build_views": "view_sizes",
     "setup_end_to_end": "company_measures",
     "extend_metric_view": "staffing_by_business_unit",
+    "metric_views_from_sql": "filtered_questions",
     "custom_org_rules": "reclassified_jobs",
     "stream_job_extracts": "job_entry_timeliness",
     "stream_current_jobs": "current_jobs",

@@ -32,15 +32,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Folders(dict[str, str]):
+    """Folders of tables by name. Only a test that asks for a supplied one, such as sf0.01, needs TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """The supplied tables at their three sizes, a small set full of oddities, and a set without any row."""
-    supplied = {scale: os.path.join(os.environ["TEST_DATA_DIR"], scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **supplied,
-        "awkward": awkward_tables(seed=1).write(tmp_path_factory.mktemp("awkward")),
-        "empty": HrTables().write(tmp_path_factory.mktemp("empty")),
-    }
+def folders(tmp_path_factory: pytest.TempPathFactory) -> Folders:
+    """The supplied tables, a small set full of oddities, and a set without any row."""
+    awkward, empty = map(tmp_path_factory.mktemp, ("awkward", "empty"))
+    return Folders(awkward=awkward_tables(seed=1).write(awkward), empty=HrTables().write(empty))
 
 
 @pytest.fixture

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
@@ -15,6 +15,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
 }
+# Has Spark split a crowded partition of a join at a few kilobytes, as it does by itself at 256 MB.
+SPLIT_EARLY = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -23,9 +29,24 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the stages that an action starts write to shuffles."""
+    context = spark._jsc.sc()
+
+    def next_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    action()
+    return sum(context.statusStore().lastStageAttempt(at).shuffleWriteRecords() for at in range(first, next_stage()))
+
+
 def largest_share(rows: DataFrame) -> float:
-    """The part of all rows that the fullest partition holds."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    """The part of all rows that the fullest partition holds, with every column read."""
+    partitions = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*rows.columns)))
+    sizes = [size for _, size, _ in partitions.collect()]
     return max(sizes) / sum(sizes)
 
 

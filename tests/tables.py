@@ -11,20 +11,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.sources.mapping import SITE_PREFIX
 from musterbook.sources.standard import LAYOUTS, REQUIRED_TABLES
 
 USUAL_TABLES = (*REQUIRED_TABLES, "ps_divers_ethnic", "ps_health_benefit", "ps_leave_accrual", "ps_training")
+# These are stored under the site's own prefix.
+SITE_TABLES = ("ps_compensation", "tl_rptd_time", "tl_payable_time", "ps_actn_reason_tbl")
 
-_DEFAULTS = dict(empl_rcd=0, effdt="2020-01-01", effseq=0, empl_status="A", eff_status="A", name_type="PRI")
-_ARROW_TYPES = {"STRING": pa.string(), "INT": pa.int32(), "DATE": pa.date32(), "TIMESTAMP_NTZ": pa.timestamp("us")}
-_PARSERS = {"STRING": str, "INT": int, "DATE": date.fromisoformat, "TIMESTAMP_NTZ": datetime.fromisoformat}
+_DEFAULTS = dict(empl_rcd=0, effdt="2020-01-01", effseq=0, seq_nbr=0, empl_status="A", eff_status="A", name_type="PRI")
+_ARROW_TYPES = dict(
+    STRING=pa.string(), INT=pa.int32(), BIGINT=pa.int64(), DATE=pa.date32(), TIMESTAMP_NTZ=pa.timestamp("us")
+)
+_PARSERS = dict(STRING=str, INT=int, BIGINT=int, DATE=date.fromisoformat, TIMESTAMP_NTZ=datetime.fromisoformat)
 
 
 class HrTables:
     """Rows by standard table. Dates and amounts may be given as text, and columns left out are null."""
 
     def __init__(self) -> None:
-        self.rows: dict[str, list[dict]] = {name: [] for name in USUAL_TABLES}
+        self.rows: dict[str, list[dict]] = {name: [] for name in (*USUAL_TABLES, *SITE_TABLES)}
 
     def add(self, table: str, **values: object) -> None:
         columns = LAYOUTS[table].columns
@@ -56,8 +61,9 @@ class HrTables:
 
 
 def write_rows(folder: Path, table: str, rows: Iterable[Mapping], part: str) -> None:
-    (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet" / f"{part}.parquet")
+    stored = folder / f"{SITE_PREFIX if table in SITE_TABLES else ''}{table}.parquet"
+    stored.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), stored / f"{part}.parquet")
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:

@@ -109,10 +109,10 @@ def test_a_process_removes_its_own_intermediate_results_and_nothing_else(source,
     shared.mkdir()
     (shared / "of-another-job").touch()
     (tmp_path / "settings.toml").write_text(f'[spark]\n"spark.checkpoint.dir" = "{shared}"')
-    command = [sys.executable, "-m", "musterbook", "run", "turnover_monthly", "--source", source]
+    command = [sys.executable, "-m", "musterbook", "run", "turnover_monthly", "salary_by_job_family"]
 
     finished = subprocess.run(
-        [*command, "--settings", "settings.toml"],
+        [*command, "--source", source, "--settings", "settings.toml"],
         cwd=tmp_path,
         env={**os.environ, "PYTHONPATH": str(REPOSITORY)},
         capture_output=True,

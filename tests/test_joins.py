@@ -8,12 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import inline_table, sql_over
-from musterbook.operators import skew
 from musterbook.operators.effective_dating import as_of_join
-from musterbook.operators.joins import is_small, null_safe_join
-from musterbook.operators.skew import hot_keys, is_even, skew_join, skew_join_sql
-from tests.comparison import rows_of
-from tests.plans import AS_IF_LARGE, largest_share, session_settings
+from musterbook.operators.joins import is_small, narrowed_to, null_safe_join, splittable_join, splittable_join_sql
+from tests.comparison import by_key, rows_of
+from tests.plans import AS_IF_LARGE, SPLIT_EARLY, largest_share, session_settings
 
 
 @pytest.fixture
@@ -33,41 +31,27 @@ def counts(rows):
     return rows_of(rows.groupBy("key", "partner").count())
 
 
-def test_hot_keys_come_largest_first(many):
-    assert hot_keys(many, F.col("key")) == ["hot", "warm"]
-
-
-def test_a_key_is_even_only_if_the_probe_shows_that_no_value_stands_out(many):
-    assert is_even(many.where("key NOT IN ('hot', 'warm')"), F.col("key"))
-    assert not is_even(many, F.col("key"))
-    assert not is_even(many.limit(30_000), F.col("key"))
-    assert not is_even(many.limit(0), F.col("key"))
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_join_gives_the_rows_of_a_plain_join_in_even_tasks(spark, many, one, how):
-    with session_settings(spark, AS_IF_LARGE):
-        plain, split = many.join(one, "key", how), skew_join(many, one, ["key"], how)
+def test_a_splittable_join_gives_the_rows_of_a_plain_join_in_even_tasks(spark, many, one, how):
+    many, grouped = many.withColumn("payload", F.rand(0)), one.groupBy("key").agg(F.min("partner").alias("partner"))
 
-        assert counts(split) == counts(plain)
-        assert largest_share(split) < 0.1 < 0.3 < largest_share(plain)
-
-
-def test_hot_keys_beyond_the_limit_are_still_joined(monkeypatch, many, one):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    def statement(names):
+        return splittable_join_sql(names["many"], names["other"], ["key"], how)
 
-    assert counts(skew_join(many, one, ["key"])) == counts(many.join(one, "key"))
+    with session_settings(spark, AS_IF_LARGE | SPLIT_EARLY):
+        plain = many.join(grouped, "key", how)
+        for split in splittable_join(many, grouped, ["key"], how), sql_over(dict(many=many, other=grouped), statement):
+            assert counts(split) == counts(plain)
+            assert largest_share(split) < 0.1 < 0.3 < largest_share(plain)
 
 
-@pytest.mark.parametrize("hot", [[], ["hot", "warm"], ["7", "it's gone"]])
-@pytest.mark.parametrize("copies", [1, 2])
-def test_the_rows_of_a_view_never_depend_on_which_keys_it_takes_for_hot(many, one, hot, copies):
-    other = one.union(one) if copies == 2 else one
+@pytest.mark.parametrize("wanted", [[], ["hot", "7", "it's gone"], ["7", None], list(map(str, range(1_500)))])
+def test_rows_are_narrowed_to_the_values_of_a_batch_of_any_size(spark, many, wanted):
+    sizes = by_key(many.groupBy("key").count(), "key", "count")
 
-    def statement(names):
-        return skew_join_sql(names["many"], names["other"], ["key"], hot, one_per_key=copies == 1)
+    narrowed = narrowed_to(many, spark.createDataFrame(list(zip(wanted)), "key STRING"), "key")
 
-    assert counts(sql_over({"many": many, "other": other}, statement)) == counts(many.join(other, "key"))
+    assert by_key(narrowed.groupBy("key").count(), "key", "count") == {key: sizes[key] for key in sizes.keys() & wanted}
 
 
 def test_only_a_side_of_known_small_size_is_broadcast(spark):

@@ -12,6 +12,7 @@ from musterbook.sources.change_feed import merge_feed, merge_source_updates
 from musterbook.sources.extracts import load_extracts, load_training_extracts
 from musterbook.sources.files import CSV_WRITE_OPTIONS
 from musterbook.sources.mapping import discover
+from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.turnover.rates import turnover_monthly
 from musterbook.turnover.snapshot import SNAPSHOT_TABLE, headcount_snapshot_monthly, update_headcount_snapshot
@@ -46,6 +47,22 @@ def test_unreadable_rows_are_set_aside_with_their_text_and_the_reason(spark, tmp
     assert loaded.quarantined.first().source_file.endswith("people.csv")
 
 
+def test_partial_dates_and_amounts_that_would_be_rounded_are_set_aside(spark, tmp_path, target):
+    # All lines but the first two are corrupted on purpose.
+    values = ["2024-03-05,1.50", " 2024-03-05 ,-2.500"]
+    values += ["2024,1", "2024-03-05 junk,1", "2024-02-30,1", "2024-03-05,1.005"]
+    lines = (f"{row},PTO,{text},,," for row, text in enumerate(values))
+    (tmp_path / "leave.csv").write_text("\n".join([",".join(LAYOUTS["ps_leave_accrual"].columns), *lines]))
+
+    loaded = load_extracts(spark, str(tmp_path), "ps_leave_accrual", target)
+
+    assert by_key(loaded.rows, "emplid", "hrs_carried_over") == {"0": 1.5, "1": -2.5}
+    assert by_key(loaded.quarantined, "emplid", "reason") == {
+        **dict.fromkeys("234", "accrual_proc_dt is not a DATE"),
+        "5": "hrs_carried_over is not a DECIMAL(10,2)",
+    }
+
+
 def test_extracts_with_windows_line_ends_and_another_separator_are_read(spark, tmp_path, target):
     (tmp_path / "groups.csv").write_bytes(b"emplid;ethnic_grp_cd;primary_indicator\r\n1;4;Y\r\n2;5;\r\n")
 
@@ -92,6 +109,21 @@ def test_a_merge_shows_through_the_view_and_leaves_other_years_alone(feed, targe
     assert files_before & set(target.read("ps_job").inputFiles()) == {path for path in files_before if "=2021" in path}
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_later_of_two_upserts_wins_in_either_order_and_a_tie_is_refused(spark, hr, target, order):
+    for pay, keyed_in in [(300, "2025-01-01 08:00:00"), (200, "2025-01-01 09:00:00")][::order]:
+        hr.job("1", "2025-01-01", annual_rt=pay, lastupddttm=keyed_in)
+    merge_feed(hr.frames(spark)["ps_job"], "ps_job", target)
+    hr.job("1", "2025-01-01", annual_rt=100, lastupddttm="2025-01-01 09:00:00")
+
+    with pytest.raises(ValueError, match="can't be ordered"):
+        merge_feed(hr.frames(spark)["ps_job"], "ps_job", target)
+    assert rows_of(target.read("ps_job"), "annual_rt") == [(200,)]
+
+    merge_feed(hr.frames(spark)["ps_job"].selectExpr("*", "-annual_rt AS position"), "ps_job", target, "position")
+    assert rows_of(target.read("ps_job"), "annual_rt") == [(100,)]
+
+
 def test_merging_twice_equals_merging_once(feed, target):
     merge_feed(feed, "ps_job", target)
     merge_feed(feed, "ps_job", target)

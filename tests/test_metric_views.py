@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from musterbook.functions.sqltext import inline_table
 from musterbook.metrics.breakdowns import extend_metric_view, headcount_metrics
 from musterbook.metrics.catalog import semantic_catalog, synonym_collisions
-from musterbook.metrics.definitions import COMPENSATION, METRIC_VIEWS, WORKFORCE, dimension, measure
+from musterbook.metrics.definitions import BENEFITS, COMPENSATION, METRIC_VIEWS, WORKFORCE, dimension, measure
 from musterbook.metrics.model import Dimension
 from musterbook.metrics.questions import tag_questions
-from musterbook.metrics.store import alter_metric_view, load_definition, open_metrics, publish_metric_views
+from musterbook.metrics.store import (
+    alter_metric_view,
+    load_definition,
+    open_metrics,
+    publish_metric_view,
+    publish_metric_views,
+)
 from musterbook.operators.formulas import aggregate, row_count
 from musterbook.plain_sql import plain_sql
+from musterbook.plans.standing import open_setup
 from musterbook.plans.views import publish_views
 from musterbook.rules import REPORT_DATE
-from musterbook.sources.mapping import discover
 from musterbook.sources.standard import REQUIRED_TABLES
 from musterbook.sources.target import open_target
 from tests.comparison import assert_same_rows, by_key, rows_of, run_sql
@@ -24,7 +32,7 @@ from tests.comparison import assert_same_rows, by_key, rows_of, run_sql
 
 def publish(spark, folder):
     target = open_target(spark)
-    publish_views(discover(spark, folder), target, REPORT_DATE)
+    publish_views(open_setup(spark, folder, target))
     publish_metric_views(target)
     return target
 
@@ -49,11 +57,13 @@ def test_an_answer_equals_that_of_a_plain_group_by(spark, published, view, chose
 
 
 def test_measures_of_any_aggregate_mix_with_the_standard_ones(spark, published):
-    view = COMPENSATION.extended(
+    view = replace(COMPENSATION, name="mv_own").extended(
+        measure("women", row_count("gender = 'F' OR grade = 'gender'")),
         measure("spread", aggregate("stddev_pop", "annual_rt")),
         measure("grades", aggregate("distinct", "grade", where="reg_temp = 'R'")),
         measure("median_hours", aggregate("median", "std_hours")),
     )
+    publish_metric_view(published, view)
 
     answer = view.over(published.read(view.source)).query(by=["gender"])
 
@@ -71,6 +81,43 @@ def test_a_filter_is_on_dimensions_even_where_a_source_column_has_the_same_name(
     assert rows_of(women.query(["employee_count", "total_salary_cost"], by=["gender"])) == [("Female", 1, 30)]
 
 
+@pytest.mark.parametrize("view", METRIC_VIEWS, ids=lambda view: view.name)
+def test_sql_sees_every_dimension_and_nothing_personal(published, view):
+    shown = published.read(view.name).columns
+
+    assert shown[: len(view.dimensions)] == list(view.groups())
+    assert not {"first_name", "last_name", "full_name", "birthdate", "email_addr"} & set(shown)
+    assert ("annual_rt" in shown) == (view is COMPENSATION)
+
+
+def test_a_question_in_sql_takes_a_filter_on_labels(spark, published):
+    where = "gender = 'Female' AND department IS NOT NULL"
+
+    answer = spark.sql(WORKFORCE.sql(published.schema, by=["state"], where=where)).collect()
+
+    assert answer
+    assert_same_rows(answer, open_metrics(published, WORKFORCE.name).where(where).query(by=["state"]).collect())
+
+
+@pytest.mark.parametrize("function", ["median", "max", "stddev_pop"])
+def test_records_that_come_twice_count_twice_in_any_measure(spark, hr, function):
+    hr.hire("1")
+    for plan_type, deduction in [("10", 0), ("10", 0), ("10", 0), ("10", 0), ("20", 5)]:
+        hr.add("ps_health_benefit", emplid="1", plan_type=plan_type, coverage_elect="E", ded_cur=deduction)
+    view = BENEFITS.extended(measure("own", aggregate(function, "deduction_per_period")))
+
+    [(own, mean)] = rows_of(view.on(hr.frames(spark), REPORT_DATE).query(["own", "avg_ee_deduction"]))
+
+    assert (own, mean) == ({"median": 0, "max": 5, "stddev_pop": pytest.approx(2)}[function], 1)
+
+
+def test_each_view_has_its_own_synonyms(published):
+    def synonyms(view):
+        return open_metrics(published, view.name).query(by=["department"]).schema[0].metadata.get("synonyms")
+
+    assert [synonyms(view) for view in (WORKFORCE, BENEFITS)] == [["dept", "team", "org", "unit"], None]
+
+
 def test_another_session_finds_the_whole_definition(spark, published):
     elsewhere = open_target(spark.newSession(), published.schema)
 

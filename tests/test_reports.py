@@ -94,9 +94,7 @@ def test_spells_end_at_the_chosen_date(spark, hr):
     ]
 
 
-@pytest.mark.parametrize("even", [True, False], ids=["in one window", "by stretch"])
-def test_all_pay_changes_of_a_crowded_day_are_found(spark, hr, monkeypatch, even):
-    monkeypatch.setattr("musterbook.pay.changes.is_even", lambda rows, key: even)
+def test_all_pay_changes_of_a_crowded_day_are_found(spark, hr):
     hr.job("1", "2025-01-01", annual_rt=100)
     hr.job("1", "2025-01-03", annual_rt=0)
     rates = {-1: 0, 0: 110, 1: None, 2: 120, STRETCH - 1: 130, STRETCH: 130, STRETCH + 1: 65, 9 * STRETCH: 130}
@@ -147,6 +145,15 @@ def test_pay_components_are_those_of_the_job_row_in_force_as_yearly_amounts(spar
     ]
 
 
+def test_an_active_job_without_pay_components_stays_in_the_report(spark, hr):
+    hr.job("1", "2025-01-01", deptid="110")
+
+    assert rows_of(pay_components(spark, hr.frames(spark)), "level", "components", "unpriced", "total_pay") == [
+        ("department", 0, 0, None),
+        ("job", 0, 0, None),
+    ]
+
+
 def test_hours_count_for_the_department_of_the_day_they_were_worked(spark, hr):
     hr.job("1", "2025-01-01", deptid="110")
     hr.job("1", "2025-02-01", deptid="210")
@@ -163,6 +170,8 @@ def test_hours_count_for_the_department_of_the_day_they_were_worked(spark, hr):
     ]
 
 
-def test_a_report_names_the_optional_table_that_it_cannot_do_without(spark, folders):
+def test_a_report_names_the_optional_table_that_it_cannot_do_without(spark, hr):
+    del hr.rows["ps_compensation"]
+
     with pytest.raises(MissingTables, match="ps_compensation"):
-        pay_components(spark, folders["empty"])
+        pay_components(spark, hr.frames(spark))

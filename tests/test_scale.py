@@ -12,25 +12,19 @@ from musterbook.history.timelines import status_spells
 from musterbook.metrics.definitions import WORKFORCE
 from musterbook.plans.published import employee_roster_literal, training_compliance
 from musterbook.plans.roster import roster
+from musterbook.plans.views import ROSTER_VIEW, TRAINING_VIEW, brief_roster_sql
 from musterbook.registry import JOBS
-from musterbook.rules import REPORT_DATE
+from musterbook.rules import DEFAULT_RULES, REPORT_DATE
 from musterbook.session import cached, checkpoint, materialize, scratch_path, shared_folder
 from musterbook.sources.mapping import discover
 from musterbook.workforce.composition import headcount_by_department
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, statement_of
-from tests.plans import AS_IF_LARGE, largest_share, plan_of, session_settings
+from tests.plans import AS_IF_LARGE, SPLIT_EARLY, largest_share, plan_of, rows_shuffled, session_settings
 from tests.side_by_side import side_by_side
 from tests.stops import lose_executor
 from tests.tables import HrTables, write_rows
 
-WHOLE_HISTORY_JOBS = (
-    *("job_intervals", "assignment_timeline", "status_spells", "actions_monthly", "transfer_flows"),
-    *("turnover_monthly", "turnover_trend", "top_turnover_departments", "termination_reasons"),
-    *("headcount_snapshot_monthly", "headcount_bridge", "headcount_restatement", "hire_cohort_retention"),
-    *("pay_change_history", "training_by_department_at_the_time"),
-)
-
 
 def check_job(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, folder), folder, statement_of(name))
@@ -38,7 +32,7 @@ def check_job(spark, name, folder):
 
 @pytest.fixture(scope="module", autouse=True)
 def as_if_large(spark):
-    with session_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE | SPLIT_EARLY):
         yield
 
 
@@ -67,30 +61,50 @@ def outcomes(request, spark, skewed):
     "name",
     ["build_views", "training_metrics", "benefits_metrics", "lowest_completion_courses", "effective_dating_impact"],
 )
-def test_results_stay_whole_where_a_hot_key_is_joined_apart(request, outcomes, name):
+def test_results_stay_whole_where_a_hot_key_is_split(request, outcomes, name):
     outcomes[request.node.name].result()
 
 
-@pytest.fixture(scope="module")
-def outcomes_if_even(request, spark, folders):
-    """The small tables of the other tests are too small for the probe, and so take the way for uneven keys."""
-    with pytest.MonkeyPatch.context() as patch:
-        for module in ("operators.effective_dating", "pay.changes"):
-            patch.setattr(f"musterbook.{module}.is_even", lambda rows, key: True)
-        return side_by_side(request, lambda name: check_job(spark, name, folders["awkward"]))
+def test_an_account_that_grows_large_after_a_view_was_published_is_split(spark, hr, tmp_path, target):
+    hr.hire("agency")
+    hr.add("ps_training", emplid="agency", course="K1")
+    assert training_compliance(spark, hr.write(tmp_path), target=target).count() == 1
+    for part in range(8):
+        write_rows(tmp_path, "ps_training", hr.rows["ps_training"] * 10_000, f"copies-{part}")
+
+    later = spark.newSession()
+    with session_settings(later, AS_IF_LARGE | SPLIT_EARLY):
+        assert largest_share(later.table(target.qualified(TRAINING_VIEW))) < 0.3
+
+
+@pytest.mark.parametrize("name", ["benefits_summary", "leave_balances", "training_compliance"])
+def test_a_record_view_names_no_person_and_scans_each_table_once(spark, skewed, target, name):
+    scans = re.findall(r"\) Scan parquet \S+\.(\w+)", plan_of(JOBS[name](spark, skewed, target=target)))
 
+    assert len(scans) == len(set(scans)) == 8
+    for view in (ROSTER_VIEW, f"vw_{name}"):
+        assert "'hot'" not in spark.sql(f"SHOW CREATE TABLE {target.qualified(view)}").first()[0]
 
-@pytest.mark.parametrize("name", WHOLE_HISTORY_JOBS)
-def test_results_are_the_same_after_one_shuffle_by_person(request, outcomes_if_even, name):
-    outcomes_if_even[request.node.name].result()
 
+@pytest.mark.parametrize("name", ["training_metrics", "benefits_metrics", "required_training_status"])
+def test_metrics_scan_the_records_once_and_shuffle_only_their_subtotals(spark, skewed, name):
+    answer = JOBS[name](spark, skewed)
 
-def test_a_history_is_shuffled_once_unless_somebody_has_too_many_rows(spark, folders, skewed):
-    def shuffle_keys(folder):
-        return re.findall(r"hashpartitioning\((.*), 16\)", re.sub(r"#\d+", "", plan_of(status_spells(spark, folder))))
+    assert len(re.findall(r"Location: .*ps_(?:training|health_benefit)", plan_of(answer))) == 1
+    assert rows_shuffled(spark, answer.collect) < 10_000
 
-    assert shuffle_keys(folders["sf0.1"]) == ["emplid"]
-    assert shuffle_keys(skewed) == ["emplid, empl_rcd, effdt", "emplid, empl_rcd"]
+
+def test_a_history_is_thinned_to_days_before_it_is_shuffled_by_job(spark, skewed):
+    keys = re.findall(r"hashpartitioning\((.*), 16\)", re.sub(r"#\d+", "", plan_of(status_spells(spark, skewed))))
+
+    assert keys == ["emplid, empl_rcd, effdt", "emplid, empl_rcd"]
+
+
+def test_the_record_views_share_one_computation_of_the_roster(spark, folders, target):
+    training_compliance(spark, folders["awkward"], target=target)
+
+    with cached(spark.sql(brief_roster_sql(target.qualified(ROSTER_VIEW), DEFAULT_RULES))):
+        assert "InMemoryRelation" in plan_of(target.read(TRAINING_VIEW))
 
 
 def test_no_task_gets_all_records_of_a_shared_account(spark, skewed):
@@ -112,9 +126,7 @@ def crowded(tmp_path_factory):
     for table, part in product(("ps_job", "ps_employment"), range(8)):
         numbers = range(part * 10_000 + 1, (part + 1) * 10_000 + 1)
         write_rows(folder, table, (hot.rows[table][0] | {"empl_rcd": number} for number in numbers), f"jobs-{part}")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("musterbook.operators.skew.is_small", lambda rows: False)
-        yield str(folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -136,12 +148,9 @@ def test_no_task_gets_all_jobs_of_one_person(spark, crowded, name):
 
 
 @pytest.fixture(scope="module")
-def outcomes_if_all_hot(request, spark, folders):
-    """More keys count as hot than can be treated so, and nothing counts as small enough to broadcast."""
-    limits = {"skew.HOT_ROWS": 1, "skew._PROBED_SHARE": 0.5, "skew.MAX_HOT_KEYS": 9, "joins.BROADCAST_BYTES": -1}
+def outcomes_if_nothing_is_small(request, spark, folders):
     with pytest.MonkeyPatch.context() as patch:
-        for name, value in limits.items():
-            patch.setattr(f"musterbook.operators.{name}", value)
+        patch.setattr("musterbook.operators.joins.BROADCAST_BYTES", -1)
         return side_by_side(request, lambda name: check_job(spark, name, folders["awkward"]))
 
 
@@ -152,8 +161,8 @@ def outcomes_if_all_hot(request, spark, folders):
         *("reporting_chains", "manager_org_rollup", "required_training_gaps"),
     ],
 )
-def test_results_never_depend_on_the_limits_for_hot_and_small(request, outcomes_if_all_hot, name):
-    outcomes_if_all_hot[request.node.name].result()
+def test_results_never_depend_on_the_limit_for_broadcasts(request, outcomes_if_nothing_is_small, name):
+    outcomes_if_nothing_is_small[request.node.name].result()
 
 
 def test_a_question_reads_only_the_tables_and_columns_it_needs(spark, folders):

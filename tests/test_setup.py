@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 import pytest
 
-from musterbook.metrics.breakdowns import benefits_metrics
+from musterbook.metrics.breakdowns import benefits_metrics, extend_metric_view
+from musterbook.plans.deliveries import accept_delivery, offer_deliveries
 from musterbook.plans.published import employee_roster, leave_balances
 from musterbook.plans.setup import build_views, configure, setup_end_to_end, views_without_optional_tables
 from musterbook.plans.views import ROSTER_VIEW, TRAINING_VIEW
+from musterbook.registry import JOBS
 from musterbook.rules import Rules
-from musterbook.sources.mapping import MAPPING_TABLE, MissingTables
+from musterbook.sources.mapping import MAPPING_TABLE, MissingTables, TableMapping, discover
 from musterbook.sources.target import open_target
 from tests.comparison import by_key, rows_of
 from tests.tables import HrTables
@@ -95,3 +98,41 @@ def test_views_copy_nothing_and_show_rows_that_arrive_later(spark, source, targe
     jobs = open_target(spark.newSession(), target.schema).read(ROSTER_VIEW)
     assert rows_of(jobs, "emplid") == [("1",), ("2",)]
     assert all("/source/" in path for path in jobs.inputFiles())
+
+
+def test_no_job_undoes_an_override_the_rules_the_date_or_an_added_field(spark, source, target, tmp_path):
+    own = HrTables()
+    own.job("1", "2020-01-01", annual_rt=999, deptid="900")
+    own.job("1", "2025-01-01", annual_rt=1_111, deptid="900")
+    overrides = {"ps_job": f"{own.write(tmp_path / 'own')}/ps_job.parquet"}
+    rules = Rules(other_service_line="Hourly Pool")
+    setup_end_to_end(spark, source, date(2024, 6, 30), rules, target, overrides, validate=False)
+    extend_metric_view(spark, source, target=target)
+
+    jobs = ("employee_roster", "leave_balances", "build_views", "headcount_metrics", "training_metrics")
+    jobs += ("labor_cost_metrics", "semantic_catalog", "turnover_monthly")
+    jobs += ("stream_current_jobs", "stream_training_compliance")
+    results = {name: JOBS[name](spark, source, target=target) for name in jobs}
+
+    assert rows_of(target.read(ROSTER_VIEW), "annual_rt", "service_line") == [(999, "Hourly Pool")]
+    assert "fte" in results["headcount_metrics"].columns
+    assert {("fte",), ("reg_temp",), ("labor_cost",)} <= set(rows_of(results["semantic_catalog"], "field"))
+    assert set(rows_of(results["turnover_monthly"], "deptid")) == {("900",)}
+    assert rows_of(results["stream_current_jobs"], "annual_rt") == [(1_111,)]
+    assert rows_of(results["stream_training_compliance"], "service_line") == [("Hourly Pool",)]
+
+
+def test_a_refused_delivery_leaves_the_mapping_and_the_views_as_they_were(spark, source, target, tmp_path):
+    build_views(spark, source, target=target)
+    before, later = TableMapping.load(target).sources, HrTables()
+    later.hire("2", deptid="110")
+    later.add("ps_training", emplid="2")
+    folder = later.write(tmp_path / "later")
+    (tmp_path / "people.csv").write_text("emplid\n2\n")
+    lacking = discover(spark, folder, {"ps_person": f"{tmp_path}/people.csv"})
+
+    assert rows_of(offer_deliveries(spark, [lacking], target)) == [(1, "Corporate", False, "ps_person.birthdate", 1, 1)]
+    assert TableMapping.load(target).sources == before
+
+    assert rows_of(accept_delivery(spark, folder, target=target)) == [("Home Health", 1, 1)]
+    assert rows_of(target.read(TRAINING_VIEW), "emplid") == [("2",)]

@@ -16,9 +16,10 @@ from musterbook.sources.adapters import PERSON_TABLES, Adapter, learning_history
 from musterbook.sources.federation import Database
 from musterbook.sources.files import CSV_WRITE_OPTIONS
 from musterbook.sources.inspection import checked_mapping
-from musterbook.sources.mapping import SourceTable, TableMapping, discover
+from musterbook.sources.mapping import MissingColumns, SourceTable, TableMapping, discover
 from musterbook.sources.target import open_target
 from musterbook.streaming.jobs import stream_job_extracts
+from musterbook.workforce.composition import headcount_by_department
 from tests.comparison import assert_same_rows, by_key, rows_of
 
 
@@ -152,6 +153,17 @@ def test_required_tables_that_lack_columns_are_named_together(spark, tmp_path):
         checked_mapping(discover(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("job", [headcount_by_department, employee_roster, stream_job_extracts])
+def test_a_column_that_the_files_lack_is_an_error_and_never_null(spark, hr, tmp_path, job):
+    hr.hire("1")
+    lacking = hr.frames(spark)["ps_job"].drop("empl_status")
+    del hr.rows["ps_job"]
+    lacking.write.parquet(f"{hr.write(tmp_path)}/ps_job")
+
+    with pytest.raises(MissingColumns, match="ps_job lacks the columns empl_status"):
+        job(spark, str(tmp_path))
+
+
 def test_readiness_reports_every_problem_and_still_counts_exactly(spark, hr, tmp_path):
     hr.hire("1", deptid="110")
     hr.job("1", "2020-01-01", deptid="110")

@@ -9,15 +9,18 @@ from random import Random
 import pytest
 
 from musterbook.registry import JOBS
+from musterbook.rules import Rules
+from musterbook.sources import stored_table
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import open_target
 from musterbook.streaming import live_jobs
 from musterbook.streaming.jobs import stream_current_jobs, stream_department_headcount, stream_job_extracts
 from musterbook.streaming.runner import Pace
 from musterbook.streaming.totals import RunningTotals
-from musterbook.streaming.training import stream_onboarding_training
+from musterbook.streaming.training import stream_onboarding_training, stream_training_compliance
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, by_key, rows_of, statement_of
+from tests.plans import rows_shuffled, session_settings
 from tests.side_by_side import side_by_side
 from tests.stops import stopping
 from tests.tables import HrTables, write_rows
@@ -123,14 +126,14 @@ def test_a_course_is_matched_with_a_hire_that_arrives_later_across_the_new_year(
 def test_compaction_keeps_the_figures_and_leaves_no_pile_of_old_files(spark, tmp_path, target, monkeypatch):
     monkeypatch.setattr(live_jobs, "COMPACT_AFTER_BATCHES", 3)
     rows = awkward_tables(seed=5, people=60).rows["ps_job"]
-    for part in range(7):
-        write_rows(tmp_path, "ps_job", rows[part::7], f"part-{part}")
+    for part in range(8):
+        write_rows(tmp_path, "ps_job", rows[part::8], f"part-{part}")
 
     figures = stream_department_headcount(spark, str(tmp_path), target=target, pace=Pace(files_per_batch=1))
 
     assert_matches_sql(figures, str(tmp_path), statement_of("stream_department_headcount"))
     jobs = StoredTable(target, "department_headcount_jobs", "", "batch")
-    assert (jobs.partitions(), jobs.superseded_folders()) == ({"4", "5", "6"}, [])
+    assert (jobs.partitions(), jobs.superseded_folders()) == ({"-1", "5", "6", "7"}, [])
     assert len(StoredTable(target, "department_headcount_totals", "").superseded_folders()) == 1
 
 
@@ -145,3 +148,57 @@ def test_a_batch_leaves_the_files_of_earlier_batches_alone(spark, hr, tmp_path,
 
     assert by_key(current, "emplid", "empl_status") == {"1": "L", "2": "A"}
     assert files_before < set(current.inputFiles())
+
+
+def test_training_is_counted_again_for_a_later_date_or_other_rules(spark, hr, tmp_path, target):
+    for emplid, day in {"old": "2020-01-01", "new": "2026-02-01"}.items():
+        hr.hire(emplid, effdt=day)
+        hr.add("ps_training", emplid=emplid, training_reason="REQ")
+    folder, later = hr.write(tmp_path), date(2026, 3, 1)
+
+    def assigned(**settings):
+        counts = stream_training_compliance(spark, folder, target=target, **settings)
+        return rows_of(counts, "service_line", "total_assigned")
+
+    assert assigned() == [("Corporate", 1)]
+    assert assigned(as_of=later) == [("Corporate", 2)]
+    assert assigned(as_of=later, rules=Rules(other_service_line="Other")) == [("Other", 2)]
+
+
+def test_appended_files_are_compacted_and_later_rows_still_arrive_once(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(stored_table, "SPARE_FILES", 2)
+    for part in range(4):
+        delivery = HrTables()
+        for emplid in range(part + 1):
+            delivery.job(str(emplid), "2025-01-01")
+        delivery.write(tmp_path, f"part-{part}")
+
+    stream_job_extracts(spark, str(tmp_path), target, Pace(files_per_batch=1))
+
+    assert rows_of(target.read("job_rows"), "emplid") == list(zip("0123"))
+    assert len(target.read("job_rows").inputFiles()) == 2
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_a_small_batch_shuffles_only_its_own_peoples_rows(spark, tmp_path, target, name):
+    def deliver(people, day):
+        one = HrTables()
+        one.hire("", effdt=day, action="HIR")
+        one.add("ps_training", emplid="", course="K1", course_start_dt=day, training_reason="REQ", attendance="C")
+        for table, rows in one.rows.items():
+            if table in STREAMED[name] or not (tmp_path / f"{table}.parquet").exists():
+                write_rows(tmp_path, table, (row | {"emplid": str(n)} for row in rows for n in range(people)), day)
+
+    def run():
+        JOBS[name](spark, str(tmp_path), target=target)
+
+    deliver(20_000, "2025-01-01")
+    run()
+    deliver(10, "2025-01-02")
+    run()
+    deliver(10, "2025-01-03")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        assert rows_shuffled(spark, run) < 1_000
+        if name == "stream_current_jobs":
+            assert rows_shuffled(spark, target.read("current_jobs").collect) < 1_000
