@@ -7,12 +7,13 @@
 4. A splitter is itself the last suffix of the bucket below, so the bucket above compares its first suffixes with it.
 
 Equal suffixes are ordered by place. A splitter can therefore fall among the copies of one passage, or among the
-many contexts of one frequent line, and neither has to fit into one bucket.
+many contexts of one frequent line, and neither has to fit into one bucket. Neighbouring buckets go to different
+tasks, so that such a stretch of the order is shared by many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import partial
 from math import ceil
 
@@ -36,8 +37,9 @@ from musterbook.llm.arrays import (
 from musterbook.llm.corpus import same_columns, unused_name, with_text
 from musterbook.llm.suffix_runs import Runs
 
-BUCKET_BYTES = 32 << 20
-# Bounds the splitters that every task gets, to about 100 MB. Beyond it buckets grow; they are sorted slice by slice.
+TASK_BYTES = 32 << 20
+BUCKETS_PER_TASK = 16
+# Bounds the splitters that every task gets, to about 130 MB. Beyond it buckets grow; they are sorted slice by slice.
 MAX_BUCKETS = 250_000
 MAX_SAMPLE = 4 * MAX_BUCKETS
 
@@ -64,8 +66,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, buckets: int | None = Non
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), content.alias("text"))
     splitters = _sample_splitters(texts, length, buckets)
     runs = texts.join(_runs_with_shared_leads(texts, length), "doc_id").mapInArrow(partial(_deal, splitters), _RUNS)
-    dealt = runs.repartitionById(splitters.buckets, "bucket").sortWithinPartitions("slice")
-    found = dealt.mapInArrow(partial(_sort_bucket, splitters), "doc_id long, start int, count int")
+    task = F.col("bucket") % splitters.tasks
+    dealt = runs.repartitionById(splitters.tasks, task).sortWithinPartitions("bucket", "slice")
+    found = dealt.mapInArrow(partial(_sort_buckets, splitters), "doc_id long, start int, count int")
     span = F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("end"))
     marked = texts.join(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, mended string"
@@ -90,32 +93,57 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
 class _Splitters:
     """Sorted suffixes of the corpus. Bucket b holds what follows splitter b - 1, up to and including splitter b."""
 
-    def __init__(self, suffixes: Runs):
+    def __init__(self, suffixes: Runs, tasks: int):
         self.length, self.buckets = suffixes.length, len(suffixes) + 1
-        self.rows, self._leads, self._keys = suffixes.rows(), suffixes.leads(), suffixes.placed_keys()
+        self.tasks, self.rows = min(tasks, self.buckets), suffixes.rows()
+        self._leads, self._cores, self._keys = suffixes.leads(), suffixes.cores(), suffixes.placed_keys()
 
     def deal(self, runs: Runs) -> Batches:
         """Runs with their bucket, and a slice of it that holds all their equals.
 
-        The lead settles the bucket unless a splitter has the same one. Such a run is dealt suffix by suffix.
+        The lead settles the bucket unless a splitter has the same one. Such a run is dealt band by band, and suffix
+        by suffix only where a splitter has the same core as well.
         """
-        leads = runs.leads()
-        below, through = np.searchsorted(self._leads, leads), np.searchsorted(self._leads, leads, "right")
-        whole, parted = runs[below == through], runs[below != through]
-        yield _addressed(whole.rows(), below[below == through], whole.lead_hashes())
+        runs = yield from self._earliest(runs)
+        buckets, settled = _locate(self._leads, runs.leads())
+        yield _addressed(runs[settled].rows(), buckets[settled], runs[settled].lead_hashes())
+
+        bands = yield from self._earliest(runs[~settled].banded())
+        buckets, settled = _locate(self._cores, bands.cores())
+        yield _addressed(bands[settled].rows(), buckets[settled], bands[settled].core_hashes())
+
+        parted = bands[~settled]
         for some in portions(parted.count, _SORT_RUNS):
-            suffixes, _ = parted[some].suffixes()
+            suffixes = yield from self._earliest(parted[some].suffixes()[0])
             buckets = np.searchsorted(self._keys, suffixes.placed_keys())
             yield _addressed(suffixes.rows(), buckets, suffixes.first_suffix_hashes())
 
+    def _earliest(self, runs: Runs) -> Generator[pa.RecordBatch, None, Runs]:
+        """Return the earliest of equal runs. The others are known repeats, of which only the places go to any bucket."""
+        if not len(runs):
+            return runs
+        ordered, tied = runs.sorted()
+        known = _joined_ranges(ordered.repeats(tied))
+        anywhere = known["doc_id"].to_numpy() + known["start"].to_numpy()
+        known = known.append_column("anchor", pa.nulls(len(known), pa.int32()))
+        known = known.append_column("bytes", pa.nulls(len(known), pa.binary()))
+        yield _addressed(known, anywhere % self.buckets, anywhere)
+        return ordered[~tied]
+
+
+def _locate(splitters: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first bucket with keys that begin with each prefix, and whether it is the only one."""
+    first = np.searchsorted(splitters, prefixes)
+    return first, first == np.searchsorted(splitters, prefixes, "right")
+
 
 def _sample_splitters(texts: DataFrame, length: int, buckets: int | None) -> _Splitters:
     """Even quantiles of a sample, of bounded size, in which every suffix is equally likely to be."""
     last = F.length("text").cast("long") - length
     suffixes = texts.agg(F.sum(F.greatest(last + 1, F.lit(0)))).first()[0] or 0
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(buckets or max(tasks, ceil(suffixes / BUCKET_BYTES)), MAX_BUCKETS)
-    stride = max(1, ceil(suffixes / min(64 * buckets, MAX_SAMPLE)))
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(suffixes / TASK_BYTES))
+    buckets = min(buckets or BUCKETS_PER_TASK * tasks, MAX_BUCKETS)
+    stride = max(1, ceil(suffixes / min(8 * buckets, MAX_SAMPLE)))
     first = F.pmod(F.xxhash64("doc_id"), F.lit(stride))
     starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(stride).cast("long"))))
     picked = texts.select("doc_id", "text", starts.alias("start"))
@@ -123,7 +151,7 @@ def _sample_splitters(texts: DataFrame, length: int, buckets: int | None) -> _Sp
     runs, _ = Runs.of_texts(sample["doc_id"].to_numpy(), sample["text"].combine_chunks(), length)
     runs.start[:] = sample["start"].to_numpy()
     quantiles = np.unique(np.arange(1, buckets) * len(runs) // buckets)[: len(runs)]
-    return _Splitters(runs[np.argsort(runs.placed_keys())[quantiles]])
+    return _Splitters(runs[np.argsort(runs.placed_keys())[quantiles]], tasks)
 
 
 def _runs_with_shared_leads(texts: DataFrame, length: int) -> DataFrame:
@@ -150,20 +178,14 @@ def _leads(length: int, batches: Batches) -> Batches:
 
 
 def _deal(splitters: _Splitters, batches: Batches) -> Batches:
-    """The runs with shared leads, by bucket. Of equal runs in a batch the earliest goes, and the others' places."""
+    """The runs with shared leads, by bucket."""
     for batch in small_batches(batches, 4 << 20):
         runs, offsets = Runs.of_texts(batch["doc_id"].to_numpy(), batch["text"], splitters.length)
         listed, bounds = flat_lists(batch["runs"])
         named, hashes = offsets[owners(np.diff(bounds))] + listed, runs.lead_hashes()
         shared = runs[np.isin(hashes, hashes[named[named < len(runs)]])]
         for begin in range(0, len(shared), _SORT_RUNS):
-            ordered, tied = shared[begin : begin + _SORT_RUNS].sorted()
-            yield from splitters.deal(ordered[~tied])
-            known = _joined_ranges(ordered.repeats(tied))
-            anywhere = known["doc_id"].to_numpy() + known["start"].to_numpy()
-            known = known.append_column("anchor", pa.nulls(len(known), pa.int32()))
-            known = known.append_column("bytes", pa.nulls(len(known), pa.binary()))
-            yield _addressed(known, anywhere % splitters.buckets, anywhere)
+            yield from splitters.deal(shared[begin : begin + _SORT_RUNS])
 
 
 def _addressed(rows: pa.RecordBatch, buckets: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
@@ -171,12 +193,12 @@ def _addressed(rows: pa.RecordBatch, buckets: np.ndarray, hashes: np.ndarray) ->
     return rows.append_column("slice", pa.array(hashes & 0xFFFF, pa.int32()))
 
 
-def _sort_bucket(splitters: _Splitters, batches: Batches) -> Batches:
-    """The ranges of repeated suffixes in a bucket, a few slices at a time."""
-    for batch in large_batches(batches, _SORT_RUNS, ["slice"]):
+def _sort_buckets(splitters: _Splitters, batches: Batches) -> Batches:
+    """The ranges of repeated suffixes in a task's buckets, a few slices at a time."""
+    for batch in large_batches(batches, _SORT_RUNS, ["bucket", "slice"]):
         yield batch.filter(batch["bytes"].is_null()).select(["doc_id", "start", "count"])
-        bucket = batch["bucket"][0].as_py()
-        last_below = splitters.rows[max(bucket - 1, 0) : bucket]
+        buckets = np.unique(batch["bucket"])
+        last_below = splitters.rows.take(buckets[buckets > 0] - 1)
         own = batch.drop_null().select(last_below.schema.names).cast(last_below.schema)
         ordered, tied = Runs.of_rows(pa.concat_batches([last_below, own]), splitters.length).sorted()
         yield _joined_ranges(ordered.repeats(tied))

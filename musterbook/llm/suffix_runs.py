@@ -3,7 +3,8 @@
 Sending every suffix with its bytes would multiply the corpus by that length. So each suffix has an *anchor*, the place
 in it whose eight bytes hash lowest (its minimizer, Roberts et al., 2004), and its sort key begins with the *lead*, the
 bytes from there on. Equal suffixes have equal keys. Neighbouring suffixes mostly share their anchor, and such a *run*
-is one row with one copy of its bytes.
+is one row with one copy of its bytes. After the lead comes the *core*: anchors fall into a few *bands* by their place,
+and the core is the bytes that all suffixes of a band have in common.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from musterbook.llm.arrays import GOLDEN, binary_array, changes, flat_bytes, offsets_of, owners, spread, words_at
 from musterbook.llm.multikey import multikey_quicksort
 
+_BANDS = 4
 _BLOCK = 1 << 15
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -26,6 +28,11 @@ def lead_size(length: int) -> int:
     return max(8, length // 24 * 8)
 
 
+def band_width(length: int) -> int:
+    """How many of the places that an anchor can have make one band."""
+    return (length - lead_size(length)) // _BANDS + 1
+
+
 @dataclass(frozen=True)
 class Runs:
     """Runs of ``count`` suffixes of ``length`` bytes.
@@ -83,9 +90,17 @@ class Runs:
         first = np.maximum(0, self.anchor - anchors.stop + 1)
         counts = np.maximum(0, np.minimum(self.count, self.anchor - anchors.start + 1) - first)
         source, step = owners(counts), spread(first, counts)
-        runs = self[source]
-        moved = {"start": runs.start + step, "at": runs.at + step, "anchor": runs.anchor - step}
-        return replace(runs, count=np.ones_like(step), **moved), source
+        return self[source]._part(step, np.ones_like(step)), source
+
+    def banded(self) -> Runs:
+        """The runs, cut where their anchor passes from one band into the next."""
+        width = band_width(self.length)
+        lowest = (self.anchor - self.count + 1) // width
+        bands = self.anchor // width - lowest + 1
+        runs = self[owners(bands)]
+        end = runs.anchor - spread(lowest, bands) * width + 1
+        first = np.maximum(end - width, 0)
+        return runs._part(first, np.minimum(end, runs.count) - first)
 
     def leads(self) -> np.ndarray:
         return _strings(self._window(self.at + self.anchor, lead_size(self.length)))
@@ -93,13 +108,20 @@ class Runs:
     def lead_hashes(self) -> np.ndarray:
         return self._hashes(self.at + self.anchor, lead_size(self.length))
 
+    def cores(self) -> np.ndarray:
+        """For runs within one band, how the keys of all their suffixes begin: the lead, the band and the core."""
+        return _strings(self._cores())
+
+    def core_hashes(self) -> np.ndarray:
+        return self._hashes(*self._core_bounds())
+
     def first_suffix_hashes(self) -> np.ndarray:
         return self._hashes(self.at, self.length)
 
     def placed_keys(self) -> np.ndarray:
-        """Strings in sort order, in which equal runs follow their place in the corpus."""
+        """For single suffixes, strings in sort order, in which equal ones follow their place in the corpus."""
         place = np.stack([self.doc_id ^ np.iinfo(np.int64).min, self.start], axis=1).astype(">i8").view(np.uint8)
-        return _strings(np.hstack([self._keys(), place]))
+        return _strings(np.hstack([self._cores(), self._window(self.at, self.length), place]))
 
     def sorted(self) -> tuple[Runs, np.ndarray]:
         """The runs by key and then by place, and which of them equal the run before."""
@@ -123,6 +145,18 @@ class Runs:
         first = np.maximum.accumulate(np.where(tied, 0, np.arange(len(tied))))
         return self[(self.doc_id != self.doc_id[first]) | (self.start != self.start[first])]
 
+    def _part(self, skip: np.ndarray, count: np.ndarray) -> Runs:
+        return replace(self, start=self.start + skip, at=self.at + skip, count=count, anchor=self.anchor - skip)
+
+    def _core_bounds(self) -> tuple[np.ndarray, int]:
+        width = band_width(self.length)
+        return self.at + self.anchor % width, self.length - width + 1
+
+    def _cores(self) -> np.ndarray:
+        lead = self._window(self.at + self.anchor, lead_size(self.length))
+        band = (self.anchor // band_width(self.length)).astype(np.uint8)
+        return np.hstack([lead, band[:, None], self._window(*self._core_bounds())])
+
     def _keys(self) -> np.ndarray:
         """A row of bytes per run, in whole words: the lead, the anchor and count, and the run's own bytes."""
         lead = lead_size(self.length)
