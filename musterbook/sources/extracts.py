@@ -92,6 +92,8 @@ def load_training_extracts(spark: SparkSession, landing: str, target: TargetLike
 
 def _parsed(column: str, kind: str) -> Column:
     """A column of text in its type, or null where that would take guessing or rounding."""
+    if kind == "STRING":
+        return F.col(column)
     decimals = kind.rstrip(")").partition(",")[2]
     form = _FORMS.get(kind) or (rf"[+-]?\d*(\.\d{{0,{decimals}}}0*)?" if decimals else r"[+-]?\d+")
     return F.when(F.col(column).rlike(rf"\A\s*{form}\s*\z"), F.col(column).try_cast(kind))
