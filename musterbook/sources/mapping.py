@@ -257,15 +257,24 @@ def _first_candidates(stored: Mapping[str, SourceTable]) -> dict[str, SourceTabl
     return {name: stored[candidates[0]] for name, candidates in present.items() if candidates}
 
 
+class _GivenTables(dict[str, DataFrame]):
+    """DataFrames by standard name, which report a missing table as a mapping does."""
+
+    def __missing__(self, name: str) -> DataFrame:
+        raise MissingTables([name])
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a folder or schema. A mapping, or DataFrames by standard name, is used as it is."""
-    return discover(spark, source) if isinstance(source, str) else source
+    if isinstance(source, str):
+        return discover(spark, source)
+    return _GivenTables(source) if isinstance(source, dict) else source
 
 
 def open_site_tables(spark: SparkSession, source: Source, prefix: str = SITE_PREFIX) -> Tables:
     """:func:`open_tables`, with an override for each table that ``source`` has only under the site's own prefix."""
     if not isinstance(source, str):
-        return source
+        return open_tables(spark, source)
     stored = stored_tables(spark, source)
     unfound = (name for name in LAYOUTS if name not in _first_candidates(stored))
     return discover(spark, source, {name: stored[prefix + name] for name in unfound if prefix + name in stored})

@@ -11,7 +11,7 @@ import pytest
 
 from musterbook.plans.published import roster_extract
 from musterbook.plans.roster import roster
-from musterbook.plans.views import BENEFITS_VIEW, LEAVE_VIEW, TRAINING_VIEW, view_rows
+from musterbook.plans.views import BENEFITS_VIEW, LEAVE_VIEW, TRAINING_VIEW, view_source
 from musterbook.rules import DEFAULT_RULES, LITERAL_RULES, REPORT_DATE, Rules, ServiceLine
 from musterbook.sources.mapping import MissingTables
 from tests.comparison import by_key, rows_of
@@ -23,7 +23,7 @@ def days_ago(days: int) -> date:
 
 def view(spark, hr, name, rules=DEFAULT_RULES):
     tables = hr.frames(spark)
-    return view_rows(name, roster(tables, REPORT_DATE, rules), tables, rules)
+    return view_source(name, roster(tables, REPORT_DATE, rules), tables, rules)(None)
 
 
 def test_the_job_row_in_force_has_the_latest_date_and_then_the_latest_sequence(spark, hr):
