@@ -19,8 +19,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from musterbook.llm.arrays import (
     GOLDEN,
@@ -34,7 +36,7 @@ from musterbook.llm.arrays import (
     portions,
     small_batches,
 )
-from musterbook.llm.corpus import same_columns, unused_name, with_text
+from musterbook.llm.corpus import with_text
 from musterbook.llm.suffix_runs import Runs
 
 TASK_BYTES = 32 << 20
@@ -47,6 +49,7 @@ _SORT_RUNS = 40_000
 _SORT_SUFFIXES = 200_000
 _RUNS = "doc_id long, start int, count int, anchor int, bytes binary, bucket int, slice int"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_CUT = pa.schema({"n_bytes": pa.int64(), "spans": _SPANS, "kept": pa.binary(), "mended": pa.string()})
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, buckets: int | None = None) -> DataFrame:
@@ -60,34 +63,47 @@ def remove_repeats(docs: DataFrame, length: int = 100, buckets: int | None = Non
     document, and each gets its result. Rows without an id get none, and other columns are ignored. ``buckets`` follows
     the size of the corpus unless given, and doesn't affect the result.
     """
+    return _without_spans(_with_spans(_bytes_of(docs), length, buckets))
+
+
+def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Documents with all their columns and the text that :func:`remove_repeats` leaves.
+
+    A document that loses all its text goes, and one that loses none stays as it is, even with a null or empty text.
+    Of rows that share an id one stays, and rows without an id go. The other columns travel with the text, so that
+    it is shuffled only once.
+    """
+    has_text = F.col("text").isNotNull()
+    marked = _with_spans(_bytes_of(docs, F.struct("*").withField("text", has_text).alias("row")), length)
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    cut = _without_spans(marked.withColumn("copy", copy).where("copy = 1")).where("text != '' OR n_bytes = 0")
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    return with_text(cut.select(row.alias("row")).select("row.*"), F.col("text"))
+
+
+def _bytes_of(docs: DataFrame, *more: Column) -> DataFrame:
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), content.alias("text"), *more)
+
+
+def _with_spans(texts: DataFrame, length: int, buckets: int | None = None) -> DataFrame:
+    """The rows with ``spans``, the ranges of their repeats, which may overlap. Both joins read one shuffle of them."""
     if not 8 <= length <= 10_000:
         raise ValueError(f"Repeats can be 8 to 10,000 bytes long, not {length}.")
-    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), content.alias("text"))
     splitters = _sample_splitters(texts, length, buckets)
-    runs = texts.join(_runs_with_shared_leads(texts, length), "doc_id").mapInArrow(partial(_deal, splitters), _RUNS)
+    shared = _runs_with_shared_leads(texts.select("doc_id", "text"), length)
+    runs = texts.join(shared, "doc_id").mapInArrow(partial(_deal, splitters), _RUNS)
     task = F.col("bucket") % splitters.tasks
     dealt = runs.repartitionById(splitters.tasks, task).sortWithinPartitions("bucket", "slice")
     found = dealt.mapInArrow(partial(_sort_buckets, splitters), "doc_id long, start int, count int")
     span = F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("end"))
-    marked = texts.join(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", "left")
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, mended string"
-    cut = marked.mapInArrow(_cut_spans, schema)
-    return cut.withColumn("text", F.coalesce("mended", F.col("kept").cast("string"))).drop("mended")
+    return texts.join(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", "left")
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Documents with all their columns and the text that :func:`remove_repeats` leaves.
-
-    A document that loses all its text goes, and one that loses none stays as it is, even with a null or empty text.
-    Of rows that share an id one stays.
-    """
-    cut, was_null = unused_name(docs, "cut"), unused_name(docs, "was_null")
-    results = remove_repeats(docs, length).select("doc_id", F.struct("text", "n_bytes").alias(cut))
-    others = docs.withColumn(was_null, F.col("text").isNull()).drop("text").dropDuplicates(["doc_id"])
-    joined = others.join(results, "doc_id").dropDuplicates(["doc_id"])
-    left = joined.where((F.col(cut)["text"] != "") | (F.col(cut)["n_bytes"] == 0))
-    return same_columns(with_text(left, F.when(~F.col(was_null), F.col(cut)["text"])), docs)
+def _without_spans(marked: DataFrame) -> DataFrame:
+    schema = StructType([*marked.drop("text", "spans").schema, *from_arrow_schema(_CUT)])
+    cut = marked.mapInArrow(_cut_spans, schema)
+    return cut.withColumn("text", F.coalesce("mended", F.col("kept").cast("string"))).drop("mended")
 
 
 class _Splitters:
@@ -119,7 +135,7 @@ class _Splitters:
             yield _addressed(suffixes.rows(), buckets, suffixes.first_suffix_hashes())
 
     def _earliest(self, runs: Runs) -> Generator[pa.RecordBatch, None, Runs]:
-        """Return the earliest of equal runs. The others are known repeats, of which only the places go to any bucket."""
+        """Return the earliest of equal runs. The others are known repeats, so only their places are sent on."""
         if not len(runs):
             return runs
         ordered, tied = runs.sorted()
@@ -243,8 +259,9 @@ def _cut_spans(batches: Batches) -> Batches:
             merged.append(spans)
             kept.append(b"".join(parts))
             mended.append("".join(part.decode(errors="ignore") for part in parts) if torn else None)
-        columns = map(pa.array, (sizes, merged, kept, mended), (pa.int64(), _SPANS, pa.binary(), pa.string()))
-        yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "spans", "kept", "mended"])
+        others = batch.drop_columns(["text", "spans"])
+        columns = map(pa.array, (sizes, merged, kept, mended), _CUT.types)
+        yield pa.record_batch([*others.columns, *columns], others.schema.names + _CUT.names)
 
 
 def _merged(spans: pa.StructArray, size: int) -> list[tuple[int, int]]:

@@ -12,6 +12,7 @@ import regex
 from musterbook.llm.multikey import multikey_quicksort
 from musterbook.llm.queries import repeated_passages
 from musterbook.llm.repeats import drop_repeated_passages, remove_repeats
+from musterbook.session import materialize
 from tests.comparison import by_key, rows_of
 from tests.llm.samples import (
     documents,
@@ -22,6 +23,7 @@ from tests.llm.samples import (
     supplied_and_odd_texts,
     with_clashing_columns,
 )
+from tests.plans import plan_of, session_settings
 
 
 def plain_removal(texts, length):
@@ -107,6 +109,20 @@ def test_documents_keep_their_columns_and_whole_characters(spark):
     ]
 
 
+def test_texts_are_shuffled_once_with_whatever_columns_they_have(spark):
+    docs = documents(spark, {1: prose(1, 60), 2: f"{prose(1, 60)}!"})
+    docs = materialize(docs.selectExpr("map('a', array(1)) AS `row.copy`", "*"))
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+    with session_settings(spark, as_if_large):
+        kept = drop_repeated_passages(docs)
+        shuffles = regex.findall(r"\(\d+\) Exchange\nInput.*", plan_of(kept))
+        found = {row.doc_id: (row["row.copy"], row.text) for row in kept.collect()}
+
+    assert sum("text#" in columns for columns in shuffles) == 1
+    assert found == {1: ({"a": [1]}, prose(1, 60)), 2: ({"a": [1]}, "!")}
+
+
 def test_different_texts_under_one_id_each_get_a_row(spark):
     rows = [(1, prose(1, 200)), (2, prose(1, 200)), (2, "short"), (2, prose(5, 30))]
 
