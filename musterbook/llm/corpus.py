@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session names a size of its own.
+
+    Every task holds a batch several times over outside the heap, and by default one of texts has 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -20,6 +32,7 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
 
     A row without an id is left out, since no result could refer to it.
     """
+    limit_batches(docs.sparkSession)
     identified = docs.where(F.col("doc_id").isNotNull())
     return identified.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import Batches, group_offsets, list_array, small_batches, text_portions
-from musterbook.llm.corpus import text_or_empty, unused_name
+from musterbook.llm.corpus import limit_batches, text_or_empty, unused_name
 from musterbook.llm.sums import summed
 from musterbook.session import materialize
 
@@ -97,6 +97,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     :class:`Training` describes. Neither depends on the order or partitioning of the rows. Without any such row the
     model knows no language and calls every text undetermined.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
@@ -121,6 +122,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     They replace columns of those names. A text that is null or has no letter is ``und`` with score 0.
     """
+    limit_batches(docs.sparkSession)
     found = unused_name(docs, "found")
     predicted = docs.withColumn(found, model.prediction(text_or_empty()))
     return predicted.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
@@ -131,6 +133,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     A model that knows no language has no doubt to offer, and rejects only texts without a letter.
     """
+    limit_batches(docs.sparkSession)
     text = text_or_empty()
     sure = model.prediction(text)["score"] >= min_score if model.languages else F.lit(True)
     return docs.where(_has_letter(text) & sure)

@@ -36,7 +36,7 @@ from musterbook.llm.arrays import (
     portions,
     small_batches,
 )
-from musterbook.llm.corpus import with_text
+from musterbook.llm.corpus import limit_batches, with_text
 from musterbook.llm.suffix_runs import Runs
 
 TASK_BYTES = 32 << 20
@@ -82,6 +82,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def _bytes_of(docs: DataFrame, *more: Column) -> DataFrame:
+    limit_batches(docs.sparkSession)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), content.alias("text"), *more)
 
