@@ -4,18 +4,31 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from musterbook.llm.arrays import Batches, binary_array, flat_bytes, flat_lists, small_batches, text_portions
+from musterbook.llm.arrays import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    offsets_of,
+    small_batches,
+    text_portions,
+)
 
 TEXT_BATCH_BYTES = 4 << 20
 
+_JOINED_WORDS = 64
+
 
 def vocabulary_path(name: str) -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -57,22 +70,51 @@ class DocumentEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            found = tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
-
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        cache, by_words = WordCache(encode_words), _splits_at_spaces(tokenizer)
+        if by_words := _splits_at_spaces(tokenizer) and _spells_every_byte(tokenizer):
+            cache = WordCache(partial(_encode_joined, tokenizer, _token_sizes(tokenizer)))
+        else:
+            cache = WordCache(partial(_encode_each, tokenizer))
         for batch in small_batches(batches, TEXT_BATCH_BYTES):
             data, offsets = flat_bytes(batch["text"])
-            after_visible = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-            ids, offsets = cache.encode(data, offsets, 1 + np.flatnonzero(after_visible & by_words))
+            cuts = 1 + np.flatnonzero(_is_word_break(data[:-1], data[1:]) & by_words)
+            ids, offsets = cache.encode(data, offsets, cuts)
             ended = np.insert(ids, offsets[1:], self._end_id).astype("<u4")
             yield batch["doc_id"].to_numpy(), ended, offsets + np.arange(len(offsets))
 
 
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    found = tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+
+
+def _encode_joined(tokenizer: Tokenizer, token_sizes: np.ndarray, words: pa.Array) -> pa.Array:
+    """Like :func:`_encode_each`, with words strung together, as starting on a text costs more than encoding a word."""
+    data, offsets = flat_bytes(words)
+    between = offsets[1:-1]
+    apart = ~_is_word_break(data[between - 1], data[between])
+    apart[::_JOINED_WORDS] = True
+    joined = binary_array(data, np.concatenate([[0], between[apart], [len(data)]]))
+    ids, _ = flat_lists(_encode_each(tokenizer, joined))
+    return list_array(ids, np.searchsorted(offsets_of(token_sizes[ids]), offsets))
+
+
+def _is_word_break(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Where a space follows a visible ASCII character."""
+    return (after == 0x20) & (before > 0x20) & (before < 0x7F)
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, how many bytes a token of a byte-level vocabulary stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(token.content.encode())
+    return sizes
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer always starts afresh at a space that follows a visible character."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
@@ -82,3 +124,15 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not any(" " in token.content or token.rstrip for token in added)
     )
+
+
+def _spells_every_byte(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of a byte-level tokenizer stand for just the bytes of a text, with none added or dropped."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not tokenizer.pre_tokenizer.add_prefix_space
+        and not any(token.lstrip for token in added)
+        and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+    )

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from musterbook.llm import direct_codes
 from musterbook.llm.packing import Piece, best_fit, pack_documents, sequence_pieces
@@ -53,6 +53,20 @@ def test_encoding_word_by_word_changes_no_id(vocabulary):
     assert found == list(plain_ids(texts, 7, vocabulary).values())
 
 
+@pytest.mark.parametrize("prefix_space, strips", [(False, False), (True, False), (False, True)])
+def test_added_tokens_and_added_or_dropped_spaces_change_no_id(tmp_path, prefix_space, strips):
+    tokenizer, path = Tokenizer.from_file(vocabulary_path(BYTE_VOCABULARY)), str(tmp_path / "changed.json")
+    tokenizer.pre_tokenizer.add_prefix_space = prefix_space
+    tokenizer.add_tokens([AddedToken("«é»", lstrip=strips)])
+    tokenizer.save(path)
+    texts = ["one «é» two«é» three", "four five  «é» six", "one two"]
+
+    [(_, ids, offsets)] = DocumentEncoder(path, 7).encode([pa.record_batch({"doc_id": [1, 2, 3], "text": texts})])
+
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+    assert [found.tolist() for found in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_pieces_cover_documents_and_fill_sequences(spark, tmp_path):
     texts = supplied_and_odd_texts("sf0.01") | {5000: prose(1, 50_000), 5001: " a" * 2047, 5002: " a" * 2048}
     ids = plain_ids(texts, 1)
