@@ -13,6 +13,8 @@ from musterbook.functions.sqltext import one_of
 BROADCAST_BYTES = 16 * 1024 * 1024
 # The most values that are put in a filter for a scan.
 FILTER_VALUES = 1_000
+# The parts into which a salted join deals the rows of each key.
+SALTS = 64
 
 
 def size_of(rows: DataFrame) -> int:
@@ -64,6 +66,18 @@ def splittable_join(many: DataFrame, other: DataFrame, key: Sequence[str], how:
     return many.join(other, [*key, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(many: DataFrame, other: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """A :func:`splittable_join` that spreads a hot key also while it is under the size from which Spark splits it.
+
+    The rows of each key are dealt into parts by their ``spread_by``, and ``other`` is copied only to the parts that
+    have rows. ``many`` should be stored, as it is read twice.
+    """
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    used = salted.groupBy(*key).agg(F.collect_set("_salt").alias("_salt"))
+    copies = other.join(used, list(key)).withColumn("_salt", F.explode("_salt"))
+    return splittable_join(salted, copies, [*key, "_salt"], how).drop("_salt")
+
+
 def splittable_join_sql(many: str, other: str, key: Sequence[str], how: str = "INNER", also: str = "true") -> str:
     """:func:`splittable_join` for a catalog view, of the rows that meet the condition ``also``."""
     hashed, shared = f"*, xxhash64({', '.join(key)}) AS key_hash", (*key, "key_hash")

@@ -15,7 +15,7 @@ from musterbook.functions.codes import ACTIVE, PRIMARY_JOB
 from musterbook.functions.figures import AMOUNT, holds
 from musterbook.operators.effective_dating import jobs_in_force
 from musterbook.operators.hierarchy import resolve_hierarchy
-from musterbook.operators.joins import splittable_join
+from musterbook.operators.joins import salted_join
 from musterbook.rules import REPORT_DATE
 from musterbook.session import materialize
 from musterbook.sources.mapping import Source, open_tables
@@ -36,7 +36,7 @@ def reporting_chains(spark: SparkSession, source: Source, as_of: date = REPORT_D
     )
     ends = ~holds("endless")
     status = F.when(ends, "ok").when(F.col("emplid") == F.col("report_in_loop"), "in_loop").otherwise("under_loop")
-    return splittable_join(people, bosses, ["supervisor_id"], "left").select(
+    return salted_join(people, bosses, ["supervisor_id"], "emplid", "left").select(
         "emplid",
         "boss_id",
         status.alias("chain_status"),
