@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from musterbook.llm.corpus import texts_of
 from musterbook.llm.license_templates import TEMPLATES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tries the ranges in order, so the most frequent come first.
+WORD = "[a-z\x80-\U0010ffffA-Z0-9]+"
 # Bounds the templates, which are broadcast.
 MAX_TEMPLATE_WORDS = 500_000
 
@@ -68,7 +69,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         listed(F.col("label")).alias("labels"),
         F.max("similarity").alias("score"),
     )
-    sizes = texts_of(docs).select("doc_id", F.size(_words()).cast("long").alias("n_words"))
+    sizes = texts_of(docs).select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
     return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
