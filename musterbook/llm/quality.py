@@ -6,6 +6,7 @@ import string
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from musterbook.llm.arrays import Batches, small_batches
+from musterbook.llm.arrays import GOLDEN, Batches, flat_bytes, small_batches
 from musterbook.llm.corpus import same_columns, text_or_empty, texts_of, unused_name, with_text
-from musterbook.operators.joins import splittable_join
+from musterbook.operators.joins import SALTS, splittable_join
 from musterbook.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -27,33 +28,39 @@ _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LINE = pa.struct([("number", pa.int32()), ("line", pa.int64()), ("words", pa.int32())])
 _KEYS = pa.schema([(name, pa.int64()) for name in ("doc_id", "content", "host")])
-_PROFILE = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("lines", pa.list_(_LINE))])
+_PROFILE = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("lines", pa.list_(_LINE)), ("sketch", pa.binary())])
+# An odd factor for each byte of a sketch. Multiplying by it puts 32-bit hashes in an order of its own.
+_ORDERS = np.array([xxh3_64_intdigest(bytes([number])) >> 32 | 1 for number in range(128)], np.uint32)
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``line_documents`` documents of its host have it, and more than ``line_share`` of them. A
-    document is depleted if that leaves fewer than ``kept_words`` of its words, or less than ``kept_share``. It fails
+    A line goes if more than ``line_documents`` documents of its host have it, whatever the host's size. Near copies
+    count as one: documents whose sets of word pairs have a Jaccard similarity of ``copy_similarity`` or more. Only if
+    ``line_share`` is set must the line also be in more than that share of the host's distinct texts.
+
+    A document is depleted if that leaves fewer than ``kept_words`` of its words, or less than ``kept_share``. It fails
     by itself with fewer than ``min_words`` words, or over ``repeat_percent`` of them in repeated windows.
     """
 
     line_documents: int = 5
-    line_share: float = 0.01
+    line_share: float | None = None
     kept_words: int = 10
     kept_share: float = 0.3
     min_words: int = 20
     repeat_window: int = 8
     repeat_percent: int = 30
+    copy_similarity: float = 0.6
 
 
 def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Each document's counts, its ``removed_lines`` (numbered from 0), and ``base_failed``, ``depleted`` and ``kept``.
 
     Words are parted by ASCII white space. Lines are compared in lower case, without white space and ASCII punctuation
-    and with all digits alike. Documents with the same text count once towards a line's frequency, so that copies
-    don't make boilerplate of their original. Null hosts are one host.
+    and with all digits alike. Copies and near copies count once towards a line's frequency, so that they don't make
+    boilerplate of their original; their similarity is estimated by MinHash. Null hosts are one host.
 
     A null or empty text has no words and fails. A count that equals a limit is within it. Repeated rows each get a
     result, rows without an id get none, and other columns are ignored. The texts are read once and never shuffled.
@@ -62,7 +69,8 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits =
     schema = from_arrow_schema(pa.unify_schemas([_KEYS, _PROFILE]))
     profiles = materialize(texts_of(docs, *keys).mapInArrow(partial(_profiles, limits.repeat_window), schema))
     lines = profiles.select(*_KEYS.names, F.inline("lines"))
-    hits = splittable_join(lines, _boilerplate(profiles, lines, limits), ["host", "line"], "left_semi")
+    shared = materialize(splittable_join(lines, _frequent(profiles, lines, limits), ["host", "line"], "left_semi"))
+    hits = splittable_join(shared, _boilerplate(profiles, shared, limits), ["host", "line"], "left_semi")
     removed = hits.groupBy(*_KEYS.names).agg(F.collect_set(F.struct("number", "words")).alias("removed"))
 
     words = F.col("n_words")
@@ -92,13 +100,44 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     return same_columns(with_text(joined.withColumn(lines, F.split(text_or_empty(), "\n")), text), docs)
 
 
-def _boilerplate(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The lines over both limits. Distinct counts spread a hot host or line by document before they add up."""
+def _frequent(profiles: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The lines in enough distinct texts. Distinct counts spread a hot host or line by document before they add up."""
     documents = F.count_distinct("content")
-    hosts = profiles.groupBy("host").agg(documents.alias("of_host"))
     counts = lines.groupBy("host", "line").agg(documents.alias("documents"))
-    frequent = splittable_join(counts.where(F.col("documents") > limits.line_documents), hosts, ["host"])
-    return frequent.where(F.col("documents") > limits.line_share * F.col("of_host")).select("host", "line")
+    frequent = counts.where(F.col("documents") > limits.line_documents)
+    if limits.line_share:
+        hosts = profiles.groupBy("host").agg((limits.line_share * documents).alias("share"))
+        frequent = splittable_join(frequent, hosts, ["host"]).where(F.col("documents") > F.col("share"))
+    return frequent.select("host", "line")
+
+
+def _boilerplate(profiles: DataFrame, shared: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Those of the ``shared`` lines that are still over the limit when near copies count as one.
+
+    A line's documents are thinned in parts first, so that only a few of each part meet in one task.
+    """
+    sketches = profiles.select("content", "sketch").distinct()
+    holders = splittable_join(shared.select("host", "line", "content").distinct(), sketches, ["content"])
+    holders = holders.withColumn("part", F.pmod("content", F.lit(SALTS)))
+    for keys in (["host", "line", "part"], ["host", "line"]):
+        ordered = holders.repartition(*keys).sortWithinPartitions(*keys, "content")
+        holders = ordered.mapInArrow(partial(_unrelated, keys, limits), ordered.schema)
+    return holders.groupBy("host", "line").count().where(F.col("count") > limits.line_documents).drop("count")
+
+
+def _unrelated(keys: list[str], limits: QualityLimits, batches: Batches) -> Batches:
+    """Of rows with equal ``keys``, each that is no near copy of one taken before, until they are over the limit."""
+    current, taken = None, []
+    for batch in batches:
+        sketches, chosen = flat_bytes(batch["sketch"])[0].reshape(-1, len(_ORDERS)), np.zeros(len(batch), bool)
+        for row, key in enumerate(zip(*(batch[name].to_pylist() for name in keys))):
+            if key != current:
+                current, taken = key, []
+            similarities = (np.count_nonzero(sketches[row] == other) / len(_ORDERS) for other in taken)
+            if len(taken) <= limits.line_documents and all(found < limits.copy_similarity for found in similarities):
+                taken.append(sketches[row].copy())
+                chosen[row] = True
+        yield batch.filter(chosen)
 
 
 def _profiles(window: int, batches: Batches) -> Batches:
@@ -117,7 +156,16 @@ def _profile(text: str, window: int) -> tuple:
             distinct.add(line)
             words += found
     spaces, symbols = (len(data) - len(data.translate(None, chosen)) for chosen in (_SPACES, SYMBOLS))
-    return len(words), len(text) - spaces, symbols, len(lines) - len(distinct), _repeated_words(words, window), lines
+    counts = len(words), len(text) - spaces, symbols, len(lines) - len(distinct), _repeated_words(words, window)
+    return *counts, lines, _sketch(text)
+
+
+def _sketch(text: str) -> bytes:
+    """A byte of the least word pair in each order. Two texts agree in about the share of pairs that both have."""
+    words = np.fromiter(map(crc32, [b"", *text.lower().encode().split(), b""]), np.uint64)
+    pairs = ((words[:-1] * GOLDEN + words[1:]) * GOLDEN >> 32).astype(np.uint32)
+    least = [(_ORDERS[:, None] * pairs[begin : begin + 4096]).min(axis=1) for begin in range(0, len(pairs), 4096)]
+    return (np.minimum.reduce(least) * GOLDEN >> 56).astype(np.uint8).tobytes()
 
 
 def _repeated_words(words: list[bytes], window: int) -> int:

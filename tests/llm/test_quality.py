@@ -8,6 +8,7 @@ from tests.comparison import assert_matches_sql, by_key, rows_of
 from tests.llm.samples import (
     documents,
     documents_table,
+    edited,
     folder_with,
     prose,
     statement,
@@ -69,6 +70,35 @@ def test_a_line_must_also_be_in_a_share_of_the_host(spark):
     assert (lines_removed(0.49), lines_removed(0.5)) == (5, 0)
 
 
+def test_the_limit_is_the_same_on_a_host_with_a_third_of_the_rows(spark):
+    endings = ["\nAll rights reserved."] * 6 + ["\nRead more"] * 5 + [""] * 989
+    rows = [(doc_id, prose(doc_id, 30) + ending, None, "large") for doc_id, ending in enumerate(endings)]
+    rows += [(doc_id, prose(doc_id, 30), None, f"small{doc_id % 20}") for doc_id in range(1000, 3000)]
+
+    changed = judge_quality(documents(spark, rows)).where("removed_words > 0")
+
+    assert by_key(changed, "doc_id", "removed_lines", "kept") == dict.fromkeys(range(6), ([1], True))
+
+
+def test_near_copies_count_as_one_and_lose_only_boilerplate(spark):
+    original = [prose(seed, 20) for seed in range(2000, 2008)]
+
+    def near_copy(seed):
+        return "\n".join(edited(line, 8 * seed + number, (seed + number) % 2) for number, line in enumerate(original))
+
+    texts = {doc_id: near_copy(doc_id) for doc_id in range(1, 500)} | {0: "\n".join(original)}
+    texts |= {doc_id: prose(doc_id, 30) + "\n" * 7 for doc_id in range(500, 505)}
+    docs = documents(spark, {doc_id: f"{text}\nMenu" + "\nShare" * (doc_id < 504) for doc_id, text in texts.items()})
+
+    assert by_key(judge_quality(docs), "doc_id", "removed_lines", "kept") == dict.fromkeys(texts, ([8], True))
+
+
+def test_a_long_footer_does_not_make_near_copies(spark):
+    docs = documents(spark, {doc_id: f"{prose(doc_id, 40)}\n{prose(100, 80)}" for doc_id in range(10)})
+
+    assert rows_of(apply_quality_rules(docs), "doc_id", "text") == [(doc_id, prose(doc_id, 40)) for doc_id in range(10)]
+
+
 def test_copies_stay_whole_and_boilerplate_goes(spark):
     copies = [(doc_id, prose(50, 30)) for doc_id in (10, 10, 11, 12, 13)]
     framed = [(doc_id, f"Menu\n{prose(doc_id, 30)}\n\nend {prose(-doc_id, 3)}\nMenu") for doc_id in (1, 2, 3)]
