@@ -26,23 +26,22 @@ def license_spans(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = 3,
-    max_drift: int = 3,
     min_similarity: float = 0.8,
 ) -> DataFrame:
     """A row per place of a template: ``doc_id``, ``label``, ``exact``, ``start``, ``end`` and ``similarity``.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, in lower case, numbered from 0; ``end``
-    is excluded. Diagonals up to ``max_drift`` apart are merged, as far as the template allows that many edits. The
-    merged span is then held against the template, word by word: ``similarity`` is one less the edits per template
-    word, and must reach ``min_similarity``, or 1 for an exact template. Only hits are shuffled, never texts.
+    is excluded. Diagonals are merged up to as far apart as the template allows edits. The merged span is then held
+    against the template, word by word: ``similarity`` is one less the edits per template word, and must reach
+    ``min_similarity``, or 1 for an exact template. Only hits are shuffled, never texts.
     """
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if not lengths or min(lengths) == 0 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Every template needs a word, and together they may have {MAX_TEMPLATE_WORDS:,}.")
     table = _template_table(docs.sparkSession, templates, gram_words, min_similarity)
     sizes = sorted({min(gram_words, length) for length in lengths})
-    spans = _merged(_diagonals(texts_of(docs), table, sizes), max_drift)
-    return _verified(spans.join(F.broadcast(table.select("template", "label", "exact", "words")), "template"))
+    spans = _merged(_diagonals(texts_of(docs), table, sizes))
+    return _best(_verified(spans.join(F.broadcast(table.select("template", "label", "exact", "words")), "template")))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -113,13 +112,21 @@ def _diagonals(texts: DataFrame, table: DataFrame, sizes: Sequence[int]) -> Data
     )
 
 
-def _merged(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Spans with enough votes: an edit spoils at most ``size`` of the template's grams."""
-    diagonal, length, size, edits = map(F.col, ("diagonal", "length", "size", "edits"))
+def _merged(diagonals: DataFrame) -> DataFrame:
+    """Spans with enough votes: an edit spoils at most ``size`` of the template's grams.
+
+    Diagonals up to ``edits`` apart form a ``region``. A stray hit beside a notice would stretch its span, so the
+    narrower bands within a region, of diagonals up to 0, 1, 3, 7 and so on apart, give spans too.
+    """
+    diagonal, length, size, edits, gap = map(F.col, ("diagonal", "length", "size", "edits", "gap"))
     along = Window.partitionBy("doc_id", "template").orderBy(diagonal)
-    apart = diagonal - F.lag(diagonal).over(along) > F.least(edits, F.lit(max_drift))
-    bands = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(along))
-    spans = bands.groupBy("doc_id", "template", "band", length, size, edits).agg(
+    regions = diagonals.withColumn("gap", diagonal - F.lag(diagonal).over(along))
+    regions = regions.withColumn("region", F.count_if(gap > edits).over(along))
+    reaches = (F.least(edits, F.lit(2**power - 1)) for power in range(MAX_TEMPLATE_WORDS.bit_length() + 1))
+    bands = regions.withColumn("reach", F.explode(F.array_distinct(F.array(*reaches))))
+    within = Window.partitionBy("doc_id", "template", "reach").orderBy(diagonal)
+    bands = bands.withColumn("band", F.count_if(gap > F.col("reach")).over(within))
+    spans = bands.groupBy("doc_id", "template", "region", "reach", "band", length, size, edits).agg(
         F.sum("votes").alias("votes"),
         F.min(F.struct("first", diagonal, "begin", "around")).alias("opening"),
         F.max(F.struct("last", diagonal)).alias("closing"),
@@ -127,6 +134,7 @@ def _merged(diagonals: DataFrame, max_drift: int) -> DataFrame:
     return spans.where(F.col("votes") >= length - size + 1 - size * edits).select(
         "doc_id",
         "template",
+        "region",
         length,
         edits,
         "opening.begin",
@@ -153,4 +161,16 @@ def _verified(spans: DataFrame) -> DataFrame:
         start.cast("long"),
         (start + F.size("found")).cast("long").alias("end"),
         (1 - distance / F.col("length")).alias("similarity"),
+        "template",
+        "region",
+        "edits",
     )
+
+
+def _best(spans: DataFrame) -> DataFrame:
+    """Spans of a region that start within ``edits`` of each other are one place. The most similar stands for it."""
+    start, rank = F.col("start"), F.col("rank")
+    ranked = spans.distinct().withColumn("rank", F.struct(-F.col("similarity"), start, -F.col("end")))
+    ranked = ranked.withColumn("rivals", F.collect_list(rank).over(Window.partitionBy("doc_id", "template", "region")))
+    beaten = F.exists("rivals", lambda rival: (rival < rank) & (F.abs(rival["start"] - start) <= F.col("edits")))
+    return ranked.where(~beaten).select("doc_id", "label", "exact", "start", "end", "similarity")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from musterbook.llm.license_templates import Template
+from musterbook.llm.license_templates import NOTICES, Template
 from musterbook.llm.licenses import license_spans, scan_licenses
 from musterbook.llm.queries import document_licenses
 from tests.comparison import assert_matches_sql, by_key, rows_of
@@ -64,6 +64,22 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
     assert [span[3] for span in spans] == pytest.approx([1, 0.85, 0.9, 0.8, 1, 1])
 
 
+def test_a_gap_may_be_as_long_as_the_edits_that_the_notice_allows(spark):
+    notice = next(template.text for template in NOTICES if template.label == "mit")
+    texts = {
+        1: notice.replace("and associated documentation files ", ""),
+        2: notice.replace("a copy of", "a copy one two three four five of"),
+        3: notice.replace("a copy of", "a copy one two three four five six of"),
+        4: f"Permission is hereby granted: {notice}",
+    }
+    docs = documents(spark, {doc_id: f"{text} {prose(doc_id, 20)}" for doc_id, text in texts.items()})
+
+    spans = rows_of(license_spans(docs), "doc_id", "label", "start", "end", "similarity")
+
+    assert [span[:4] for span in spans] == [(1, "mit", 0, 25), (2, "mit", 0, 34), (4, "mit", 4, 33)]
+    assert [span[4] for span in spans] == pytest.approx([25 / 29, 24 / 29, 1])
+
+
 def test_repeated_rows_count_their_places_once(spark):
     rows = [(1, "Under CC BY-NC 4.0"), (1, "Under CC BY-NC 4.0"), (None, "MIT License"), (2, None)]
 
