@@ -100,16 +100,17 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     limit_batches(docs.sparkSession)
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    sizes = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    counts = labelled.groupBy("lang").agg(*sizes).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} values.")
-    languages = tuple(counts)
+    languages = tuple(count.lang for count in counts)
     if not languages:
         return LanguageModel((), np.zeros(0), np.zeros(0), np.zeros((0, 0)))
 
     frequencies = summed(labelled.select("text"), (FEATURES,), _document_frequencies)
-    idf = (1 + np.log((1 + sum(counts.values())) / (1 + frequencies))).astype(np.float32)
-    sample = materialize(_sample(labelled, counts, training.rows_per_language))
+    idf = (1 + np.log((1 + sum(count.rows for count in counts)) / (1 + frequencies))).astype(np.float32)
+    sample = materialize(_sample(labelled, {count.lang: count.texts for count in counts}, training.rows_per_language))
     set_aside = F.col("place") % training.calibrate_every == 0
     weights = _fit(sample.where(~set_aside), idf, len(languages), training)
     used = weights.any(axis=1)
@@ -196,7 +197,10 @@ def _document_frequencies(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
-    """Up to ``quota`` distinct texts per language. They are thinned by hash first, so only about that many move."""
+    """Up to ``quota`` distinct texts per language. They are thinned by hash first, so only about that many move.
+
+    ``counts`` has each language's number of distinct texts: copies share a hash, so they are drawn as one.
+    """
     label = F.array_position(F.lit(list(counts)), F.col("lang")).cast("int") - 1
     rows = labelled.select("text", label.alias("label"), F.xxhash64("text").alias("draw"))
     share = F.lit([1.1 * quota / count for count in counts.values()])[F.col("label")]

@@ -81,6 +81,15 @@ def test_several_shards_and_a_stronger_penalty_give_a_sparser_model(spark, model
     assert identify_languages(documents(spark, unseen), sparse).where("lang != lang_pred").count() == 0
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    copies = [(doc_id, prose(5000, 10, "de"), "de") for doc_id in range(5000, 25_000)]
+    unseen = [(seed, prose(seed, 25, lang), lang) for seed, lang in enumerate(list(SYLLABLES) * 10, 1000)]
+
+    model = train_language_model(documents(spark, [*LABELLED, *copies]), Training(rows_per_language=40))
+
+    assert identify_languages(documents(spark, unseen), model).where("lang != lang_pred").count() == 0
+
+
 def test_without_labels_nothing_is_identified_and_nothing_doubted(spark):
     docs = documents(spark, {1: prose(1, 30), 2: "?"})
     ignorant = train_language_model(docs)
