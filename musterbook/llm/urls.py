@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import splittable_join
+from musterbook.operators.joins import splittable_join, union_all
 from musterbook.session import materialize
 
 ALLOW, BLOCK, WILDCARD = "allow", "block", "*"
@@ -35,7 +35,7 @@ class TreeSettings:
 
     A segment that fewer than ``min_pages`` pages have after the same template is a variable. Sibling branches with
     ``min_labels`` labels merge if their share of bad pages is within ``max_z`` standard errors of that of all siblings
-    that lean the same way: good, mixed or bad. The last of up to ``levels`` levels takes the rest of a path whole.
+    that lean the same way: good, mixed or bad. The tree is as deep as the paths are.
     Purity is a template's share of bad pages, with ``prior_weight`` more labels at the share of the whole table, or
     at one half if that is less. A template is rejected from ``reject_purity`` on, so never without labels of its own.
     """
@@ -43,7 +43,6 @@ class TreeSettings:
     min_pages: int = 3
     min_labels: int = 3
     max_z: float = 2.0
-    levels: int = 6
     prior_weight: float = 4.0
     reject_purity: float = 0.8
 
@@ -92,22 +91,45 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
 def _path_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` and its ``purity`` for each ``host`` and ``shape``, a path with its numbers and ids masked."""
     counts = F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
-    # A path starts with a slash, so its first segment is number 1.
-    start = {"segments": F.split("shape", "/", settings.levels + 1), "template": F.lit("")}
+    # A path starts with a slash, and what stands before that is no segment.
+    start = {"segments": _after(F.split("shape", "/"), 1), "template": F.lit("")}
     shapes = materialize(pages.groupBy("host", "shape").agg(*counts).withColumns(start))
-    segments, labelled, bad = shapes.agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("bad")).first()
-    for level in range(1, segments or 0):
-        shapes = materialize(_descend(shapes, level, settings))
+    labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
+    ended = F.size("segments") == 0
+    finished = [shapes.where(ended)]
+    while not (going_on := shapes.where(~ended)).isEmpty():
+        shapes = materialize(_descend(materialize(_skip_to_fork(going_on, settings)), settings))
+        finished.append(shapes.where(ended))
+    shapes = union_all(finished)
     prior = min(bad / labelled, 0.5) if labelled else 0.0
     purity = (F.sum("bad") + prior * settings.prior_weight) / (F.sum("labelled") + settings.prior_weight)
     purities = shapes.groupBy("host", "template").agg(purity.alias("purity"))
     return splittable_join(shapes.select("host", "shape", "template"), purities, ["host", "template"])
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _after(segments: Column, count: Column | int) -> Column:
+    return F.slice(segments, count + 1, F.size(segments))
+
+
+def _skip_to_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take at once the levels that leave no choice, so that a long path doesn't cost a pass for each segment.
+
+    These are the segments that all shapes of a template go on with or, if it has too few pages, wildcards to the end.
+    """
+    segments, node = F.col("segments"), ["host", "template"]
+    alike = F.zip_with(F.min(segments), F.max(segments), lambda least, greatest: least.eqNullSafe(greatest))
+    common = F.array_position(F.array_append(alike, False), False).cast("int") - 1
+    nodes = shapes.groupBy(*node).agg((F.sum("pages") < settings.min_pages).alias("rare"), common.alias("common"))
+    wildcards = F.array_repeat(F.lit(WILDCARD), F.size(segments))
+    steps = F.when(F.col("rare"), wildcards).otherwise(F.slice(segments, 1, F.col("common")))
+    longer = {"template": F.concat_ws("/", "template", steps), "segments": _after(segments, F.size(steps))}
+    return splittable_join(shapes, nodes, node).withColumns(longer).drop("rare", "common")
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Lengthen each template by a level: the segment itself, a wildcard, or the name of its merged branches."""
     segment, pages, labelled, bad = map(F.col, ("segment", *_COUNTS))
-    shapes = shapes.withColumn("segment", F.get("segments", level))
+    shapes = shapes.withColumns({"segment": F.get("segments", 0), "segments": _after(F.col("segments"), 1)})
     going_on, branch = shapes.where(segment.isNotNull()), ["host", "template", "segment"]
     branches = going_on.groupBy(*branch).agg(*(F.sum(name).alias(name) for name in _COUNTS))
     comparable = (pages >= settings.min_pages) & (labelled >= max(settings.min_labels, 1))

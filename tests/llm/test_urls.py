@@ -70,6 +70,20 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     assert found["b.com/ads/new"][2] == pytest.approx((8 + 4 * 34 / 165) / (8 + 4))
 
 
+@pytest.mark.parametrize("trunk", ["/a/b/c/d/e", "/deep" * 2000], ids=["five", "thousands"])
+def test_a_bad_branch_is_told_from_its_siblings_at_any_depth(spark, trunk):
+    slugs = [prose(seed, 3).replace(" ", "-") for seed in range(60)]
+    rows = [(f"a.com{trunk}/ads/{slug}", True) for slug in slugs[:20]]
+    rows += [(f"a.com{trunk}/news/{slug}", False) for slug in slugs]
+    unlabelled = [f"a.com{trunk}/{rest}" for rest in ("ads/new", "news/new", "other/x/y")]
+    pages = labelled_pages(spark, [*rows, *((url, None) for url in unlabelled)])
+
+    found = by_key(filter_urls(pages, [], F.col("bad")), "page_id", "template", "verdict")
+
+    expected = [(f"{trunk}/ads/*", BLOCK), (f"{trunk}/news/*", ALLOW), (f"{trunk}/*/*/*", ALLOW)]
+    assert [found[url] for url in unlabelled] == expected
+
+
 def test_repeated_and_unidentified_pages_each_get_a_verdict(spark):
     rows = [(1, "https://a.com/x"), (1, "https://a.com/x"), (None, "https://b.a.com/x"), (2, None)]
     pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string"))
