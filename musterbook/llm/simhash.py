@@ -37,8 +37,10 @@ def simhash_groups(
     prints = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = connected_components(materialize(fingerprint_links(distinct, max_distance, parts, tile_rows)))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("least"))
-    joined = splittable_join(prints, groups, ["fingerprint"])
+    # Every side has up to a row per document, and takes many times the size of its files once it is broadcast.
+    rooted = distinct.join(roots.hint("merge"), "node", "left")
+    groups = rooted.select("fingerprint", F.coalesce("root", "node").alias("least"))
+    joined = splittable_join(prints.hint("merge"), groups, ["fingerprint"])
     return joined.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 
@@ -105,7 +107,8 @@ def _tiled(rows: DataFrame, tile_rows: int) -> DataFrame:
     grids = rows.groupBy("bucket").agg(
         F.ceil(F.count_if(probe) / tile_rows).alias("height"), F.ceil(F.count_if(~probe) / tile_rows).alias("width")
     )
-    placed = splittable_join(rows, grids.where((height > 0) & (width > 0)), ["bucket"])
+    # Spark takes these rows to be as few as the fingerprints, each of which has dozens, and would broadcast them.
+    placed = splittable_join(rows.hint("merge"), grids.where((height > 0) & (width > 0)), ["bucket"])
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
     along = F.sequence(row * width, (row + 1) * width - 1)
     down = F.sequence(column, height * width - 1, width)

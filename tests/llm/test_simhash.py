@@ -14,6 +14,7 @@ from musterbook.llm.components import connected_components
 from musterbook.llm.pigeonhole import ProbePlan, bit_matrix, cheapest_thresholds, correlated_parts, group_histograms
 from musterbook.llm.queries import near_duplicate_documents
 from musterbook.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups
+from musterbook.session import materialize
 from tests.comparison import by_key, rows_of
 from tests.llm.samples import (
     documents,
@@ -25,6 +26,7 @@ from tests.llm.samples import (
     supplied_and_odd_texts,
     with_clashing_columns,
 )
+from tests.plans import plan_of
 
 
 def plain_fingerprint(text):
@@ -70,6 +72,12 @@ def test_no_link_is_missed_in_a_crowd(spark, distance, parts, tile_rows):
     assert least_reachable(prints, links) == plain_groups(prints, distance)
 
 
+def test_probes_are_never_broadcast_however_small_the_files_of_fingerprints_are(spark):
+    prints = materialize(spark.range(200).selectExpr("id AS node", "xxhash64(id) AS fingerprint"))
+
+    assert "Broadcast" not in plan_of(fingerprint_links(prints))
+
+
 def test_thresholds_are_the_cheapest_that_keep_the_guarantee():
     costs = np.random.default_rng(0).random((3, 6, 50)).cumsum(axis=1)
     chosen = cheapest_thresholds(costs)
