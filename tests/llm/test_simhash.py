@@ -78,6 +78,15 @@ def test_probes_are_never_broadcast_however_small_the_files_of_fingerprints_are(
     assert "Broadcast" not in plan_of(fingerprint_links(prints))
 
 
+def test_documents_get_their_groups_without_a_broadcast(spark, tmp_path):
+    texts = {doc_id: prose(doc_id % 5, 40) for doc_id in range(20)}
+
+    result = near_duplicate_documents(spark, folder_with(tmp_path, documents=documents_table(texts)))
+
+    assert "Broadcast" not in plan_of(result)
+    assert by_key(result, "doc_id", "component_id") == {doc_id: doc_id % 5 for doc_id in texts}
+
+
 def test_thresholds_are_the_cheapest_that_keep_the_guarantee():
     costs = np.random.default_rng(0).random((3, 6, 50)).cumsum(axis=1)
     chosen = cheapest_thresholds(costs)
