@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.sqltext import day
+from musterbook.operators.sizing import deal
 
 # The columns that name a job, and those that order its rows.
 JOB = ("emplid", "empl_rcd")
@@ -73,15 +74,20 @@ def job_runs(rows: DataFrame, columns: Sequence[str], order: str = "effdt") -> D
     return rows.select(*JOB, order, *columns, unchanged.alias("_unchanged")).where("NOT _unchanged").drop("_unchanged")
 
 
-def as_of_join(events: DataFrame, history: DataFrame, key: Sequence[str], event_date: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, history: DataFrame, key: Sequence[str], event_date: str, tasks: int | None = None
+) -> DataFrame:
     """Give each event, as the struct ``in_force``, the history row that held on its date, if any.
 
     Both sides are laid on one timeline and the history is carried forward, so no event is ever paired
     with several rows. ``history`` must have one row per key and day. Aggregate the events to that
-    grain as well, and the calendar bounds what one task sees of a key.
+    grain as well, and the calendar bounds what one task sees of a key. The timeline is sorted in at
+    least so many ``tasks``, or in as many as Spark sees fit.
     """
     changes = history.select(*key, F.col("effdt").alias("_day"), F.struct("*").alias("_change"))
     timeline = changes.unionByName(events.withColumn("_day", F.col(event_date)), allowMissingColumns=True)
+    if tasks is not None:
+        timeline = deal(timeline, tasks, *key)
     is_event = F.col("_change").isNull()
     so_far = (
         Window.partitionBy(*key)

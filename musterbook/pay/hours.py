@@ -2,12 +2,15 @@
 
 An account that agency staff share can hold much of those tables. So entries are added up per job and day before they
 meet the job history, and the calendar bounds what one task sees of a job. An entry that comes twice counts once.
+
+An entry can take two bytes in a file and hundreds in memory, so the number of tasks follows the number of entries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from musterbook.functions.derived import FULL_TIME_WEEK
 from musterbook.functions.figures import AMOUNT, exact_sum, holds, percent
 from musterbook.operators.effective_dating import JOB, as_of_join, dated_by, job_days, job_runs
 from musterbook.operators.joins import union_all
+from musterbook.operators.sizing import deal
 from musterbook.rules import REPORT_DATE
 from musterbook.sources.mapping import Source, Tables, open_site_tables
 from musterbook.sources.standard import LAYOUTS
@@ -24,6 +28,11 @@ from musterbook.sources.standard import LAYOUTS
 REGULAR, OVERTIME = "REG", "OVT"
 PAYABLE_STATUSES = ("AP", "PD")
 
+REPORTED_TIME, PAYABLE_TIME = "tl_rptd_time", "tl_payable_time"
+ENTRIES_PER_TASK = 600_000
+# A job's day is cut into runs of so many sequence numbers, which are dealt into at most so many parts.
+_RUN_ENTRIES, _DAY_PARTS = 1024, 64
+
 
 def time_and_labor_hours(
     spark: SparkSession,
@@ -41,14 +50,19 @@ def time_and_labor_hours(
     tables = open_site_tables(spark, source)
     entry, hours = [*JOB, "dur", "trc"], F.col("tl_quantity")
     approved = holds(F.col("payable_status").isin(*approved_statuses))
-    reported = _entries(tables, "tl_rptd_time").select(*entry, hours.alias("reported_hours"))
-    payable = _entries(tables, "tl_payable_time").select(
-        *entry, F.when(approved, hours).alias("payable_hours"), F.when(~approved, hours).alias("held_hours")
+    entries, tasks = _dealt_entries(tables, REPORTED_TIME, PAYABLE_TIME)
+    reported = F.col("_table") == REPORTED_TIME
+    kinds = {"reported_hours": reported, "payable_hours": ~reported & approved, "held_hours": ~reported & ~approved}
+    sums = [exact_sum(F.zeroifnull(name)).alias(name) for name in kinds]
+    days = (
+        dated_by(entries, as_of, "dur")
+        .withColumns({name: F.when(counted, hours) for name, counted in kinds.items()})
+        .groupBy(*entry, "_part")
+        .agg(*sums)
+        .drop("_part")
     )
-    sums = [exact_sum(F.zeroifnull(name)).alias(name) for name in ("reported_hours", "payable_hours", "held_hours")]
-    days = dated_by(union_all([reported, payable]), as_of, "dur").groupBy(*entry).agg(*sums)
     totals = (
-        _with_job_of_the_day(days, tables, "deptid")
+        _with_job_of_the_day(days, tables, "deptid", tasks=tasks)
         .groupBy("deptid", "trc")
         .agg(F.count_distinct("emplid").alias("employees"), *sums)
     )
@@ -123,7 +137,19 @@ def _entries(tables: Tables, name: str) -> DataFrame:
     return tables[name].select(*LAYOUTS[name].columns).distinct()
 
 
-def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int]:
+    """The distinct entries of some time tables, each with its ``_table``, and the number of tasks that they call for.
+
+    They can be grouped by job, day and ``_part`` without another shuffle. An ordinary day has one part, and the
+    crowded day of a shared account several, which go to different tasks.
+    """
+    entries = union_all([tables[name].select(*LAYOUTS[name].columns, F.lit(name).alias("_table")) for name in names])
+    tasks = ceil(entries.count() / ENTRIES_PER_TASK)
+    parted = entries.withColumn("_part", F.pmod(F.floor(F.col("seq_nbr") / _RUN_ENTRIES), F.lit(_DAY_PARTS)))
+    return deal(parted, tasks, *JOB, "dur", "_part").distinct(), tasks
+
+
+def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str, tasks: int | None = None) -> DataFrame:
     """Add some columns of the job's row in force on ``dur``. They are null where it had none."""
-    joined = as_of_join(days, job_runs(job_days(tables["ps_job"]), columns), JOB, "dur")
+    joined = as_of_join(days, job_runs(job_days(tables["ps_job"]), columns), JOB, "dur", tasks)
     return joined.select(*days.columns, *(f"in_force.{column}" for column in columns))
