@@ -79,7 +79,7 @@ def timesheet_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     of any status count as processed. Each row names the department and the supervisor of that day, if there are any.
     """
     tables, day = open_site_tables(spark, source), [*JOB, "dur", "trc"]
-    sides = {"reported_hours": "tl_rptd_time", "processed_hours": "tl_payable_time"}
+    sides = {"reported_hours": REPORTED_TIME, "processed_hours": PAYABLE_TIME}
     reported, processed = map(F.col, sides)
     hours = F.zeroifnull("tl_quantity")
     finding = (
@@ -88,14 +88,18 @@ def timesheet_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .when(reported != processed, "hours_differ")
     )
     difference = (F.zeroifnull(processed) - F.zeroifnull(reported)).cast(AMOUNT)
+    entries, tasks = _dealt_entries(tables, *sides.values())
+    subtotals = entries.groupBy(*day, "_part").agg(
+        *(F.sum(F.when(F.col("_table") == table, hours)).alias(side) for side, table in sides.items())
+    )
     findings = (
-        union_all([_entries(tables, table).select(*day, hours.alias(side)) for side, table in sides.items()])
+        deal(subtotals.drop("_part"), tasks, *day)
         .groupBy(*day)
         .agg(*(exact_sum(side).alias(side) for side in sides))
         .select(*day, finding.alias("finding"), *sides, difference.alias("difference"))
         .dropna(subset=["finding"])
     )
-    return _with_job_of_the_day(findings, tables, "deptid", "supervisor_id")
+    return _with_job_of_the_day(findings, tables, "deptid", "supervisor_id", tasks=tasks)
 
 
 def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int = FULL_TIME_WEEK) -> DataFrame:
