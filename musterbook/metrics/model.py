@@ -19,7 +19,7 @@ from musterbook.operators.formulas import Figures, Formula
 from musterbook.operators.joins import union_all
 from musterbook.plans.parts import columns, select_list
 from musterbook.plans.roster import roster
-from musterbook.plans.views import RowSource, published_source, view_source
+from musterbook.plans.views import ROSTER_VIEW, RowSource, published_source, view_source
 from musterbook.rules import DEFAULT_RULES, Rules
 from musterbook.sources.mapping import Tables
 from musterbook.sources.target import Target
@@ -188,12 +188,18 @@ class Metrics:
     def at_levels(self, measures: Iterable[str], **levels: Sequence[str]) -> DataFrame:
         """Measures at several levels in one pass; each keyword names a ``level`` and lists its dimensions."""
         groups, figures = self.view.groups(chain(*levels.values())), self.view.figures(measures)
-        return self._described(summarize_levels(self._rows_for(groups, figures), groups, levels, figures))
+        rows = self._rows_for(groups, figures)
+        return self._described(summarize_levels(rows, groups, levels, figures, self._one_per_job(rows)))
 
     def by_each_dimension(self, measures: Iterable[str] | None = None) -> DataFrame:
         """Measures in total and by every dimension on its own, in one pass."""
         groups, figures = self.view.groups(), self.view.figures(measures)
-        return self._described(summarize_each(self._rows_for(groups, figures), groups, figures))
+        rows = self._rows_for(groups, figures)
+        return self._described(summarize_each(rows, groups, figures, self._one_per_job(rows)))
+
+    def _one_per_job(self, rows: DataFrame) -> bool:
+        """True of the roster, unless it is built without effective dating and so has no job numbers."""
+        return self.view.source == ROSTER_VIEW and "empl_rcd" in rows.columns
 
     def _rows_for(self, groups: Mapping[str, str], figures: Figures) -> DataFrame:
         """Rows from which a question can be answered: the source's subtotals, if the figures allow that."""

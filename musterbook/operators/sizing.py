@@ -9,6 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_UNKNOWN_BYTES = 2**63 - 1
+
+
+def bytes_read(rows: DataFrame) -> int | None:
+    """The bytes of all the tables behind ``rows`` together, or None if Spark doesn't know those of one.
+
+    Its estimate for the rows themselves is of no use after a join, where it multiplies the sides' sizes.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+    return total if total < _UNKNOWN_BYTES else None
 
 
 def deal(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
