@@ -114,33 +114,39 @@ def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int
     def total(value: Column | str, counted: Column) -> Column:
         return exact_sum(F.when(counted, F.zeroifnull(value)).otherwise(0))
 
+    entries, tasks = _dealt_entries(tables, REPORTED_TIME)
     days = (
-        _entries(tables, "tl_rptd_time")
-        .where(F.col("trc").isin(REGULAR, OVERTIME))
-        .groupBy(*JOB, "dur")
+        entries.where(F.col("trc").isin(REGULAR, OVERTIME))
+        .groupBy(*JOB, "dur", "_part")
         .agg(F.sum(hours).alias("worked"), total(hours, F.col("trc") == OVERTIME).alias("overtime"))
+        .drop("_part")
+    )
+    job_weeks = (
+        _with_job_of_the_day(days, tables, "flsa_status", tasks=tasks)
+        .groupBy(*JOB, F.date_sub("dur", F.weekday("dur")).alias("week_start"))
+        .agg(
+            total("worked", ~exempt).alias("worked"),
+            total("overtime", ~exempt).alias("overtime"),
+            total("overtime", exempt).alias("exempt_overtime"),
+        )
     )
-    worked, reported = total("worked", ~exempt), total("overtime", ~exempt)
+    worked, reported = exact_sum("worked"), exact_sum("overtime")
     due = F.greatest(worked - weekly_hours, F.lit(0))
     return (
-        _with_job_of_the_day(days, tables, "flsa_status")
-        .groupBy("emplid", F.date_sub("dur", F.weekday("dur")).alias("week_start"))
+        deal(job_weeks, tasks, "emplid", "week_start")
+        .groupBy("emplid", "week_start")
         .agg(
-            F.count_distinct("empl_rcd").alias("jobs"),
+            F.count("empl_rcd").alias("jobs"),
             worked.alias("worked_hours"),
             due.cast(AMOUNT).alias("overtime_due"),
             reported.alias("overtime_reported"),
             (due - reported).cast(AMOUNT).alias("shortfall"),
-            total("overtime", exempt).alias("exempt_overtime"),
+            exact_sum("exempt_overtime").alias("exempt_overtime"),
         )
         .where("shortfall <> 0 OR exempt_overtime <> 0")
     )
 
 
-def _entries(tables: Tables, name: str) -> DataFrame:
-    return tables[name].select(*LAYOUTS[name].columns).distinct()
-
-
 def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int]:
     """The distinct entries of some time tables, each with its ``_table``, and the number of tasks that they call for.
 
@@ -153,7 +159,7 @@ def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int]:
     return deal(parted, tasks, *JOB, "dur", "_part").distinct(), tasks
 
 
-def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str, tasks: int | None = None) -> DataFrame:
+def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str, tasks: int) -> DataFrame:
     """Add some columns of the job's row in force on ``dur``. They are null where it had none."""
     joined = as_of_join(days, job_runs(job_days(tables["ps_job"]), columns), JOB, "dur", tasks)
     return joined.select(*days.columns, *(f"in_force.{column}" for column in columns))
