@@ -62,7 +62,8 @@ def _progress(stars: DataFrame) -> tuple[int, int]:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Marked for a merge join: links compress so well that Spark, going by their files, would broadcast millions."""
+    return links.groupBy("node").agg(F.min("root").alias("least")).hint("merge")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

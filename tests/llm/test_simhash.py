@@ -122,6 +122,23 @@ def test_components_join_up_across_blocks(spark):
     assert by_key(roots, "node", "root") == {node: root for node, root in expected.items() if node != root}
 
 
+def test_the_stars_of_different_blocks_are_joined_without_a_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("musterbook.llm.components.materialize", recording)
+    chain = materialize(spark.range(1, 41, numPartitions=4).selectExpr("id AS node", "id - 1 AS root"))
+
+    roots = connected_components(chain, block_links=10)
+
+    assert by_key(roots, "node", "root") == dict.fromkeys(range(1, 41), 0)
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, prose(1, 40)), (3, prose(1, 40)), (4, prose(1, 40).upper()), (5, None), (6, " "), (None, prose(2, 40))]
     docs = with_clashing_columns(documents(spark, rows))
