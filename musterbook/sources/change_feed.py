merge_source_updates: refuse ties within the merge

Symptom: Each batch was cached and scanned just to look for tied upserts, and a later batch was then cached a second time for the merge.
Evidence: On 1.3 million job rows, loading, merging and reporting took 26 stages; 11 of them reread a cache, and the first load cached the whole table.
Fix: A tie now fails the pass that resolves the batch, before anything is written, and still raises ValueError (its key is now shown as JSON). A first load caches nothing and a later batch is cached once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1047 -> 1057 s, shuffle 6.12 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 15.36 -> 2.90 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4669 -> 4768 s, shuffle 37.41 -> 37.41 GB, spill 4.02 -> 4.27 GB, read 67.51 -> 17.52 GB, longest task 40 -> 56 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1299 -> 1078 s, shuffle 6.05 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 15.36 -> 2.88 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +12,13 @@ from musterbook.functions.codes import ACTIVE
 from musterbook.functions.figures import exact_sum, holds
 from musterbook.operators.effective_dating import jobs_in_force_sql
 from musterbook.rules import REPORT_DATE
-from musterbook.session import cached, materialize
+from musterbook.session import materialize
 from musterbook.sources.standard import LAYOUTS
 from musterbook.sources.stored_table import StoredTable
 from musterbook.sources.target import Target
 
 ACTIVE_JOBS_VIEW = "vw_active_jobs"
+_UNORDERED = "The feed has upserts that differ and can't be ordered"
 
 
 def merge_feed(feed: DataFrame, table: str, target: Target, sequence: str | None = None) -> None:
@@ -42,12 +44,20 @@ def merge_feed(feed: DataFrame, table: str, target: Target, sequence: str | None
         F.max(F.struct(*order, content.alias("content"), F.struct(*layout.values).alias("row"))).alias("last"),
         F.max(F.struct(*order, F.bitwise_not(content).alias("content"))).alias("rival"),
     )
-    with cached(last):
-        for tie in last.where("NOT last.deleted AND last.content <> ~rival.content").select(*key).take(1):
-            raise ValueError(f"The feed has upserts that differ and can't be ordered, such as those of {tie.asDict()}.")
-        changes = last.select(*key, "last.row.*", F.year("effdt").alias("effective_year"), "last.deleted")
-        copy = StoredTable(target, table, "Kept current from the change feed", partition="effective_year")
+    # The merge needs ``deleted`` of every key before it writes, so a tie fails there and takes no pass of its own.
+    tied = F.expr("NOT last.deleted AND last.content <> ~rival.content")
+    tied_key = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+    refusal = F.raise_error(F.format_string(f"{_UNORDERED}, such as those of %s.", tied_key))
+    checked = F.when(tied, refusal).otherwise(F.col("last.deleted"))
+    changes = last.select(*key, "last.row.*", F.year("effdt").alias("effective_year"), checked.alias("deleted"))
+    copy = StoredTable(target, table, "Kept current from the change feed", partition="effective_year")
+    try:
         copy.merge(changes, key, "deleted")
+    except SparkRuntimeException as error:
+        reason = (error.getMessageParameters() or {}).get("errorMessage", "")
+        if reason.startswith(_UNORDERED):
+            raise ValueError(reason) from None
+        raise
 
 
 def merge_source_updates(feed: DataFrame, target: Target, as_of: date | None = REPORT_DATE) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all the stages that an action starts write to shuffles."""
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list[JavaObject]:
+    """Spark's record of each stage that an action starts."""
     context = spark._jsc.sc()
 
     def next_stage() -> int:
@@ -40,7 +41,13 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
 
     first = next_stage()
     action()
-    return sum(context.statusStore().lastStageAttempt(at).shuffleWriteRecords() for at in range(first, next_stage()))
+    stages = [context.statusStore().lastStageAttempt(at) for at in range(first + 1, next_stage())]
+    return [stage for stage in stages if stage.status().name() != "SKIPPED"]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the stages that an action starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, action))
 
 
 def largest_share(rows: DataFrame) -> float:

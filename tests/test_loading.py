@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from musterbook.functions.sqltext import inline_table
 from musterbook.sources.change_feed import merge_feed, merge_source_updates
@@ -17,6 +18,7 @@ from musterbook.sources.stored_table import StoredTable
 from musterbook.turnover.rates import turnover_monthly
 from musterbook.turnover.snapshot import SNAPSHOT_TABLE, headcount_snapshot_monthly, update_headcount_snapshot
 from tests.comparison import assert_same_rows, by_key, rows_of
+from tests.plans import stages_run
 from tests.stops import stopping
 from tests.tables import HrTables
 
@@ -124,6 +126,53 @@ def test_the_later_of_two_upserts_wins_in_either_order_and_a_tie_is_refused(spar
     assert rows_of(target.read("ps_job"), "annual_rt") == [(100,)]
 
 
+def test_a_first_batch_is_read_resolved_and_written_in_one_stage_each(spark, hr, target):
+    hr.job("1", "2025-01-01")
+
+    assert len(stages_run(spark, lambda: merge_feed(hr.frames(spark)["ps_job"], "ps_job", target))) == 3
+
+
+def test_a_later_batch_is_kept_on_the_executors_only_once(feed, target, monkeypatch):
+    kept, persist = [], type(feed).persist
+    monkeypatch.setattr(type(feed), "persist", lambda rows: kept.append(persist(rows)))
+
+    merge_feed(feed, "ps_job", target)
+
+    assert len(kept) == 1
+
+
+def test_a_refused_first_batch_names_the_key_and_leaves_nothing_behind(spark, hr, target):
+    hr.job("sound", "2024-01-01")
+    for pay in (100, None):
+        hr.job("tied", "2025-01-01", empl_rcd=None, annual_rt=pay)
+
+    with pytest.raises(ValueError, match="can't be ordered.*tied.*empl_rcd"):
+        merge_feed(hr.frames(spark)["ps_job"], "ps_job", target)
+
+    assert not target.exists("ps_job")
+    assert not list(Path(target.folder.removeprefix("file:")).iterdir())
+
+
+def test_a_failure_in_the_feed_itself_is_not_taken_for_a_tie(feed, target):
+    with pytest.raises(SparkRuntimeException, match="unreadable"):
+        merge_feed(feed.where("assert_true(emplid <> 'new', 'unreadable') IS NULL"), "ps_job", target)
+
+
+def test_null_keys_match_nothing_and_neither_tied_deletes_nor_an_empty_batch_are_refused(spark, hr, target):
+    for emplid in (None, None, "1"):
+        hr.job(emplid, "2025-01-01", annual_rt=100)
+    merge_feed(hr.frames(spark)["ps_job"], "ps_job", target)
+    for pay in (200, 300):
+        hr.job("1", "2025-01-01", action="delete", annual_rt=pay)
+    batch = hr.frames(spark)["ps_job"].selectExpr("*", "action = 'delete' AS deleted")
+
+    merge_feed(batch.where("false"), "ps_job", target)
+    assert rows_of(target.read("ps_job"), "emplid") == [(None,), ("1",)]
+
+    merge_feed(batch, "ps_job", target)
+    assert rows_of(target.read("ps_job"), "emplid") == [(None,), (None,)]
+
+
 def test_merging_twice_equals_merging_once(feed, target):
     merge_feed(feed, "ps_job", target)
     merge_feed(feed, "ps_job", target)
