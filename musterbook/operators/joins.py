@@ -79,14 +79,22 @@ def salted_join(many: DataFrame, other: DataFrame, key: Sequence[str], spread_by
 
 
 def splittable_join_sql(many: str, other: str, key: Sequence[str], how: str = "INNER", also: str = "true") -> str:
-    """:func:`splittable_join` for a catalog view, of the rows that meet the condition ``also``."""
-    hashed, shared = f"*, xxhash64({', '.join(key)}) AS key_hash", (*key, "key_hash")
+    """:func:`splittable_join` for a catalog view, of the rows that meet the condition ``also``.
+
+    The hash stands only in the join's condition. As a column, it would add bytes that don't compress to each shuffle.
+    """
+
+    def key_hash(side: str) -> str:
+        columns = ", ".join(f"{side}.{column}" for column in key)
+        return f"xxhash64({columns})"
+
+    same_key = " AND ".join(f"many.{column} = other.{column}" for column in key)
     # Records compress so well that Spark, going by their files, would broadcast millions of them.
     return f"""
-        SELECT /*+ MERGE(many) */ many.* EXCEPT (key_hash), other.* EXCEPT ({", ".join(shared)})
-        FROM (SELECT {hashed} FROM {many}) AS many
-        {how} JOIN (SELECT {hashed} FROM {other}) AS other
-        ON {" AND ".join(f"many.{column} = other.{column}" for column in shared)} AND {also}"""
+        SELECT /*+ MERGE(many) */ many.*, other.* EXCEPT ({", ".join(key)})
+        FROM {many} AS many
+        {how} JOIN {other} AS other
+        ON {same_key} AND {key_hash("many")} = {key_hash("other")} AND {also}"""
 
 
 def join_per_person(jobs: DataFrame, sides: Sequence[DataFrame], how: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from musterbook.functions.sqltext import inline_table, sql_over
 from musterbook.operators.effective_dating import as_of_join
 from musterbook.operators.joins import is_small, narrowed_to, null_safe_join, splittable_join, splittable_join_sql
 from tests.comparison import by_key, rows_of
-from tests.plans import AS_IF_LARGE, SPLIT_EARLY, largest_share, session_settings
+from tests.plans import AS_IF_LARGE, SPLIT_EARLY, largest_share, plan_of, session_settings
 
 
 @pytest.fixture
@@ -45,6 +46,25 @@ def test_a_splittable_join_gives_the_rows_of_a_plain_join_in_even_tasks(spark, m
             assert largest_share(split) < 0.1 < 0.3 < largest_share(plain)
 
 
+def test_a_splittable_join_in_sql_shuffles_only_the_columns_of_its_sides(spark, many, one):
+    joined = sql_over(dict(many=many, other=one), lambda names: splittable_join_sql(*names.values(), ["key"]))
+
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan_of(joined)))
+
+    assert set(shuffled) == {", ".join(many.columns), ", ".join(one.columns)}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("partners", [[], [(None, 1), ("", 2), ("a", 3), ("a", 3), ("a", None)]])
+def test_a_splittable_join_in_sql_treats_null_repeated_and_missing_keys_as_a_plain_one(spark, how, partners):
+    left = inline_table(spark, zip([None, "", "a", "a", "b"]), key="STRING")
+    right = inline_table(spark, partners, key="STRING", partner="INT")
+
+    joined = sql_over(dict(many=left, other=right), lambda names: splittable_join_sql(*names.values(), ["key"], how))
+
+    assert rows_of(joined) == rows_of(left.join(right, "key", how))
+
+
 @pytest.mark.parametrize("wanted", [[], ["hot", "7", "it's gone"], ["7", None], list(map(str, range(1_500)))])
 def test_rows_are_narrowed_to_the_values_of_a_batch_of_any_size(spark, many, wanted):
     sizes = by_key(many.groupBy("key").count(), "key", "count")
