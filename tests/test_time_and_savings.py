@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from musterbook.benefits.savings import savings_contributions, savings_plan_participation
 from musterbook.metrics.store import open_metrics
-from musterbook.pay.hours import timesheet_reconciliation, weekly_overtime_audit
+from musterbook.pay.hours import _dealt_entries, timesheet_reconciliation, weekly_overtime_audit
 from musterbook.pay.labor_cost import LABOR_COST, labor_cost_metrics
 from musterbook.plans.setup import configure
 from musterbook.sources.mapping import TableMapping
 from tests.comparison import rows_of
+from tests.plans import largest_share, plan_of, rows_shuffled
 
 
 def book(hr, table, entries, **shared):
@@ -33,6 +36,51 @@ def test_only_days_that_disagree_are_listed_with_the_supervisor_of_the_day(spark
     ]
 
 
+@pytest.mark.parametrize("step", [0, 1_000], ids=["numbered within the day", "numbered throughout"])
+def test_days_that_agree_are_not_shuffled_again(spark, hr, tmp_path, step):
+    days = 20_000
+    for number in range(days):
+        entry = dict(emplid=number, dur="2025-01-02", trc="REG")
+        hr.add("tl_rptd_time", seq_nbr=number * step, tl_quantity=8, **entry)
+        hr.add("tl_payable_time", seq_nbr=number * step * 2, tl_quantity=8 if number else 7, **entry)
+    folder, found = hr.write(tmp_path), []
+
+    shuffled = rows_shuffled(spark, lambda: found.extend(rows_of(timesheet_reconciliation(spark, folder), "emplid")))
+
+    assert found == [("0",)]
+    assert shuffled < 2.5 * days
+
+
+def test_a_crowded_day_is_spread_and_its_parts_that_agree_still_count(spark, hr):
+    entry = dict(emplid="agency", dur="2025-01-02", trc="REG", tl_quantity=1)
+    for number in [None, *range(8_000)]:
+        hr.add("tl_rptd_time", seq_nbr=number, **entry)
+        hr.add("tl_payable_time", seq_nbr=number, **entry)
+    hr.add("tl_payable_time", seq_nbr=-1, **entry)
+    tables = hr.frames(spark)
+
+    assert largest_share(_dealt_entries(tables, "tl_rptd_time", "tl_payable_time")[0]) < 0.9
+    assert rows_of(timesheet_reconciliation(spark, tables), "reported_hours", "processed_hours") == [(8_001, 8_002)]
+
+
+def test_entries_without_a_job_or_day_are_reconciled_like_any_others(spark, hr):
+    for code, reported, processed in [("REG", 8, 8), ("VAC", None, 0), (None, 1, 2)] * 2:
+        entry = dict(empl_rcd=None, seq_nbr=None, trc=code)
+        hr.add("tl_rptd_time", tl_quantity=reported, **entry)
+        hr.add("tl_payable_time", tl_quantity=processed, **entry)
+
+    found = timesheet_reconciliation(spark, hr.frames(spark))
+
+    assert rows_of(found) == [(None, None, None, None, "hours_differ", 1, 2, 1, None, None)]
+
+
+@pytest.mark.parametrize("job", [timesheet_reconciliation, weekly_overtime_audit])
+def test_entries_are_shuffled_once_where_no_day_is_crowded(spark, hr, job):
+    book(hr, "tl_rptd_time", [("2025-01-02", "REG", 8)])
+
+    assert "ENSURE_REQUIREMENTS" not in plan_of(job(spark, hr.frames(spark)))
+
+
 def test_overtime_is_due_across_jobs_and_the_new_year_but_not_for_exempt_days(spark, hr):
     hr.job("1", "2020-01-01", flsa_status="N")
     hr.job("1", "2026-01-04", flsa_status="E")
