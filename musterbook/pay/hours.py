@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.derived import FULL_TIME_WEEK
 from musterbook.functions.figures import AMOUNT, exact_sum, holds, percent
 from musterbook.functions.sqltext import one_of
-from musterbook.operators.effective_dating import JOB, as_of_join, dated_by, job_days, job_runs
+from musterbook.operators.effective_dating import JOB, JOB_ORDER, as_of_join, dated_by, job_days, job_runs, latest_rows
 from musterbook.operators.joins import union_all
 from musterbook.operators.sizing import deal
 from musterbook.rules import REPORT_DATE
@@ -57,7 +57,7 @@ def time_and_labor_hours(
     tables = open_site_tables(spark, source)
     entry, hours = [*JOB, "dur", "trc"], F.col("tl_quantity")
     approved = holds(F.col("payable_status").isin(*approved_statuses))
-    entries, tasks = _dealt_entries(tables, REPORTED_TIME, PAYABLE_TIME)
+    entries, tasks, first_day = _dealt_entries(tables, REPORTED_TIME, PAYABLE_TIME)
     reported = F.col("_table") == REPORTED_TIME
     kinds = {"reported_hours": reported, "payable_hours": ~reported & approved, "held_hours": ~reported & ~approved}
     sums = [exact_sum(F.zeroifnull(name)).alias(name) for name in kinds]
@@ -69,7 +69,7 @@ def time_and_labor_hours(
         .drop("_part")
     )
     totals = (
-        _with_job_of_the_day(days, tables, "deptid", tasks=tasks)
+        _with_job_of_the_day(days, tables, "deptid", tasks=tasks, since=first_day)
         .groupBy("deptid", "trc")
         .agg(F.count_distinct("emplid").alias("employees"), *sums)
     )
@@ -95,7 +95,7 @@ def timesheet_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .when(reported != processed, "hours_differ")
     )
     difference = (F.zeroifnull(processed) - F.zeroifnull(reported)).cast(AMOUNT)
-    entries, tasks = _dealt_entries(tables, *sides.values())
+    entries, tasks, first_day = _dealt_entries(tables, *sides.values())
     subtotals = entries.groupBy(*day, "_part").agg(
         *(F.sum(F.when(F.col("_table") == table, hours)).alias(side) for side, table in sides.items())
     )
@@ -108,7 +108,7 @@ def timesheet_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .select(*day, finding.alias("finding"), *sides, difference.alias("difference"))
         .dropna(subset=["finding"])
     )
-    return _with_job_of_the_day(findings, tables, "deptid", "supervisor_id", tasks=tasks)
+    return _with_job_of_the_day(findings, tables, "deptid", "supervisor_id", tasks=tasks, since=first_day)
 
 
 def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int = FULL_TIME_WEEK) -> DataFrame:
@@ -123,7 +123,7 @@ def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int
     def total(value: Column | str, counted: Column) -> Column:
         return exact_sum(F.when(counted, F.zeroifnull(value)).otherwise(0))
 
-    entries, tasks = _dealt_entries(tables, REPORTED_TIME)
+    entries, tasks, first_day = _dealt_entries(tables, REPORTED_TIME)
     days = (
         entries.where(F.col("trc").isin(REGULAR, OVERTIME))
         .groupBy(*JOB, "dur", "_part")
@@ -131,7 +131,7 @@ def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int
         .drop("_part")
     )
     job_weeks = (
-        _with_job_of_the_day(days, tables, "flsa_status", tasks=tasks)
+        _with_job_of_the_day(days, tables, "flsa_status", tasks=tasks, since=first_day)
         .groupBy(*JOB, F.date_sub("dur", F.weekday("dur")).alias("week_start"))
         .agg(
             total("worked", ~exempt).alias("worked"),
@@ -156,8 +156,8 @@ def weekly_overtime_audit(spark: SparkSession, source: Source, weekly_hours: int
     )
 
 
-def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int]:
-    """The distinct entries of some time tables, each with its ``_table``, and the number of tasks that they call for.
+def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int, Column]:
+    """The distinct entries of some time tables, each with its ``_table``, the tasks they call for and their first day.
 
     They can be grouped by job, day and ``_part`` without another shuffle. An ordinary day has the one part
     ``_WHOLE_DAY``. The crowded day of a shared account makes its bucket fuller than usual, and the days of such a
@@ -165,7 +165,9 @@ def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int]:
     """
     entries = union_all([tables[name].select(*LAYOUTS[name].columns, F.lit(name).alias("_table")) for name in names])
     bucket = f"pmod(xxhash64(emplid, empl_rcd, dur), {_DAY_BUCKETS})"
-    sizes = Counter(dict(entries.groupBy(F.expr(bucket)).count().collect()))
+    buckets = entries.groupBy(F.expr(bucket)).agg(F.count("*"), F.unix_date(F.min("dur").cast("date"))).collect()
+    first_day = min((day for _, _, day in buckets if day is not None), default=0)
+    sizes = Counter({number: size for number, size, _ in buckets})
     tasks = ceil(sizes.total() / ENTRIES_PER_TASK)
     usual = median(sizes[number] for number in range(_DAY_BUCKETS))
     crowded = sorted(number for number, size in sizes.items() if size > usual + _RUN_ENTRIES)
@@ -173,10 +175,16 @@ def _dealt_entries(tables: Tables, *names: str) -> tuple[DataFrame, int]:
     parted = entries.withColumn("_part", F.when(F.expr(one_of(bucket, crowded)), part).otherwise(_WHOLE_DAY))
     # Spark drops a constant from a grouping but not from the key of a shuffle, and would then shuffle again.
     key = [*JOB, "dur", "_part"] if crowded else [*JOB, "dur"]
-    return deal(parted, tasks, *key).distinct(), tasks
+    return deal(parted, tasks, *key).distinct(), tasks, F.date_from_unix_date(F.lit(first_day))
 
 
-def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str, tasks: int) -> DataFrame:
-    """Add some columns of the job's row in force on ``dur``. They are null where it had none."""
-    joined = as_of_join(days, job_runs(job_days(tables["ps_job"]), columns), JOB, "dur", tasks)
+def _with_job_of_the_day(days: DataFrame, tables: Tables, *columns: str, tasks: int, since: Column) -> DataFrame:
+    """Add some columns of the job's row in force on ``dur``. They are null where it had none.
+
+    No ``dur`` may be before ``since``, as job rows that were superseded by then are left out.
+    """
+    job, effdt = tables["ps_job"], F.col("effdt")
+    opening = latest_rows(job.where(effdt <= since), JOB, JOB_ORDER)
+    changes = job_days(job.where((effdt > since) | effdt.isNull()))
+    joined = as_of_join(days, job_runs(opening.unionByName(changes), columns), JOB, "dur", tasks)
     return joined.select(*days.columns, *(f"in_force.{column}" for column in columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -81,6 +81,32 @@ def test_entries_are_shuffled_once_where_no_day_is_crowded(spark, hr, job):
     assert "ENSURE_REQUIREMENTS" not in plan_of(job(spark, hr.frames(spark)))
 
 
+def test_job_rows_superseded_before_the_first_entry_are_not_shuffled(spark, hr, tmp_path):
+    for number in range(2_000):
+        hr.job("1", date(2010, 1, 1) + timedelta(number), supervisor_id=number)
+    book(hr, "tl_rptd_time", [("2025-01-02", "REG", 8)])
+    found = timesheet_reconciliation(spark, hr.write(tmp_path))
+
+    assert rows_shuffled(spark, found.collect) < 20
+    assert rows_of(found, "supervisor_id") == [("1999",)]
+
+
+def test_the_first_day_takes_the_last_correction_before_it_and_an_undated_entry_the_undated_row(spark, hr):
+    hr.job("1", None, effseq=9, supervisor_id="undated")
+    hr.job("1", "2020-01-01", effseq=5, supervisor_id="superseded")
+    for effseq, supervisor in [(None, "unnumbered"), (0, "mistaken"), (1, "corrected"), (1, "corrected")]:
+        hr.job("1", "2021-01-01", effseq=effseq, supervisor_id=supervisor)
+    hr.job("1", "2025-01-03", supervisor_id="later")
+    book(hr, "tl_rptd_time", [(None, "REG", 8), ("2025-01-03", "REG", 8)])
+    book(hr, "tl_payable_time", [("2025-01-02", "REG", 8)])
+
+    assert rows_of(timesheet_reconciliation(spark, hr.frames(spark)), "dur", "supervisor_id") == [
+        (None, "undated"),
+        (date(2025, 1, 2), "corrected"),
+        (date(2025, 1, 3), "later"),
+    ]
+
+
 def test_overtime_is_due_across_jobs_and_the_new_year_but_not_for_exempt_days(spark, hr):
     hr.job("1", "2020-01-01", flsa_status="N")
     hr.job("1", "2026-01-04", flsa_status="E")
